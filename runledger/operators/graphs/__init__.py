@@ -2,5 +2,5 @@
 
 Directed graphs are frames of distinct edges `(graph BIGINT, src STRING, dst STRING)`. Every graph's size is
 checked first. Those that fit are spread over the cluster and each is solved inside a task, in one shuffle. The
-others are solved by repeated joins, checkpointed after every pass. Both ways are exact at any depth.
+others are solved by repeated joins, with a written table after every pass. Both ways are exact at any depth.
 """

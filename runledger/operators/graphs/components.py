@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runledger.operators.grouped import map_rows
 from runledger.operators.joins import attach
-from runledger.workspace import checkpointed
+from runledger.session import MAX_TASK_EDGES
+from runledger.workspace import materialized
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,21 +19,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes without a link to another node are left out. Each pass merges every node into the neighbour that
     ranks first in a fresh pseudo-random order, which shrinks the graph by a constant share on average, so even
     a long chain needs only logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    component analysis", 2020). Once few enough links are left, one task joins them up.
     """
-    links = checkpointed(_between_different_nodes(links, "src", "dst"))
-    merges = []
-    for seed in count():
-        if links.isEmpty():
-            break
-        leader = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in links.columns))
-        ends = links.select(F.explode(F.array("src", "dst")).alias("node"), leader.alias("leader"))
-        merge = checkpointed(ends.groupBy("node").agg(F.min("leader")["id"].alias("component")))
+    links, merges = _between_different_nodes(links, "src", "dst"), []
+    while links.count() > MAX_TASK_EDGES.value(links.sparkSession):
+        ranked = (F.struct(F.xxhash64(F.lit(len(merges)), end).alias("rank"), F.col(end).alias("id")) for end in links.columns)
+        ends = links.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("leader"))
+        merge = materialized(ends.groupBy("node").agg(F.min("leader")["id"].alias("component")), "merges")
         merges.append(merge)
         moved = attach(attach(links, merge.toDF("src", "left"), ["src"]), merge.toDF("dst", "right"), ["dst"])
-        links = checkpointed(_between_different_nodes(moved, "left", "right"))
+        links = _between_different_nodes(moved, "left", "right")
 
-    components = merges.pop() if merges else links.toDF("node", "component")
+    components = map_rows(links.coalesce(1), _union_find, links.toDF("node", "component").schema)
     for merge in reversed(merges):
         resolved = attach(merge, components.toDF("component", "final"), ["component"])
         components = resolved.select("node", F.coalesce("final", "component").alias("component"))
@@ -40,4 +39,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _between_different_nodes(links: DataFrame, one: str, other: str) -> DataFrame:
     proper = links.where(F.col(one) != F.col(other))
-    return proper.select(F.least(one, other).alias("src"), F.greatest(one, other).alias("dst")).distinct()
+    return materialized(proper.select(F.least(one, other).alias("src"), F.greatest(one, other).alias("dst")).distinct(), "links")
+
+
+def _union_find(links: Iterator[tuple]) -> Iterator[tuple]:
+    parents = {}
+
+    def root(node: object) -> object:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parents[parent]
+        return node
+
+    for one, other in links:
+        parents[root(one)] = root(other)
+    return ((node, root(node)) for node in parents)

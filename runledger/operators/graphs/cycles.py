@@ -9,10 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runledger.operators.graphs.shortcuts import bypass
 from runledger.operators.graphs.sizing import GraphSizes, nodes_of
 from runledger.operators.grouped import map_groups
 from runledger.operators.joins import attach
-from runledger.workspace import checkpointed
+from runledger.workspace import materialized
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
@@ -54,13 +55,12 @@ def _groups_by_joins(edges: DataFrame) -> DataFrame:
     Nodes of one group share both marks, so edges between differently marked nodes are dropped. Where the two
     marks agree the group is complete. The rest, now in smaller pieces, is marked again.
     """
-    remaining, found = checkpointed(edges), []
+    remaining, found = materialized(edges, "edges"), []
     while not remaining.isEmpty():
         marks = _least_labels(remaining, seed=len(found))
         ends = attach(remaining, marks.withColumnRenamed("node", "src"), ["graph", "src"])
-        inside = checkpointed(
-            attach(ends, marks.withColumnRenamed("node", "dst"), ["graph", "dst", "above", "below"], "left_semi")
-        )
+        alike = attach(ends, marks.withColumnRenamed("node", "dst"), ["graph", "dst", "above", "below"], "left_semi")
+        inside = materialized(alike, "edges")
         is_complete = F.col("above") == F.col("below")
         found.append(inside.where(is_complete).select("graph", F.col("src").alias("node"), "above"))
         remaining = inside.where(~is_complete).select("graph", "src", "dst")
@@ -77,17 +77,18 @@ def _least_labels(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.lit(True).alias("forward"), "src", "dst"),
         F.struct(F.lit(False).alias("forward"), F.col("dst").alias("src"), F.col("src").alias("dst")),
     )
-    arcs = edges.select("graph", F.inline(both_ways))
+    arcs = edges.select("graph", F.inline(both_ways), F.lit(1).alias("length"))
     key = ["graph", "forward", "node"]
-    labels = fresh = nodes_of(arcs, "graph", "forward").withColumn(
-        "label", F.struct(F.xxhash64(F.lit(seed), "node").alias("rank"), "node")
-    )
-    while not fresh.isEmpty():
-        offers = attach(arcs.withColumnRenamed("src", "node"), fresh, key, "inner").withColumn("node", F.col("dst"))
+    own_label = F.struct(F.xxhash64(F.lit(seed), "node").alias("rank"), "node")
+    labels = nodes_of(arcs, "graph", "forward").withColumn("label", own_label)
+    while True:
+        offers = attach(arcs.withColumnRenamed("src", "node"), labels, key, "inner").withColumn("node", F.col("dst"))
         held = labels.select(*key, "label", F.col("label").alias("held"))
         merged = held.unionByName(offers.select(*key, "label"), allowMissingColumns=True)
-        labels = checkpointed(merged.groupBy(*key).agg(F.min("label").alias("label"), F.min("held").alias("held")))
-        fresh = labels.where(F.col("label") < F.col("held"))
+        labels = materialized(merged.groupBy(*key).agg(F.min("label").alias("label"), F.min("held").alias("held")), "labels")
+        if labels.where(F.col("label") < F.col("held")).isEmpty():
+            break
+        arcs = materialized(bypass(arcs, ["graph", "forward"]), "arcs")
     return labels.groupBy("graph", "node").agg(
         F.min(F.when(F.col("forward"), F.col("label"))).alias("above"),
         F.min(F.when(~F.col("forward"), F.col("label"))).alias("below"),

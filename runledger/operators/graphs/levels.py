@@ -8,10 +8,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runledger.operators.graphs.shortcuts import bypass, sole_arcs
 from runledger.operators.graphs.sizing import GraphSizes, nodes_of
 from runledger.operators.grouped import map_groups
 from runledger.operators.joins import attach
-from runledger.workspace import checkpointed
+from runledger.workspace import materialized
 
 
 def node_levels(edges: DataFrame) -> DataFrame:
@@ -36,16 +37,19 @@ def _levels_in_task(edges: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _levels_by_joins(edges: DataFrame) -> DataFrame:
-    """Peel the graph: each pass gives a level to the nodes that no remaining edge points to."""
-    remaining = checkpointed(edges)
-    nodes = nodes_of(remaining, "graph").withColumn("level", F.lit(None).cast("int"))
-    level = 0
+    """Hang the nodes without predecessors from a root, the null node, and extend arcs back towards it.
+
+    A node is settled once its only arc comes from the root, and that arc's length is its level. Every pass
+    settles at least one more level, so when one settles nothing, the rest lies on or behind a cycle.
+    """
+    edges = materialized(edges, "edges")
+    nodes = nodes_of(edges, "graph").withColumnRenamed("node", "dst")
+    firsts = attach(nodes, edges.select("graph", "dst").distinct(), ["graph", "dst"], "left_anti")
+    arcs = edges.withColumn("length", F.lit(1)).unionByName(firsts.withColumn("length", F.lit(0)), allowMissingColumns=True)
+    settled_before = None
     while True:
-        held = remaining.select("graph", F.col("dst").alias("node"), F.lit(True).alias("held")).distinct()
-        assigned = F.coalesce("level", F.when(F.col("held").isNull(), level))
-        nodes = checkpointed(attach(nodes, held, ["graph", "node"]).select("graph", "node", assigned.alias("level")))
-        ready = nodes.where(F.col("level") == level).select("graph", F.col("node").alias("src"))
-        if ready.isEmpty():
-            return nodes
-        remaining = checkpointed(attach(remaining, ready, ["graph", "src"], "left_anti"))
-        level += 1
+        arcs = materialized(bypass(arcs, ["graph"]), "arcs")
+        settled = sole_arcs(arcs, ["graph"]).where(F.col("src").isNull()).drop("src")
+        if (settled_now := settled.count()) == settled_before:
+            return attach(nodes, settled, ["graph", "dst"]).toDF("graph", "node", "level")
+        settled_before = settled_now

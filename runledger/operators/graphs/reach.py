@@ -14,7 +14,7 @@ from runledger.operators.graphs.sizing import GraphSizes
 from runledger.operators.grouped import map_groups
 from runledger.operators.joins import attach
 from runledger.session import SHUFFLE_PARTITIONS
-from runledger.workspace import checkpointed
+from runledger.workspace import materialized
 
 _STARTS_PER_SHARD = 256
 _EDGE, _BARRIER, _START = range(3)
@@ -71,15 +71,15 @@ def _walk_shard(rows: Iterator[tuple]) -> Iterator[tuple]:
 def _reach_by_joins(edges: DataFrame, starts: DataFrame, barriers: DataFrame) -> DataFrame:
     """Breadth-first search from all starts together, one hop per pass."""
     visit = ["graph", "walk", "origin", "node"]
-    edges, barriers = checkpointed(edges.withColumnRenamed("src", "node")), checkpointed(barriers)
-    seen = frontier = checkpointed(starts.withColumns({"origin": F.col("node"), "hops": F.lit(0)}))
+    edges, barriers = materialized(edges.withColumnRenamed("src", "node"), "edges"), materialized(barriers, "barriers")
+    seen = frontier = materialized(starts.withColumns({"origin": F.col("node"), "hops": F.lit(0)}), "frontier")
     hops = 0
     while not frontier.isEmpty():
         hops += 1
         stepped = attach(frontier, edges, ["graph", "node"], "inner").withColumn("node", F.col("dst"))
         entered = attach(stepped.select(*visit).distinct(), barriers, ["graph", "walk", "node"], "left_anti")
-        frontier = checkpointed(attach(entered, seen, visit, "left_anti").withColumn("hops", F.lit(hops)))
+        frontier = materialized(attach(entered, seen, visit, "left_anti").withColumn("hops", F.lit(hops)), "frontier")
         seen = seen.unionByName(frontier)
         if hops % 16 == 0:
-            seen = checkpointed(seen.hint("rebalance"))
+            seen = materialized(seen.hint("rebalance"), "seen")
     return seen.where(F.col("hops") > 0)

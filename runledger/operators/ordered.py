@@ -120,7 +120,8 @@ class OrderedGroups:
         self._by, self._order = list(by), list(order)
         self._group = F.xxhash64(F.lit(0), *by)
         self._position = F.struct(self._group.alias("_group"), *order)
-        self._cuts = _sample_cuts(rows.select(self._group.alias("_group"), *order))
+        positions = rows.select(self._group.alias("_group"), *order)
+        self._cuts, self._cut_schema = _sample_cuts(positions), positions.schema
 
     @property
     def has_hot_groups(self) -> bool:
@@ -164,7 +165,8 @@ class OrderedGroups:
         df = df.withColumn(SLICE, F.lit(0))
         if not self.has_hot_groups:
             return df
-        cuts = df.sparkSession.createDataFrame(self._cuts).agg(F.sort_array(F.collect_list("cut"))).scalar()
+        listed = df.sparkSession.createDataFrame(self._cuts, self._cut_schema)
+        cuts = listed.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
         df = df.withColumn("_position", F.when(self._is_hot(), self._position))
         # A binary search, one projection per halving, counts the cuts that lie before the row.
         for bit in reversed(range(len(self._cuts).bit_length())):
@@ -196,7 +198,7 @@ def _sample_cuts(positions: DataFrame) -> pa.Table | None:
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list(F.struct(*positions.columns))).alias("sample"))
         .where(F.size("sample") >= 2 * step)
-        .select("_group", F.explode(F.filter("sample", lambda _, index: (index + 1) % step == 0)).alias("cut"))
+        .select(F.inline(F.filter("sample", lambda _, index: (index + 1) % step == 0)))
         .toArrow()
     )
     return cuts if len(cuts) else None

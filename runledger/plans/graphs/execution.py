@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.times import epoch_micros, seconds_between
+from runledger.operators.graphs.pointers import follow_pointers
 from runledger.operators.graphs.reach import reachable
 from runledger.operators.joins import attach
 from runledger.operators.ordered import OrderedGroups, previous, row_number
@@ -69,16 +70,12 @@ def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ended = read_table(spark, data_dir, "task_attempts").where(F.col("ended_at").isNotNull())
     tasks = checkpointed(_in_graphs(ended.groupBy(*TASK).agg(F.max("ended_at").alias("finished_at")), spark, data_dir))
-
-    def last_to_finish(name: str, time: str) -> Column:
-        return F.min(F.struct(-epoch_micros(time), name))[name]
-
     links = _with_upstream(tasks, workflow_graphs(spark, data_dir), "finished_at")
-    earlier = links.where(F.col("upstream") < F.col("finished_at"))
-    pointers = checkpointed(earlier.groupBy(*TASK).agg(last_to_finish("src", "upstream")).toDF("graph", "src", "dst"))
-    lasts = tasks.groupBy("run_id").agg(last_to_finish("task_id", "finished_at").alias("task_id"))
-    traced = reachable(pointers, lasts.select("run_id", *TASK).toDF("graph", "walk", "node"))
-    path = attach(tasks, lasts.unionByName(traced.select("graph", "node").toDF(*TASK)), TASK, "left_semi")
+    earlier = links.where(F.col("upstream") < F.col("finished_at")).select(*TASK, "src", "upstream")
+    from_the_end = tasks.select("run_id", F.lit(None), "task_id", "finished_at")
+    last_to_finish = F.min(F.struct(-epoch_micros("upstream"), "src"))["src"]
+    pointers = checkpointed(earlier.union(from_the_end).groupBy(*TASK).agg(last_to_finish).toDF("graph", "src", "dst"))
+    path = attach(tasks, follow_pointers(pointers).toDF(*TASK), TASK, "left_semi")
 
     runs = OrderedGroups(tasks, ["run_id"], ["finished_at"])
     added = seconds_between(F.coalesce("before", "run_started_at"), "finished_at").cast("double")

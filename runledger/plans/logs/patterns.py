@@ -12,7 +12,7 @@ from runledger.functions.log_lines import ERROR_LINE, split_lines
 from runledger.operators.joins import attach
 from runledger.plans.logs.lines import parse_lines
 from runledger.sources.tables import read_table
-from runledger.workspace import checkpointed
+from runledger.workspace import checkpointed, materialized
 
 WILDCARD = "<*>"
 # Words that are values on their face: they hold a digit or a slash, or are quoted.
@@ -109,4 +109,4 @@ def learn_templates(shapes: DataFrame, min_variants: int) -> DataFrame:
         if learnt.isEmpty():
             return shapes
         general = F.transform("words", lambda word, index: F.when(F.array_contains("variables", index), WILDCARD).otherwise(word))
-        shapes = checkpointed(_merged(attach(identified, learnt, ["shape"]).withColumn("words", general)))
+        shapes = materialized(_merged(attach(identified, learnt, ["shape"]).withColumn("words", general)), "shapes")

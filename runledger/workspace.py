@@ -33,7 +33,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def materialized(df: DataFrame, label: str) -> DataFrame:
-    """Compute `df` once into a Parquet table, so later steps prune its columns and know its true size."""
+    """Compute `df` once into a Parquet table, so later steps prune its columns and know its true size.
+
+    Loops of joins must use this. A checkpoint inherits its plan's size estimate, which every join multiplies,
+    until planning alone takes hours.
+    """
     return replace_table(df, new_folder(df.sparkSession, label))
 
 
