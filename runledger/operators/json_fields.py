@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import once
 
-# The JSON type that each supported column type is read from, as Spark names it.
-_JSON_TYPES = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT", "boolean": "BOOLEAN"}
-_END_MARK = "end of the parsed text"
+_END_MARK = "end of text"
 
 
 @dataclass(frozen=True)
@@ -20,17 +19,22 @@ class JsonField:
     """A dotted, case-sensitive path and the type to read there; `present` asks only whether the field exists."""
 
     path: str
-    type: str
+    type: Literal["string", "int", "bigint", "present"]
 
     def read(self, document: Column) -> Column:
-        value = F.try_variant_get(document, f"$[0].{self.path}", "variant")
+        def value(as_type: str) -> Column:
+            return F.try_variant_get(document, f"$[0].{self.path}", as_type)
+
         if self.type == "present":
-            return value.isNotNull()
-        return F.when(F.schema_of_variant(value) == _JSON_TYPES[self.type], value.try_cast(self.type))
+            return value("variant").isNotNull()
+        if self.type == "string":
+            # Spark turns any JSON value into a string, but only a JSON string into bytes.
+            return value("binary").cast("string")
+        return F.when(F.schema_of_variant(value("variant")) == "BIGINT", value(self.type))
 
 
 def flatten_json(df: DataFrame, text: str, fields: Mapping[str, JsonField]) -> DataFrame:
-    """Add one column per field of a table or a stream. Values of another JSON type are null, never coerced.
+    """Add one column per field to a table or a stream. Values of another JSON type are null, never coerced.
 
     Text that is not wholly valid JSON has no fields at all. Spark's parser ignores whatever follows the first
     value, so the text is parsed inside a list whose second element must be the end mark.

@@ -16,6 +16,10 @@ from runledger.sources.tables import read_table
 from runledger.workspace import checkpointed
 
 
+def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workflow_graphs(read_table(spark, data_dir, "task_edges"))
+
+
 def _in_graphs(tasks: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the `graph` and the `run_started_at` of each task's run, and drop the tasks of unknown runs."""
     runs = read_table(spark, data_dir, "workflow_runs").select("run_id", "workflow_id", "started_at")
@@ -35,7 +39,7 @@ def dependency_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("started_at").alias("started_at"),
         F.min(F.when(F.col("state") == "success", F.col("ended_at"))).alias("succeeded_at"),
     )
-    links = _with_upstream(_in_graphs(tasks, spark, data_dir), workflow_graphs(spark, data_dir), "succeeded_at")
+    links = _with_upstream(_in_graphs(tasks, spark, data_dir), _edges(spark, data_dir), "succeeded_at")
     waits = links.groupBy(*TASK, "started_at").agg(
         F.count("*").cast("int").alias("upstream_count"),
         (F.count("*") - F.count_if(F.col("upstream") <= F.col("started_at"))).cast("int").alias("unmet_count"),
@@ -55,7 +59,7 @@ def failure_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     started = tasks.select("graph", "run_id", "task_id", "state").toDF("graph", "walk", "node", "state")
     failed = checkpointed(started.where(F.col("state") == "failed").drop("state"))
     barriers = attach(started.drop("state"), failed.select("walk").distinct(), ["walk"], "left_semi")
-    held = reachable(workflow_graphs(spark, data_dir), failed, barriers)
+    held = reachable(_edges(spark, data_dir), failed, barriers)
     causes = held.groupBy(F.col("walk").alias("run_id"), F.col("node").alias("task_id")).agg(
         F.min(F.struct("hops", "origin")).alias("nearest"), F.count("*").cast("int").alias("cause_count")
     )
@@ -70,7 +74,7 @@ def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ended = read_table(spark, data_dir, "task_attempts").where(F.col("ended_at").isNotNull())
     tasks = checkpointed(_in_graphs(ended.groupBy(*TASK).agg(F.max("ended_at").alias("finished_at")), spark, data_dir))
-    links = _with_upstream(tasks, workflow_graphs(spark, data_dir), "finished_at")
+    links = _with_upstream(tasks, _edges(spark, data_dir), "finished_at")
     earlier = links.where(F.col("upstream") < F.col("finished_at")).select(*TASK, "src", "upstream")
     from_the_end = tasks.select("run_id", F.lit(None), "task_id", "finished_at")
     last_to_finish = F.min(F.struct(-epoch_micros("upstream"), "src"))["src"]

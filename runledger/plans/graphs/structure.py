@@ -11,25 +11,27 @@ from runledger.operators.graphs.reach import reachable
 from runledger.sources.tables import read_table
 
 
-def workflow_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
+def workflow_graphs(task_edges: DataFrame) -> DataFrame:
     """The distinct dependencies as edges `(graph, src, dst)`, one graph per workflow."""
-    return read_table(spark, data_dir, "task_edges").distinct().toDF("graph", "src", "dst")
+    return task_edges.select("workflow_id", "src_task", "dst_task").distinct().toDF("graph", "src", "dst")
 
 
 def task_graph_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task's stage in its workflow. A task on or behind a cycle has none and can never start."""
-    levels = node_levels(workflow_graphs(spark, data_dir)).toDF("workflow_id", "task_id", "level")
+    edges = workflow_graphs(read_table(spark, data_dir, "task_edges"))
+    levels = node_levels(edges).toDF("workflow_id", "task_id", "level")
     return levels.withColumn("runnable", F.col("level").isNotNull())
 
 
 def task_graph_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tasks that depend on themselves, in groups that depend on each other, named by their least task."""
-    return cycle_groups(workflow_graphs(spark, data_dir)).toDF("workflow_id", "task_id", "group_task", "group_size")
+    edges = workflow_graphs(read_table(spark, data_dir, "task_edges"))
+    return cycle_groups(edges).toDF("workflow_id", "task_id", "group_task", "group_size")
 
 
 def task_downstream_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything downstream of every task, which is what must run again when that task is redone."""
-    edges = workflow_graphs(spark, data_dir)
+    edges = workflow_graphs(read_table(spark, data_dir, "task_edges"))
     starts = edges.select("graph", F.xxhash64("src").alias("walk"), F.col("src").alias("node")).distinct()
     reached = reachable(edges, starts).select("graph", "origin", "node", "hops")
     return reached.toDF("workflow_id", "task_id", "downstream_task", "hops")

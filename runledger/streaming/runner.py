@@ -16,12 +16,9 @@ from runledger.functions.times import SECOND, epoch_micros
 MAX_DISORDER = timedelta(minutes=10)
 
 
-def checkpoint_of(output_dir: str) -> str:
-    return f"{output_dir}/checkpoint"
-
-
 def run_until_caught_up(writer: DataStreamWriter, output_dir: str) -> None:
-    writer.option("checkpointLocation", checkpoint_of(output_dir)).trigger(availableNow=True).start().awaitTermination()
+    query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def for_each_batch(

@@ -2,98 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import timedelta
-from itertools import zip_longest
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from runledger.functions.times import MICROSECOND, from_epoch_micros
-from runledger.operators.polls import STEP
+from runledger.functions.times import slot_start
+from runledger.operators.polls import POLL_ORDER, STEP
 from runledger.sources.batch_table import BatchTable
-from runledger.streaming.runner import with_arrival_clock
-from runledger.streaming.step_monitor import Clock, run_monitor, thin_out
+from runledger.streaming.step_monitor import StepMonitor
 
-_POLL = "struct<at: bigint, poll_id: bigint>"
-# A step's first end poll, its recent polls, and those of them that no poll has followed in time so far.
-_STATE_SCHEMA = f"first_end {_POLL}, recent array<{_POLL}>, unanswered array<{_POLL}>"
+_ALERTS = "poll_id bigint, run_id bigint, step_id string, alert_at timestamp_ntz"
+_ENDED = "run_id bigint, step_id string, slot timestamp_ntz"
 
 
-def watch_silence(
-    polls: DataFrame,
-    output_dir: str,
-    final: bool = False,
-    silence: timedelta = timedelta(minutes=5),
-    clock: Clock = Clock(),
-) -> DataFrame:
-    """Append to the table `alerts` every poll of an unfinished step that no other follows within `silence`.
+@dataclass(frozen=True)
+class SilenceMonitor(StepMonitor):
+    """Appends to the table `alerts` every poll of an unfinished step that no other follows within `silence`.
 
-    Within a time slot as long as `silence` no gap can be too long, so only the first and last poll of each slot
-    matter. A step's state is therefore a few dozen polls at most, however often it is polled.
+    Inside a time slot as long as `silence` no gap can be too long, so a step needs only one note per slot, with
+    its first and its last poll, however often it is polled.
     """
-    span = silence // MICROSECOND
 
-    def listen(step: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first_end, recent, _ = state.getOption or (None, [], [])
-        if state.hasTimedOut and not recent:
-            state.remove()
-            return
-        for batch in batches:
-            arrived = list(zip(batch["at"].tolist(), batch["poll_id"].tolist()))
-            ends = [poll for poll, is_end in zip(arrived, batch["is_end"].tolist()) if is_end]
-            first_end = min([*ends, first_end] if first_end else ends, default=None)
-            recent = _slot_ends(sorted([*recent, *arrived]), span)
-
-        unanswered = [
-            poll
-            for poll, after in zip_longest(recent, recent[1:])
-            if (first_end is None or poll < first_end) and (after is None or after[0] - poll[0] > span)
-        ]
-        alerts = [poll for poll in unanswered if clock.has_passed(state, poll[0] + span)]
-        recent = [poll for poll in recent if not clock.has_passed(state, poll[0] + span)]
-        state.update((first_end, recent, unanswered[len(alerts) :]))
-        if recent:
-            clock.wake_after(state, (unanswered[len(alerts) :] or recent[-1:])[0][0] + span)
-        elif first_end:
-            clock.forget_later(state)
-        else:
-            state.remove()
-        if alerts:
-            yield pd.DataFrame([(*step, *poll) for poll in alerts], columns=[*STEP, "at", "poll_id"])
-
-    def as_alerts(silent: DataFrame) -> DataFrame:
-        return silent.select("poll_id", *STEP, from_epoch_micros(F.col("at") + span).alias("alert_at"))
-
-    def held_back(states: DataFrame) -> DataFrame:
+    silence: timedelta = timedelta(minutes=5)
+
+    @property
+    def findings(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.output_dir}/alerts", _ALERTS, "alert_at")
+
+    def _as_notes(self, classified: DataFrame) -> DataFrame:
+        return classified.select(
+            *STEP,
+            slot_start("ts", self.silence).alias("slot"),
+            F.col("ts").alias("first_at"),
+            F.struct(*POLL_ORDER).alias("last"),
+            F.col("end_state").isNotNull().alias("has_end"),
+            "received_at",
+        )
+
+    def _merge(self, notes: DataFrame) -> DataFrame:
+        slots = notes.groupBy(*STEP, "slot").agg(
+            F.min("first_at").alias("first_at"), *(F.max(name).alias(name) for name in ("last", "has_end", "received_at"))
+        )
+        timeline = Window.partitionBy(*STEP).orderBy("slot")
+        deadline = F.col("last.ts") + F.lit(self.silence)
+        is_followed = F.coalesce(F.lead("first_at").over(timeline) <= deadline, F.lit(False))
+        return slots.withColumns({"final_at": deadline, "is_silent": ~is_followed & ~F.max("has_end").over(timeline)})
+
+    def _report(self, final_notes: DataFrame, batch_id: int) -> None:
+        ended = BatchTable(self.spark, f"{self.output_dir}/ended_steps", _ENDED, "slot")
+        silent = self._unless_finished(final_notes.where("is_silent"), ended, batch_id)
+        self.findings.append(silent.select("last.poll_id", *STEP, F.col("final_at").alias("alert_at")), batch_id)
+        ended.append(final_notes.where("has_end"), batch_id)
+
+    def _at_end(self, open_notes: DataFrame) -> DataFrame:
         """When the stream ends, time stops at its latest poll."""
-        latest = states.agg(F.max(F.array_max("recent.at"))).first()[0]
-        return as_alerts(states.select(*STEP, F.inline("unanswered")).where(F.col("at") + span < F.lit(latest)))
-
-    marks = clock.timely(polls).select(
-        *STEP,
-        "at",
-        "poll_id",
-        "received_at",
-        (F.col("at") - F.pmod("at", F.lit(span))).alias("slot"),
-        F.col("end_state").isNotNull().alias("is_end"),
-    )
-    clocked = with_arrival_clock(thin_out(marks, [*STEP, "slot", "is_end"]), "received_at", clock.disorder)
-    silent = clocked.drop("received_at", "slot").groupBy(*STEP).applyInPandasWithState(
-        listen,
-        "run_id bigint, step_id string, at bigint, poll_id bigint",
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    alerts = as_alerts(silent)
-    table = BatchTable(polls.sparkSession, f"{output_dir}/alerts", alerts.schema, "alert_at")
-    return run_monitor(alerts, table, output_dir, final, held_back)
-
-
-def _slot_ends(polls: list[tuple[int, int]], span: int) -> list[tuple[int, int]]:
-    """Of polls in order, those that open or close their slot."""
-    slots = [None, *(at // span for at, _ in polls), None]
-    return sorted({tuple(poll) for poll, before, own, after in zip(polls, slots, slots[1:], slots[2:]) if not before == own == after})
+        return open_notes.where(F.col("final_at") < open_notes.agg(F.max("last.ts")).scalar())

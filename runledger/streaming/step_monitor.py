@@ -1,97 +1,99 @@
-"""What the stateful monitors of the poll stream share: a clock, small state per step, and a way to finish.
-
-Polls arrive in `received_at` order, and those that took longer than a set lateness are ignored. So once the
-watermark is that far past a time, every poll made before it has been seen, and findings about it are final.
-"""
+"""What the monitors of the poll stream share: waiting until a finding can no longer change."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
-from runledger.functions.times import HOUR, MICROSECOND, epoch_micros
-from runledger.operators.polls import classify_polls
+from runledger.functions.times import DAY, HOUR
+from runledger.operators.joins import attach
+from runledger.operators.polls import STEP, classify_polls
 from runledger.sources.batch_table import BatchTable
 from runledger.sources.folders import Folder
-from runledger.streaming.runner import MAX_DISORDER, checkpoint_of, for_each_batch
+from runledger.streaming.runner import MAX_DISORDER, for_each_batch
+from runledger.workspace import replace_table
 
 _CLOSED = "_closed"
-_CLOSING_BATCH = -1
 
 
 @dataclass(frozen=True)
-class Clock:
-    """How long a monitor waits. Times in a step's state are microseconds since 1970.
+class StepMonitor(ABC):
+    """Turns polls that arrive in `received_at` order into findings that are each appended once.
+
+    A poll that took longer than `lateness` to arrive is ignored. So once arrivals are that far past a time, every
+    poll made before it has been seen. Each micro-batch is aggregated into notes, merged with the notes that were
+    still open, and those that are now final are reported. It is all partial aggregation in the JVM, so neither
+    many steps nor one flooding step slow it down.
 
-    A finished step is remembered for `retention`, so that stragglers cannot report it again; by default for ever.
+    A finished step is remembered for `retention_days`, by default for ever, so stragglers cannot revive it.
     """
 
+    spark: SparkSession
+    output_dir: str
     lateness: timedelta = HOUR
     disorder: timedelta = MAX_DISORDER
-    retention: timedelta | None = None
-
-    def timely(self, polls: DataFrame) -> DataFrame:
-        """The classified polls that are not late, with their time `at`."""
-        kept = polls.where(F.col("received_at") <= F.col("ts") + F.lit(self.lateness))
-        return classify_polls(kept).withColumn("at", epoch_micros("ts"))
-
-    def has_passed(self, state: GroupState, at: int) -> bool:
-        """Whether every poll made up to and including `at` has arrived."""
-        return state.getCurrentWatermarkMs() > self._deadline_ms(at)
-
-    def wake_after(self, state: GroupState, at: int) -> None:
-        """Have the step called again, even without a new poll, once `at` has passed."""
-        state.setTimeoutTimestamp(max(self._deadline_ms(at), 1))
-
-    def forget_later(self, state: GroupState) -> None:
-        if self.retention is not None:
-            state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + self.retention // timedelta(milliseconds=1))
-
-    def _deadline_ms(self, at: int) -> int:
-        return (at + self.lateness // MICROSECOND) // 1000
-
-
-def thin_out(polls: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Within each Arrow batch, keep only every key's first and last poll, so a flooding step shuffles few rows."""
-
-    def ends_of_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ordered = batch.sort_by([("at", "ascending"), ("poll_id", "ascending")])
-            numbered = pa.table(ordered.select(keys)).append_column("row", pa.array(np.arange(len(ordered))))
-            ends = numbered.group_by(keys, use_threads=False).aggregate([("row", "min"), ("row", "max")])
-            yield ordered.take(np.union1d(ends["row_min"], ends["row_max"]))
-
-    return polls.mapInArrow(ends_of_groups, polls.schema)
-
-
-def run_monitor(
-    findings: DataFrame,
-    table: BatchTable,
-    output_dir: str,
-    final: bool,
-    held_back: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Append a monitor's findings to `table`, and return the table.
-
-    With `final`, the stream is declared to have ended: `held_back` turns the steps' states into the findings that
-    were still waiting for the clock, those are appended too, and the monitor takes no more input.
-    """
-    spark = findings.sparkSession
-    folder, checkpoint = Folder(spark, output_dir), checkpoint_of(output_dir)
-    if _CLOSED not in folder.names():
-        for_each_batch(findings, table.append, output_dir)
-        if final:
-            folder.mark(_CLOSED)
-    elif not final:
-        raise RuntimeError(f"the monitor in {output_dir} was closed by a final run")
-    if final and Folder(spark, f"{checkpoint}/state").exists():
-        states = spark.read.format("statestore").load(checkpoint).select("key.*", "value.groupState.*")
-        table.append(held_back(states), _CLOSING_BATCH)
-    return table.read()
+    retention_days: int | None = None
+
+    @property
+    @abstractmethod
+    def findings(self) -> BatchTable:
+        """The output table."""
+
+    @abstractmethod
+    def _as_notes(self, classified: DataFrame) -> DataFrame:
+        """One note per relevant poll, with its `received_at`."""
+
+    @abstractmethod
+    def _merge(self, notes: DataFrame) -> DataFrame:
+        """Fewer notes that say the same, each with the time `final_at` up to which polls can change it."""
+
+    @abstractmethod
+    def _report(self, final_notes: DataFrame, batch_id: int) -> None:
+        """Append the findings of notes that can no longer change."""
+
+    def _at_end(self, open_notes: DataFrame) -> DataFrame:
+        """The open notes that become final when the stream ends."""
+        return open_notes
+
+    def run(self, polls: DataFrame, final: bool = False) -> DataFrame:
+        """Process what has arrived and return all findings so far.
+
+        With `final` the stream is declared to have ended: what was still held back is reported too, and the
+        monitor takes no more input.
+        """
+        folder = Folder(self.spark, self.output_dir)
+        if _CLOSED not in folder.names():
+            timely = polls.where(F.col("received_at") <= F.col("ts") + F.lit(self.lateness))
+            for_each_batch(self._as_notes(classify_polls(timely)), self._advance, self.output_dir)
+            if final:
+                folder.mark(_CLOSED)
+        elif not final:
+            raise RuntimeError(f"the monitor in {self.output_dir} was closed by a final run")
+        if final and (batches := Folder(self.spark, f"{self.output_dir}/notes").names()):
+            last = max(map(int, batches))
+            self._report(self._at_end(self._open_notes(last)), last + 1)
+        return self.findings.read()
+
+    def _advance(self, notes: DataFrame, batch_id: int) -> None:
+        if batch_id > 0:
+            notes = notes.unionByName(self._open_notes(batch_id - 1).select(*notes.columns))
+        merged = replace_table(self._merge(notes), f"{self.output_dir}/notes/{batch_id}")
+        self._report(merged.where(self._is_final(merged)), batch_id)
+
+    def _open_notes(self, batch_id: int) -> DataFrame:
+        notes = self.spark.read.parquet(f"{self.output_dir}/notes/{batch_id}")
+        return notes.where(~self._is_final(notes))
+
+    def _is_final(self, notes: DataFrame) -> Column:
+        return F.col("final_at") < notes.agg(F.max("received_at")).scalar() - F.lit(self.lateness + self.disorder)
+
+    def _unless_finished(self, rows: DataFrame, finished: BatchTable, batch_id: int) -> DataFrame:
+        """Drop the rows of steps that earlier batches put into `finished`, whose time column they must have."""
+        days = None
+        if self.retention_days is not None:
+            days = {day - age * DAY for day in finished.days_of(rows) for age in range(self.retention_days + 1)}
+        return attach(rows, finished.read(days, batch_id).select(*STEP), STEP, "left_anti")

@@ -2,60 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from runledger.functions.times import from_epoch_micros
 from runledger.operators.polls import STEP
 from runledger.sources.batch_table import BatchTable
-from runledger.streaming.runner import with_arrival_clock
-from runledger.streaming.step_monitor import Clock, run_monitor, thin_out
+from runledger.streaming.step_monitor import StepMonitor
 
-_DECISION = ("at", "poll_id", "verdict")
-_DECISION_SCHEMA = "at bigint, poll_id bigint, verdict string"
+_VERDICTS = "run_id bigint, step_id string, verdict string, poll_id bigint, decided_at timestamp_ntz"
 
 
-def watch_verdicts(polls: DataFrame, output_dir: str, final: bool = False, clock: Clock = Clock()) -> DataFrame:
-    """Append to the table `verdicts` each step's verdict, from its earliest poll that is not waiting.
+class VerdictMonitor(StepMonitor):
+    """Appends to the table `verdicts` each step's verdict, from its earliest poll that is not waiting.
 
     That poll may arrive second, so the best candidate is held until no earlier one can still come.
     """
 
-    def decide(step: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *held, is_reported = state.getOption or (False,)
-        if is_reported:
-            if state.hasTimedOut:
-                state.remove()
-            else:
-                clock.forget_later(state)
-            return
-        candidates = [min(zip(*(batch[name].tolist() for name in _DECISION))) for batch in batches if len(batch)]
-        decision = min([*candidates, tuple(held)] if held else candidates)
-        is_final = clock.has_passed(state, decision[0])
-        state.update((*decision, is_final))
-        if is_final:
-            clock.forget_later(state)
-            yield pd.DataFrame([(*step, *decision)], columns=[*STEP, *_DECISION])
-        else:
-            clock.wake_after(state, decision[0])
-
-    terminal = clock.timely(polls).where(F.col("verdict") != "waiting").select(*STEP, *_DECISION, "received_at")
-    clocked = with_arrival_clock(thin_out(terminal, STEP), "received_at", clock.disorder).drop("received_at")
-    decisions = clocked.groupBy(*STEP).applyInPandasWithState(
-        decide,
-        f"run_id bigint, step_id string, {_DECISION_SCHEMA}",
-        f"{_DECISION_SCHEMA}, is_reported boolean",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    verdicts = _as_verdicts(decisions)
-    table = BatchTable(polls.sparkSession, f"{output_dir}/verdicts", verdicts.schema, "decided_at")
-    return run_monitor(verdicts, table, output_dir, final, lambda states: _as_verdicts(states.where(~F.col("is_reported"))))
-
-
-def _as_verdicts(decisions: DataFrame) -> DataFrame:
-    return decisions.select(*STEP, "verdict", "poll_id", from_epoch_micros("at").alias("decided_at"))
+    @property
+    def findings(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.output_dir}/verdicts", _VERDICTS, "decided_at")
+
+    def _as_notes(self, classified: DataFrame) -> DataFrame:
+        candidate = F.struct(F.col("ts").alias("decided_at"), "poll_id", "verdict")
+        return classified.where(F.col("verdict") != "waiting").select(*STEP, candidate.alias("best"), "received_at")
+
+    def _merge(self, notes: DataFrame) -> DataFrame:
+        steps = notes.groupBy(*STEP).agg(F.min("best").alias("best"), F.max("received_at").alias("received_at"))
+        return steps.withColumn("final_at", F.col("best.decided_at"))
+
+    def _report(self, final_notes: DataFrame, batch_id: int) -> None:
+        verdicts = final_notes.select(*STEP, "best.*")
+        self.findings.append(self._unless_finished(verdicts, self.findings, batch_id), batch_id)
