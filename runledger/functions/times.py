@@ -72,10 +72,6 @@ def epoch_micros(ts: ColumnOrName) -> Column:
     return F.unix_date(day_of(ts)).cast("long") * (DAY // MICROSECOND) + since_midnight
 
 
-def from_epoch_micros(micros: ColumnOrName) -> Column:
-    return instant(date(1970, 1, 1)) + as_column(micros) * F.lit(MICROSECOND)
-
-
 def slot_start(ts: ColumnOrName, width: timedelta) -> Column:
     """The start of the slot holding `ts`, for slots of whole seconds that divide a day."""
     if width % SECOND or DAY % width:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -23,10 +25,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def sorted_rows(table: pa.Table | DataFrame) -> list[tuple]:
-    """Rows as tuples, in an order that the last bits of a float cannot disturb."""
+    """Rows as tuples in ascending order, nulls first."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
     rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: repr([round(value, 3) if isinstance(value, float) else value for value in row]))
+    return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
@@ -40,7 +42,21 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert len(actual_rows) == len(expected_rows), f"got {len(actual_rows)} rows, expected {len(expected_rows)}"
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan; once `df` has been collected, as it was really executed."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def _same(actual: object, wanted: object) -> bool:
     if isinstance(actual, float) and isinstance(wanted, float):
         return math.isclose(actual, wanted, rel_tol=1e-12)
     return actual == wanted
+
+
+def _sort_key(value: object) -> tuple:
+    """The last bits of a float must not disturb the order."""
+    if isinstance(value, float):
+        return (round(value, 7),)
+    return () if value is None else (repr(value) if isinstance(value, list | dict) else value,)
