@@ -22,10 +22,10 @@ ERROR_LINE = r"\A[A-Za-z0-9._]*(?:Error|Exception): "
 
 def split_lines(content: ColumnOrName) -> Column:
     """A file's lines. They end at LF or CRLF; a lone CR is text and a final terminator starts no line."""
-    lines = F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
     content = as_column(content)
-    is_terminated = content.endswith("\n") | (content == "")
-    return F.slice(lines, 1, F.size(lines) - is_terminated.cast("int"))
+    terminator_length = F.when(content.endswith("\r\n"), 2).otherwise(content.endswith("\n").cast("int"))
+    body = F.left(content, F.length(content) - terminator_length)
+    return F.when(content == "", F.array()).otherwise(F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"))
 
 
 def header_of(line: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
 """What a status poll says about its step.
 
-The expressions read the columns `client_error`, `http_status`, `state` and `has_state`.
+The expressions read the column `client_error` and the response fields named in `VERDICT_FIELDS`.
 """
 
 from __future__ import annotations
@@ -14,6 +14,13 @@ FAILED_STATES = ("CANCELLED", "FAILED", "INTERRUPTED")
 COMPLETED_STATE = "COMPLETED"
 
 HTTP_OK = 200
+VERDICT_FIELDS = ("http_status", "state", "has_state")
+
+
+def may_be_terminal(response: str) -> Column:
+    """False only if every `"State"` in a raw response has a waiting value, and no escape could hide another."""
+    other_state = rf'"State"(?!\s*:\s*"(?:{"|".join(WAITING_STATES)})")'
+    return F.col(response).contains("\\") | F.col(response).rlike(other_state)
 
 
 def is_answered() -> Column:

@@ -16,7 +16,8 @@ def dedup_contents(df: DataFrame, content: str, identity: Sequence[str]) -> Data
 
     Contents are hashed where they are read, so only digests are shuffled.
     """
-    grouped = df.groupBy(F.sha1(content).alias("content_sha1"), F.octet_length(content).cast("long").alias("size_bytes"))
+    size = F.octet_length(content).cast("long")
+    grouped = df.groupBy(F.sha1(content).alias("content_sha1"), size.alias("size_bytes"))
     counted = grouped.agg(F.count("*").alias("copy_count"), F.min(F.struct(*identity)).alias("_keeper"))
     return counted.select("content_sha1", "size_bytes", "copy_count", "_keeper.*")
 

@@ -30,6 +30,11 @@ def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
     return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("ds"))
 
 
+def distinct_days(df: DataFrame, ts: str) -> set[date]:
+    """The days that occur in `df`, collected. However many rows there are, the calendar bounds their number."""
+    return {day for (day,) in df.select(day_of(ts)).dropna().distinct().collect()}
+
+
 def missing_days(df: DataFrame, by: Sequence[str], ts: str, first: date, last: date) -> DataFrame:
     """Each group's days `ds` in an inclusive range on which it has no row.
 

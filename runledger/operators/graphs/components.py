@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links, merges = _between_different_nodes(links, "src", "dst"), []
     while links.count() > MAX_TASK_EDGES.value(links.sparkSession):
-        ranked = (F.struct(F.xxhash64(F.lit(len(merges)), end).alias("rank"), F.col(end).alias("id")) for end in links.columns)
+        seed = F.lit(len(merges))
+        ranked = (F.struct(F.xxhash64(seed, end).alias("rank"), F.col(end).alias("id")) for end in ("src", "dst"))
         ends = links.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("leader"))
         merge = materialized(ends.groupBy("node").agg(F.min("leader")["id"].alias("component")), "merges")
         merges.append(merge)
@@ -39,7 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _between_different_nodes(links: DataFrame, one: str, other: str) -> DataFrame:
     proper = links.where(F.col(one) != F.col(other))
-    return materialized(proper.select(F.least(one, other).alias("src"), F.greatest(one, other).alias("dst")).distinct(), "links")
+    undirected = proper.select(F.least(one, other).alias("src"), F.greatest(one, other).alias("dst"))
+    return materialized(undirected.distinct(), "links")
 
 
 def _union_find(links: Iterator[tuple]) -> Iterator[tuple]:

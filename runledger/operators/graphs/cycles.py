@@ -85,7 +85,8 @@ def _least_labels(edges: DataFrame, seed: int) -> DataFrame:
         offers = attach(arcs.withColumnRenamed("src", "node"), labels, key, "inner").withColumn("node", F.col("dst"))
         held = labels.select(*key, "label", F.col("label").alias("held"))
         merged = held.unionByName(offers.select(*key, "label"), allowMissingColumns=True)
-        labels = materialized(merged.groupBy(*key).agg(F.min("label").alias("label"), F.min("held").alias("held")), "labels")
+        least = merged.groupBy(*key).agg(F.min("label").alias("label"), F.min("held").alias("held"))
+        labels = materialized(least, "labels")
         if labels.where(F.col("label") < F.col("held")).isEmpty():
             break
         arcs = materialized(bypass(arcs, ["graph", "forward"]), "arcs")

@@ -45,7 +45,8 @@ def _levels_by_joins(edges: DataFrame) -> DataFrame:
     edges = materialized(edges, "edges")
     nodes = nodes_of(edges, "graph").withColumnRenamed("node", "dst")
     firsts = attach(nodes, edges.select("graph", "dst").distinct(), ["graph", "dst"], "left_anti")
-    arcs = edges.withColumn("length", F.lit(1)).unionByName(firsts.withColumn("length", F.lit(0)), allowMissingColumns=True)
+    from_root = firsts.withColumn("length", F.lit(0))
+    arcs = edges.withColumn("length", F.lit(1)).unionByName(from_root, allowMissingColumns=True)
     settled_before = None
     while True:
         arcs = materialized(bypass(arcs, ["graph"]), "arcs")

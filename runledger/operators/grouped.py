@@ -35,7 +35,7 @@ def map_rows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = namedtuple("Row", names, rename=True)
-        rows = (item for batch in batches for item in map(row, *(column.to_pylist() for column in batch.columns)))
+        rows = (item for batch in batches for item in map(row, *map(_python_values, batch.columns)))
         results = iter(function(rows))
         while chunk := list(islice(_until_full(results, bytes_of) if bytes_of else results, _BATCH_ROWS)):
             yield pa.record_batch([list(values) for values in zip(*chunk, strict=True)], schema=arrow_schema)
@@ -84,6 +84,14 @@ def per_day_job(
     return map_groups(dated, ["ds", *by], [ts, *tie_breakers], function, schema, args, columns)
 
 
+def _python_values(column: pa.Array) -> list:
+    """The same as `to_pylist`, through NumPy's far faster conversion for the types that it leaves unchanged."""
+    is_plain = any(test(column.type) for test in (pa.types.is_string, pa.types.is_decimal, pa.types.is_date))
+    if is_plain or (pa.types.is_integer(column.type) and not column.null_count):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def _until_full(results: Iterator[tuple], bytes_of: Callable[[tuple], int]) -> Iterator[tuple]:
     size = 0
     for result in results:

@@ -24,6 +24,15 @@ def attach(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "lef
     return rows.select(key, "*").join(other.select(key, *values), "_on", how).drop("_on")
 
 
+def matching(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The part of `table` whose keys occur in `rows`.
+
+    If Spark finds `rows` small enough to broadcast, the table is filtered where it is read. An outer or anti join
+    with the whole table would shuffle it however few rows ask.
+    """
+    return attach(table, rows.select(*on).distinct(), on, "left_semi")
+
+
 def as_of_join(
     rows: DataFrame,
     events: DataFrame,
@@ -50,7 +59,9 @@ def as_of_join(
         directed(F.col(event_id)).alias("_tie"),
         F.struct(*values).alias("_offered"),
     )
-    asks = rows.withColumns({"_time": directed(epoch_micros(row_time)), "_is_row": F.lit(True)})
+    # Rows of one key and time may come in any order; a hash lets a flood of them be sliced too.
+    tie = F.xxhash64(*rows.columns)
+    asks = rows.withColumns({"_time": directed(epoch_micros(row_time)), "_is_row": F.lit(True), "_tie": tie})
     sequence = checkpointed(asks.unionByName(offers.where(F.col("_time").isNotNull()), allowMissingColumns=True))
     matched = with_running(sequence, on, ["_time", "_is_row", "_tie"], _event=last_known("_offered"))
     return matched.where("_is_row").select(*rows.columns, "_event.*")

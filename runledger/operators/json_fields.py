@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.columns import once
+from runledger.functions.columns import ColumnOrName, once
 
 _END_MARK = "end of text"
 
@@ -33,7 +33,7 @@ class JsonField:
         return F.when(F.schema_of_variant(value("variant")) == "BIGINT", value(self.type))
 
 
-def flatten_json(df: DataFrame, text: str, fields: Mapping[str, JsonField]) -> DataFrame:
+def flatten_json(df: DataFrame, text: ColumnOrName, fields: Mapping[str, JsonField]) -> DataFrame:
     """Add one column per field to a table or a stream. Values of another JSON type are null, never coerced.
 
     Text that is not wholly valid JSON has no fields at all. Spark's parser ignores whatever follows the first

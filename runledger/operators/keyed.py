@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from runledger.errors import AlreadyExistsError
 from runledger.functions.columns import ColumnOrName
-from runledger.operators.joins import attach
+from runledger.operators.joins import attach, matching
 from runledger.operators.sequences import with_signed_index
 
 RETURN_VALUE = "return_value"
@@ -61,12 +61,11 @@ def winning_updates(
 
     With `replace` off, an update for a stored key raises AlreadyExistsError at once.
     """
-    if not replace:
-        clash = attach(updates.select(*key), target.select(*key), key, "left_semi").first()
-        if clash is not None:
-            raise AlreadyExistsError(f"the key {clash.asDict()} is already stored")
+    stored = matching(target, updates, key)
+    if not replace and (clash := stored.select(*key).first()):
+        raise AlreadyExistsError(f"the key {clash.asDict()} is already stored")
     rank = F.struct(*order)
-    compared = attach(latest_per_key(updates, key, order), target.select(*key, rank.alias("_stored")), key)
+    compared = attach(latest_per_key(updates, key, order), stored.select(*key, rank.alias("_stored")), key)
     return compared.where(F.col("_stored").isNull() | (rank > F.col("_stored"))).select(*target.columns)
 
 

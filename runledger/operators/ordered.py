@@ -1,9 +1,9 @@
 """Window calculations over ordered groups that stay parallel when one group is huge.
 
-A plain window sends each group to one task. Here a sample first looks for hot groups. If there are none, the
-plan is that plain window. Otherwise each hot group is cut into slices of consecutive rows, the window runs
-per slice, and one summary row per slice carries what a slice must know about its neighbours. The sample only
-decides where the cuts fall: any cuts give the same, exact result.
+A plain window sends each group to one task. Here a sample first looks for hot groups, and only the others get
+that plain window. A hot group is cut into slices of consecutive rows, the window runs per slice, and one summary
+row per slice tells the others what they could not see. The sample only decides where the cuts fall: any cuts
+give the same, exact result.
 """
 
 from __future__ import annotations
@@ -15,97 +15,89 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from runledger.functions.columns import ColumnOrName, as_column, or_default
+from runledger.functions.columns import ColumnOrName, or_default
 from runledger.session import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
+from runledger.workspace import materialized
 
 SLICE = "_slice"
 
 # However large the input, about this many cuts are collected and slice summaries broadcast, at most.
 MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 16
+# A group is hot if it fills this many slices, which is at least an average shuffle partition.
+_SLICES_PER_PARTITION = 4
+_OPENS_SLICE, _CLOSES_SLICE = "_opens_slice", "_closes_slice"
 
 
 @dataclass(frozen=True)
 class Running:
     """A window column that can be computed slice by slice.
 
-    `summary` is read at a slice's last row; `carry` folds the other slices' summaries over a window of
-    slices; `value` gives a row's result from its own slice and that carry, which is null if there is none.
+    `local` is the column within a slice, and `summary` is read at the slice's last row. `carry` folds the other
+    slices' summaries, over a window of slices. `combine` completes `local` with that carry, which may be null.
     """
 
+    local: Callable[[WindowSpec], Column]
     summary: Callable[[WindowSpec], Column]
     carry: Callable[[Column, WindowSpec], Column]
-    value: Callable[[WindowSpec, Column], Column]
+    combine: Callable[[Column, Column], Column]
 
 
 def row_number() -> Running:
     """The row's position in its group, from 1."""
-    return Running(
-        summary=lambda rows: F.row_number().over(rows),
-        carry=lambda counts, slices: F.sum(counts).over(_before(slices)),
-        value=lambda rows, carried: F.row_number().over(rows).cast("long") + or_default(carried, 0),
-    )
+    return _additive(lambda rows: F.row_number().over(rows).cast("long"))
 
 
 def running_sum(value: ColumnOrName) -> Running:
     """The sum of an integer column up to and including the row; nulls add nothing."""
-    return Running(
-        summary=lambda rows: F.sum(value).over(_so_far(rows)),
-        carry=lambda sums, slices: F.sum(sums).over(_before(slices)),
-        value=lambda rows, carried: or_default(F.sum(value).over(_so_far(rows)), 0) + or_default(carried, 0),
-    )
+    return _additive(lambda rows: or_default(F.sum(value).over(_so_far(rows)), 0))
 
 
 def first_known(value: ColumnOrName) -> Running:
     """The earliest non-null value up to and including the row."""
-    return Running(
-        summary=lambda rows: F.first(value, ignorenulls=True).over(_so_far(rows)),
-        carry=lambda firsts, slices: F.first(firsts, ignorenulls=True).over(_before(slices)),
-        value=lambda rows, carried: F.coalesce(carried, F.first(value, ignorenulls=True).over(_so_far(rows))),
-    )
+    return _known(F.first, value, combine=lambda local, carried: F.coalesce(carried, local))
 
 
 def last_known(value: ColumnOrName) -> Running:
     """The latest non-null value up to and including the row."""
-    return Running(
-        summary=lambda rows: F.last(value, ignorenulls=True).over(_so_far(rows)),
-        carry=lambda lasts, slices: F.last(lasts, ignorenulls=True).over(_before(slices)),
-        value=lambda rows, carried: F.coalesce(F.last(value, ignorenulls=True).over(_so_far(rows)), carried),
-    )
+    return _known(F.last, value, combine=F.coalesce)
 
 
 def previous(value: ColumnOrName) -> Running:
     """The value in the row before, null in a group's first row."""
     return Running(
+        local=lambda rows: F.lag(value).over(rows),
         summary=lambda rows: F.last(value).over(_so_far(rows)),
         carry=lambda lasts, slices: F.lag(lasts).over(slices),
-        value=lambda rows, carried: F.call_function("lag", as_column(value), F.lit(1), carried).over(rows),
+        combine=lambda local, carried: F.when(F.col(_OPENS_SLICE), carried).otherwise(local),
     )
 
 
 def following(value: ColumnOrName) -> Running:
     """The value in the row after, null in a group's last row."""
     return Running(
+        local=lambda rows: F.lead(value).over(rows),
         summary=lambda rows: F.first(value).over(_so_far(rows)),
         carry=lambda firsts, slices: F.lead(firsts).over(slices),
-        value=lambda rows, carried: F.call_function("lead", as_column(value), F.lit(1), carried).over(rows),
+        combine=lambda local, carried: F.when(F.col(_CLOSES_SLICE), carried).otherwise(local),
     )
 
 
 def previous_values(value: ColumnOrName, count: int) -> Running:
-    """The values of a never-null column in the up to `count` rows before, oldest first."""
+    """The values of a never-null column in the up to `count` rows before, nearest first."""
 
-    def newest(values: Column) -> Column:
-        return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
+    def lags(rows: WindowSpec, nearest: int) -> Column:
+        return F.array_compact(F.array(*(F.lag(value, nearest + back).over(rows) for back in range(count))))
 
-    def history(rows: WindowSpec, carried: Column) -> Column:
-        own = F.collect_list(value).over(rows.rowsBetween(-count, -1))
-        return newest(F.concat(F.coalesce(carried, F.array()), own))
+    def carry(tails: Column, slices: WindowSpec) -> Column:
+        earlier = F.collect_list(tails).over(slices.rowsBetween(-count, -1))
+        return F.slice(F.flatten(F.reverse(earlier)), 1, count)
 
     return Running(
-        summary=lambda rows: F.collect_list(value).over(rows.rowsBetween(1 - count, 0)),
-        carry=lambda tails, slices: newest(F.flatten(F.collect_list(tails).over(slices.rowsBetween(-count, -1)))),
-        value=history,
+        local=lambda rows: lags(rows, 1),
+        summary=lambda rows: lags(rows, 0),
+        carry=carry,
+        combine=lambda local, carried: F.coalesce(F.slice(F.concat(local, carried), 1, count), local),
     )
 
 
@@ -118,10 +110,9 @@ class OrderedGroups:
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
         self._by, self._order = list(by), list(order)
-        self._group = F.xxhash64(F.lit(0), *by)
-        self._position = F.struct(self._group.alias("_group"), *order)
-        positions = rows.select(self._group.alias("_group"), *order)
-        self._cuts, self._cut_schema = _sample_cuts(positions), positions.schema
+        self._group = F.xxhash64(F.lit(0), *by).alias("_group")
+        self._positions = rows.select(self._group, *order)
+        self._cuts = _sample_cuts(self._positions)
 
     @property
     def has_hot_groups(self) -> bool:
@@ -129,32 +120,11 @@ class OrderedGroups:
 
     def annotate(self, df: DataFrame, **columns: Running) -> DataFrame:
         """Add running columns to `df`. Rows that tie in `order` come in no particular order."""
+        rows = Window.partitionBy(*self._by).orderBy(*self._order)
+        plain = df.select("*", *(column.local(rows).alias(name) for name, column in columns.items()))
         if not self.has_hot_groups:
-            rows = Window.partitionBy(*self._by).orderBy(*self._order)
-            return df.withColumns({name: column.value(rows, F.lit(None)) for name, column in columns.items()})
-
-        sliced = self.sliced(df).withColumn("_key", F.struct(*self._by, SLICE))
-        rows = Window.partitionBy(*self._by, SLICE).orderBy(*self._order)
-        slices = Window.partitionBy(*self._by).orderBy(SLICE)
-        summaries = (
-            sliced.where(self._is_hot())
-            .select(
-                "_key",
-                *self._by,
-                SLICE,
-                F.lead(F.lit(True)).over(rows).alias("_has_next"),
-                *(column.summary(rows).alias(f"_{name}") for name, column in columns.items()),
-            )
-            .where(F.col("_has_next").isNull())
-        )
-        carries = summaries.select(
-            "_key", *(column.carry(F.col(f"_{name}"), slices).alias(f"_{name}") for name, column in columns.items())
-        )
-        return (
-            sliced.join(F.broadcast(carries), "_key", "left")
-            .withColumns({name: column.value(rows, F.col(f"_{name}")) for name, column in columns.items()})
-            .drop("_key", SLICE, *(f"_{name}" for name in columns))
-        )
+            return plain
+        return plain.where(~self._is_hot()).unionByName(self._annotate_slices(df.where(self._is_hot()), columns))
 
     def clustered(self, df: DataFrame) -> DataFrame:
         """Partition `df` by group if none is hot, so that a de-duplication shares its shuffle with the windows."""
@@ -165,16 +135,38 @@ class OrderedGroups:
         df = df.withColumn(SLICE, F.lit(0))
         if not self.has_hot_groups:
             return df
-        listed = df.sparkSession.createDataFrame(self._cuts, self._cut_schema)
+        listed = df.sparkSession.createDataFrame(self._cuts, self._positions.schema)
         cuts = listed.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
-        df = df.withColumn("_position", F.when(self._is_hot(), self._position))
+        df = df.withColumn("_position", F.when(self._is_hot(), F.struct(self._group, *self._order)))
         # A binary search, one projection per halving, counts the cuts that lie before the row.
         for bit in reversed(range(len(self._cuts).bit_length())):
             further = F.col(SLICE) + (1 << bit)
-            is_past = F.get(cuts, further - 1) < F.col("_position")
+            is_past = F.col("_position") > F.get(cuts, further - 1)
             df = df.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
         return df.drop("_position")
 
+    def _annotate_slices(self, df: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """The window runs once and is stored, so `df` is not computed again for the summaries."""
+        rows = Window.partitionBy(*self._by, SLICE).orderBy(*self._order)
+        closes = F.lead(F.lit(True)).over(rows).isNull()
+        summary = F.struct(*(column.summary(rows).alias(name) for name, column in columns.items()))
+        # Slices are dealt out in turn: hashing so few of them would leave some tasks with several and some idle.
+        task_count = min(len(self._cuts) + 1, SHUFFLE_PARTITIONS.value(df.sparkSession))
+        windowed = self.sliced(df).repartitionById(task_count, SLICE).select(
+            "*",
+            *(column.local(rows).alias(name) for name, column in columns.items()),
+            F.lag(F.lit(True)).over(rows).isNull().alias(_OPENS_SLICE),
+            closes.alias(_CLOSES_SLICE),
+            F.when(closes, summary).alias("_summary"),
+        )
+        windowed = materialized(windowed, "slices").withColumn("_key", F.struct(*self._by, SLICE))
+
+        slices = Window.partitionBy(*self._by).orderBy(SLICE)
+        carry = (column.carry(F.col("_summary")[name], slices).alias(name) for name, column in columns.items())
+        carries = windowed.where(_CLOSES_SLICE).select("_key", F.struct(*carry).alias("_carry"))
+        complete = (column.combine(F.col(name), F.col("_carry")[name]).alias(name) for name, column in columns.items())
+        return windowed.join(F.broadcast(carries), "_key", "left").select(*df.columns, *complete)
+
     def _is_hot(self) -> Column:
         return self._group.isin(self._cuts["_group"].unique().to_pylist())
 
@@ -185,25 +177,44 @@ def with_running(df: DataFrame, by: Sequence[str], order: Sequence[str], **colum
 
 
 def _sample_cuts(positions: DataFrame) -> pa.Table | None:
-    """Evenly spaced positions inside every group that fills two slices or more; None if no group does."""
+    """Evenly spaced positions inside every hot group; None if there is none.
+
+    Slices grow with the input, so the whole sample has about `_SAMPLES_PER_SLICE * MAX_SLICES` rows at most.
+    """
     spark = positions.sparkSession
     total = positions.count()
-    slice_count = min(4 * SHUFFLE_PARTITIONS.value(spark), MAX_SLICES)
+    slice_count = min(_SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.value(spark), MAX_SLICES)
     slice_rows = max(MIN_SLICE_ROWS.value(spark), total // slice_count)
-    if total < 2 * slice_rows:
+    if total < _SLICES_PER_PARTITION * slice_rows:
         return None
     step = min(_SAMPLES_PER_SLICE, slice_rows)
     cuts = (
         positions.sample(step / slice_rows, seed=0)
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list(F.struct(*positions.columns))).alias("sample"))
-        .where(F.size("sample") >= 2 * step)
+        .where(F.size("sample") >= _SLICES_PER_PARTITION * step)
         .select(F.inline(F.filter("sample", lambda _, index: (index + 1) % step == 0)))
         .toArrow()
     )
     return cuts if len(cuts) else None
 
 
+def _additive(total: Callable[[WindowSpec], Column]) -> Running:
+    return Running(
+        local=total,
+        summary=total,
+        carry=lambda totals, slices: F.sum(totals).over(_before(slices)),
+        combine=lambda local, carried: local + or_default(carried, 0),
+    )
+
+
+def _known(pick: Callable[..., Column], value: ColumnOrName, combine: Callable[[Column, Column], Column]) -> Running:
+    def so_far(rows: WindowSpec) -> Column:
+        return pick(value, ignorenulls=True).over(_so_far(rows))
+
+    return Running(so_far, so_far, lambda picks, slices: pick(picks, ignorenulls=True).over(_before(slices)), combine)
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

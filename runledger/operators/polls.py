@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import ColumnOrName, or_default
-from runledger.functions.verdicts import end_state, verdict
+from runledger.functions.verdicts import VERDICT_FIELDS, end_state, may_be_terminal, verdict
 from runledger.operators.json_fields import JsonField, flatten_json
 
 STEP = ("run_id", "step_id")
@@ -30,9 +30,19 @@ def parse_responses(polls: DataFrame, *fields: str) -> DataFrame:
 
 
 def classify_polls(polls: DataFrame) -> DataFrame:
-    """Add the watcher's `verdict`, the `strict_verdict`, and the `end_state` if the poll shows a real end."""
-    parsed = parse_responses(polls, "http_status", "state", "has_state")
-    return parsed.withColumns({"verdict": verdict(), "strict_verdict": verdict(strict=True), "end_state": end_state()})
+    """Add the watcher's `verdict`, the `strict_verdict`, and the `end_state` if the poll shows a real end.
+
+    Most responses plainly say that the step is still going. They are not parsed, since they would mean `waiting`
+    even if they were broken.
+    """
+    worth_parsing = F.when(may_be_terminal("response"), F.col("response"))
+    parsed = flatten_json(polls, worth_parsing, {name: RESPONSE_FIELDS[name] for name in VERDICT_FIELDS})
+    return parsed.select(
+        *polls.columns,
+        verdict().alias("verdict"),
+        verdict(strict=True).alias("strict_verdict"),
+        end_state().alias("end_state"),
+    )
 
 
 def first_poll(condition: Column, *values: ColumnOrName) -> Column:

@@ -13,7 +13,7 @@ from runledger.operators.ordered import previous, with_running
 from runledger.plans.clusters.specs import BOOTSTRAP_FOLDER, BOOTSTRAP_SUFFIX, cluster_runs, requested
 from runledger.sources.objects import publish_objects
 from runledger.sources.tables import read_table
-from runledger.workspace import new_folder, replace_table
+from runledger.workspace import materialized, new_folder, replace_table
 
 # The fixed texts of a start-up script. A script's key is the hash of its text, so every byte counts.
 # Each package list is written as (opening, separator, closing).
@@ -42,7 +42,9 @@ def _package_commands(spec: Column) -> Column:
 def assemble_scripts(runs: DataFrame, files: DataFrame) -> DataFrame:
     """Each cluster run's start-up `script` and its `object_key`, or the `problem` with its own opening file."""
     asking = cluster_runs(runs).select("run_id", "cluster_spec", F.col("cluster_spec.bootstrap_script").alias("path"))
-    named = attach(files.select("path", "content"), asking.select("path").distinct(), ["path"], "left_semi")
+    # Stored, the few paths have a known size, so Spark can pick their files without shuffling all contents.
+    paths = materialized(asking.select("path").distinct(), "script-paths")
+    named = files.join(paths, "path", "left_semi")
     text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"\r\n?", "\n")
     found = attach(asking, named.select("path", text.alias("text"), F.lit(True).alias("is_found")), ["path"])
     opening = F.when(F.col("path").isNull(), DEFAULT_OPENING).otherwise(F.col("text"))
@@ -64,7 +66,8 @@ def bootstrap_script_publish(
     Writes the tables `scripts`, `published` and `set_aside`, the runs whose opening file is absent or unreadable.
     """
     output_dir = output_dir or new_folder(spark, "bootstrap")
-    assembled = assemble_scripts(read_table(spark, data_dir, "workflow_runs"), read_table(spark, data_dir, "local_files"))
+    runs, files = read_table(spark, data_dir, "workflow_runs"), read_table(spark, data_dir, "local_files")
+    assembled = assemble_scripts(runs, files)
     scripts = replace_table(assembled, f"{output_dir}/scripts")
     has_problem = F.col("problem").isNotNull()
     replace_table(scripts.where(has_problem).select("run_id", "problem"), f"{output_dir}/set_aside")

@@ -12,7 +12,7 @@ from runledger.operators.keyed import latest_per_key
 from runledger.plans.clusters.specs import run_jobs
 from runledger.sources.objects import publish_objects
 from runledger.sources.tables import read_table
-from runledger.workspace import checkpointed, new_folder, replace_table
+from runledger.workspace import materialized, new_folder, replace_table
 
 # The two steps that run a job: their names, their commands, and what a failure does by default.
 COPY_STEP_NAME = "setup - copy files_{local_file}"
@@ -60,12 +60,12 @@ def job_script_staging(
         .when(F.col("script_sha1").isNull(), "absent_file")
     )
     requested_jobs = run_jobs(read_table(spark, data_dir, "workflow_runs"))
-    jobs = checkpointed(attach(requested_jobs, digests, ["local_file"]).withColumn("problem", problem))
+    jobs = materialized(attach(requested_jobs, digests, ["local_file"]).withColumn("problem", problem), "jobs")
 
     turn = ["started_at", "run_id", "job_pos"]
     stageable = jobs.where(F.col("problem").isNull()).select("bucket", "object_key", "local_file", *turn)
     winners = latest_per_key(stageable, ["bucket", "object_key"], turn).drop("started_at")
-    staged = publish_objects(attach(winners, files, ["local_file"]), store or f"{output_dir}/store")
+    staged = publish_objects(attach(winners, files, ["local_file"], "inner"), store or f"{output_dir}/store")
     replace_table(staged, f"{output_dir}/staged")
     set_aside = jobs.where(F.col("problem").isNotNull()).select("run_id", "job_pos", "local_file", "job_key", "problem")
     replace_table(set_aside, f"{output_dir}/set_aside")

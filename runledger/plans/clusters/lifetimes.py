@@ -16,11 +16,9 @@ from runledger.operators.polls import STEP, classify_polls, first_poll
 from runledger.plans.clusters.specs import SPEC_DEFAULTS, cluster_runs, requested
 from runledger.plans.period import LAST_DAY
 from runledger.plans.steps.submissions import submissions
+from runledger.plans.task_names import CREATE_TASK, REMOVE_TASK
 from runledger.sources.tables import read_table
 
-CREATE_TASK = "create_cluster"
-REMOVE_TASK = "remove_cluster"
-
 
 def _succeeded(task_id: str) -> Column:
     return (F.col("task_id") == task_id) & (F.col("state") == "success")
@@ -40,7 +38,8 @@ def cluster_instance_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = F.when((master == worker) | (total == 1), F.create_map(master, total)).otherwise(
         F.create_map(master, F.lit(1), worker, total - 1)
     )
-    runs = cluster_runs(read_table(spark, data_dir, "workflow_runs")).select("run_id", "workflow_id", fleet.alias("fleet"))
+    requests = cluster_runs(read_table(spark, data_dir, "workflow_runs"))
+    runs = requests.select("run_id", "workflow_id", fleet.alias("fleet"))
     owners = read_table(spark, data_dir, "workflows").select("workflow_id", "owner")
     clusters = attach(runs.join(lives, "run_id"), owners, ["workflow_id"])
     machine_days = split_at_slots(clusters, "since", "until", DAY, "day").select(

@@ -4,7 +4,8 @@ from runledger.plans.steps.sql import POLLS, SUBMISSIONS
 
 JOBS = """
 run_jobs AS (
-    SELECT run_id, workflow_id, started_at, bucket, job_pos, job.local_file, job.job_key, job.args, job.action_on_failure,
+    SELECT run_id, workflow_id, started_at, bucket, job_pos,
+           job.local_file, job.job_key, job.args, job.action_on_failure,
            CASE WHEN job.job_key LIKE '/%' THEN job.job_key ELSE 'tasks/' || job.job_key END AS object_key,
            string_split(job.job_key, '/')[-1] AS base_name
     FROM (SELECT run_id, workflow_id, started_at, coalesce(cluster_spec.bucket, 'jobs-main') AS bucket,
@@ -70,7 +71,8 @@ WITH runs AS (
     FROM (SELECT *, unnest([run_id, previous_run_id]) AS side FROM runs WHERE previous_run_id IS NOT NULL) r
     JOIN pins p ON p.run_id = r.side GROUP BY ALL
 )
-SELECT *, CASE WHEN old_version IS NULL THEN 'added' WHEN new_version IS NULL THEN 'removed' ELSE 'changed' END AS change
+SELECT *, CASE WHEN old_version IS NULL THEN 'added' WHEN new_version IS NULL THEN 'removed'
+               ELSE 'changed' END AS change
 FROM compared WHERE old_version IS DISTINCT FROM new_version
 """
 
@@ -104,13 +106,30 @@ SELECT run_id, base_name, list(DISTINCT job_key ORDER BY job_key) AS job_keys, c
 FROM run_jobs WHERE job_key IS NOT NULL GROUP BY run_id, base_name HAVING count(DISTINCT job_key) > 1
 """
 
+TASK_CHAINS = """
+WITH tasks AS (
+    SELECT run_id, workflow_id, n::INT AS pos,
+           CASE WHEN n < 3 THEN ['upload_bootstrap', 'find_subnet', 'create_cluster'][n + 1]
+                WHEN n = size - 1 THEN 'remove_cluster'
+                ELSE ['upload_scripts_', 'add_steps_', 'watch_step_'][n % 3 + 1] || (n // 3 - 1) END AS task
+    FROM (SELECT *, unnest(range(size)) AS n
+          FROM (SELECT *, 3 * coalesce(len(jobs), 0) + 4 AS size FROM workflow_runs WHERE cluster_spec IS NOT NULL))
+), implied AS (
+    SELECT run_id, pos, workflow_id, task AS src_task, lead(task) OVER (PARTITION BY run_id ORDER BY pos) AS dst_task
+    FROM tasks QUALIFY dst_task IS NOT NULL
+)
+SELECT *, (workflow_id, src_task, dst_task) IN (SELECT (workflow_id, src_task, dst_task) FROM task_edges) AS is_declared
+FROM implied
+"""
+
 CLUSTER_INSTANCE_HOURS = """
 WITH lives AS (
     SELECT run_id, min(started_at) FILTER (task_id = 'create_cluster' AND state = 'success') AS born,
            greatest(max(started_at), max(ended_at)) AS gone
     FROM task_attempts GROUP BY run_id
 ), days AS (
-    SELECT run_id, day::DATE AS ds, epoch_us(least(gone, day + INTERVAL 1 DAY)) - epoch_us(greatest(born, day)) AS micros
+    SELECT run_id, day::DATE AS ds,
+           epoch_us(least(gone, day + INTERVAL 1 DAY)) - epoch_us(greatest(born, day)) AS micros
     FROM (SELECT *, unnest(generate_series(born::DATE::TIMESTAMP, gone, INTERVAL 1 DAY)) AS day FROM lives)
 ), machines AS (
     SELECT run_id, workflow_id,

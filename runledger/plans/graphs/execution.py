@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runledger.functions.times import epoch_micros, seconds_between
 from runledger.operators.graphs.pointers import follow_pointers
 from runledger.operators.graphs.reach import reachable
-from runledger.operators.joins import attach
+from runledger.operators.joins import attach, matching
 from runledger.operators.ordered import OrderedGroups, previous, row_number
 from runledger.plans.graphs.structure import workflow_graphs
 from runledger.plans.runs.attempts import TASK, final_task_states
@@ -26,20 +26,19 @@ def _in_graphs(tasks: DataFrame, spark: SparkSession, data_dir: str) -> DataFram
     return attach(tasks, runs.toDF("run_id", "graph", "run_started_at"), ["run_id"], "inner")
 
 
-def _with_upstream(tasks: DataFrame, edges: DataFrame, value: str) -> DataFrame:
-    """One row per task and direct upstream task `src`, with that task's `value` in the same run as `upstream`."""
+def _with_upstream(tasks: DataFrame, edges: DataFrame, times: DataFrame) -> DataFrame:
+    """One row per task and direct upstream task `src`, with that task's time in the same run as `upstream`."""
     proper = edges.where(F.col("src") != F.col("dst")).withColumnRenamed("dst", "task_id")
-    upstream = tasks.select(*TASK, value).toDF("run_id", "src", "upstream")
-    return attach(attach(tasks, proper, ["graph", "task_id"], "inner"), upstream, ["run_id", "src"])
+    links = attach(tasks, proper, ["graph", "task_id"], "inner")
+    return attach(links, times.toDF("run_id", "src", "upstream"), ["run_id", "src"])
 
 
 def dependency_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each task waited after its last upstream task succeeded, or how many it did not wait for."""
-    tasks = read_table(spark, data_dir, "task_attempts").groupBy(*TASK).agg(
-        F.min("started_at").alias("started_at"),
-        F.min(F.when(F.col("state") == "success", F.col("ended_at"))).alias("succeeded_at"),
-    )
-    links = _with_upstream(_in_graphs(tasks, spark, data_dir), _edges(spark, data_dir), "succeeded_at")
+    attempts = read_table(spark, data_dir, "task_attempts")
+    starts = attempts.groupBy(*TASK).agg(F.min("started_at").alias("started_at"))
+    successes = attempts.where(F.col("state") == "success").groupBy(*TASK).agg(F.min("ended_at"))
+    links = _with_upstream(_in_graphs(starts, spark, data_dir), _edges(spark, data_dir), successes)
     waits = links.groupBy(*TASK, "started_at").agg(
         F.count("*").cast("int").alias("upstream_count"),
         (F.count("*") - F.count_if(F.col("upstream") <= F.col("started_at"))).cast("int").alias("unmet_count"),
@@ -58,7 +57,7 @@ def failure_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     tasks = _in_graphs(final_task_states(read_table(spark, data_dir, "task_attempts")), spark, data_dir)
     started = tasks.select("graph", "run_id", "task_id", "state").toDF("graph", "walk", "node", "state")
     failed = checkpointed(started.where(F.col("state") == "failed").drop("state"))
-    barriers = attach(started.drop("state"), failed.select("walk").distinct(), ["walk"], "left_semi")
+    barriers = matching(started.drop("state"), failed, ["walk"])
     held = reachable(_edges(spark, data_dir), failed, barriers)
     causes = held.groupBy(F.col("walk").alias("run_id"), F.col("node").alias("task_id")).agg(
         F.min(F.struct("hops", "origin")).alias("nearest"), F.count("*").cast("int").alias("cause_count")
@@ -74,7 +73,7 @@ def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ended = read_table(spark, data_dir, "task_attempts").where(F.col("ended_at").isNotNull())
     tasks = checkpointed(_in_graphs(ended.groupBy(*TASK).agg(F.max("ended_at").alias("finished_at")), spark, data_dir))
-    links = _with_upstream(tasks, _edges(spark, data_dir), "finished_at")
+    links = _with_upstream(tasks, _edges(spark, data_dir), tasks.select(*TASK, "finished_at"))
     earlier = links.where(F.col("upstream") < F.col("finished_at")).select(*TASK, "src", "upstream")
     from_the_end = tasks.select("run_id", F.lit(None), "task_id", "finished_at")
     last_to_finish = F.min(F.struct(-epoch_micros("upstream"), "src"))["src"]

@@ -13,7 +13,8 @@ _PATHS = f"""
 
 DOWNSTREAM_TASKS = f"""
 WITH RECURSIVE {_PATHS}
-SELECT workflow_id, origin AS task_id, node AS downstream_task, min(hops) AS hops FROM paths WHERE origin <> node GROUP BY ALL
+SELECT workflow_id, origin AS task_id, node AS downstream_task, min(hops) AS hops
+FROM paths WHERE origin <> node GROUP BY ALL
 """
 
 TASK_CYCLES = f"""
@@ -54,11 +55,13 @@ WITH RECURSIVE {_EDGES}, tasks AS (
     SELECT run_id, task_id, last(state ORDER BY started_at, attempt_id) AS state FROM task_attempts GROUP BY ALL
 ), open_edges AS MATERIALIZED (
     SELECT r.run_id, src_task, dst_task, count(*) OVER (PARTITION BY r.run_id) AS size
-    FROM workflow_runs r JOIN edges USING (workflow_id) ANTI JOIN tasks t ON t.run_id = r.run_id AND t.task_id = dst_task
+    FROM workflow_runs r JOIN edges USING (workflow_id)
+    ANTI JOIN tasks t ON t.run_id = r.run_id AND t.task_id = dst_task
 ), held AS (
     SELECT run_id, task_id AS cause, task_id, 0 AS steps FROM tasks WHERE state = 'failed'
     UNION
-    SELECT run_id, cause, dst_task, steps + 1 FROM held JOIN open_edges USING (run_id) WHERE src_task = task_id AND steps < size
+    SELECT run_id, cause, dst_task, steps + 1
+    FROM held JOIN open_edges USING (run_id) WHERE src_task = task_id AND steps < size
 )
 SELECT run_id, task_id, first(cause ORDER BY steps, cause) AS cause_task, min(steps) AS hops,
        count(DISTINCT cause)::INT AS cause_count

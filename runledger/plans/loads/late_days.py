@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from runledger.functions.columns import money_total
 from runledger.functions.times import MICROSECOND, instant, within_days
-from runledger.operators.joins import attach
+from runledger.operators.daily import distinct_days
+from runledger.operators.joins import matching
 from runledger.operators.keyed import latest_per_key
 from runledger.plans.loads.jobs import day_totals, facts_by_day, with_day
 from runledger.sources.folders import Folder
@@ -51,7 +52,7 @@ def reload_late_days(facts: DataFrame, target: str, until: datetime | None = Non
     if days:
         known = with_day(facts.where(F.col("updated_at") < instant(until)))
         ever_there = known.where(within_days("ts", days[0], days[-1]) & F.col("ds").isin(days))
-        history = attach(known, ever_there.select("fact_id").distinct(), ["fact_id"], "left_semi")
+        history = matching(known, ever_there, ["fact_id"])
         stored.replace_days(latest_per_key(history, ["fact_id"], ["write_seq"]), days)
     progress.record("finished", until)
 
@@ -70,13 +71,12 @@ def reload_late_days(facts: DataFrame, target: str, until: datetime | None = Non
     )
 
 
-def _touched_days(facts: DataFrame, since: datetime, until: datetime) -> list[date]:
+def _touched_days(facts: DataFrame, since: datetime, until: datetime) -> set[date]:
     """The old and the new day of every fact whose winning write changed between two times."""
     known = with_day(facts.where(F.col("updated_at") < instant(until)))
     is_old = F.col("updated_at") < instant(since)
-    history = attach(known, known.where(~is_old).select("fact_id").distinct(), ["fact_id"], "left_semi")
+    history = matching(known, known.where(~is_old), ["fact_id"])
     write = F.struct("write_seq", "ds")
     versions = history.groupBy("fact_id").agg(F.max(F.when(is_old, write)).alias("old"), F.max(write).alias("new"))
     changed = versions.where(~F.col("old.write_seq").eqNullSafe(F.col("new.write_seq")))
-    days = changed.select(F.explode(F.array("old.ds", "new.ds")).alias("ds")).dropna().distinct()
-    return [row.ds for row in days.collect()]
+    return distinct_days(changed.select(F.explode(F.array("old.ds", "new.ds")).alias("ds")), "ds")

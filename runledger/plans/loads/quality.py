@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from runledger.functions.times import DAY, HOUR, day_of
 from runledger.plans.loads.jobs import with_day
-from runledger.sources.day_table import DayTable
 from runledger.sources.tables import read_table
 from runledger.workspace import new_folder, replace_table
 
@@ -31,10 +30,10 @@ def validate_facts(facts: DataFrame, output_dir: str) -> tuple[DataFrame, DataFr
     reasons = F.array_compact(F.array(*(F.when(condition, name) for name, condition in _defects().items())))
     has_defect = F.greatest(*_defects().values())
     counted = with_day(facts.groupBy(*facts.columns).agg(F.count("*").alias("copies")))
-    clean = DayTable(facts.sparkSession, f"{output_dir}/clean", counted.schema)
-    clean.write(counted.where(~has_defect))
-    quarantine = replace_table(counted.where(has_defect).withColumn("reasons", reasons), f"{output_dir}/quarantine")
-    return clean.read(), quarantine
+    return (
+        replace_table(counted.where(~has_defect), f"{output_dir}/clean", partition_by="ds"),
+        replace_table(counted.where(has_defect).withColumn("reasons", reasons), f"{output_dir}/quarantine"),
+    )
 
 
 def daily_quality_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -21,7 +21,8 @@ EXCEPT SELECT account_id, ts::DATE FROM daily_facts
 """
 
 EXACT_ACTIVE_ACCOUNTS = """
-WITH active AS (SELECT DISTINCT ts::DATE AS ds, account_id FROM daily_facts WHERE ts IS NOT NULL AND account_id IS NOT NULL)
+WITH active AS (SELECT DISTINCT ts::DATE AS ds, account_id FROM daily_facts
+                WHERE ts IS NOT NULL AND account_id IS NOT NULL)
 SELECT d.ds, count(*) FILTER (a.ds = d.ds) AS accounts_1d, count(DISTINCT account_id) AS accounts_7d
 FROM (SELECT DISTINCT ds FROM active) d JOIN active a ON a.ds BETWEEN d.ds - 6 AND d.ds GROUP BY d.ds
 """
@@ -67,6 +68,7 @@ winners AS (
            max(write_seq) FILTER (write_seq = newest) AS current_seq
     FROM winners JOIN daily_facts USING (fact_id) WHERE ts::DATE = ds GROUP BY ALL
 )
-SELECT *, CASE WHEN loaded_seq IS NULL THEN 'missing' WHEN current_seq IS NULL THEN 'extra' ELSE 'stale' END AS difference
+SELECT *, CASE WHEN loaded_seq IS NULL THEN 'missing' WHEN current_seq IS NULL THEN 'extra'
+               ELSE 'stale' END AS difference
 FROM compared WHERE loaded_seq IS DISTINCT FROM current_seq
 """

@@ -55,7 +55,8 @@ def assemble_records(logs: DataFrame) -> DataFrame:
         end = F.coalesce(F.get("starts", index + 1), F.size("lines") + 1)
         return F.struct(first_line.alias("first_line"), F.slice("lines", first_line, end - first_line).alias("lines"))
 
-    records = files.withColumn("starts", once(F.array_compact(openings))).select("path", F.inline(F.transform("starts", record)))
+    marked = files.withColumn("starts", once(F.array_compact(openings)))
+    records = marked.select("path", F.inline(F.transform("starts", record)))
     fields = header_fields("header")
     return records.withColumn("header", header_of(F.get("lines", 0))).select(
         "path",

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.columns import or_default
+from runledger.functions.columns import once, or_default
 from runledger.functions.log_lines import ERROR_LINE, split_lines
 from runledger.operators.joins import attach
 from runledger.plans.logs.lines import parse_lines
@@ -16,7 +16,16 @@ from runledger.workspace import checkpointed, materialized
 
 WILDCARD = "<*>"
 # Words that are values on their face: they hold a digit or a slash, or are quoted.
-_VALUE_WORD = r"""[0-9/]|\A["'«].*["'»][,.;:]?\z"""
+_VALUE_WORD = r"""(?<!\S)(?:[^\s0-9/]*+[0-9/]\S*|["'«]\S*["'»][,.;:]?(?!\S))"""
+
+# What is known about a template, and how it combines when templates merge.
+_TOTALS = {
+    "line_count": F.sum,
+    "failure_count": F.sum,
+    "first_seen_at": F.min,
+    "last_seen_at": F.max,
+    "first_failure_at": F.min,
+}
 
 
 def frequent_log_messages(spark: SparkSession, data_dir: str, min_percent: int = 1) -> DataFrame:
@@ -31,82 +40,76 @@ def frequent_log_messages(spark: SparkSession, data_dir: str, min_percent: int =
     return counts.where(F.col("line_estimate") * 100 >= counts.agg(F.sum("line_estimate")).scalar() * min_percent)
 
 
-def log_template_mining(spark: SparkSession, data_dir: str, min_variants: int = 4, new_within_days: int = 7) -> DataFrame:
+def log_template_mining(
+    spark: SparkSession, data_dir: str, min_variants: int = 4, new_within_days: int = 7
+) -> DataFrame:
     """The templates of all log messages and error lines, with the failures that each accounts for.
 
     A log's failure is its last error line, timed by the file. A template `is_new_failure` if it first ended a log
     within `new_within_days` of the newest log.
     """
-    shapes = checkpointed(_message_shapes(read_table(spark, data_dir, "task_logs")))
-    templates = learn_templates(shapes, min_variants)
-    recent = shapes.agg(F.max("last_seen_at")).scalar() - F.lit(timedelta(days=new_within_days))
-    template = F.array_join("words", " ")
-    return templates.select(
-        F.sha1(template).alias("template_id"),
-        template.alias("template"),
-        *_TOTALS,
-        or_default(F.col("first_failure_at") >= recent, False).alias("is_new_failure"),
-    )
+    templates = learn_templates(_masked_messages(read_table(spark, data_dir, "task_logs")), min_variants)
+    recent = templates.agg(F.max("last_seen_at")).scalar() - F.lit(timedelta(days=new_within_days))
+    is_new_failure = or_default(F.col("first_failure_at") >= recent, False)
+    return templates.select(_template_id(), "*", is_new_failure.alias("is_new_failure"))
 
 
-# What is known about a template, and how it combines when templates merge.
-_TOTALS = {
-    "line_count": F.sum,
-    "failure_count": F.sum,
-    "first_seen_at": F.min,
-    "last_seen_at": F.max,
-    "first_failure_at": F.min,
-    "example": F.min,
-}
+def learn_templates(messages: DataFrame, min_variants: int) -> DataFrame:
+    """Generalise and merge the `template` of each message, until no further word turns out to be a variable."""
 
+    def general(word: Column, index: Column) -> Column:
+        return F.when(F.array_contains("variables", index), WILDCARD).otherwise(word)
 
-def _merged(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("words").agg(*(combine(name).alias(name) for name, combine in _TOTALS.items()))
+    while True:
+        merged = messages.groupBy("template").agg(*(combine(name).alias(name) for name, combine in _TOTALS.items()))
+        templates = materialized(merged, "templates")
+        learnt = checkpointed(_variable_words(templates, min_variants))
+        if learnt.isEmpty():
+            return templates
+        marked = attach(templates.select("*", _template_id()), learnt, ["template_id"])
+        messages = marked.withColumn("template", F.array_join(F.transform(F.split("template", " "), general), " "))
 
 
-def _message_shapes(logs: DataFrame) -> DataFrame:
-    """One row per distinct list of `words`, with the plain values already masked."""
+def _template_id() -> Column:
+    return F.sha1("template").alias("template_id")
+
+
+def _masked_messages(logs: DataFrame) -> DataFrame:
+    """One row per header line and error line, with a first `template` in which the plain values are masked."""
     error_positions = F.transform(split_lines("content"), lambda line, index: F.when(line.rlike(ERROR_LINE), index + 1))
     lines = parse_lines(logs.select("modified_at", "content", F.array_max(error_positions).alias("failure_pos")))
-    is_error = F.col("level").isNull() & F.col("message").rlike(ERROR_LINE)
+    error_name = F.when(F.col("level").isNull(), F.regexp_extract("message", ERROR_LINE, 0)).otherwise("")
+    messages = lines.withColumn("name", error_name).where(F.col("level").isNotNull() | (F.col("name") != ""))
+    masked = F.regexp_replace(F.substr("message", F.length("name") + 1), _VALUE_WORD, WILDCARD)
     is_failure = F.col("line_pos").eqNullSafe(F.col("failure_pos"))
-
-    def masked(word: Column, index: Column) -> Column:
-        names_error = (index == 0) & F.col("level").isNull()
-        return F.when(word.rlike(_VALUE_WORD) & ~names_error, WILDCARD).otherwise(word)
-
-    return _merged(
-        lines.where(F.col("level").isNotNull() | is_error).select(
-            F.transform(F.regexp_extract_all("message", F.lit(r"\S+"), 0), masked).alias("words"),
-            F.lit(1).alias("line_count"),
-            is_failure.cast("int").alias("failure_count"),
-            F.col("modified_at").alias("first_seen_at"),
-            F.col("modified_at").alias("last_seen_at"),
-            F.when(is_failure, F.col("modified_at")).alias("first_failure_at"),
-            F.col("message").alias("example"),
-        )
+    return messages.select(
+        F.concat("name", masked).alias("template"),
+        F.lit(1).alias("line_count"),
+        is_failure.cast("int").alias("failure_count"),
+        F.col("modified_at").alias("first_seen_at"),
+        F.col("modified_at").alias("last_seen_at"),
+        F.when(is_failure, F.col("modified_at")).alias("first_failure_at"),
     )
 
 
-def learn_templates(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """Merge message shapes into templates, until no further word turns out to be a variable.
+def _variable_words(templates: DataFrame, min_variants: int) -> DataFrame:
+    """Per `template_id`, the positions of the words that should become wildcards.
 
-    A word is a variable if `min_variants` shapes are the same but for that word, or one of them has a wildcard
-    there. Such shapes meet on a hash of their other words, so they are never compared in pairs. A message's first
-    word, which names its kind, is never learnt away.
+    A word is a variable if `min_variants` templates are the same but for that word, or one of them already has a
+    wildcard there. Such templates meet on a hash of their other words, so they are never compared in pairs. The
+    first word names the kind of message and always stays.
     """
-    hashes = F.transform("words", lambda word, index: F.xxhash64(index, word))
-    shape_hash = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, value: total.bitwiseXOR(value))
-    while True:
-        identified = shapes.withColumn("shape", F.sha1(F.array_join("words", " ")))
-        words = identified.withColumn("all", shape_hash).select("shape", "all", F.posexplode("words").alias("index", "word"))
-        slots = words.where(F.col("index") > 0).withColumn("rest", F.col("all").bitwiseXOR(F.xxhash64("index", "word")))
-        is_wildcard = F.col("word") == WILDCARD
-        varies = (F.count("*") >= min_variants) | (F.bool_or(is_wildcard) & (F.count("*") > 1))
-        variable = slots.groupBy("rest", "index").agg(varies.alias("varies")).where("varies")
-        found = attach(slots.where(~is_wildcard), variable, ["rest", "index"], "left_semi")
-        learnt = checkpointed(found.groupBy("shape").agg(F.collect_set("index").alias("variables")))
-        if learnt.isEmpty():
-            return shapes
-        general = F.transform("words", lambda word, index: F.when(F.array_contains("variables", index), WILDCARD).otherwise(word))
-        shapes = materialized(_merged(attach(identified, learnt, ["shape"]).withColumn("words", general)), "shapes")
+    words = F.split("template", " ")
+    hashes = F.transform(words, lambda word, index: F.xxhash64(index, word))
+    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, value: total.bitwiseXOR(value))
+    slots = (
+        templates.select("template", _template_id(), once(whole).alias("whole"))
+        .select("template_id", "whole", F.posexplode(words).alias("index", "word"))
+        .where(F.col("index") > 0)
+        .withColumn("others", F.col("whole").bitwiseXOR(F.xxhash64("index", "word")))
+    )
+    is_wildcard = F.col("word") == WILDCARD
+    varies = (F.count("*") >= min_variants) | (F.bool_or(is_wildcard) & (F.count("*") > 1))
+    variable = slots.groupBy("others", "index").agg(varies.alias("varies")).where("varies")
+    found = attach(slots.where(~is_wildcard), variable, ["others", "index"], "left_semi")
+    return found.groupBy("template_id").agg(F.collect_set("index").alias("variables"))

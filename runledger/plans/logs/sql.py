@@ -6,7 +6,8 @@ raw_lines AS (
     FROM (SELECT path, regexp_split_to_array(content, '\r?\n') AS parts FROM task_logs)
 ), matched AS (
     SELECT path, line_pos, line,
-           regexp_extract(line, '(?s)^\[(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3})\] (\{\{?)([^{}:]+):(\d{1,9})(\}\}?) ([A-Z]+) - (.*)$',
+           regexp_extract(line, '(?s)^\[(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3})\] '
+                                || '(\{\{?)([^{}:]+):(\d{1,9})(\}\}?) ([A-Z]+) - (.*)$',
                           ['time', 'opening', 'file', 'lineno', 'closing', 'level', 'message']) AS found
     FROM raw_lines WHERE line_pos < part_count OR line <> ''
 ), headed AS (
@@ -32,7 +33,8 @@ WITH {LINES}, errors AS (
     SELECT path, arg_max(line, line_pos) AS line FROM lines
     WHERE regexp_matches(line, '^[A-Za-z0-9._]*(Error|Exception): ') GROUP BY path
 ), failed AS (
-    SELECT attempt_id, run_id, task_id, row_number() OVER (PARTITION BY run_id, task_id ORDER BY started_at, attempt_id) AS n
+    SELECT attempt_id, run_id, task_id,
+           row_number() OVER (PARTITION BY run_id, task_id ORDER BY started_at, attempt_id) AS n
     FROM task_attempts QUALIFY state = 'failed'
 )
 SELECT attempt_id, run_id, task_id, l.path IS NOT NULL AS log_found, regexp_extract(line, '^[^:]*') AS error_type,

@@ -25,14 +25,16 @@ def daily_volume_forecast(
     all accounts, which is one number per day, and each account gets its past share of that forecast.
     """
     ahead = days_between(last - (horizon_days - 1) * DAY, last)
-    facts = read_table(spark, data_dir, "daily_facts").where(within_days("ts", first, last) & F.col("account_id").isNotNull())
-    volumes = checkpointed(facts.groupBy("account_id", day_of("ts").alias("ds")).agg(F.count_distinct("write_seq").alias("rows")))
+    facts = read_table(spark, data_dir, "daily_facts").where(within_days("ts", first, last))
+    account_days = facts.dropna(subset=["account_id"]).groupBy("account_id", day_of("ts").alias("ds"))
+    volumes = checkpointed(account_days.agg(F.count_distinct("write_seq").alias("rows")))
     past = volumes.where(F.col("ds") < ahead[0])
 
     totals = dict(past.groupBy("ds").agg(F.sum("rows")).collect())
     per_past_row = [total / max(sum(totals.values()), 1) for total in forecast_totals(totals, ahead)]
     accounts = past.groupBy("account_id").agg(F.sum("rows").alias("past_rows"))
-    forecast = accounts.select("*", F.inline(F.arrays_zip(F.lit(ahead), F.lit(per_past_row))).alias("ds", "per_past_row"))
+    coming_days = F.inline(F.arrays_zip(F.lit(ahead), F.lit(per_past_row))).alias("ds", "per_past_row")
+    forecast = accounts.select("*", coming_days)
     return forecast.join(volumes.where(F.col("ds") >= ahead[0]), ["account_id", "ds"], "left").select(
         "account_id",
         "ds",

@@ -14,7 +14,7 @@ from runledger.plans.clusters.specs import requested
 from runledger.plans.models.linear import script_words, train_and_reload, trait, traits
 from runledger.plans.period import FIRST_SCORED_DAY
 from runledger.plans.runs.attempts import ATTEMPT_ORDER, TASK
-from runledger.plans.steps.submissions import WATCH_TASK_PREFIX
+from runledger.plans.task_names import WATCH_TASK
 from runledger.sources.tables import read_table
 from runledger.workspace import new_folder, replace_table
 
@@ -24,10 +24,11 @@ _PRIOR_SECONDS = (300, 3000)
 
 def timed_jobs(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     """The jobs whose watcher succeeded at its first attempt, with their `traits` and their `actual_seconds`."""
-    watches = attempts.where(F.col("task_id").startswith(WATCH_TASK_PREFIX))
+    watches = attempts.where(F.col("task_id").startswith(WATCH_TASK))
     firsts = watches.groupBy(*TASK).agg(F.min(F.struct(*ATTEMPT_ORDER, "ended_at", "state")).alias("first"))
     seconds = seconds_between("first.started_at", "first.ended_at").cast("double")
-    durations = firsts.where((F.col("first.state") == "success") & (seconds > 0)).select(*TASK, seconds.alias("actual_seconds"))
+    succeeded = firsts.where((F.col("first.state") == "success") & (seconds > 0))
+    durations = succeeded.select(*TASK, seconds.alias("actual_seconds"))
 
     job_traits = F.concat(
         trait("workflow", "workflow_id"),
@@ -41,7 +42,7 @@ def timed_jobs(runs: DataFrame, attempts: DataFrame) -> DataFrame:
         "run_id",
         "started_at",
         "job_pos",
-        F.concat_ws("_", F.lit(WATCH_TASK_PREFIX), "job_pos").alias("task_id"),
+        F.concat_ws("_", F.lit(WATCH_TASK), "job_pos").alias("task_id"),
         job_traits.alias("traits"),
     )
     return jobs.join(durations, list(TASK))

@@ -36,7 +36,11 @@ def script_words(path: Column) -> Column:
 
 
 def train_and_reload(
-    examples: DataFrame, learner: LogisticRegression | LinearRegression, priors: list[float], shrinkage: float, path: str
+    examples: DataFrame,
+    learner: LogisticRegression | LinearRegression,
+    priors: list[float],
+    shrinkage: float,
+    path: str,
 ) -> PipelineModel:
     """Fit `learner` to `traits` and `label`, save the model at `path` and return it as loaded from there.
 

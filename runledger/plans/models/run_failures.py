@@ -15,7 +15,7 @@ from runledger.operators.ordered import running_sum, with_running
 from runledger.plans.clusters.specs import cluster_runs, requested
 from runledger.plans.models.linear import script_words, train_and_reload, trait, traits
 from runledger.plans.period import FIRST_SCORED_DAY
-from runledger.plans.steps.submissions import WATCH_TASK_PREFIX
+from runledger.plans.task_names import WATCH_TASK
 from runledger.sources.tables import read_table
 from runledger.workspace import new_folder, replace_table
 
@@ -46,7 +46,7 @@ def run_failure_model(
     Writes the `model`, the `scores` and their `quality` against what really happened.
     """
     output_dir = output_dir or new_folder(spark, "run-failures")
-    watches = read_table(spark, data_dir, "task_attempts").where(F.col("task_id").startswith(WATCH_TASK_PREFIX))
+    watches = read_table(spark, data_dir, "task_attempts").where(F.col("task_id").startswith(WATCH_TASK))
     outcomes = watches.groupBy("run_id").agg(F.bool_or(F.col("state").eqNullSafe("failed")).alias("failed"))
     requests = cluster_runs(read_table(spark, data_dir, "workflow_runs"))
     runs = requests.select("run_id", "started_at", request_traits().alias("traits")).join(outcomes, "run_id")
@@ -56,7 +56,8 @@ def run_failure_model(
     model = train_and_reload(history, LogisticRegression(), [0.0, 1.0], shrinkage=20.0, path=f"{output_dir}/model")
     # Sums over partitions differ in their last bits from run to run; rounding keeps the scores repeatable.
     probability = F.round(vector_to_array("probability")[1], 6).alias("failure_probability")
-    scores = replace_table(model.transform(runs.where(~is_past)).select("run_id", "failed", probability), f"{output_dir}/scores")
+    scored = model.transform(runs.where(~is_past)).select("run_id", "failed", probability)
+    scores = replace_table(scored, f"{output_dir}/scores")
     replace_table(ranking_quality(scores), f"{output_dir}/quality")
     return scores
 

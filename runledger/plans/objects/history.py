@@ -16,7 +16,7 @@ from runledger.workspace import checkpointed, new_folder, replace_table
 def version_history(objects: DataFrame, requests: DataFrame, files: DataFrame) -> DataFrame:
     """Every object's versions in order. A write that leaves the bytes as they are starts no version."""
     uploads = describe_contents(upload_pairs(requests), files, content_sha1=F.sha1, bytes_id=fingerprint)
-    uploaded = uploads.where(F.col("bytes_id").isNotNull()).select(*OBJECT, *PAIR_ORDER, "replaces", "content_sha1", "bytes_id")
+    uploaded = uploads.select(*OBJECT, *PAIR_ORDER, "replaces", "content_sha1", "bytes_id")
     initial = objects.select(
         *OBJECT,
         F.col("modified_at").alias("stored_at"),
@@ -30,7 +30,11 @@ def version_history(objects: DataFrame, requests: DataFrame, files: DataFrame) -
     compared = timelines.annotate(accepted, bytes_before=previous("bytes_id"))
     changes = compared.where(~F.col("bytes_before").eqNullSafe(F.col("bytes_id")))
     return timelines.annotate(changes, version_no=row_number(), valid_to=following("ts")).select(
-        *OBJECT, F.col("version_no").cast("int"), "content_sha1", F.coalesce("ts", "stored_at").alias("valid_from"), "valid_to"
+        *OBJECT,
+        F.col("version_no").cast("int"),
+        "content_sha1",
+        F.coalesce("ts", "stored_at").alias("valid_from"),
+        "valid_to",
     )
 
 
@@ -47,11 +51,10 @@ def redundant_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     per day first, and a content's window has one row per calendar day however often it was sent.
     """
     pairs = upload_pairs(read_table(spark, data_dir, "upload_requests"))
-    sent = describe_contents(pairs, read_table(spark, data_dir, "local_files"), bytes_id=fingerprint, size=F.octet_length)
-    daily = (
-        sent.where(F.col("size").isNotNull())
-        .groupBy("bucket", "bytes_id", "size", day_of("ts").alias("ds"))
-        .agg(F.count_distinct("upload_id", "pos").alias("uploads"))
+    files = read_table(spark, data_dir, "local_files")
+    sent = describe_contents(pairs, files, bytes_id=fingerprint, size=F.octet_length)
+    daily = sent.groupBy("bucket", "bytes_id", "size", day_of("ts").alias("ds")).agg(
+        F.count_distinct("upload_id", "pos").alias("uploads")
     )
     is_first_day = F.col("ds") == F.min("ds").over(Window.partitionBy("bucket", "bytes_id"))
     return (

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from runledger.functions.object_keys import content_address, fingerprint, folder_of, folders_above
 from runledger.operators.contents import dedup_contents
 from runledger.operators.joins import attach
-from runledger.operators.keyed import latest_per_key
 from runledger.plans.clusters.specs import BOOTSTRAP_FOLDER, BOOTSTRAP_SUFFIX, JOB_FOLDER, run_jobs
 from runledger.plans.objects.pairs import OBJECT
 from runledger.sources.tables import read_table
@@ -63,7 +62,7 @@ def store_sync_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     The `action` is `create`, `update` or `keep`; `no_source` if the file is gone; `unused` if no job wants it.
     """
     runs = read_table(spark, data_dir, "workflow_runs")
-    latest = latest_per_key(runs.select("workflow_id", "started_at", "run_id"), ["workflow_id"], ["started_at", "run_id"])
+    latest = runs.groupBy("workflow_id").agg(F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id"))
     jobs = run_jobs(runs.join(latest.select("run_id"), "run_id", "left_semi")).dropna(subset=["local_file", "job_key"])
     wanted = jobs.groupBy(*OBJECT).agg(
         F.max_by("local_file", F.struct("started_at", "run_id", "job_pos")).alias("source_path")

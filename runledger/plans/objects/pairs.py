@@ -28,7 +28,8 @@ def all_pairs(requests: DataFrame) -> DataFrame:
     flagged = requests.withColumns(
         {"is_inline": F.col("file_type").eqNullSafe(INLINE_FILE_TYPE), "replaces": or_default("replace_existing", True)}
     )
-    return sequences.zip_lists(flagged.drop("file_type", "replace_existing"), object_key="object_keys", payload="payloads")
+    pairs = sequences.zip_lists(flagged, object_key="object_keys", payload="payloads")
+    return pairs.drop("file_type", "replace_existing")
 
 
 def upload_pairs(requests: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def upload_pairs(requests: DataFrame) -> DataFrame:
 
 
 def describe_contents(pairs: DataFrame, files: DataFrame, **measures: Callable[[Column], Column]) -> DataFrame:
-    """Add one column per measure of each pair's bytes; all are null if the pair names an absent file.
+    """Add one column per measure of each pair's bytes, and drop the pairs that name an absent file.
 
     A file is measured once, before the join, however often it is uploaded. Inline pairs need no join.
     """
@@ -47,7 +48,7 @@ def describe_contents(pairs: DataFrame, files: DataFrame, **measures: Callable[[
     measured_files = files.select(
         F.col("path").alias("payload"), *(measure(F.col("content")).alias(name) for name, measure in measures.items())
     )
-    return inline.unionByName(attach(pairs.where(~F.col("is_inline")), measured_files, ["payload"]))
+    return inline.unionByName(attach(pairs.where(~F.col("is_inline")), measured_files, ["payload"], "inner"))
 
 
 def positional_zip(spark: SparkSession, data_dir: str) -> DataFrame:

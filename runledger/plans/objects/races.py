@@ -36,8 +36,12 @@ def find_races(pairs: DataFrame, within: timedelta) -> DataFrame:
     span = within // MICROSECOND
     writes = pairs.select(*OBJECT, *PAIR_ORDER, "run_id", fingerprint("payload").alias("payload")).distinct()
     own_block = F.col("at") - F.pmod("at", F.lit(span))
-    blocks = writes.withColumn("at", epoch_micros("ts")).withColumn("block", F.explode(F.array(own_block, own_block - span)))
-    judged = _with_first_rival(blocks.withColumn("rival_count", _rival_count(span)))
+    timed = writes.withColumn("at", epoch_micros("ts"))
+    blocks = timed.withColumn("block", F.explode(F.array(own_block, own_block - span)))
+    whole_block = Window.partitionBy(*_BLOCK)
+    is_contested = F.min("payload").over(whole_block) != F.max("payload").over(whole_block)
+    contested = blocks.withColumn("is_contested", is_contested).where("is_contested")
+    judged = _with_first_rival(contested.withColumn("rival_count", _rival_count(span)))
     raced = judged.where((F.col("block") == own_block) & F.col("run_id").isNotNull() & (F.col("rival_count") > 0))
     return raced.select(
         "upload_id",
@@ -55,8 +59,8 @@ def _rival_count(span: int) -> Column:
 
     def later(*shared: str) -> Column:
         timeline = Window.partitionBy(*_BLOCK, *shared).orderBy("at")
-        until_limit, until_now = (F.count("*").over(timeline.rangeBetween(Window.unboundedPreceding, end)) for end in (span, 0))
-        return until_limit - until_now
+        until_limit = F.count("*").over(timeline.rangeBetween(Window.unboundedPreceding, span))
+        return until_limit - F.count("*").over(timeline.rangeBetween(Window.unboundedPreceding, Window.currentRow))
 
     return later() - later("payload") - later("run_id") + later("payload", "run_id")
 
@@ -70,7 +74,8 @@ def _with_first_rival(blocks: DataFrame) -> DataFrame:
     """
     write = F.struct("ts", "upload_id", "run_id", "payload")
     with_handover = blocks.withColumn("handover", _next_differing("run_id", write))
-    with_change = with_handover.withColumn("next", _next_differing("payload", F.struct(write.alias("change"), "handover")))
+    next_change = _next_differing("payload", F.struct(write.alias("change"), "handover"))
+    with_change = with_handover.withColumn("next", next_change)
 
     # The change's run ends with a handover. If that returns to this payload, the search goes on from there.
     same_payload = _latest_first("payload")

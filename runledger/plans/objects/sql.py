@@ -21,7 +21,8 @@ _WRITES = f"""
     SELECT p.*, CASE WHEN is_inline THEN encode(payload) ELSE f.content END AS content
     FROM pairs p LEFT JOIN local_files f ON f.path = payload WHERE is_inline OR f.path IS NOT NULL
 ), writes AS (
-    SELECT *, row_number() OVER (PARTITION BY bucket, object_key ORDER BY upload_id IS NOT NULL, ts, upload_id, pos) AS n
+    SELECT *,
+           row_number() OVER (PARTITION BY bucket, object_key ORDER BY upload_id IS NOT NULL, ts, upload_id, pos) AS n
     FROM (SELECT bucket, object_key, content, modified_at AS ts, true AS replaces FROM stored_objects
           UNION ALL BY NAME SELECT * FROM sent)
 )"""
@@ -35,7 +36,8 @@ FROM positions
 
 RUN_MANIFESTS = """
 WITH requests AS (SELECT DISTINCT * FROM upload_requests WHERE run_id IS NOT NULL), items AS (
-    SELECT run_id, ts, upload_id, generate_subscripts(object_keys, 1) AS pos, bucket || '/' || unnest(object_keys) AS item
+    SELECT run_id, ts, upload_id, generate_subscripts(object_keys, 1) AS pos,
+           bucket || '/' || unnest(object_keys) AS item
     FROM requests
 )
 SELECT run_id, count(item) AS item_count,
@@ -56,11 +58,13 @@ PUBLISHED_OBJECTS = """
 WITH named AS (
     SELECT *, bucket || '/' || object_key AS destination,
            CASE WHEN list_has_any(string_split(destination, '/'), ['', '.', '..']) THEN 'unsafe'
-                WHEN list_max([strlen(name) FOR name IN string_split(destination, '/')]) > 255 THEN 'failed' END AS problem
+                WHEN list_max([strlen(name) FOR name IN string_split(destination, '/')]) > 255 THEN 'failed'
+           END AS problem
     FROM stored_objects
 ), judged AS (
     SELECT *, coalesce(problem, CASE WHEN EXISTS (
-        SELECT 1 FROM named below WHERE below.problem IS NULL AND starts_with(below.destination, named.destination || '/'))
+        SELECT 1 FROM named below
+        WHERE below.problem IS NULL AND starts_with(below.destination, named.destination || '/'))
         THEN 'failed' ELSE 'published' END) AS status
     FROM named
 )
@@ -102,7 +106,8 @@ CONTENT_KEYS = "SELECT path, 'by_content/' || sha1(content) AS content_key FROM
 
 DISTINCT_CONTENTS = """
 SELECT sha1(content) AS content_sha1, octet_length(content) AS size_bytes,
-       count(*) OVER (PARTITION BY content) AS copy_count, bucket, object_key, size_bytes * (copy_count - 1) AS wasted_bytes
+       count(*) OVER (PARTITION BY content) AS copy_count, bucket, object_key,
+       size_bytes * (copy_count - 1) AS wasted_bytes
 FROM stored_objects QUALIFY row_number() OVER (PARTITION BY content ORDER BY bucket, object_key) = 1
 """
 
@@ -117,7 +122,8 @@ FROM stored_objects WHERE starts_with(object_key, 'bootstrap_scripts/')
 PREFIX_USAGE = """
 SELECT bucket, left(object_key, cut) AS prefix, (len(string_split(prefix, '/')) - 1)::INT AS depth,
        count(*) AS object_count, sum(size)::BIGINT AS total_bytes, max(modified_at) AS last_modified_at
-FROM (SELECT bucket, object_key, modified_at, octet_length(content) AS size, unnest(range(length(object_key) + 1)) AS cut
+FROM (SELECT bucket, object_key, modified_at, octet_length(content) AS size,
+             unnest(range(length(object_key) + 1)) AS cut
       FROM stored_objects)
 WHERE cut = 0 OR object_key[cut] = '/' GROUP BY ALL
 """
@@ -138,10 +144,13 @@ WHERE source_path IS NOT NULL OR starts_with(object_key, 'tasks/')
 """
 
 SHARED_OBJECT_GROUPS = f"""
-WITH RECURSIVE {JOBS}, uses AS (SELECT DISTINCT workflow_id, bucket, object_key FROM run_jobs WHERE job_key IS NOT NULL),
+WITH RECURSIVE {JOBS},
+uses AS (SELECT DISTINCT workflow_id, bucket, object_key FROM run_jobs WHERE job_key IS NOT NULL),
 links AS MATERIALIZED (
     SELECT DISTINCT a.workflow_id AS one, b.workflow_id AS other FROM uses a JOIN uses b USING (bucket, object_key)
-), linked AS (SELECT * FROM links UNION SELECT linked.one, links.other FROM linked JOIN links ON links.one = linked.other)
+), linked AS (
+    SELECT * FROM links UNION SELECT linked.one, links.other FROM linked JOIN links ON links.one = linked.other
+)
 SELECT one AS workflow_id, min(other) AS group_id, count(DISTINCT other) AS group_size,
        count(DISTINCT (bucket, object_key)) AS object_count
 FROM linked JOIN uses ON uses.workflow_id = other GROUP BY one

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from runledger.functions.columns import or_default
 from runledger.functions.object_keys import object_path
-from runledger.operators.joins import attach
+from runledger.operators.joins import attach, matching
 from runledger.plans.objects.pairs import OBJECT, PAIR_ORDER, all_pairs, describe_contents, upload_pairs
 from runledger.sources.keyed_table import KeyedTable
 from runledger.sources.objects import publish_objects
 from runledger.sources.tables import empty_table, read_table
-from runledger.workspace import checkpointed, materialized, new_folder
+from runledger.workspace import materialized, new_folder
 
-_OBJECT_SCHEMA = "bucket string, object_key string, content binary, upload_id bigint, write_count bigint, refused_count bigint"
+_OBJECT_SCHEMA = """
+    bucket string, object_key string, content binary, upload_id bigint, write_count bigint, refused_count bigint"""
 _JOURNALS = {
     "applied": "upload_id bigint",
     "set_aside": "upload_id bigint, pos int, bucket string, object_key string, reason string",
@@ -53,27 +54,24 @@ class ObjectTable:
         No object's pairs are replayed one by one. A pair that may not replace succeeds only as the first write
         of a new object, so the outcome follows from each object's first pair and its last replacing pair.
         """
-        fresh = attach(requests, self._table.journal("applied", _JOURNALS["applied"]), ["upload_id"], "left_anti")
-        rejection = (
-            F.when(F.col("object_key").isNull(), "no_key")
-            .when(F.col("payload").isNull(), "no_payload")
-            .when(F.col("is_found").isNull(), "absent_file")
-        )
-        resolved = describe_contents(all_pairs(fresh), files, is_found=lambda _: F.lit(True))
-        pairs = materialized(resolved.withColumn("reason", rejection).distinct(), "upload-pairs")
+        applied = matching(self._table.journal("applied", _JOURNALS["applied"]), requests, ["upload_id"])
+        fresh = attach(requests, applied, ["upload_id"], "left_anti")
+        pairs = materialized(_checked_pairs(fresh, files), "upload-pairs")
         valid = pairs.where(F.col("reason").isNull())
         stored = self.read()
-        outcomes = checkpointed(_outcomes(valid, stored))
+        outcomes = materialized(_outcomes(valid, matching(stored, valid, OBJECT)), "upload-outcomes")
 
         is_written = F.col("winner").isNotNull()
         counts = (*OBJECT, "write_count", "refused_count")
-        written = describe_contents(outcomes.where(is_written).select(*counts, "winner.*"), files, content=lambda raw: raw)
-        kept = attach(outcomes.where(~is_written).select(*counts), stored.select(*OBJECT, "content", "upload_id"), OBJECT)
+        winners = outcomes.where(is_written).select(*counts, "winner.*")
+        written = describe_contents(winners, files, content=lambda raw: raw)
+        contents = stored.select(*OBJECT, "content", "upload_id")
+        kept = attach(outcomes.where(~is_written).select(*counts), contents, OBJECT, "inner")
+
         careful = attach(valid.where(~F.col("replaces")), outcomes.select(*OBJECT, "creator"), OBJECT)
-        refused = careful.where(~F.col("creator").eqNullSafe(F.struct(*PAIR_ORDER)))
-        set_aside = pairs.where(F.col("reason").isNotNull()).unionByName(
-            refused.withColumn("reason", F.lit("already_exists")).drop("creator")
-        )
+        refused = careful.where(~F.col("creator").eqNullSafe(F.struct(*PAIR_ORDER))).drop("creator")
+        rejected = pairs.where(F.col("reason").isNotNull())
+        set_aside = rejected.unionByName(refused.withColumn("reason", F.lit("already_exists")))
         self._table.put(
             written.select(*kept.columns).unionByName(kept),
             applied=fresh.select("upload_id").distinct(),
@@ -81,6 +79,20 @@ class ObjectTable:
         )
 
 
+def _checked_pairs(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """The distinct pairs, each with the `reason` to reject it, if there is one."""
+    paths = files.select(F.col("path").alias("payload"), F.lit(True).alias("is_file"))
+    reason = (
+        F.when(F.col("object_key").isNull(), "no_key")
+        .when(F.col("payload").isNull(), "no_payload")
+        .when(~F.col("is_inline") & F.col("is_file").isNull(), "absent_file")
+    )
+    pairs = all_pairs(requests)
+    by_path = attach(pairs.where(~F.col("is_inline")), paths, ["payload"])
+    checked = pairs.where("is_inline").unionByName(by_path, allowMissingColumns=True).withColumn("reason", reason)
+    return checked.drop("is_file", "run_id").distinct()
+
+
 def _outcomes(pairs: DataFrame, stored: DataFrame) -> DataFrame:
     """Per object: the pair that is its `creator` and the `winner`, if any, and its new counts."""
     write = F.struct(*PAIR_ORDER, "is_inline", "payload")

@@ -15,6 +15,7 @@ TASK = ("run_id", "task_id")
 ATTEMPT_ORDER = ("started_at", "attempt_id")
 DEFAULT_RETRIES = 1
 
+_ACTIVITY_COLUMNS = ("source_id", "run_id", "ts", "label")
 # The activity table's inputs in order, each with the columns that give its id, time and label.
 _ACTIVITY_SOURCES = {
     "task_attempts": ("attempt_id", "started_at", "task_id"),
@@ -69,7 +70,7 @@ def nth_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, results, uploads and polls as one activity table; `segment` numbers them in that order."""
     inputs = (
-        read_table(spark, data_dir, table).select(row_id, "run_id", ts, label).toDF("source_id", "run_id", "ts", "label")
+        read_table(spark, data_dir, table).select(row_id, "run_id", ts, label).toDF(*_ACTIVITY_COLUMNS)
         for table, (row_id, ts, label) in _ACTIVITY_SOURCES.items()
     )
     return sequences.ordered_union(*inputs)

@@ -35,8 +35,11 @@ def overall_concurrency_by_hour(spark: SparkSession, data_dir: str, limit: int =
     Attempts are cut at midnight, so every day is swept on its own.
     """
     attempts = read_table(spark, data_dir, "task_attempts")
-    load = overlap_levels(split_at_slots(attempts, "started_at", "ended_at", DAY, "day"), ["day"], "started_at", "ended_at")
+    pieces = split_at_slots(attempts, "started_at", "ended_at", DAY, "day")
+    load = overlap_levels(pieces, ["day"], "started_at", "ended_at")
     task_seconds = F.sum(F.col("active").cast("decimal(12,0)") * seconds_between("since", "until"))
     return split_at_slots(load, "since", "until", HOUR, "hour_start").groupBy("hour_start").agg(
-        F.max("active").alias("peak_tasks"), (task_seconds.cast("double") / 3600).alias("mean_tasks"), _seconds_over(limit)
+        F.max("active").alias("peak_tasks"),
+        (task_seconds.cast("double") / 3600).alias("mean_tasks"),
+        _seconds_over(limit),
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.times import day_of, seconds_between
+from runledger.functions.columns import once
+from runledger.functions.times import day_of, epoch_micros, seconds_between
 from runledger.operators.ordered import previous_values, with_running
 from runledger.operators.sequences import top_per_group
 from runledger.plans.runs.attempts import ATTEMPT_ORDER
@@ -24,11 +25,13 @@ def _timed_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slowest_tasks_per_day(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The `count` workflow tasks that used the most time on each day, with their share of the day's total."""
-    tasks = _timed_attempts(spark, data_dir).groupBy(day_of("started_at").alias("ds"), "workflow_id", "task_id").agg(
+    attempts = _timed_attempts(spark, data_dir).withColumn("ds", day_of("started_at"))
+    days = attempts.groupBy("ds").agg(F.sum("seconds").cast("double").alias("day_seconds"))
+    tasks = attempts.groupBy("ds", "workflow_id", "task_id").agg(
         F.count("*").alias("attempt_count"), F.sum("seconds").alias("seconds")
     )
-    days = tasks.groupBy("ds").agg(F.sum("seconds").cast("double").alias("day_seconds"))
-    slowest = top_per_group(tasks, ["ds"], [F.desc("seconds"), F.asc("workflow_id"), F.asc("task_id")], count, "day_rank")
+    slowest_first = [F.desc("seconds"), F.asc("workflow_id"), F.asc("task_id")]
+    slowest = top_per_group(tasks, ["ds"], slowest_first, count, "day_rank")
     total = F.col("seconds").cast("double")
     return slowest.join(days, "ds").select(
         "ds",
@@ -44,11 +47,10 @@ def slowest_tasks_per_day(spark: SparkSession, data_dir: str, count: int = 10) -
 def task_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail durations of successful attempts per kind of task, its name less a job number."""
     successes = _timed_attempts(spark, data_dir).where(F.col("state") == "success")
-    kinds = successes.groupBy(F.regexp_replace("task_id", r"_[0-9]+\z", "").alias("task_kind")).agg(
-        F.count("*").alias("attempt_count"),
-        F.percentile_approx(F.col("seconds").cast("double"), list(_PERCENTILES.values()), _PERCENTILE_ACCURACY).alias("at"),
+    estimates = F.percentile_approx(F.col("seconds").cast("double"), list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
+    return successes.groupBy(F.regexp_replace("task_id", r"_[0-9]+\z", "").alias("task_kind")).agg(
+        F.count("*").alias("attempt_count"), *(estimates[index].alias(name) for index, name in enumerate(_PERCENTILES))
     )
-    return kinds.select("task_kind", "attempt_count", *(F.col("at")[index].alias(name) for index, name in enumerate(_PERCENTILES)))
 
 
 def task_duration_regressions(
@@ -56,15 +58,18 @@ def task_duration_regressions(
 ) -> DataFrame:
     """Successful attempts that took over `factor` times the median of their task's `history` latest successes."""
     successes = _timed_attempts(spark, data_dir).where(F.col("state") == "success")
-    recent = with_running(successes, ["workflow_id", "task_id"], ATTEMPT_ORDER, before=previous_values("seconds", history))
-    size = F.size("before")
-    median = (F.get("before", F.shiftright(size - 1, 1)) + F.get("before", F.shiftright(size, 1))) / 2
-    compared = recent.where(size >= min_history).withColumn("before", F.sort_array("before"))
-    return compared.where(F.col("seconds") > factor * median).select(
+    task = ["workflow_id", "task_id"]
+    micros = (epoch_micros("ended_at") - epoch_micros("started_at")).alias("micros")
+    recent = with_running(
+        successes.select(*task, *ATTEMPT_ORDER, micros), task, ATTEMPT_ORDER, before=previous_values("micros", history)
+    )
+    size = F.size("history")
+    twice_median = F.get("history", F.shiftright(size - 1, 1)) + F.get("history", F.shiftright(size, 1))
+    compared = recent.withColumn("history", once(F.sort_array("before")))
+    return compared.where((size >= min_history) & (2 * F.col("micros") > factor * twice_median)).select(
         "attempt_id",
-        "workflow_id",
-        "task_id",
-        F.col("seconds").cast("double").alias("duration_seconds"),
-        median.cast("double").alias("median_seconds"),
+        *task,
+        (F.col("micros") / 1e6).alias("duration_seconds"),
+        (twice_median / 2e6).alias("median_seconds"),
         size.alias("history_count"),
     )

@@ -25,7 +25,7 @@ def workflow_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workflow's run outcomes per day, with its success rate over the seven days up to that day."""
     judged = judge_runs(read_table(spark, data_dir, "workflow_runs"), read_table(spark, data_dir, "task_attempts"))
     daily = judged.groupBy("workflow_id", day_of("started_at").alias("ds")).agg(
-        *(F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_runs") for outcome in ("succeeded", "failed", "open"))
+        *(F.count_if(F.col("outcome") == name).alias(f"{name}_runs") for name in ("succeeded", "failed", "open"))
     )
     # By now a workflow has one row per calendar day, however many runs it had.
     week = Window.partitionBy("workflow_id").orderBy(F.unix_date("ds")).rangeBetween(-6, 0)

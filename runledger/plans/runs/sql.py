@@ -68,7 +68,8 @@ WITH {_JUDGED_RUNS}, numbered AS (
     FROM judged WHERE outcome <> 'open' WINDOW history AS (PARTITION BY workflow_id ORDER BY started_at, run_id)
 )
 SELECT workflow_id, first(run_id ORDER BY n) AS first_run_id, min(started_at) AS began_at, count(*) AS run_count,
-       last(next_start ORDER BY n) AS recovered_at, (epoch_us(recovered_at) - epoch_us(began_at)) / 1e6 AS recovery_seconds
+       last(next_start ORDER BY n) AS recovered_at,
+       (epoch_us(recovered_at) - epoch_us(began_at)) / 1e6 AS recovery_seconds
 FROM numbered WHERE outcome = 'failed' GROUP BY workflow_id, streak
 """
 
@@ -118,7 +119,8 @@ FROM timed WHERE state = 'success' GROUP BY ALL
 
 DURATION_REGRESSIONS = f"""
 WITH {_TIMED}
-SELECT attempt_id, workflow_id, task_id, micros / 1e6 AS duration_seconds, median(micros) OVER recent / 1e6 AS median_seconds,
+SELECT attempt_id, workflow_id, task_id, micros / 1e6 AS duration_seconds,
+       median(micros) OVER recent / 1e6 AS median_seconds,
        (count(*) OVER recent)::INT AS history_count
 FROM timed WHERE state = 'success'
 WINDOW recent AS (

@@ -11,19 +11,19 @@ from runledger.functions.verdicts import is_answered
 from runledger.operators.joins import attach
 from runledger.operators.keyed import RETURN_VALUE, latest_per_key
 from runledger.operators.ordered import OrderedGroups, row_number
-from runledger.operators.polls import POLL_ORDER, STEP, classify_polls, first_poll
+from runledger.operators.polls import POLL_ORDER, STEP, classify_polls, first_poll, parse_responses
+from runledger.operators.sequences import block_after_first
+from runledger.plans.task_names import SUBMIT_TASK
 from runledger.sources.day_table import DayTable
 from runledger.sources.tables import read_table
-from runledger.workspace import checkpointed, new_folder, replace_table
+from runledger.workspace import new_folder, replace_table
 
-SUBMIT_TASK_PREFIX = "add_steps"
-WATCH_TASK_PREFIX = "watch_step"
 RESULT_ORDER = ("written_at", "result_id")
 
 
 def submissions(results: DataFrame) -> DataFrame:
     """The results that submitting tasks returned, with the job's `step_id`: the last of the listed steps."""
-    returned = results.where(F.col("task_id").startswith(SUBMIT_TASK_PREFIX) & (F.col("result_key") == RETURN_VALUE))
+    returned = results.where(F.col("task_id").startswith(SUBMIT_TASK) & (F.col("result_key") == RETURN_VALUE))
     return returned.select("run_id", "task_id", *RESULT_ORDER, element("result_values", -1).alias("step_id"))
 
 
@@ -38,37 +38,41 @@ def _decisions(classified: DataFrame) -> DataFrame:
     return classified.where(is_terminal).groupBy(*STEP).agg(first_poll(is_terminal, "verdict").alias("deciding"))
 
 
-def step_watch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every submission's verdict, when it fell and how many polls it took.
-
-    Writes the tables `verdicts` and `unreadable`, the responses that lack a field the watcher needs, with their
-    raw text. Responses are parsed once: only the few polls that either table needs are kept from that pass.
-    """
-    output_dir = output_dir or new_folder(spark, "step-watch")
-    polls = read_table(spark, data_dir, "step_polls")
-    is_unreadable = F.col("client_error").isNull() & (F.col("http_status").isNull() | (is_answered() & ~F.col("has_state")))
-    notable = checkpointed(
-        classify_polls(polls)
-        .where(is_unreadable | (F.col("verdict") != "waiting"))
-        .select(*STEP, *POLL_ORDER, "verdict", F.when(is_unreadable, F.col("response")).alias("response"))
-    )
-    replace_table(notable.where(F.col("verdict") == "waiting").drop("verdict").distinct(), f"{output_dir}/unreadable")
-
-    watched = attach(polls.select(*STEP, *POLL_ORDER), _decisions(notable), STEP).where(
-        F.col("deciding").isNull() | (F.struct(*POLL_ORDER) <= F.struct("deciding.ts", "deciding.poll_id"))
-    )
-    steps = watched.groupBy(*STEP, "deciding.verdict", F.col("deciding.ts").alias("decided_at")).agg(
-        F.count_distinct("poll_id").alias("poll_count")
+def watch_submissions(results: DataFrame, polls: DataFrame) -> DataFrame:
+    """Every task's latest submission with its `verdict`, when that fell, and the polls up to the deciding one."""
+    steps = OrderedGroups(polls, STEP, POLL_ORDER)
+    marked = steps.clustered(classify_polls(polls).select(*STEP, *POLL_ORDER, "verdict")).distinct()
+    is_terminal = F.col("verdict") != "waiting"
+    watched = block_after_first(marked, steps, is_terminal).where(~F.col("blocked"))
+    decided = watched.groupBy(*STEP).agg(
+        first_poll(is_terminal, "verdict").alias("deciding"), F.count("*").alias("polls")
     )
-    verdicts = attach(latest_submissions(read_table(spark, data_dir, "task_results")), steps, STEP).select(
+    return attach(latest_submissions(results), decided, STEP).select(
         "run_id",
         "task_id",
         "step_id",
-        or_default("verdict", "waiting").alias("verdict"),
-        "decided_at",
-        or_default("poll_count", 0).alias("poll_count"),
+        or_default("deciding.verdict", "waiting").alias("verdict"),
+        F.col("deciding.ts").alias("decided_at"),
+        or_default("polls", 0).alias("poll_count"),
     )
-    return replace_table(verdicts, f"{output_dir}/verdicts")
+
+
+def unreadable_responses(polls: DataFrame) -> DataFrame:
+    """The distinct polls whose call went through, but whose response lacks a field that the watcher needs."""
+    lacks_field = F.col("http_status").isNull() | (is_answered() & ~F.col("has_state"))
+    parsed = parse_responses(polls.where(F.col("client_error").isNull()), "http_status", "has_state")
+    return parsed.where(lacks_field).select(*STEP, *POLL_ORDER, "response").distinct()
+
+
+def step_watch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every submission's verdict, when it fell and how many polls it took.
+
+    Writes the tables `verdicts` and `unreadable`, which keeps the raw text of responses that say nothing.
+    """
+    output_dir = output_dir or new_folder(spark, "step-watch")
+    results, polls = read_table(spark, data_dir, "task_results"), read_table(spark, data_dir, "step_polls")
+    replace_table(unreadable_responses(polls), f"{output_dir}/unreadable")
+    return replace_table(watch_submissions(results, polls), f"{output_dir}/verdicts")
 
 
 def run_outcome_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,10 +84,10 @@ def run_outcome_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     runs_in_order = OrderedGroups(submissions(results), ["run_id"], RESULT_ORDER)
     numbered = runs_in_order.annotate(latest_submissions(results), turn=row_number())
     decided = attach(numbered, _decisions(classify_polls(read_table(spark, data_dir, "step_polls"))), STEP)
-    verdict = or_default("deciding.verdict", "waiting").alias("verdict")
+    found = or_default("deciding.verdict", "waiting")
     outcomes = decided.groupBy("run_id").agg(
         F.count("*").alias("submission_count"),
-        F.min(F.when(verdict != "done", F.struct("turn", "task_id", verdict))).alias("cause"),
+        F.min(F.when(found != "done", F.struct("turn", "task_id", found.alias("verdict")))).alias("cause"),
     )
     report = read_table(spark, data_dir, "workflow_runs").join(outcomes, "run_id").select(
         "run_id",

@@ -67,7 +67,8 @@ def poll_gap_audit(spark: SparkSession, data_dir: str, interval_seconds: int = P
     step = ("workflow_id", *STEP)
     steps = OrderedGroups(polls, step, POLL_ORDER)
     marked = classify_polls(polls).select(*step, *POLL_ORDER, F.col("end_state").isNotNull().cast("int").alias("ends"))
-    sequence = steps.annotate(steps.clustered(marked).distinct(), ends_so_far=running_sum("ends"), before=previous("ts"))
+    distinct = steps.clustered(marked).distinct()
+    sequence = steps.annotate(distinct, ends_so_far=running_sum("ends"), before=previous("ts"))
     watched = sequence.where(F.col("ends_so_far") == F.col("ends")).withColumn("gap", seconds_between("before", "ts"))
     is_long = F.col("gap") > 2 * interval_seconds
     missed = F.when(is_long, F.call_function("div", F.col("gap"), F.lit(interval_seconds)) - 1).otherwise(0)

@@ -30,7 +30,7 @@ class Setting:
 
 
 # An ordered group is never cut into slices smaller than this.
-MIN_SLICE_ROWS = Setting("spark.runledger.minSliceRows", 100_000)
+MIN_SLICE_ROWS = Setting("spark.runledger.minSliceRows", 50_000)
 # A graph with more edges than this is never held by one task.
 MAX_TASK_EDGES = Setting("spark.runledger.maxTaskEdges", 500_000)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

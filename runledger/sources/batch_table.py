@@ -29,7 +29,8 @@ class BatchTable:
     time: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        placed = rows.select(*as_struct(self.schema).names, day_of(self.time).alias("ds"), F.lit(batch_id).alias("batch"))
+        partition = day_of(self.time).alias("ds"), F.lit(batch_id).alias("batch")
+        placed = rows.select(*as_struct(self.schema).names, *partition)
         writer = placed.hint("rebalance", "ds").write.partitionBy("ds", "batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
@@ -44,7 +45,3 @@ class BatchTable:
         reader = self.spark.read.schema(StructType([*schema, *as_struct("ds date, batch bigint")]))
         rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in sorted(folders)))
         return (rows if before_batch is None else rows.where(F.col("batch") < before_batch)).select(*schema.names)
-
-    def days_of(self, rows: DataFrame) -> set[date]:
-        """The partitions that `rows` belong to."""
-        return {day for (day,) in rows.select(day_of(self.time)).distinct().collect()}

@@ -31,7 +31,8 @@ def publish_objects(objects: DataFrame, base: str, replace: bool = True) -> Data
     the name, or several rows claim it. With `replace` off, an existing object raises before any write.
     """
     store = Store.at(objects.sparkSession, base)
-    objects = objects.withColumns({"_path": object_path("bucket", "object_key"), "content": F.col("content").cast("binary")})
+    content = F.col("content").cast("binary")
+    objects = objects.withColumns({"_path": object_path("bucket", "object_key"), "content": content})
     claims = objects.groupBy("_path").agg(F.count("*").alias("_claims"))
     status = F.when(_is_unsafe_or_null("_path"), "unsafe").when(F.col("_claims") > 1, "failed")
     checked = checkpointed(_fail_unstorable(claims.select("_path", status.alias("status")), store))
@@ -101,7 +102,8 @@ def _existing(keys: DataFrame, store: Store) -> DataFrame:
 
 def _require_absent(checked: DataFrame, store: Store) -> None:
     paths = checked.where(F.col("status").isNull()).select("_path")
-    count, example = _existing(spread_files(paths, "_path", paths.count()), store).agg(F.count("*"), F.min("_path")).first()
+    taken = _existing(spread_files(paths, "_path", paths.count()), store)
+    count, example = taken.agg(F.count("*"), F.min("_path")).first()
     if count:
         raise AlreadyExistsError(f"{count} of the objects already exist, such as {example}")
 

@@ -18,7 +18,8 @@ from runledger.streaming.runner import MAX_DISORDER, for_each_batch, run_until_c
 def load_incrementally(facts: DataFrame, output_dir: str) -> DataFrame:
     """Append every arriving row, unchanged and exactly once, to the table `facts`, partitioned by day."""
     table = facts_by_day(facts.sparkSession, f"{output_dir}/facts")
-    run_until_caught_up(with_day(facts).writeStream.format("parquet").partitionBy("ds").option("path", table.path), output_dir)
+    writer = with_day(facts).writeStream.format("parquet").partitionBy("ds").option("path", table.path)
+    run_until_caught_up(writer, output_dir)
     return table.read()
 
 
@@ -31,7 +32,8 @@ def roll_up_days(
     boundaries play no part. Copies share their `updated_at`, so only recent writes are remembered to drop them.
     """
     in_time = facts.where(F.col("updated_at") < midnight("ts") + F.lit(DAY + grace))
-    writes = with_arrival_clock(in_time, "updated_at", disorder).select("write_seq", "arrival", "ts", "fact_type", "amount")
+    clocked = with_arrival_clock(in_time, "updated_at", disorder)
+    writes = clocked.select("write_seq", "arrival", "ts", "fact_type", "amount")
     totals = daily_rollup(
         writes.dropDuplicates(["write_seq", "arrival"]),
         "ts",

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.times import DAY, day_of, seconds_between
-from runledger.operators.joins import as_of_join, attach
+from runledger.operators.daily import distinct_days
+from runledger.operators.joins import as_of_join, matching
 from runledger.operators.polls import POLL_ORDER, STEP, classify_polls
 from runledger.plans.steps.submissions import submissions
 from runledger.sources.batch_table import BatchTable
@@ -26,7 +27,8 @@ def match_finishes(results: DataFrame, polls: DataFrame, output_dir: str, within
     it touches, on the days around its own.
     """
     spark = polls.sparkSession
-    submitted = submissions(results).where(F.col("step_id").isNotNull()).select(*STEP, F.col("written_at").alias("ts"), "result_id")
+    with_step = submissions(results).where(F.col("step_id").isNotNull())
+    submitted = with_step.select(*STEP, F.col("written_at").alias("ts"), "result_id")
     ends = classify_polls(polls).where(F.col("end_state").isNotNull()).select(*STEP, *POLL_ORDER, "end_state")
     arrivals = submitted.unionByName(ends, allowMissingColumns=True)
     events = BatchTable(spark, f"{output_dir}/events", arrivals.schema, "ts")
@@ -36,9 +38,9 @@ def match_finishes(results: DataFrame, polls: DataFrame, output_dir: str, within
     def match(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as fresh:
             events.append(fresh, batch_id)
-            submit_days = {day - offset for day in events.days_of(fresh) for offset in reach}
+            submit_days = {day - offset for day in distinct_days(fresh, "ts") for offset in reach}
             nearby = events.read(day + offset for day in submit_days for offset in reach)
-            touched = attach(nearby, fresh.select(*STEP).distinct(), STEP, "left_semi")
+            touched = matching(nearby, fresh, STEP)
             affected = touched.where(F.col("result_id").isNotNull() & day_of("ts").isin(sorted(submit_days)))
             finishes.put(_first_ends(affected, touched.where(F.col("poll_id").isNotNull()), within_days * DAY))
 

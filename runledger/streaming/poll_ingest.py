@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from runledger.functions.times import HOUR, seconds_between, slot_start
 from runledger.functions.verdicts import HTTP_OK
+from runledger.operators.daily import distinct_days
+from runledger.operators.joins import matching
 from runledger.operators.polls import parse_responses
 from runledger.plans.steps.timelines import POLL_INTERVAL_SECONDS
 from runledger.sources.batch_table import BatchTable
 from runledger.streaming.runner import cached, for_each_batch
+from runledger.workspace import materialized
 
 _POLL = """
     poll_id bigint, ts timestamp_ntz, received_at timestamp_ntz, workflow_id bigint, run_id bigint, cluster_id string,
@@ -29,7 +32,15 @@ def route_polls(polls: DataFrame) -> DataFrame:
         .when(F.col("state").isNull(), "malformed")
         .otherwise("accepted")
     )
-    return parse_responses(polls).withColumns({"route": route, "response": F.when(route != "accepted", F.col("response"))})
+    raw = F.when(route != "accepted", F.col("response"))
+    return parse_responses(polls).withColumns({"route": route, "response": raw})
+
+
+def _hourly_counts(routed: DataFrame) -> DataFrame:
+    is_delayed = seconds_between("ts", "received_at") > POLL_INTERVAL_SECONDS
+    return routed.groupBy(slot_start("ts", HOUR).alias("hour_start"), "route").agg(
+        F.count("*").alias("poll_count"), F.count_if(is_delayed).alias("delayed_count")
+    )
 
 
 def ingest_polls(polls: DataFrame, output_dir: str) -> DataFrame:
@@ -44,17 +55,14 @@ def ingest_polls(polls: DataFrame, output_dir: str) -> DataFrame:
     health = BatchTable(spark, f"{output_dir}/health", _HEALTH, "hour_start")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        days = accepted.days_of(batch)
-        in_accepted, in_quarantine = (table.read(days, batch_id).select("poll_id") for table in (accepted, quarantine))
-        unseen = route_polls(batch).dropDuplicates(["poll_id"]).join(in_accepted.union(in_quarantine), "poll_id", "left_anti")
-        with cached(unseen) as fresh:
+        with cached(route_polls(batch).distinct()) as routed:
+            days = distinct_days(routed, "ts")
+            good, bad = (table.read(days, batch_id).select("poll_id") for table in (accepted, quarantine))
+            repeats = materialized(matching(good.union(bad), routed, ["poll_id"]), "repeats")
+            fresh = routed.join(repeats, "poll_id", "left_anti")
             accepted.append(fresh.where(F.col("route") == "accepted"), batch_id)
             quarantine.append(fresh.where(F.col("route") != "accepted"), batch_id)
-            is_delayed = seconds_between("ts", "received_at") > POLL_INTERVAL_SECONDS
-            counts = fresh.groupBy(slot_start("ts", HOUR).alias("hour_start"), "route").agg(
-                F.count("*").alias("poll_count"), F.count_if(is_delayed).alias("delayed_count")
-            )
-            health.append(counts, batch_id)
+            health.append(_hourly_counts(fresh), batch_id)
 
     for_each_batch(polls, ingest, output_dir)
     return health.read().groupBy("hour_start", "route").agg(

@@ -33,7 +33,8 @@ def with_arrival_clock(stream: DataFrame, arrived_at: str, disorder: timedelta)
 
     The watermark follows arrival time, not event time, so one row dated years ahead makes no other row late.
     """
-    clocked = stream.withColumn("arrival", F.timestamp_micros(epoch_micros(arrived_at)))
+    # A watermark starts in 1970, and would take anything older for late.
+    clocked = stream.withColumn("arrival", F.timestamp_micros(F.greatest(epoch_micros(arrived_at), F.lit(1))))
     return clocked.withWatermark("arrival", f"{max(disorder // SECOND, 1)} seconds")
 
 

@@ -43,7 +43,8 @@ class SilenceMonitor(StepMonitor):
 
     def _merge(self, notes: DataFrame) -> DataFrame:
         slots = notes.groupBy(*STEP, "slot").agg(
-            F.min("first_at").alias("first_at"), *(F.max(name).alias(name) for name in ("last", "has_end", "received_at"))
+            F.min("first_at").alias("first_at"),
+            *(F.max(name).alias(name) for name in ("last", "has_end", "received_at")),
         )
         timeline = Window.partitionBy(*STEP).orderBy("slot")
         deadline = F.col("last.ts") + F.lit(self.silence)

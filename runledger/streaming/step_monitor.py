@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.times import DAY, HOUR
-from runledger.operators.joins import attach
+from runledger.operators.daily import distinct_days
+from runledger.operators.joins import attach, matching
 from runledger.operators.polls import STEP, classify_polls
 from runledger.sources.batch_table import BatchTable
 from runledger.sources.folders import Folder
@@ -95,5 +96,6 @@ class StepMonitor(ABC):
         """Drop the rows of steps that earlier batches put into `finished`, whose time column they must have."""
         days = None
         if self.retention_days is not None:
-            days = {day - age * DAY for day in finished.days_of(rows) for age in range(self.retention_days + 1)}
-        return attach(rows, finished.read(days, batch_id).select(*STEP), STEP, "left_anti")
+            ages = range(self.retention_days + 1)
+            days = {day - age * DAY for day in distinct_days(rows, finished.time) for age in ages}
+        return attach(rows, matching(finished.read(days, batch_id).select(*STEP), rows, STEP), STEP, "left_anti")

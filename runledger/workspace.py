@@ -36,12 +36,18 @@ def materialized(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` once into a Parquet table, so later steps prune its columns and know its true size.
 
     Loops of joins must use this. A checkpoint inherits its plan's size estimate, which every join multiplies,
-    until planning alone takes hours.
+    until planning alone takes hours. The table is this application's own, and goes when the application ends.
     """
-    return replace_table(df, new_folder(df.sparkSession, label))
+    spark = df.sparkSession
+    folder = new_folder(spark, label)
+    table = replace_table(df, folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return table
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `df` as the whole Parquet table at `path` and return that table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -22,7 +22,7 @@ TASKS = (
 FILES = ["jobs/a.py", "jobs/b.py", "_hidden/.rc", "odd [1]/50% {x}.txt", "記録.ini", "empty", "raw.gz", "crlf.sh"]
 JOB_KEYS = ["a.py", "x/a.py", "y/a.py", "/a.py", "x/", "", "../up.py", "x", "b.py", "B.py", "c.py", "d.py", None]
 OBJECT_KEYS = [
-    *(f"tasks/{key}" for key in ("a.py", "x/a.py", "x", "b.py", "é.py", "é.py", "x/", "/a.py")),
+    *(f"tasks/{key}" for key in ("a.py", "x/a.py", "x", "b.py", "é.py", "e\u0301.py", "x/", "/a.py")),
     *("/a.py", "", "a/./b", "a:b/c%20d", "deep/" * 12 + "end", "n" * 300, "bootstrap_scripts/by_hand.sh"),
     *(f"bootstrap_scripts/{digest}.sh" for digest in ("da39a3ee5e6b4b0d3255bfef95601890afd80709", "0" * 40, "A" * 40)),
 ]
@@ -34,7 +34,7 @@ LOG_LINES = [
     "[2019-03-31 02:30:00,001] {runner.py:88} INFO - read 12 rows from a",
     "[2019-04-08 23:59:59,999] {{runner.py:007}} WARNING - größe ١٢ of 345 ",
     "[2019-04-09 00:00:00,000] {a b.py:1} ERROR - ",
-    "[2019-04-09 00:00:00,000] {a.py:123456789} CRITICAL - a} b - {c:1} \rd e",
+    "[2019-04-09 00:00:00,000] {a.py:123456789} CRITICAL - a} b - {c:1} \rd\u2028e",
     "[2019-02-30 01:02:03,456] {a.py:1} INFO - no such day",
     "[2019-04-08 01:02:60,000] {a.py:1} INFO - no such second",
     "[0000-01-01 00:00:00,000] {a.py:1} INFO - no such year",
@@ -217,7 +217,7 @@ class AwkwardTables(random.Random):
                     "workflow_id": self.pick(1, 1, 1, 2),
                     "run_id": self.hot(12),
                     "cluster_id": "c",
-                    "step_id": f"s{self.hot(6)}",
+                    "step_id": f"s{self.hot(self.pick(6, 6, 6, 30))}",
                     "client_error": self.pick(*[None] * 40, "Throttled", ""),
                     "response": self.response(),
                 }
@@ -225,7 +225,8 @@ class AwkwardTables(random.Random):
         return self.with_copies(rows)
 
     def response(self) -> str | None:
-        status = {"State": self.choice(STATES), "FailureDetails": self.pick(None, {"Reason": 'a "b"\n😀'}, {"Reason": 1})}
+        details = self.pick(None, {"Reason": 'a "b"\n😀'}, {"Reason": 1})
+        status = {"State": self.choice(STATES), "FailureDetails": details}
         metadata = {
             "HTTPStatusCode": self.pick(*[200] * 50, 503, "200", 200.5, 2**40, True, None),
             "RequestId": self.pick("r", "", 5),

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from runledger.session import MAX_TASK_EDGES, MIN_SLICE_ROWS, build_session
+from runledger.session import MAX_TASK_EDGES, MIN_SLICE_ROWS, SHUFFLE_PARTITIONS, build_session
 from tests.awkward_tables import AwkwardTables, write_tables
 
 
@@ -43,7 +43,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture
 def tiny_tasks(configure: Callable[[dict], None]) -> None:
     """Treat even small groups and graphs as too large for one task."""
-    configure({MIN_SLICE_ROWS.key: "2", MAX_TASK_EDGES.key: "6"})
+    configure({MIN_SLICE_ROWS.key: "2", MAX_TASK_EDGES.key: "6", SHUFFLE_PARTITIONS.key: "48"})
 
 
 @pytest.fixture(params=["whole", "split"])

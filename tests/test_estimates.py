@@ -3,7 +3,6 @@
 import math
 import statistics
 from bisect import bisect_left, bisect_right
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,7 +33,8 @@ def watched_runs(*outcomes):
         shared = {"run_id": run_id, "workflow_id": 1, "started_at": at(number)}
         runs.append({**shared, "cluster_spec": {}, "jobs": [None]})
         ended_at = at(number, seconds=seconds)
-        attempts.append({**shared, "attempt_id": run_id, "task_id": "watch_step_0", "state": state, "ended_at": ended_at})
+        attempt = {"attempt_id": run_id, "task_id": "watch_step_0", "state": state, "ended_at": ended_at}
+        attempts.append(shared | attempt)
     return {"workflow_runs": runs, "task_attempts": attempts}
 
 
@@ -104,7 +104,8 @@ def test_the_volume_forecast_beats_each_accounts_mean(spark, large_dir):
 
 def test_the_volume_forecast_ignores_the_week_it_predicts(spark, tables):
     past, coming = [fact(1, at(3)), fact(2, at(11))], [fact(3, at(12)), fact(3, at(12)), fact(4, at(12), account_id=2)]
-    quiet, busy = (sorted_rows(daily_volume_forecast(spark, tables(daily_facts=rows))) for rows in (past, past + coming))
+    quiet = sorted_rows(daily_volume_forecast(spark, tables(daily_facts=past)))
+    busy = sorted_rows(daily_volume_forecast(spark, tables(daily_facts=past + coming)))
     assert [row[3] for row in quiet] == [row[3] for row in busy]
     assert [row[2] for row in busy] == [1, 0, 0, 0, 0, 0, 0]
 
@@ -114,12 +115,13 @@ def test_templates_are_learnt_and_a_new_failure_stands_out(spark, tables):
     header = "[2019-04-01 00:00:00,000] {a.py:1} INFO - "
     names = ["north", "south", "east", "west"]
     texts = [
-        f"{header}copied {len(one)} rows from {one} to {other}\n  at frame\nKeyError: 'x'\nLoginError: refused for {one}\n"
+        f"{header}copied {len(one)} rows from {one} to {other}\n  frame\nKeyError: 'x'\nLoginError: refused for {one}\n"
         for one in names
         for other in names
     ]
     logs = [{"path": str(number), "content": text, "modified_at": at(1)} for number, text in enumerate(texts)]
-    logs.append({"path": "new", "content": f"{header}task done\n{header}task lost\nS3Error: gone", "modified_at": at(20)})
+    newest = f"{header}task done\n{header}task lost\nS3Error: gone"
+    logs.append({"path": "new", "content": newest, "modified_at": at(20)})
     templates = log_template_mining(spark, tables(task_logs=logs))
     assert sorted_rows(templates.select("template", "line_count", "failure_count", "is_new_failure")) == [
         ("KeyError: <*>", 16, 0, False),

@@ -19,7 +19,7 @@ FILES = {
     "odd [1]/50% {x}:y?#.txt": b"\xff\x00",
     "not really.gz": b"plain",
     "é": b"composed",
-    "é": b"decomposed",
+    "e\u0301": b"decomposed",
     "a/b/c/d/large": bytes(range(256)) * 10_000,
 }
 
@@ -30,7 +30,8 @@ def described(content):
 
 def test_ingest_reads_every_file_as_it_is(spark, tmp_path):
     root = write_tree(tmp_path / "a root [%20]", FILES)
-    assert sorted_rows(ingest_files(spark, root)) == sorted((key, content, len(content)) for key, content in FILES.items())
+    expected = [(key, content, len(content)) for key, content in FILES.items()]
+    assert sorted_rows(ingest_files(spark, root)) == sorted(expected)
     assert [row.object_key for row in ingest_files(spark, root, "*.gz").collect()] == ["not really.gz"]
 
 
@@ -90,7 +91,8 @@ def test_copying_checks_the_manifest_and_moves_every_byte(spark, tmp_path):
         ("escape", "../outside", "missing"),
         ("a", "empty", "failed"),
     ]
-    manifest = frame(MANIFEST, [("b", key, key) for key in FILES] * 2 + [("b", key, source) for key, source, _ in refused])
+    entries = [("b", key, key) for key in FILES] * 2 + [("b", key, source) for key, source, _ in refused]
+    manifest = frame(MANIFEST, entries)
     expected = [
         *(("b", key, key, "copied", *described(content)) for key, content in FILES.items()),
         *(("b", *entry, None, None) for entry in refused),

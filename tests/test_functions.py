@@ -33,7 +33,7 @@ def test_padding_makes_no_difference_to_a_day():
 
 @pytest.mark.parametrize(
     "parts",
-    [("2019", "2", "29"), ("0", "1", "1"), ("2019", "13", "1"), ("2019", " 4", "8"), ("2019", "٤", "8"), ("", "4", "8")],
+    [text.split("/") for text in ("2019/2/29", "0/1/1", "2019/13/1", "2019/ 4/8", "2019/٤/8", "/4/8")],
 )
 def test_impossible_days_raise_as_arguments_and_are_null_as_columns(parts):
     with pytest.raises(ValueError):
@@ -73,12 +73,14 @@ def test_elements_take_python_indexes():
 
 
 def test_content_addresses_hash_utf8_bytes():
-    cases = [("abc", "a/a9993e364706816aba3e25717850c26c9cd0d89d.sh"), ("é", "a/bf15be717ac1b080b4f1c456692825891ff5073d.sh")]
+    digests = {"abc": "a9993e364706816aba3e25717850c26c9cd0d89d", "é": "bf15be717ac1b080b4f1c456692825891ff5073d"}
+    cases = [(text, f"a/{digest}.sh") for text, digest in digests.items()]
     check(lambda text: object_keys.content_address(text, "a/", ".sh"), "string", cases)
 
 
 def test_keys_are_joined_and_split_literally():
-    check(lambda key: object_keys.key_below("tasks", key), "string", [("a/b", "tasks/a/b"), ("/b", "/b"), ("", "tasks/")])
+    joined = [("a/b", "tasks/a/b"), ("/b", "/b"), ("", "tasks/")]
+    check(lambda key: object_keys.key_below("tasks", key), "string", joined)
     check(object_keys.base_name, "string", [("a/b.py", "b.py"), ("b.py", "b.py"), ("a/", "")])
     check(object_keys.folders_above, "string", [("a", [""]), ("/a//b", ["", "/", "/a/", "/a//"]), ("é/", ["", "é/"])])
 

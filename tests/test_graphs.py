@@ -92,6 +92,7 @@ def test_depth_is_not_limited():
 def test_components_join_chains_of_any_length():
     nodes = random.Random(5).sample(range(10_000), 300)
     groups = [nodes[:200], nodes[200:298], nodes[298:]]
-    links = [*zip(groups[0], groups[0][1:]), *((groups[1][0], node) for node in groups[1]), groups[2], groups[2], (-1, -1)]
+    line, star, pair = groups
+    links = [*zip(line, line[1:]), *((star[0], node) for node in star), pair, pair, (-1, -1)]
     found = connected_components(frame("src long, dst long", links)).groupBy("component").agg(F.collect_list("node"))
     assert sorted(sorted(row[1]) for row in found.collect()) == sorted(map(sorted, groups))

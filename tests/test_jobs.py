@@ -37,7 +37,10 @@ def test_each_start_up_script_is_published_once_per_bucket(spark, tables, tmp_pa
         workflow_runs=[*runs, run(4, bootstrap_script="absent"), run(5, bootstrap_script="binary")],
         local_files=[{"path": "own.sh", "content": b"echo\r\n"}, {"path": "binary", "content": b"\xff"}],
     )
-    script = b"echo\n\nsudo yum -y install gcc git\n\nsudo pip-3.6 install -U \\\nawscli \\\nboto3 \\\na==1 \\ \nb==2 \\\nc \\"
+    script = (
+        b"echo\n\nsudo yum -y install gcc git\n"
+        b"\nsudo pip-3.6 install -U \\\nawscli \\\nboto3 \\\na==1 \\ \nb==2 \\\nc \\"
+    )
     key = f"bootstrap_scripts/{hashlib.sha1(script).hexdigest()}.sh"
     for _ in range(2):
         bootstrap_script_publish(spark, data_dir, str(tmp_path))
@@ -148,7 +151,7 @@ def test_a_log_tree_is_scanned_by_run_day_and_strays_are_reported(spark, tmp_pat
     assert sorted_rows(scan_log_tree(spark, root, str(tmp_path))) == [
         (path, 1, *attempt, at(9), "a.py", 3, "ERROR", "a\rb "),
         (path, 2, *attempt, None, None, None, None, ""),
-        (path, 3, *attempt, None, None, None, None, "�"),
+        (path, 3, *attempt, None, None, None, None, "\ufffd"),
     ]
     assert written(spark, tmp_path / "stray_files", "path") == [(stray,) for stray in strays]
     assert (tmp_path / "lines/ds=2019-04-08").is_dir()

@@ -34,7 +34,13 @@ def stored_writes(spark, target):
 
 @pytest.mark.parametrize(
     "split",
-    [None, Split("account_id", 1), Split("account_id", 7), Split("account_id", 20, "fact_id"), Split("fact_id", 9, "account_id")],
+    [
+        None,
+        Split("account_id", 1),
+        Split("account_id", 7),
+        Split("account_id", 20, "fact_id"),
+        Split("fact_id", 9, "account_id"),
+    ],
 )
 def test_ranges_never_change_what_is_read(spark, awkward_dir, split):
     source = read_table(spark, awkward_dir, "daily_facts")
@@ -58,7 +64,8 @@ def test_a_connection_does_not_show_its_secrets():
 
 
 def test_loading_a_day_replaces_that_day_and_no_other(spark, tmp_path):
-    first = database_of(facts(fact(1, at(7)), fact(2, at(8)), fact(2, at(8)), fact(3, at(9, microseconds=-1)), fact(4, at(9))))
+    times = {1: at(7), 2: at(8), 3: at(9, microseconds=-1), 4: at(9)}
+    first = database_of(facts(*(fact(number, times[number]) for number in (1, 2, 2, 3, 4))))
     for number in ("7", "8", "08"):
         load_day(spark, "2019", "4", number, first, "facts", str(tmp_path), Split("write_seq", 3))
     assert stored_writes(spark, tmp_path) == [(day(7), 1), (day(8), 2), (day(8), 3)]
@@ -126,7 +133,8 @@ def test_a_stopped_reload_skips_nothing_even_if_the_fact_moves_again(spark, tmp_
 
 def test_defective_facts_are_quarantined_with_all_their_reasons(spark, tmp_path):
     late = fact(1, at(1), updated_at=at(5))
-    source = facts(late, late, fact(2, None, fact_type=" "), fact(3, at(9), updated_at=at(8), amount=None, account_id=None))
+    from_the_future = fact(3, at(9), updated_at=at(8), amount=None, account_id=None)
+    source = facts(late, late, fact(2, None, fact_type=" "), from_the_future)
     clean, quarantine = validate_facts(source, str(tmp_path))
     assert sorted_rows(clean.select("ds", "write_seq", "copies")) == [(day(1), 1, 2)]
     reasons = [(2, ["no_time", "no_type"]), (3, ["no_account", "no_amount", "future"])]

@@ -43,6 +43,9 @@ def test_verdicts_follow_the_watchers_precedence():
         (None, response("COMPLETED")[:-1], "waiting", "waiting"),
         (None, response("COMPLETED") + " and more", "waiting", "waiting"),
         (None, None, "waiting", "waiting"),
+        (None, response("FAILED").replace("State", "St\\u0061te"), "failed", "failed"),
+        (None, response("RUNNING").replace("RUN", "R\\u0055N"), "waiting", "waiting"),
+        (None, '{"Cluster": {"State": "RUNNING"}, ' + response("COMPLETED")[1:], "done", "done"),
     ]
     rows = frame("client_error string, response string", [case[:2] for case in cases])
     assert polls.classify_polls(rows).select(*rows.columns, "verdict", "strict_verdict").collect() == cases
@@ -88,7 +91,8 @@ def test_zipping_drops_the_longer_sides_surplus():
     assert sorted_rows(sequences.zip_lists(lists, key="keys", text="texts")) == [(0, "a", "1"), (1, None, "2")]
     keys = frame("batch int, key string", [(1, "c"), (1, "a"), (1, "b"), (2, "d")])
     texts = frame("batch int, text string", [(1, "2"), (1, "1")])
-    assert sorted_rows(sequences.zip_rows(keys, texts, ["batch"], ["key"], ["text"])) == [(1, "a", 0, "1"), (1, "b", 1, "2")]
+    pairs = sequences.zip_rows(keys, texts, ["batch"], ["key"], ["text"])
+    assert sorted_rows(pairs) == [(1, "a", 0, "1"), (1, "b", 1, "2")]
 
 
 @pytest.mark.parametrize("indexes", [(0, 2), (-1,), (1, -2), (1500, -1500, 5000)])

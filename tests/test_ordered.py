@@ -30,7 +30,7 @@ def test_running_columns_match_plain_python(spark, either_way):
             known = [value for value in values[: i + 1] if value is not None]
             ends = (known[0], known[-1]) if known else (None, None)
             neighbours = (None, *values, None)[i], (*values, None)[i + 1]
-            expected.append((n, i + 1, sum(known), *ends, *neighbours, list(ids[max(i - 20, 0) : i])))
+            expected.append((n, i + 1, sum(known), *ends, *neighbours, list(ids[:i][::-1][:20])))
 
     annotated = ordered.with_running(
         frame("key string, n int, value int", rows),

@@ -1,7 +1,11 @@
 """Every report against its SQL, on typical, awkward and empty tables, and with hot groups being split."""
 
+from unittest.mock import patch
+
 import pytest
 
+from runledger import workspace
+from runledger.operators.ordered import OrderedGroups
 from runledger.plans.catalog import reports
 from runledger.plans.clusters import sql as clusters
 from runledger.plans.graphs import sql as graphs
@@ -45,6 +49,7 @@ EXACT = SPLITTING | {
     "bootstrap_script_publish": clusters.BOOTSTRAP_SCRIPTS,
     "cluster_instance_hours": clusters.CLUSTER_INSTANCE_HOURS,
     "cluster_request_resolve": clusters.CLUSTER_REQUESTS,
+    "cluster_task_chain": clusters.TASK_CHAINS,
     "content_address_audit": objects.CONTENT_ADDRESSES,
     "content_dedup": objects.DISTINCT_CONTENTS,
     "content_key": objects.CONTENT_KEYS,
@@ -112,7 +117,12 @@ def test_report_matches_its_sql(spark, request, name, data):
 @pytest.mark.parametrize("name", SPLITTING)
 def test_splitting_and_session_settings_change_nothing(spark, awkward_dir, tiny_tasks, configure, name):
     configure({"spark.sql.session.timeZone": "Europe/Amsterdam", "spark.sql.ansi.enabled": "false"})
-    assert_matches_sql(REPORTS[name](spark, awkward_dir), awkward_dir, SPLITTING[name])
+    with (
+        patch.object(OrderedGroups, "_is_hot", autospec=True, side_effect=OrderedGroups._is_hot) as sliced,
+        patch.object(workspace, "new_folder", side_effect=workspace.new_folder) as stored_pass,
+    ):
+        assert_matches_sql(REPORTS[name](spark, awkward_dir), awkward_dir, SPLITTING[name])
+    assert sliced.called or stored_pass.call_count > 1, "the other route was not taken"
 
 
 @pytest.mark.parametrize("name", sorted(ESTIMATED))

@@ -56,7 +56,8 @@ def test_daily_totals_drop_only_copies_and_writes_after_the_close(deliver, outpu
 
 def test_log_counts_add_up_over_files(deliver, output):
     def log(path, *levels):
-        return {"path": path, "content": "\n".join(f"[2019-04-08 00:59:59,999] {{a.py:1}} {level} - x" for level in levels)}
+        lines = (f"[2019-04-08 00:59:59,999] {{a.py:1}} {level} - x" for level in levels)
+        return {"path": path, "content": "\n".join(lines)}
 
     deliver("task_logs", log("flow/a", "INFO", "WARNING", "bare"))
     logs = deliver("task_logs", log("flow", "CRITICAL", "ERROR"))
@@ -67,7 +68,8 @@ def test_log_counts_add_up_over_files(deliver, output):
 
 def test_the_current_upload_does_not_depend_on_arrival_order(deliver, output):
     deliver("upload_requests", upload(3, ["a"], ["wins"]), upload(4, ["a", "b"], ["x", "x"], replace_existing=False))
-    requests = deliver("upload_requests", upload(1, ["a"], ["x"]), upload(2, ["b", "b"], ["wins", "x"], replace_existing=False))
+    careful = upload(2, ["b", "b"], ["wins", "x"], replace_existing=False)
+    requests = deliver("upload_requests", upload(1, ["a"], ["x"]), careful)
     with stopped_at(KeyedTable, "put", after=True):
         track_current_uploads(requests, output)
     current = track_current_uploads(requests, output).select("object_key", "payload", "upload_id")
@@ -133,7 +135,8 @@ def test_silence_alerts_without_waiting_for_the_steps_next_poll(spark, deliver,
 
 
 def test_finish_times_do_not_depend_on_which_stream_is_ahead(deliver, output):
-    early_polls = deliver("step_polls", poll(1, at(9), "FAILED", step_id="a"), poll(2, at(hours=2), "FAILED", step_id="b"))
+    ends = poll(1, at(9), "FAILED", step_id="a"), poll(2, at(hours=2), "FAILED", step_id="b")
+    early_polls = deliver("step_polls", *ends)
     results = deliver("task_results", submission(2, at(), "b"), submission(3, at(), "c"), submission(4, at(), "d"))
     assert [row[3] for row in sorted_rows(match_finishes(results, early_polls, output))] == ["FAILED", None, None]
     results = deliver("task_results", submission(1, at(), "a"))

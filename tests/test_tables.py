@@ -46,13 +46,13 @@ def test_without_replacing_only_new_days_are_accepted(days, tmp_path):
         days.write(frame(DAYS, [(day(2), 5), (day(3), 6)]), replace=False)
     assert read_tree(tmp_path) == before
     days.write(frame(DAYS, [(day(3), 6)]), replace=False)
-    assert days.days_with_rows(day(2), day(9)) == {day(2), day(3)}
+    assert days.days_with_rows([day(2), day(3), day(9)]) == {day(2), day(3)}
 
 
 def test_a_day_can_be_replaced_by_nothing(days):
     days.replace_days(frame(DAYS, [(day(1), 7), (day(3), 8)]), [day(2), day(3)])
     assert sorted_rows(days.read()) == [(day(1), 1), (day(3), 8)]
-    assert days.days_with_rows(day(1), day(3)) == {day(1), day(3)}
+    assert days.days_with_rows([day(1), day(2), day(3)]) == {day(1), day(3)}
 
 
 def test_a_failed_write_leaves_every_day_as_it_was(spark, days):
