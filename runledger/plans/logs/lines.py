@@ -9,7 +9,7 @@ from runledger.functions.columns import once
 from runledger.functions.log_lines import HEADER, header_fields, header_of, message_of, path_fields, split_lines
 from runledger.functions.times import day_of
 from runledger.sources.day_table import DayTable
-from runledger.sources.file_tree import list_files, read_files
+from runledger.sources.file_tree import list_files, read_line_blocks
 from runledger.sources.tables import read_table
 from runledger.workspace import replace_table
 
@@ -38,9 +38,11 @@ def scan_log_tree(spark: SparkSession, root: str, output_dir: str) -> DataFrame:
     fits = path_fields("object_key")["run_ts"].isNotNull()
     replace_table(listing.where(~fits).withColumnRenamed("object_key", "path"), f"{output_dir}/stray_files")
 
+    blocks = read_line_blocks(listing.where(fits), root).withColumnRenamed("object_key", "path")
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    logs = read_files(listing.where(fits), root).select(F.col("object_key").alias("path"), text.alias("content"))
-    lines = parse_lines(logs.withColumns(path_fields("path"))).withColumn("ds", day_of("run_ts"))
+    parsed = parse_lines(blocks.withColumns({"content": text, **path_fields("path")}))
+    line_pos = (F.col("lines_before") + F.col("line_pos")).cast("int")
+    lines = parsed.withColumns({"line_pos": line_pos, "ds": day_of("run_ts")}).drop("lines_before")
     table = DayTable(spark, f"{output_dir}/lines", lines.schema)
     table.write(lines)
     return table.read().select("path", "line_pos", *path_fields("path"), *header_fields("path"), "message")

@@ -41,7 +41,7 @@ class ObjectTable:
 
     def start_from(self, objects: DataFrame) -> None:
         """Give a table that does not exist yet its first contents."""
-        if not self._table.exists():
+        if not self._table.commit_count():
             history = {"upload_id": None, "write_count": 0, "refused_count": 0}
             self._table.put(
                 objects.withColumns({name: F.lit(value).cast("long") for name, value in history.items()}),

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import or_default
@@ -16,6 +16,7 @@ from runledger.sources.store import Store, spread_files
 from runledger.workspace import checkpointed
 
 ENTRIES_PER_TASK = 20_000
+BLOCK_BYTES = 8 << 20
 
 
 def list_files(
@@ -43,7 +44,7 @@ def list_files(
 
     unopened, unopened_count, passes = spark.range(1).select(F.lit("").alias("object_key")), 1, []
     while unopened_count:
-        folders = spread_files(unopened, "object_key", unopened_count)
+        folders = spread_files(unopened, ["object_key"], unopened_count)
         passes.append(checkpointed(map_rows(folders, walk, "object_key string, size_bytes bigint")))
         unopened = passes[-1].where(F.col("size_bytes").isNull())
         unopened_count = unopened.count()
@@ -59,11 +60,49 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
             content = b"".join(store.chunks(row.object_key))
             yield row.object_key, content, len(content)
 
-    file_count, total_bytes = listing.agg(F.count("*"), or_default(F.sum("size_bytes"), 0)).first()
-    keys = spread_files(listing.select("object_key"), "object_key", file_count, total_bytes)
+    file_count, total_bytes, _ = _measure(listing)
+    keys = spread_files(listing.select("object_key"), ["object_key"], file_count, total_bytes)
     return map_rows(keys, read, "object_key string, content binary, size_bytes bigint", bytes_of=lambda row: row[2])
 
 
+def read_line_blocks(listing: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Rows `(object_key, lines_before, content)`: the listed text files, cut into blocks of whole lines.
+
+    A file of any size is thus read by many tasks. Only files of several blocks are read a second time, to count
+    the lines that come before each block.
+    """
+    store = Store.at(listing.sparkSession, root)
+
+    def content(block: tuple) -> bytes:
+        return store.lines_starting(block.object_key, block.start, block.start + block_bytes)
+
+    def count_lines(blocks: Iterator[tuple]) -> Iterator[tuple]:
+        return ((block.object_key, block.start + block_bytes, content(block).count(b"\n")) for block in blocks)
+
+    def read(blocks: Iterator[tuple]) -> Iterator[tuple]:
+        return ((block.object_key, block.lines_before, content(block)) for block in blocks)
+
+    file_count, total_bytes, largest = _measure(listing)
+
+    def spread(blocks: DataFrame) -> DataFrame:
+        return spread_files(blocks, ["object_key", "start"], file_count + total_bytes // block_bytes, total_bytes)
+
+    blocks = listing.select("object_key", F.lit(0).alias("start"), F.lit(0).alias("lines_before"))
+    if largest > block_bytes:
+        all_but_last = F.sequence(F.lit(0), F.col("size_bytes") - block_bytes - 1, F.lit(block_bytes))
+        leading = listing.where(F.col("size_bytes") > block_bytes).withColumn("start", F.explode(all_but_last))
+        counted = map_rows(spread(leading), count_lines, "object_key string, start bigint, lines bigint")
+        lines_before = F.sum("lines").over(Window.partitionBy("object_key").orderBy("start"))
+        blocks = blocks.union(counted.select("object_key", "start", lines_before))
+    schema = "object_key string, lines_before bigint, content binary"
+    return map_rows(spread(blocks), read, schema, bytes_of=lambda block: len(block[2]))
+
+
 def ingest_files(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
     """Every file below `root`, whole, empty and hidden ones included, as `(object_key, content, size_bytes)`."""
     return read_files(list_files(spark, root, pattern), root)
+
+
+def _measure(listing: DataFrame) -> tuple[int, int, int]:
+    """The number of files, their total size and the greatest size."""
+    return listing.agg(F.count("*"), or_default(F.sum("size_bytes"), 0), or_default(F.max("size_bytes"), 0)).first()

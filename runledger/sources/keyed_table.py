@@ -34,8 +34,8 @@ class KeyedTable:
     key: Sequence[str]
     max_change_sets: int = 16
 
-    def exists(self) -> bool:
-        return bool(self._commits())
+    def commit_count(self) -> int:
+        return len(self._commits())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later commits do not change the returned frame."""
@@ -58,7 +58,7 @@ class KeyedTable:
         kind = _CHANGES if 0 < len(self._live_commits()) <= self.max_change_sets else _FULL
         if kind == _FULL:
             rows = overlay(self.read(), rows, self.key)
-        commit = f"{len(self._commits()):010d}-{uuid.uuid4().hex[:12]}-{kind}"
+        commit = f"{self.commit_count():010d}-{uuid.uuid4().hex[:12]}-{kind}"
         for name, frame in {"rows": rows, **journals}.items():
             frame.write.parquet(f"{self.path}/{commit}/{name}")
         Folder(self.spark, f"{self.path}/_commits").mark(commit)

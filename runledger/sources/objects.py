@@ -39,7 +39,7 @@ def publish_objects(objects: DataFrame, base: str, replace: bool = True) -> Data
     if not replace:
         _require_absent(checked, store)
     refused = materialized(checked.where(F.col("status").isNotNull()), "refused-names")
-    work = spread_files(attach(objects, refused, ["_path"]), "_path", checked.count())
+    work = spread_files(attach(objects, refused, ["_path"]), ["_path"], checked.count())
     return _write_all(work, store, lambda row: [row.content or b""], "published")
 
 
@@ -58,7 +58,7 @@ def copy_objects(manifest: DataFrame, source_root: str, base: str, replace: bool
 
     claims = entries.groupBy("_path").agg((F.min("source_path") != F.max("source_path")).alias("_is_contested"))
     wanted = entries.select("source_path").where(~is_unsafe("source_path") & ~_is_unstorable("source_path", sources))
-    found = _existing(spread_files(wanted.distinct(), "source_path", entry_count), sources)
+    found = _existing(spread_files(wanted.distinct(), ["source_path"], entry_count), sources)
     status = (
         F.when(_is_unsafe_or_null("_path"), "unsafe")
         .when(F.col("_is_contested"), "conflict")
@@ -68,7 +68,7 @@ def copy_objects(manifest: DataFrame, source_root: str, base: str, replace: bool
     checked = _fail_unstorable(checkpointed(known.select(*entries.columns, status.alias("status"))), store)
     if not replace:
         _require_absent(checked, store)
-    work = spread_files(checked, "_path", entry_count)
+    work = spread_files(checked, ["_path"], entry_count)
     return _write_all(work, store, lambda row: sources.chunks(row.source_path), "copied")
 
 
@@ -102,7 +102,7 @@ def _existing(keys: DataFrame, store: Store) -> DataFrame:
 
 def _require_absent(checked: DataFrame, store: Store) -> None:
     paths = checked.where(F.col("status").isNull()).select("_path")
-    taken = _existing(spread_files(paths, "_path", paths.count()), store)
+    taken = _existing(spread_files(paths, ["_path"], paths.count()), store)
     count, example = taken.agg(F.count("*"), F.min("_path")).first()
     if count:
         raise AlreadyExistsError(f"{count} of the objects already exist, such as {example}")

@@ -12,7 +12,11 @@ from runledger.functions.times import DAY, midnight
 from runledger.operators.daily import daily_rollup
 from runledger.plans.loads.jobs import facts_by_day, with_day
 from runledger.sources.keyed_table import KeyedTable
-from runledger.streaming.runner import MAX_DISORDER, for_each_batch, run_until_caught_up, with_arrival_clock
+from runledger.streaming.arrivals import MAX_DISORDER, first_sightings, with_arrival_clock
+from runledger.streaming.runner import for_each_batch, run_until_caught_up
+from runledger.streaming.totals import add_to_totals
+
+_TOTALS = "ds date, fact_type string, row_count bigint, total_amount decimal(38,2)"
 
 
 def load_incrementally(facts: DataFrame, output_dir: str) -> DataFrame:
@@ -33,14 +37,12 @@ def roll_up_days(
     """
     in_time = facts.where(F.col("updated_at") < midnight("ts") + F.lit(DAY + grace))
     clocked = with_arrival_clock(in_time, "updated_at", disorder)
-    writes = clocked.select("write_seq", "arrival", "ts", "fact_type", "amount")
-    totals = daily_rollup(
-        writes.dropDuplicates(["write_seq", "arrival"]),
-        "ts",
-        ["fact_type"],
-        row_count=F.count("*"),
-        total_amount=money_total("amount"),
-    )
-    table = KeyedTable(facts.sparkSession, f"{output_dir}/totals", totals.schema, ["ds", "fact_type"])
-    for_each_batch(totals, lambda changed, _: table.put(changed), output_dir, mode="update")
+    writes = first_sightings(clocked.select("write_seq", "arrival", "ts", "fact_type", "amount"))
+    table = KeyedTable(facts.sparkSession, f"{output_dir}/totals", _TOTALS, ["ds", "fact_type"])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sums = daily_rollup(batch, "ts", ["fact_type"], row_count=F.count("*"), total_amount=money_total("amount"))
+        add_to_totals(table, sums, batch_id)
+
+    for_each_batch(writes, add, output_dir, mode="update")
     return table.read()

@@ -9,12 +9,15 @@ from runledger.functions.times import HOUR, slot_start
 from runledger.plans.logs.lines import parse_lines
 from runledger.sources.keyed_table import KeyedTable
 from runledger.streaming.runner import for_each_batch
+from runledger.streaming.totals import add_to_totals
 
+_COUNTS = "folder string, hour_start timestamp_ntz, line_count bigint, warning_count bigint, error_count bigint"
 
-def count_log_errors(logs: DataFrame, output_dir: str) -> DataFrame:
-    """Keep lines, warnings and errors per workflow folder and hour in the table `counts`. No file is ever late."""
+
+def hourly_log_counts(logs: DataFrame) -> DataFrame:
+    """Header lines, warnings and errors per workflow folder and hour."""
     lines = parse_lines(logs.select(F.substring_index("path", "/", 1).alias("folder"), "content"))
-    counts = (
+    return (
         lines.where(F.col("logged_at").isNotNull())
         .groupBy("folder", slot_start("logged_at", HOUR).alias("hour_start"))
         .agg(
@@ -23,6 +26,10 @@ def count_log_errors(logs: DataFrame, output_dir: str) -> DataFrame:
             F.count_if(F.col("level").isin("ERROR", "CRITICAL")).alias("error_count"),
         )
     )
-    table = KeyedTable(logs.sparkSession, f"{output_dir}/counts", counts.schema, ["folder", "hour_start"])
-    for_each_batch(counts, lambda changed, _: table.put(changed), output_dir, mode="update")
+
+
+def count_log_errors(logs: DataFrame, output_dir: str) -> DataFrame:
+    """Keep the hourly counts of a stream of log files in the table `counts`. No file is ever too late."""
+    table = KeyedTable(logs.sparkSession, f"{output_dir}/counts", _COUNTS, ["folder", "hour_start"])
+    for_each_batch(logs, lambda batch, batch_id: add_to_totals(table, hourly_log_counts(batch), batch_id), output_dir)
     return table.read()

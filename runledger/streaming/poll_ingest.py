@@ -12,7 +12,9 @@ from runledger.operators.joins import matching
 from runledger.operators.polls import parse_responses
 from runledger.plans.steps.timelines import POLL_INTERVAL_SECONDS
 from runledger.sources.batch_table import BatchTable
+from runledger.sources.keyed_table import KeyedTable
 from runledger.streaming.runner import cached, for_each_batch
+from runledger.streaming.totals import add_to_totals
 from runledger.workspace import materialized
 
 _POLL = """
@@ -52,7 +54,7 @@ def ingest_polls(polls: DataFrame, output_dir: str) -> DataFrame:
     spark = polls.sparkSession
     accepted = BatchTable(spark, f"{output_dir}/accepted", _ACCEPTED, "ts")
     quarantine = BatchTable(spark, f"{output_dir}/quarantine", _QUARANTINE, "ts")
-    health = BatchTable(spark, f"{output_dir}/health", _HEALTH, "hour_start")
+    health = KeyedTable(spark, f"{output_dir}/health", _HEALTH, ["hour_start", "route"])
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         with cached(route_polls(batch).distinct()) as routed:
@@ -62,9 +64,7 @@ def ingest_polls(polls: DataFrame, output_dir: str) -> DataFrame:
             fresh = routed.join(repeats, "poll_id", "left_anti")
             accepted.append(fresh.where(F.col("route") == "accepted"), batch_id)
             quarantine.append(fresh.where(F.col("route") != "accepted"), batch_id)
-            health.append(_hourly_counts(fresh), batch_id)
+            add_to_totals(health, _hourly_counts(fresh), batch_id)
 
     for_each_batch(polls, ingest, output_dir)
-    return health.read().groupBy("hour_start", "route").agg(
-        F.sum("poll_count").alias("poll_count"), F.sum("delayed_count").alias("delayed_count")
-    )
+    return health.read()

@@ -4,17 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from runledger.functions.times import SECOND, epoch_micros
-
-# Streams that are read in arrival order may stray from it by this much.
-MAX_DISORDER = timedelta(minutes=10)
-
 
 def run_until_caught_up(writer: DataStreamWriter, output_dir: str) -> None:
     query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(availableNow=True).start()
@@ -28,16 +21,6 @@ def for_each_batch(
     run_until_caught_up(stream.writeStream.outputMode(mode).foreachBatch(handle), output_dir)
 
 
-def with_arrival_clock(stream: DataFrame, arrived_at: str, disorder: timedelta) -> DataFrame:
-    """Add the watermarked column `arrival`.
-
-    The watermark follows arrival time, not event time, so one row dated years ahead makes no other row late.
-    """
-    # A watermark starts in 1970, and would take anything older for late.
-    clocked = stream.withColumn("arrival", F.timestamp_micros(F.greatest(epoch_micros(arrived_at), F.lit(1))))
-    return clocked.withWatermark("arrival", f"{max(disorder // SECOND, 1)} seconds")
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch's rows while several outputs are made from them."""

@@ -15,7 +15,8 @@ from runledger.operators.joins import attach, matching
 from runledger.operators.polls import STEP, classify_polls
 from runledger.sources.batch_table import BatchTable
 from runledger.sources.folders import Folder
-from runledger.streaming.runner import MAX_DISORDER, for_each_batch
+from runledger.streaming.arrivals import MAX_DISORDER
+from runledger.streaming.runner import for_each_batch
 from runledger.workspace import replace_table
 
 _CLOSED = "_closed"

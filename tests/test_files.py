@@ -1,11 +1,12 @@
 """Round trips through real files: ingest, publish and copy."""
 
 import hashlib
+from io import BytesIO
 
 import pytest
 
 from runledger.errors import AlreadyExistsError
-from runledger.sources.file_tree import ingest_files, list_files
+from runledger.sources.file_tree import ingest_files, list_files, read_line_blocks
 from runledger.sources.objects import copy_objects, publish_objects
 from runledger.sources.store import Store
 from tests.compare import sorted_rows
@@ -40,6 +41,15 @@ def test_a_large_tree_is_listed_in_several_passes(spark, tmp_path):
     assert sorted_rows(listing) == sorted((key, len(content)) for key, content in FILES.items())
 
 
+@pytest.mark.parametrize("block_bytes", [1, 4, 7, 1000])
+def test_blocks_hold_every_line_once_and_know_its_number(spark, tmp_path, block_bytes):
+    texts = {"a": "one\r\n\n\ntwo\ra much longer line é\nabc\nlast".encode(), "b": b"abc\nabc\n", "empty": b""}
+    root = write_tree(tmp_path, texts)
+    blocks = read_line_blocks(list_files(spark, root), root, block_bytes).collect()
+    lines = [(key, *line) for key, before, content in blocks for line in enumerate(BytesIO(content), before)]
+    assert sorted(lines) == [(key, *line) for key, text in texts.items() for line in enumerate(BytesIO(text))]
+
+
 def test_publishing_writes_safe_names_and_nothing_else(spark, tmp_path):
     refused = {"../../escape": "unsafe", "/absolute": "unsafe", "x/./y": "unsafe", "a/b": "failed", "n" * 256: "failed"}
     objects = frame(OBJECTS, [*(("b", *item) for item in FILES.items()), *(("b", key, b"x") for key in refused)])

@@ -51,7 +51,8 @@ def test_daily_totals_drop_only_copies_and_writes_after_the_close(deliver, outpu
     facts = deliver("daily_facts", untyped, just_in_time, fact(4, at(1), updated_at=at(3)), fact(5, None))
     with stopped_at(KeyedTable, "put", after=True):
         roll_up_days(facts, output)
-    assert sorted_rows(roll_up_days(facts, output)) == [(day(1), None, 2, Decimal("1.25")), (day(30), "sale", 1, 1)]
+    totals = roll_up_days(deliver("daily_facts", just_in_time), output)
+    assert sorted_rows(totals) == [(day(1), None, 2, Decimal("1.25")), (day(30), "sale", 1, 1)]
 
 
 def test_log_counts_add_up_over_files(deliver, output):
