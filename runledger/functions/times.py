@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -36,6 +37,12 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + offset * DAY for offset in range((last - first).days + 1)]
 
 
+def days_around(days: Iterable[date], before: int = 0, after: int = 0) -> set[date]:
+    """`days` together with some days before and after each, as far as the calendar goes."""
+    numbers = {day.toordinal() + offset for day in days for offset in range(-before, after + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+
+
 def check_range(first: date, last: date) -> None:
     if first > last:
         raise ValueError(f"the range starts on {first}, after its end on {last}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +12,23 @@ from runledger.functions.times import epoch_micros
 from runledger.operators.ordered import last_known, with_running
 from runledger.workspace import checkpointed
 
+_join_numbers = count()
+
 
 def attach(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `other` to `rows` so that adaptive execution can split a hot key. Null keys match each other.
 
     Spark splits a skewed join only if both sides come straight from shuffles and nothing later relies on its
-    partitioning, so an aggregation on the join key, before or after, would pin a hot key to one task. Joining
-    on the keys packed into a struct rules that out. `how` is `left`, `inner`, `left_semi` or `left_anti`.
+    partitioning, so an aggregation or another join on the same key, before or after, would pin a hot key to one
+    task. Comparing a hash of the keys as well, seeded anew for each join, rules that out and sorts fast.
+    `how` is `left`, `inner`, `left_semi` or `left_anti`.
     """
-    key = F.struct(*on).alias("_on")
-    values = [name for name in other.columns if name not in on]
-    return rows.select(key, "*").join(other.select(key, *values), "_on", how).drop("_on")
+    twins = {name: f"_other_{name}" for name in on}
+    alike = [name for name, kind in rows.select(*on).dtypes if (name, kind) in other.dtypes]
+    seed = F.lit(next(_join_numbers))
+    same_hash = F.xxhash64(seed, *alike) == F.xxhash64(seed, *(twins[name] for name in alike))
+    same_keys = (F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items())
+    return rows.join(other.withColumnsRenamed(twins), [same_hash, *same_keys], how).drop(*twins.values())
 
 
 def matching(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -118,13 +118,17 @@ class OrderedGroups:
     def has_hot_groups(self) -> bool:
         return self._cuts is not None
 
+    def is_hot(self) -> Column:
+        """Whether a row belongs to a hot group."""
+        return self._group.isin(self._cuts["_group"].unique().to_pylist() if self.has_hot_groups else [])
+
     def annotate(self, df: DataFrame, **columns: Running) -> DataFrame:
         """Add running columns to `df`. Rows that tie in `order` come in no particular order."""
         rows = Window.partitionBy(*self._by).orderBy(*self._order)
         plain = df.select("*", *(column.local(rows).alias(name) for name, column in columns.items()))
         if not self.has_hot_groups:
             return plain
-        return plain.where(~self._is_hot()).unionByName(self._annotate_slices(df.where(self._is_hot()), columns))
+        return plain.where(~self.is_hot()).unionByName(self._annotate_slices(df.where(self.is_hot()), columns))
 
     def clustered(self, df: DataFrame) -> DataFrame:
         """Partition `df` by group if none is hot, so that a de-duplication shares its shuffle with the windows."""
@@ -137,7 +141,7 @@ class OrderedGroups:
             return df
         listed = df.sparkSession.createDataFrame(self._cuts, self._positions.schema)
         cuts = listed.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
-        df = df.withColumn("_position", F.when(self._is_hot(), F.struct(self._group, *self._order)))
+        df = df.withColumn("_position", F.when(self.is_hot(), F.struct(self._group, *self._order)))
         # A binary search, one projection per halving, counts the cuts that lie before the row.
         for bit in reversed(range(len(self._cuts).bit_length())):
             further = F.col(SLICE) + (1 << bit)
@@ -167,9 +171,6 @@ class OrderedGroups:
         complete = (column.combine(F.col(name), F.col("_carry")[name]).alias(name) for name, column in columns.items())
         return windowed.join(F.broadcast(carries), "_key", "left").select(*df.columns, *complete)
 
-    def _is_hot(self) -> Column:
-        return self._group.isin(self._cuts["_group"].unique().to_pylist())
-
 
 def with_running(df: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running columns to `df`, which is also measured and so should be cheap to read again."""

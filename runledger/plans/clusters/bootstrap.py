@@ -15,27 +15,23 @@ from runledger.sources.objects import publish_objects
 from runledger.sources.tables import read_table
 from runledger.workspace import materialized, new_folder, replace_table
 
-# The fixed texts of a start-up script. A script's key is the hash of its text, so every byte counts.
-# Each package list is written as (opening, separator, closing).
+# The fixed texts of a start-up script, in order. A script's key is the hash of its text, so every byte counts.
 DEFAULT_OPENING = "#!/bin/bash\nset -e\nset -x\n"
-YUM_LIST = ("\nsudo yum -y install ", " ", "\n")
+YUM_COMMAND = "\nsudo yum -y install {packages}\n"
 PIP_COMMAND = "\nsudo pip-3.6 install -U \\\nawscli \\\nboto3 \\"
-PINNED_LIST = ("\n", " \\ \n", " \\")
-UNPINNED_ITEM = "\n{package} \\"
+PIP_LINE = "\n{packages} \\"
+PIN_SEPARATOR = " \\ \n"
 
 
 def _package_commands(spec: Column) -> Column:
-    """The part of the script after its opening. A null list writes nothing; an empty one writes its frame."""
-
-    def framed(items: Column, opening: str, separator: str, closing: str) -> Column:
-        return F.concat(F.lit(opening), F.array_join(items, separator), F.lit(closing))
-
+    """The part of the script after its opening. A null list writes nothing, but an empty one keeps its line."""
+    yum, pins = F.array_join(spec["yum"], " "), F.array_join(requirement_texts(spec["pinned"]), PIN_SEPARATOR)
+    pip_lines = F.array_compact(F.array_prepend(F.coalesce(spec["unpinned"], F.array()), pins))
     return F.concat_ws(
         "",
-        framed(spec["yum"], *YUM_LIST),
+        F.when(yum.isNotNull(), render(YUM_COMMAND, packages=yum)),
         F.lit(PIP_COMMAND),
-        framed(requirement_texts(spec["pinned"]), *PINNED_LIST),
-        F.transform(F.array_compact(spec["unpinned"]), lambda package: render(UNPINNED_ITEM, package=package)),
+        F.transform(pip_lines, lambda packages: render(PIP_LINE, packages=packages)),
     )
 
 

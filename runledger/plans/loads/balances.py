@@ -4,19 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from decimal import Decimal
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runledger.operators import grouped
+from runledger.operators.joins import attach
+from runledger.operators.ordered import SLICE, OrderedGroups
+from runledger.plans.loads.jobs import with_day
 from runledger.sources.tables import read_table
+from runledger.workspace import materialized
 
 BALANCE_SCHEMA = "row_count bigint, closing_balance decimal(18,2), clamp_count bigint"
 
+_GROUP = ("ds", "account_id")
+_ORDER = ("ts", "write_seq")
+_EFFECT_SCHEMA = "shift decimal(38,2), from_zero decimal(18,2), from_low decimal(18,2), from_high decimal(18,2)"
 
-def bounded_balance(rows: Iterator[tuple], lower: str, upper: str) -> Iterator[tuple]:
-    """Add up amounts from 0, setting the balance to the nearer bound whenever it leaves the bounds."""
+
+def bounded_balance(rows: Iterator[tuple], lower: str, upper: str, balance: Decimal = Decimal(0)) -> Iterator[tuple]:
+    """Add up amounts, setting the balance to the nearer bound whenever it leaves the bounds."""
     low, high = Decimal(lower), Decimal(upper)
-    balance, row_count, clamp_count = Decimal(0), 0, 0
+    row_count = clamp_count = 0
     for row in rows:
         row_count += 1
         balance += row.amount or 0
@@ -27,15 +37,60 @@ def bounded_balance(rows: Iterator[tuple], lower: str, upper: str) -> Iterator[t
 
 
 def per_day_job(spark: SparkSession, data_dir: str, lower: str = "0", upper: str = "500") -> DataFrame:
-    """Every account's bounded closing balance on every day."""
-    writes = read_table(spark, data_dir, "daily_facts").select("write_seq", "ts", "account_id", "amount").distinct()
-    return grouped.per_day_job(
-        writes,
-        "ts",
-        ["account_id"],
-        bounded_balance,
-        BALANCE_SCHEMA,
-        args=(lower, upper),
-        tie_breakers=["write_seq"],
-        columns=["amount"],
+    """Every account's bounded closing balance on every day.
+
+    The function is handed each whole day of an account. Only a day that is too large for one task is walked in
+    slices, which this particular function allows without changing its result.
+    """
+    if Decimal(lower) > Decimal(upper):
+        raise ValueError(f"the lower bound {lower} lies above the upper bound {upper}")
+    facts = read_table(spark, data_dir, "daily_facts").dropna(subset=["ts"])
+    writes = with_day(facts.select(*_ORDER, "account_id", "amount"))
+    groups = OrderedGroups(writes, _GROUP, _ORDER)
+    usual = writes.where(~groups.is_hot()).distinct()
+    balances = grouped.per_day_job(
+        usual, "ts", ["account_id"], bounded_balance, BALANCE_SCHEMA, (lower, upper), ["write_seq"], ["amount"]
+    )
+    if not groups.has_hot_groups:
+        return balances
+    sliced = materialized(groups.sliced(writes.where(groups.is_hot()).distinct()), "hot-accounts")
+    return balances.unionByName(_balances_by_slices(sliced, lower, upper))
+
+
+def _balances_by_slices(sliced: DataFrame, lower: str, upper: str) -> DataFrame:
+    """Find every slice's opening balance first, so that all slices can then be walked at the same time.
+
+    A slice moves any balance by the sum of its amounts, but never below where it takes the lower bound nor above
+    where it takes the upper one. Those few numbers per slice are all that has to be chained in order.
+    """
+    low, high = Decimal(lower), Decimal(upper)
+
+    def effect(rows: Iterator[tuple]) -> Iterator[tuple]:
+        shift, balances = Decimal(0), (Decimal(0), low, high)
+        for amount in (row.amount or 0 for row in rows):
+            shift += amount
+            balances = [min(max(balance + amount, low), high) for balance in balances]
+        yield shift, *balances
+
+    def openings(effects: Iterator[tuple]) -> Iterator[tuple]:
+        first = next(effects)
+        yield first.part, Decimal(0)
+        balance = first.from_zero
+        for later in effects:
+            yield later.part, balance
+            balance = min(max(balance + later.shift, later.from_low), later.from_high)
+
+    def resume(rows: Iterator[tuple]) -> Iterator[tuple]:
+        first = next(rows)
+        return bounded_balance(chain([first], rows), lower, upper, first.opening)
+
+    parts, part = sliced.withColumnRenamed(SLICE, "part"), (*_GROUP, "part")
+    effects = grouped.map_groups(parts, part, _ORDER, effect, _EFFECT_SCHEMA, columns=["amount"])
+    starts = grouped.map_groups(effects, _GROUP, ["part"], openings, "part int, opening decimal(18,2)")
+    opened = attach(parts, materialized(starts, "opening-balances"), part)
+    walked = grouped.map_groups(opened, part, _ORDER, resume, BALANCE_SCHEMA, columns=["amount", "opening"])
+    return walked.groupBy(*_GROUP).agg(
+        F.sum("row_count").alias("row_count"),
+        F.max_by("closing_balance", "part").alias("closing_balance"),
+        F.sum("clamp_count").alias("clamp_count"),
     )

@@ -37,6 +37,8 @@ def reload_late_days(facts: DataFrame, target: str, until: datetime | None = Non
 
     Only the days that a changed fact left or entered are rebuilt, and from the source, so nothing depends on what
     a stopped reload left behind. Returns each such day's row count and total amount before and after.
+
+    Progress is kept by `updated_at`. If writes can show up with a delay, pass an `until` that lies that far back.
     """
     spark = facts.sparkSession
     stored, progress = facts_by_day(spark, target), _Progress(Folder(spark, f"{target}/_progress"))

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from runledger.errors import SchemaMismatchError
 from runledger.functions.columns import as_struct
 
+CATALOG_PREFIX = "catalog:"
+
 SCHEMAS = {
     # One row per write to the source database. The greatest write_seq of a fact wins; rows may be repeated.
     "daily_facts": """
@@ -57,7 +60,9 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder."""
+    """Read `<data_dir>/<name>.parquet`, a file or a folder; or, for `catalog:<namespace>`, that namespace's table."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return require_columns(spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"), SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -69,6 +74,20 @@ def read_arrivals(spark: SparkSession, folder: str, name: str, files_per_batch:
     return reader.parquet(folder)
 
 
+def require_columns(df: DataFrame, schema: str | StructType) -> DataFrame:
+    """Select the columns of `schema`, or raise SchemaMismatchError naming those that are absent or differ."""
+    expected = {column.name: column.dataType.simpleString() for column in as_struct(schema)}
+    found = {name.lower(): kind for name, kind in df.dtypes}
+    problems = [
+        f"{name} is {found.get(name.lower(), 'absent')}, expected {kind}"
+        for name, kind in expected.items()
+        if found.get(name.lower()) != kind
+    ]
+    if problems:
+        raise SchemaMismatchError("; ".join(problems))
+    return df.select(*expected)
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan."""
     return spark.range(1).select(F.lit(None).cast(as_struct(schema).toNullable()).alias("row")).select("row.*").limit(0)

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.times import DAY, day_of, seconds_between
+from runledger.functions.times import DAY, day_of, days_around, seconds_between
 from runledger.operators.daily import distinct_days
 from runledger.operators.joins import as_of_join, matching
 from runledger.operators.polls import POLL_ORDER, STEP, classify_polls
@@ -33,13 +33,12 @@ def match_finishes(results: DataFrame, polls: DataFrame, output_dir: str, within
     arrivals = submitted.unionByName(ends, allowMissingColumns=True)
     events = BatchTable(spark, f"{output_dir}/events", arrivals.schema, "ts")
     finishes = KeyedTable(spark, f"{output_dir}/finishes", _FINISHES, ["result_id"])
-    reach = [offset * DAY for offset in range(within_days + 1)]
 
     def match(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as fresh:
             events.append(fresh, batch_id)
-            submit_days = {day - offset for day in distinct_days(fresh, "ts") for offset in reach}
-            nearby = events.read(day + offset for day in submit_days for offset in reach)
+            submit_days = days_around(distinct_days(fresh, "ts"), before=within_days)
+            nearby = events.read(days_around(submit_days, after=within_days))
             touched = matching(nearby, fresh, STEP)
             affected = touched.where(F.col("result_id").isNotNull() & day_of("ts").isin(sorted(submit_days)))
             finishes.put(_first_ends(affected, touched.where(F.col("poll_id").isNotNull()), within_days * DAY))

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.times import DAY, HOUR
+from runledger.functions.times import HOUR, days_around
 from runledger.operators.daily import distinct_days
 from runledger.operators.joins import attach, matching
 from runledger.operators.polls import STEP, classify_polls
@@ -97,6 +97,5 @@ class StepMonitor(ABC):
         """Drop the rows of steps that earlier batches put into `finished`, whose time column they must have."""
         days = None
         if self.retention_days is not None:
-            ages = range(self.retention_days + 1)
-            days = {day - age * DAY for day in distinct_days(rows, finished.time) for age in ages}
+            days = days_around(distinct_days(rows, finished.time), before=self.retention_days)
         return attach(rows, matching(finished.read(days, batch_id).select(*STEP), rows, STEP), STEP, "left_anti")

@@ -1,13 +1,16 @@
 """The load jobs, against an embedded database that only this process sees."""
 
+import random
 import uuid
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from runledger.cli import main
 from runledger.errors import SchemaMismatchError
+from runledger.plans.loads.balances import bounded_balance, per_day_job
 from runledger.plans.loads.jobs import backfill, facts_by_day, load_day, merge_facts
 from runledger.plans.loads.late_days import reload_late_days
 from runledger.plans.loads.quality import validate_facts
@@ -139,3 +142,12 @@ def test_defective_facts_are_quarantined_with_all_their_reasons(spark, tmp_path)
     assert sorted_rows(clean.select("ds", "write_seq", "copies")) == [(day(1), 1, 2)]
     reasons = [(2, ["no_time", "no_type"]), (3, ["no_account", "no_amount", "future"])]
     assert sorted_rows(quarantine.select("write_seq", "reasons")) == reasons
+
+
+@pytest.mark.parametrize("bounds", [("0", "500"), ("-9000", "9000"), ("100.5", "300"), ("-7", "-7")])
+def test_a_hot_accounts_balance_is_that_of_one_long_walk(spark, tables, tiny_tasks, bounds):
+    chance = random.Random(bounds[0])
+    amounts = [chance.choice([None, Decimal(chance.randrange(-9000, 9000)) / 100]) for _ in range(3000)]
+    data_dir = tables(daily_facts=[fact(number, at(), amount=amount) for number, amount in enumerate(amounts)])
+    [whole] = bounded_balance((SimpleNamespace(amount=amount) for amount in amounts), *bounds)
+    assert sorted_rows(per_day_job(spark, data_dir, *bounds)) == [(day(8), 1, *whole)]

@@ -61,7 +61,7 @@ def test_without_hot_groups_the_plan_is_one_plain_window(spark, configure):
     assert "Join" not in plan and plan.count(") Exchange") == 1
 
 
-def test_a_hot_join_key_is_split_even_between_aggregations(spark, configure):
+def test_a_hot_join_key_is_split_even_between_aggregations_and_other_joins(spark, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -72,9 +72,11 @@ def test_a_hot_join_key_is_split_even_between_aggregations(spark, configure):
         }
     )
     rows = skewed(spark, 30_000).withColumn("text", F.sha1(F.col("id").cast("string")))
-    joined = attach(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("text"), F.max("count"))
-    assert len(joined.collect()) == 20_001
-    assert "skew=true" in plan_of(joined)
+    counts, firsts = rows.groupBy("key").count(), rows.groupBy("key").agg(F.min("id").alias("first"))
+    joined = attach(attach(rows, counts, ["key"]), firsts, ["key"])
+    result = joined.groupBy("key").agg(F.max("text"), F.max("count"), F.max("first"))
+    assert len(result.collect()) == 20_001
+    assert plan_of(result).count(") SortMergeJoin(skew=true)") == 2
 
 
 @pytest.mark.parametrize(("forward", "expected"), [(False, [None, 2, 2, 3, 3, None]), (True, [1, 1, 3, 3, None, None])])

@@ -29,6 +29,7 @@ SPLITTING = {
     "ordered_concat": objects.RUN_MANIFESTS,
     "overall_concurrency_by_hour": runs.HOURLY_CONCURRENCY,
     "package_pin_changes": clusters.PACKAGE_PIN_CHANGES,
+    "per_day_job": loads.BOUNDED_BALANCES,
     "poll_gap_audit": steps.POLL_GAPS,
     "retry_audit": runs.RETRY_AUDIT,
     "run_critical_path": graphs.CRITICAL_PATHS,
@@ -37,6 +38,7 @@ SPLITTING = {
     "sequence_edges": runs.ATTEMPT_EDGES,
     "shared_object_groups": objects.SHARED_OBJECT_GROUPS,
     "step_state_spans": steps.STEP_STATE_SPANS,
+    "step_watch": steps.SUBMISSION_VERDICTS,
     "task_downstream_closure": graphs.DOWNSTREAM_TASKS,
     "task_duration_regressions": runs.DURATION_REGRESSIONS,
     "task_graph_cycles": graphs.TASK_CYCLES,
@@ -76,7 +78,6 @@ EXACT = SPLITTING | {
     "object_publish": objects.PUBLISHED_OBJECTS,
     "ordered_union": runs.ACTIVITY,
     "path_columns": clusters.JOB_PATHS,
-    "per_day_job": loads.BOUNDED_BALANCES,
     "positional_zip": objects.POSITIONAL_PAIRS,
     "prefix_storage_usage": objects.PREFIX_USAGE,
     "redundant_upload_report": objects.REDUNDANT_UPLOADS,
@@ -84,7 +85,6 @@ EXACT = SPLITTING | {
     "script_overwrite_races": objects.OVERWRITE_RACES,
     "slowest_tasks_per_day": runs.SLOWEST_TASKS,
     "status_classify": steps.POLL_VERDICTS,
-    "step_watch": steps.SUBMISSION_VERDICTS,
     "store_sync_plan": objects.STORE_SYNC_PLAN,
     "template_column": clusters.JOB_LINES,
     "upload_batch_apply": objects.OBJECTS_AFTER_UPLOADS,
@@ -118,7 +118,7 @@ def test_report_matches_its_sql(spark, request, name, data):
 def test_splitting_and_session_settings_change_nothing(spark, awkward_dir, tiny_tasks, configure, name):
     configure({"spark.sql.session.timeZone": "Europe/Amsterdam", "spark.sql.ansi.enabled": "false"})
     with (
-        patch.object(OrderedGroups, "_is_hot", autospec=True, side_effect=OrderedGroups._is_hot) as sliced,
+        patch.object(OrderedGroups, "is_hot", autospec=True, side_effect=OrderedGroups.is_hot) as sliced,
         patch.object(workspace, "new_folder", side_effect=workspace.new_folder) as stored_pass,
     ):
         assert_matches_sql(REPORTS[name](spark, awkward_dir), awkward_dir, SPLITTING[name])

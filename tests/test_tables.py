@@ -5,11 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from runledger.errors import AlreadyExistsError
+from runledger.errors import AlreadyExistsError, SchemaMismatchError
 from runledger.sources.batch_table import BatchTable
 from runledger.sources.day_table import DayTable
 from runledger.sources.folders import Folder
 from runledger.sources.keyed_table import KeyedTable
+from runledger.sources.tables import read_table
 from runledger.workspace import new_folder, shared_folder
 from tests.compare import sorted_rows
 from tests.samples import at, day, frame, read_tree, stopped_at
@@ -93,6 +94,15 @@ def test_a_replayed_batch_replaces_itself(spark, tmp_path):
     assert sorted_rows(table.read([day(2), day(3)], before_batch=1)) == [(at(2), 0)]
 
 
+def test_input_tables_can_come_from_a_catalog(spark):
+    subnets = frame("zone string, list_pos int, network string, subnet_id string, extra int", [("z", 1, "n", "s", 0)])
+    subnets.createOrReplaceGlobalTempView("subnets")
+    assert sorted_rows(read_table(spark, "catalog:global_temp", "subnets")) == [("s", "n", 1, "z")]
+    subnets.drop("zone").createOrReplaceGlobalTempView("subnets")
+    with pytest.raises(SchemaMismatchError, match="zone is absent"):
+        read_table(spark, "catalog:global_temp", "subnets")
+
+
 def test_working_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "x").startswith(shared_folder(spark))
     assert new_folder(spark, "x") != new_folder(spark, "x")
