@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -180,6 +181,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
     function, save = arguments.pop("function"), arguments.pop("save")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("runledger").setLevel(logging.INFO)
     try:
         result = function(build_session(f"runledger {function.__name__}"), **arguments)
     except (ValueError, AlreadyExistsError, SchemaMismatchError, UnresolvedRequestError) as error:

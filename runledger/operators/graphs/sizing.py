@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.operators.joins import attach
 from runledger.session import MAX_TASK_EDGES
 
+log = logging.getLogger(__name__)
+
 
 class GraphSizes:
     """Counts every graph's edges, at once, and then splits any frame that has a `graph` column."""
@@ -16,6 +20,8 @@ class GraphSizes:
         limit = MAX_TASK_EDGES.value(edges.sparkSession)
         self._large = edges.groupBy("graph").count().where(F.col("count") > limit).select("graph")
         self.has_large = not self._large.isEmpty()
+        if self.has_large:
+            log.info("solving the graphs of more than %d edges by joins", limit)
 
     def small(self, df: DataFrame) -> DataFrame:
         return attach(df, self._large, ["graph"], "left_anti") if self.has_large else df

@@ -8,6 +8,7 @@ give the same, exact result.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from runledger.functions.columns import ColumnOrName, or_default
 from runledger.session import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
 from runledger.workspace import materialized
 
+log = logging.getLogger(__name__)
+
 SLICE = "_slice"
 
 # However large the input, about this many cuts are collected and slice summaries broadcast, at most.
@@ -113,6 +116,8 @@ class OrderedGroups:
         self._group = F.xxhash64(F.lit(0), *by).alias("_group")
         self._positions = rows.select(self._group, *order)
         self._cuts = _sample_cuts(self._positions)
+        if self.has_hot_groups:
+            log.info("cutting the hot groups of %s in %d places", self._by, len(self._cuts))
 
     @property
     def has_hot_groups(self) -> bool:

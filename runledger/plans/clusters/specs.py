@@ -16,6 +16,8 @@ SPEC_DEFAULTS = {
     "bucket": "jobs-main",
     "subnet_index": 0,
 }
+# What a cluster can be told to do when a job fails.
+FAILURE_ACTIONS = ("TERMINATE_JOB_FLOW", "TERMINATE_CLUSTER", "CANCEL_AND_WAIT", "CONTINUE")
 # Where a bucket keeps job scripts and node start-up scripts.
 JOB_FOLDER = "tasks/"
 BOOTSTRAP_FOLDER = "bootstrap_scripts/"

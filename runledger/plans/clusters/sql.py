@@ -106,6 +106,24 @@ SELECT run_id, base_name, list(DISTINCT job_key ORDER BY job_key) AS job_keys, c
 FROM run_jobs WHERE job_key IS NOT NULL GROUP BY run_id, base_name HAVING count(DISTINCT job_key) > 1
 """
 
+REQUEST_PROBLEMS = f"""
+WITH {JOBS}, specs AS (SELECT run_id, cluster_spec.* FROM workflow_runs WHERE cluster_spec IS NOT NULL),
+asked AS (SELECT * FROM run_jobs SEMI JOIN specs USING (run_id))
+SELECT run_id, job_pos, 'absent_file' AS problem, local_file AS subject
+FROM asked ANTI JOIN local_files ON path = local_file
+UNION ALL SELECT run_id, job_pos, 'unsafe_key', job_key FROM asked
+WHERE job_key IS NULL OR list_has_any(string_split(bucket || '/' || object_key, '/'), ['', '.', '..'])
+UNION ALL SELECT run_id, job_pos, 'unknown_failure_action', action_on_failure FROM asked
+WHERE action_on_failure NOT IN ('TERMINATE_JOB_FLOW', 'TERMINATE_CLUSTER', 'CANCEL_AND_WAIT', 'CONTINUE')
+UNION ALL SELECT run_id, NULL, 'no_machines', instance_count::VARCHAR FROM specs WHERE instance_count < 1
+UNION ALL SELECT run_id, NULL, 'absent_file', bootstrap_script
+FROM specs ANTI JOIN local_files ON path = bootstrap_script WHERE bootstrap_script IS NOT NULL
+UNION ALL SELECT run_id, NULL, 'unknown_subnet', subnet_id
+FROM specs ANTI JOIN subnets USING (subnet_id) WHERE subnet_id IS NOT NULL
+UNION ALL SELECT run_id, NULL, 'conflicting_pins', pin.name FROM (SELECT run_id, unnest(pinned) AS pin FROM specs)
+WHERE pin.name IS NOT NULL GROUP BY run_id, pin.name HAVING count(DISTINCT pin.version) > 1
+"""
+
 TASK_CHAINS = """
 WITH tasks AS (
     SELECT run_id, workflow_id, n::INT AS pos,

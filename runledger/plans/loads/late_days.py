@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from runledger.plans.loads.jobs import day_totals, facts_by_day, with_day
 from runledger.sources.folders import Folder
 from runledger.workspace import checkpointed
 
+log = logging.getLogger(__name__)
+
 
 class _Progress:
     """Marker files that say up to which `updated_at` a reload was begun, and up to which it was finished."""
@@ -49,6 +52,7 @@ def reload_late_days(facts: DataFrame, target: str, until: datetime | None = Non
     until = max(since, until, *stopped)
 
     days = sorted({day for end in {until, *stopped} for day in _touched_days(facts, since, end)})
+    log.info("the writes from %s until %s touch %d days of %s", since, until, len(days), target)
     before = checkpointed(day_totals(stored.read().where(F.col("ds").isin(days))))
     progress.record("begun", until)
     if days:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.templates import requirement_texts
 from runledger.functions.times import instant
-from runledger.operators.ordered import running_sum, with_running
 from runledger.plans.clusters.specs import cluster_runs, requested
 from runledger.plans.models.linear import script_words, train_and_reload, trait, traits
 from runledger.plans.period import FIRST_SCORED_DAY
@@ -64,13 +64,8 @@ def run_failure_model(
 
 def ranking_quality(scores: DataFrame) -> DataFrame:
     """One row with `auc`, the chance that a failed run outscores another run, ties counting half."""
-    levels = scores.groupBy("failure_probability").agg(
-        F.count_if("failed").alias("failures"), F.count_if(~F.col("failed")).alias("others")
-    )
-    ranked = with_running(levels, [], ["failure_probability"], others_so_far=running_sum("others"))
-    wins = F.sum(F.col("failures") * (F.col("others_so_far") - F.col("others") / 2))
-    return ranked.agg(
-        F.sum("failures").alias("failed_runs"),
-        F.sum("others").alias("other_runs"),
-        F.try_divide(F.try_divide(wins, F.sum("failures")), F.sum("others")).alias("auc"),
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="failure_probability", numBins=0)
+    auc = None if scores.isEmpty() else evaluator.evaluate(scores.withColumn("label", F.col("failed").cast("double")))
+    return scores.agg(
+        F.count("*").alias("runs"), F.count_if("failed").alias("failed_runs"), F.lit(auc).cast("double").alias("auc")
     )

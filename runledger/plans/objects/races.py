@@ -71,6 +71,9 @@ def _with_first_rival(blocks: DataFrame) -> DataFrame:
     Take the first later write from another run. If its payload differs too, it is the rival. If not, the rival
     is that write's `change`, the next write with another payload, unless the change comes from the asking run;
     then it is that write's `spare`, the next write with another payload that is not from the change's run.
+
+    Say run 1 writes p, and then come (2, p), (1, q) and (3, q). The first write from another run, (2, p), has the
+    same payload. Its change (1, q) is run 1's own, so its spare (3, q) is the rival.
     """
     write = F.struct("ts", "upload_id", "run_id", "payload")
     with_handover = blocks.withColumn("handover", _next_differing("run_id", write))

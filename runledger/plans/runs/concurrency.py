@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from runledger.functions.times import DAY, HOUR, seconds_between
 from runledger.operators.intervals import overlap_levels, split_at_slots
 from runledger.sources.tables import read_table
+from runledger.workspace import checkpointed
 
-# The scheduler's task slots: per workflow, and in all.
+# The scheduler's limits: active runs and tasks per workflow, and tasks in all.
+WORKFLOW_RUNS = 16
 WORKFLOW_SLOTS = 16
 TOTAL_SLOTS = 32
 
@@ -19,16 +21,31 @@ def _seconds_over(limit: int) -> Column:
     return F.sum(excess).cast("double").alias("seconds_over_limit")
 
 
-def workflow_concurrency_peaks(spark: SparkSession, data_dir: str, limit: int = WORKFLOW_SLOTS) -> DataFrame:
-    """Each workflow's greatest number of simultaneous tasks, when it was first reached, and the time over `limit`."""
-    load = overlap_levels(read_table(spark, data_dir, "task_attempts"), ["workflow_id"], "started_at", "ended_at")
+def _workflow_peaks(intervals: DataFrame, peak: str, limit: int) -> DataFrame:
+    load = overlap_levels(intervals, ["workflow_id"], "started_at", "ended_at")
     return load.groupBy("workflow_id").agg(
-        F.max("active").alias("peak_tasks"),
+        F.max("active").alias(peak),
         F.min(F.struct(-F.col("active"), "since"))["since"].alias("peak_at"),
         _seconds_over(limit),
     )
 
 
+def workflow_concurrency_peaks(spark: SparkSession, data_dir: str, limit: int = WORKFLOW_SLOTS) -> DataFrame:
+    """Each workflow's greatest number of simultaneous tasks, when it was first reached, and the time over `limit`."""
+    return _workflow_peaks(read_table(spark, data_dir, "task_attempts"), "peak_tasks", limit)
+
+
+def active_run_peaks(spark: SparkSession, data_dir: str, limit: int = WORKFLOW_RUNS) -> DataFrame:
+    """Each workflow's greatest number of simultaneous runs, as in a catch-up burst, and the time over `limit`.
+
+    A run is active from its start to the last start or end of its attempts.
+    """
+    attempts = read_table(spark, data_dir, "task_attempts")
+    ends = attempts.groupBy("run_id").agg(F.max(F.greatest("started_at", "ended_at")).alias("ended_at"))
+    runs = read_table(spark, data_dir, "workflow_runs").join(ends, "run_id")
+    return _workflow_peaks(checkpointed(runs.select("workflow_id", "started_at", "ended_at")), "peak_runs", limit)
+
+
 def overall_concurrency_by_hour(spark: SparkSession, data_dir: str, limit: int = TOTAL_SLOTS) -> DataFrame:
     """The peak and mean number of simultaneous tasks in every busy hour, and the time over `limit`.
 

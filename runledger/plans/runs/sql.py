@@ -73,18 +73,28 @@ SELECT workflow_id, first(run_id ORDER BY n) AS first_run_id, min(started_at) AS
 FROM numbered WHERE outcome = 'failed' GROUP BY workflow_id, streak
 """
 
-CONCURRENCY_PEAKS = """
-WITH attempts AS (SELECT * FROM task_attempts WHERE ended_at > started_at), instants AS (
+_PEAKS = """
+WITH instants AS (
     SELECT workflow_id, moment, epoch_us(lead(moment) OVER timeline) - epoch_us(moment) AS micros,
            (sum(sum(step)) OVER timeline)::BIGINT AS active
-    FROM (SELECT workflow_id, unnest([started_at, ended_at]) AS moment, unnest([1, -1]) AS step FROM attempts)
+    FROM (SELECT workflow_id, unnest([started_at, ended_at]) AS moment, unnest([1, -1]) AS step
+          FROM {intervals} WHERE ended_at > started_at)
     GROUP BY workflow_id, moment WINDOW timeline AS (PARTITION BY workflow_id ORDER BY moment)
 )
-SELECT workflow_id, max(active) AS peak_tasks, first(moment ORDER BY active DESC, moment) AS peak_at,
+SELECT workflow_id, max(active) AS {peak}, first(moment ORDER BY active DESC, moment) AS peak_at,
        coalesce(sum(micros) FILTER (active > 16), 0) / 1e6 AS seconds_over_limit
 FROM instants GROUP BY workflow_id
 """
 
+CONCURRENCY_PEAKS = _PEAKS.format(intervals="task_attempts", peak="peak_tasks")
+
+ACTIVE_RUN_PEAKS = _PEAKS.format(
+    intervals="""(
+        SELECT run_id, r.workflow_id, r.started_at, greatest(max(a.started_at), max(a.ended_at)) AS ended_at
+        FROM workflow_runs r JOIN task_attempts a USING (run_id) GROUP BY ALL)""",
+    peak="peak_runs",
+)
+
 HOURLY_CONCURRENCY = """
 WITH pieces AS (
     SELECT hour_start, greatest(started_at, hour_start) AS since, least(ended_at, hour_start + INTERVAL 1 HOUR) AS until

@@ -92,7 +92,7 @@ def api_outage_windows(spark: SparkSession, data_dir: str, slot_minutes: int = 5
     )
     is_down = F.sum("bad_polls") * 100 >= F.sum("polls") * bad_percent
     down = tallies.groupBy("slot").agg(is_down.alias("is_down")).where("is_down")
-    # Along a series of adjacent slots, the slot minus its rank stays the same.
+    # Only slots are ranked, 288 a day by default. Along a series, the slot minus its rank stays the same.
     series = with_running(down, [], ["slot"], rank=row_number()).select(
         "slot", (F.col("slot") - F.col("rank") * F.lit(width)).alias("series")
     )

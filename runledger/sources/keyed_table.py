@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from runledger.operators.keyed import latest_per_key, overlay, winning_updates
 from runledger.sources.folders import Folder
 from runledger.sources.tables import empty_table
 
+log = logging.getLogger(__name__)
+
 _FULL, _CHANGES = "full", "changes"
 
 
@@ -62,6 +65,7 @@ class KeyedTable:
         for name, frame in {"rows": rows, **journals}.items():
             frame.write.parquet(f"{self.path}/{commit}/{name}")
         Folder(self.spark, f"{self.path}/_commits").mark(commit)
+        log.info("committed %s to %s", commit, self.path)
 
     def merge(self, updates: DataFrame, order: Sequence[ColumnOrName], replace: bool = True) -> None:
         """Keep each key's greatest row by `order`, stored or new. Merging the same updates again changes nothing.

@@ -24,7 +24,7 @@ _NAME_ERRORS = {errno.ENAMETOOLONG, errno.EISDIR, errno.ENOTDIR, errno.EEXIST, e
 
 
 def publish_objects(objects: DataFrame, base: str, replace: bool = True) -> DataFrame:
-    """Write each row's `content`, byte for byte, to `<base>/<bucket>/<object_key>`.
+    """Write each row's `content`, byte for byte, to `<base>/<bucket>/<object_key>`. A null counts as empty.
 
     Returns the rows without their content, with a `status` and the `size_bytes` and `content_sha1` read back.
     The status is `published`; `unsafe` for an empty, `.` or `..` segment; or `failed` if the store cannot hold
@@ -39,8 +39,8 @@ def publish_objects(objects: DataFrame, base: str, replace: bool = True) -> Data
     if not replace:
         _require_absent(checked, store)
     refused = materialized(checked.where(F.col("status").isNotNull()), "refused-names")
-    work = spread_files(attach(objects, refused, ["_path"]), ["_path"], checked.count())
-    return _write_all(work, store, lambda row: [row.content or b""], "published")
+    entries = attach(objects, refused, ["_path"])
+    return _write_all(entries, store, lambda row: [row.content or b""], "published", checked.count())
 
 
 def copy_objects(manifest: DataFrame, source_root: str, base: str, replace: bool = True) -> DataFrame:
@@ -62,14 +62,15 @@ def copy_objects(manifest: DataFrame, source_root: str, base: str, replace: bool
     status = (
         F.when(_is_unsafe_or_null("_path"), "unsafe")
         .when(F.col("_is_contested"), "conflict")
-        .when(F.col("_is_found").isNull(), "missing")
+        .when(F.col("_size").isNull(), "missing")
     )
-    known = attach(attach(entries, claims, ["_path"]), found.withColumn("_is_found", F.lit(True)), ["source_path"])
-    checked = _fail_unstorable(checkpointed(known.select(*entries.columns, status.alias("status"))), store)
+    known = attach(attach(entries, claims, ["_path"]), found, ["source_path"])
+    judged = checkpointed(known.select(*entries.columns, "_size", status.alias("status")))
+    checked = _fail_unstorable(judged.drop("_size"), store)
     if not replace:
         _require_absent(checked, store)
-    work = spread_files(checked, ["_path"], entry_count)
-    return _write_all(work, store, lambda row: sources.chunks(row.source_path), "copied")
+    total_bytes = judged.agg(F.sum("_size")).first()[0] or 0
+    return _write_all(checked, store, lambda row: sources.chunks(row.source_path), "copied", entry_count, total_bytes)
 
 
 def _is_unsafe_or_null(path: str) -> Column:
@@ -96,8 +97,12 @@ def _fail_unstorable(entries: DataFrame, store: Store) -> DataFrame:
 
 
 def _existing(keys: DataFrame, store: Store) -> DataFrame:
-    """The rows of a one-column frame that name a file of the store."""
-    return map_rows(keys, lambda rows: (row for row in rows if store.is_file(row[0])), keys.schema)
+    """The rows of a one-column frame that name a file of the store, each with that file's `_size`."""
+
+    def look_up(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((key, size) for (key,) in rows if (size := store.size_of(key)) is not None)
+
+    return map_rows(keys, look_up, f"{keys.columns[0]} string, _size bigint")
 
 
 def _require_absent(checked: DataFrame, store: Store) -> None:
@@ -108,16 +113,24 @@ def _require_absent(checked: DataFrame, store: Store) -> None:
         raise AlreadyExistsError(f"{count} of the objects already exist, such as {example}")
 
 
-def _write_all(work: DataFrame, store: Store, chunks_of: Callable[[tuple], Iterable[bytes]], success: str) -> DataFrame:
-    """Write the rows that have no status yet. The report is checkpointed, so using it never writes again."""
-    kept = work.drop("_path", "content", "status").schema
-    names = kept.names
+def _write_all(
+    entries: DataFrame,
+    store: Store,
+    chunks_of: Callable[[tuple], Iterable[bytes]],
+    success: str,
+    file_count: int,
+    total_bytes: int = 0,
+) -> DataFrame:
+    """Write the entries that have no status yet. The report is checkpointed, so using it never writes again."""
+    refused = entries.where(F.col("status").isNotNull()).drop("_path", "content")
+    accepted = entries.where(F.col("status").isNull()).withColumnRenamed("_path", "destination")
+    labels = refused.drop("status").schema
+    names = labels.names
+    report = StructType([*labels, *as_struct("status string, size_bytes bigint, content_sha1 string")])
 
     with store.drafts() as drafts:
 
         def write(row: tuple) -> tuple:
-            if row.status:
-                return row.status, None, None
             try:
                 store.put(row.destination, chunks_of(row), drafts)
             except OSError as error:
@@ -129,5 +142,5 @@ def _write_all(work: DataFrame, store: Store, chunks_of: Callable[[tuple], Itera
         def write_partition(rows: Iterator[tuple]) -> Iterator[tuple]:
             return ((*(getattr(row, name) for name in names), *write(row)) for row in rows)
 
-        report = StructType([*kept, *as_struct("status string, size_bytes bigint, content_sha1 string")])
-        return checkpointed(map_rows(work.withColumnRenamed("_path", "destination"), write_partition, report))
+        written = map_rows(spread_files(accepted, ["destination"], file_count, total_bytes), write_partition, report)
+        return checkpointed(written.unionByName(refused, allowMissingColumns=True))

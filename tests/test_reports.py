@@ -21,6 +21,7 @@ REPORTS = reports()
 
 # Reports that take another route for a hot group or a large graph.
 SPLITTING = {
+    "active_run_peaks": runs.ACTIVE_RUN_PEAKS,
     "api_outage_windows": steps.OUTAGE_WINDOWS,
     "failure_cause_report": logs.FAILURE_CAUSES,
     "failure_propagation": graphs.HELD_BACK_TASKS,
@@ -50,6 +51,7 @@ EXACT = SPLITTING | {
     "base_name_collisions": clusters.BASE_NAME_COLLISIONS,
     "bootstrap_script_publish": clusters.BOOTSTRAP_SCRIPTS,
     "cluster_instance_hours": clusters.CLUSTER_INSTANCE_HOURS,
+    "cluster_request_problems": clusters.REQUEST_PROBLEMS,
     "cluster_request_resolve": clusters.CLUSTER_REQUESTS,
     "cluster_task_chain": clusters.TASK_CHAINS,
     "content_address_audit": objects.CONTENT_ADDRESSES,
