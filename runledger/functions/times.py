@@ -68,6 +68,11 @@ def within_days(ts: ColumnOrName, first: date, last: date) -> Column:
     return (as_column(ts) >= instant(first)) & (as_column(ts) < instant(last) + F.lit(DAY))
 
 
+def on_days(ts: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether `ts` lies on one of `days`. They are passed as numbers, since date literals fail for ancient years."""
+    return F.unix_date(day_of(ts)).isin([(day - date(1970, 1, 1)).days for day in sorted(days)])
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """`end - start` in seconds, as a decimal so that sums stay exact to the microsecond."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import money_total
-from runledger.functions.times import MICROSECOND, instant, within_days
+from runledger.functions.times import MICROSECOND, instant, on_days, within_days
 from runledger.operators.daily import distinct_days
 from runledger.operators.joins import matching
 from runledger.operators.keyed import latest_per_key
@@ -53,16 +53,16 @@ def reload_late_days(facts: DataFrame, target: str, until: datetime | None = Non
 
     days = sorted({day for end in {until, *stopped} for day in _touched_days(facts, since, end)})
     log.info("the writes from %s until %s touch %d days of %s", since, until, len(days), target)
-    before = checkpointed(day_totals(stored.read().where(F.col("ds").isin(days))))
+    before = checkpointed(day_totals(stored.read(days)))
     progress.record("begun", until)
     if days:
         known = with_day(facts.where(F.col("updated_at") < instant(until)))
-        ever_there = known.where(within_days("ts", days[0], days[-1]) & F.col("ds").isin(days))
+        ever_there = known.where(within_days("ts", days[0], days[-1]) & on_days("ds", days))
         history = matching(known, ever_there, ["fact_id"])
         stored.replace_days(latest_per_key(history, ["fact_id"], ["write_seq"]), days)
     progress.record("finished", until)
 
-    after = day_totals(stored.read().where(F.col("ds").isin(days)))
+    after = day_totals(stored.read(days))
     is_old = F.col("is_old")
     return (
         before.withColumn("is_old", F.lit(True))

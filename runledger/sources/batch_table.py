@@ -12,8 +12,7 @@ from pyspark.sql.types import StructType
 
 from runledger.functions.columns import as_struct
 from runledger.functions.times import day_of
-from runledger.sources.folders import Folder
-from runledger.sources.tables import empty_table
+from runledger.sources.day_table import DayTable
 
 
 @dataclass(frozen=True)
@@ -29,19 +28,14 @@ class BatchTable:
     time: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        partition = day_of(self.time).alias("ds"), F.lit(batch_id).alias("batch")
-        placed = rows.select(*as_struct(self.schema).names, *partition)
-        writer = placed.hint("rebalance", "ds").write.partitionBy("ds", "batch")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._days.write(rows.withColumns({"ds": day_of(self.time), "batch": F.lit(batch_id)}))
 
     def read(self, days: Iterable[date] | None = None, before_batch: int | None = None) -> DataFrame:
-        """All rows, or those of some `days` and earlier batches. The folders of other days are not even listed."""
-        folders = {name for name in Folder(self.spark, self.path).names() if name.startswith("ds=")}
-        if days is not None:
-            folders &= {f"ds={day.isoformat()}" for day in days}
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        schema = as_struct(self.schema)
-        reader = self.spark.read.schema(StructType([*schema, *as_struct("ds date, batch bigint")]))
-        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in sorted(folders)))
-        return (rows if before_batch is None else rows.where(F.col("batch") < before_batch)).select(*schema.names)
+        """All rows, or only those of some `days` and of earlier batches."""
+        rows = self._days.read(days)
+        return (rows if before_batch is None else rows.where(F.col("batch") < before_batch)).drop("ds", "batch")
+
+    @property
+    def _days(self) -> DayTable:
+        schema = StructType([*as_struct(self.schema), *as_struct("ds date, batch bigint")])
+        return DayTable(self.spark, self.path, schema, sub_partitions=["batch"])

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.times import DAY, day_of, days_around, seconds_between
+from runledger.functions.times import DAY, days_around, on_days, seconds_between
 from runledger.operators.daily import distinct_days
 from runledger.operators.joins import as_of_join, matching
 from runledger.operators.polls import POLL_ORDER, STEP, classify_polls
@@ -40,7 +40,7 @@ def match_finishes(results: DataFrame, polls: DataFrame, output_dir: str, within
             submit_days = days_around(distinct_days(fresh, "ts"), before=within_days)
             nearby = events.read(days_around(submit_days, after=within_days))
             touched = matching(nearby, fresh, STEP)
-            affected = touched.where(F.col("result_id").isNotNull() & day_of("ts").isin(sorted(submit_days)))
+            affected = touched.where(F.col("result_id").isNotNull() & on_days("ts", submit_days))
             finishes.put(_first_ends(affected, touched.where(F.col("poll_id").isNotNull()), within_days * DAY))
 
     for_each_batch(arrivals, match, output_dir)

@@ -26,6 +26,7 @@ OBJECT_KEYS = [
     *("/a.py", "", "a/./b", "a:b/c%20d", "deep/" * 12 + "end", "n" * 300, "bootstrap_scripts/by_hand.sh"),
     *(f"bootstrap_scripts/{digest}.sh" for digest in ("da39a3ee5e6b4b0d3255bfef95601890afd80709", "0" * 40, "A" * 40)),
 ]
+FAR_TIMES = [datetime.min, datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59, 59, 1), datetime.max]
 CONTENTS = [b"", b"one", b"One", b"one\n", b"\xff\xfe\x00", b"#!/bin/sh\r\necho\rdone\r\n", "größe".encode()]
 STATES = ["PENDING", "RUNNING", "CONTINUE", "CANCEL_PENDING"] * 6 + [
     *("COMPLETED", "COMPLETED", "CANCELLED", "FAILED", "INTERRUPTED", "failed", "RUNNING ", "", None, 7, {"x": 1})
@@ -94,7 +95,7 @@ class AwkwardTables(random.Random):
                 {
                     "write_seq": write_seq,
                     "fact_id": self.hot(150),
-                    "ts": self.pick(*[ts] * 12, None, datetime(1969, 12, 31, 23, 59, 59, 1), datetime(2029, 1, 1)),
+                    "ts": self.pick(*[ts] * 12, None, self.choice(FAR_TIMES), self.choice(FAR_TIMES)),
                     "updated_at": ts + self.delay(),
                     "account_id": self.pick(self.hot(9), self.hot(9), -(2**40), None),
                     "fact_type": self.pick("sale", "sale", "Sale", "sale ", "", "  ", "\t", None),

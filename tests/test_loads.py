@@ -2,6 +2,7 @@
 
 import random
 import uuid
+from datetime import datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
@@ -76,6 +77,12 @@ def test_loading_a_day_replaces_that_day_and_no_other(spark, tmp_path):
     assert stored_writes(spark, tmp_path) == [(day(7), 1)]
 
 
+def test_the_calendars_last_day_can_be_loaded(spark, tmp_path):
+    database = database_of(facts(fact(1, at(8)), fact(2, datetime.max)))
+    loaded = load_day(spark, "9999", "12", "31", database, "facts", str(tmp_path))
+    assert sorted_rows(loaded.select("ts")) == [(datetime.max,)]
+
+
 def test_a_bad_date_or_schema_stops_the_load_before_it_writes(spark, tmp_path):
     database = database_of(facts(fact(1, at(8))).drop("note").withColumn("amount", F.lit(1.5)))
     with pytest.raises(ValueError):

@@ -41,6 +41,11 @@ def test_a_write_replaces_only_its_own_days(days, tmp_path):
     assert read_tree(tmp_path / "days/ds=2019-04-01") == other_day
 
 
+def test_reading_some_days_lists_no_other_files(days):
+    assert all("ds=2019-04-02" in file for file in days.read([day(2), day(9)]).inputFiles())
+    assert sorted_rows(days.read([day(2), day(9)])) == [(day(2), 2), (day(2), 2)]
+
+
 def test_without_replacing_only_new_days_are_accepted(days, tmp_path):
     before = read_tree(tmp_path)
     with pytest.raises(AlreadyExistsError):
