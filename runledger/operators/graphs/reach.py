@@ -16,7 +16,7 @@ from runledger.operators.joins import attach
 from runledger.session import SHUFFLE_PARTITIONS
 from runledger.workspace import materialized
 
-_STARTS_PER_SHARD = 256
+_STARTS_IN_ONE_SHARD = 128
 _EDGE, _BARRIER, _START = range(3)
 
 
@@ -35,9 +35,12 @@ def reachable(edges: DataFrame, starts: DataFrame, barriers: DataFrame | None =
 
 
 def _reach_in_tasks(edges: DataFrame, starts: DataFrame, barriers: DataFrame) -> DataFrame:
-    """A graph with many starts has its walks dealt into shards, and each shard gets a copy of the edges."""
+    """A graph with many starts has its walks dealt into shards, and each shard gets a copy of the edges.
+
+    Shards grow with the square root of the starts, which keeps both the copies and each shard's work modest.
+    """
     most = 2 * SHUFFLE_PARTITIONS.value(edges.sparkSession)
-    shard_count = F.least(F.ceil(F.count("*") / _STARTS_PER_SHARD), F.lit(most))
+    shard_count = F.least(F.ceil(F.sqrt(F.count("*") / _STARTS_IN_ONE_SHARD)), F.lit(most))
     shards = starts.groupBy("graph").agg(shard_count.alias("shards"))
     rows = starts.withColumn("role", F.lit(_START)).unionByName(barriers.withColumn("role", F.lit(_BARRIER)))
     rows = rows.unionByName(edges.withColumn("role", F.lit(_EDGE)), allowMissingColumns=True)

@@ -21,3 +21,23 @@ def test_bad_arguments_end_with_a_message(spark, empty_dir, capsys):
     with pytest.raises(SystemExit) as stop:
         main(["day-summary-entry", empty_dir, "--month", "2", "--day", "30"])
     assert stop.value.code == 1 and "day" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "backfill {data} 2019-04-01 2019-04-02 --target {out}",
+        "merge-facts {data} --target {out} --no-replace",
+        "reload-late-days {data} --target {out}",
+        "ingest-files {data} --pattern subnets.*",
+        "copy-files {data} --source-root {data} --store {out}",
+        "scan-log-tree {data} {out}",
+        *(f"stream-{job} {{inbox}} {{out}}" for job in ("facts", "day-totals", "uploads", "log-counts", "polls")),
+        *(f"stream-{job} {{inbox}} {{out}} --final" for job in ("verdicts", "silence")),
+        "stream-finish-times {inbox} {inbox} {out}",
+    ],
+)
+def test_jobs_run_before_any_data_has_come(spark, empty_dir, tmp_path, capsys, command):
+    (tmp_path / "inbox").mkdir()
+    main([word.format(data=empty_dir, inbox=tmp_path / "inbox", out=tmp_path / "out") for word in command.split()])
+    assert capsys.readouterr().out.startswith("+--")
