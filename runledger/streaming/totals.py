@@ -15,8 +15,11 @@ def add_to_totals(table: KeyedTable, increments: DataFrame, batch_id: int) -> No
 
     Each batch makes exactly one commit, so a batch that is replayed after its commit is recognised and skipped.
     """
+    added = table.commit_count()
+    if added not in (batch_id, batch_id + 1):
+        raise RuntimeError(f"{table.path} holds {added} batches, but the stream's checkpoint is at batch {batch_id}")
     with cached(increments):
-        if table.commit_count() > batch_id:
+        if added > batch_id:
             # Stateful operators before this point save their state only when the batch is computed.
             increments.count()
             return

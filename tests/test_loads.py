@@ -58,6 +58,13 @@ def test_a_hot_value_is_read_over_several_connections(spark):
     assert sum(sizes) == 6000 and max(sizes) < 800
 
 
+def test_outliers_do_not_unbalance_the_ranges(spark):
+    rows = spark.range(6000).union(frame("id long", [(-(2**63),), (2**63 - 1,), (2**63 - 2,), (10**9,)]))
+    scanned = scan_table(spark, database_of(rows), "facts", Split("id", 12))
+    sizes = [row[1] for row in scanned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6004 and max(sizes) < 800
+
+
 def test_an_empty_table_can_be_split(spark):
     assert scan_table(spark, database_of(facts()), "facts", Split("account_id", 4, "write_seq")).isEmpty()
 

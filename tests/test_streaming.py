@@ -12,6 +12,7 @@ from runledger.streaming.finish_times import match_finishes
 from runledger.streaming.logs import count_log_errors
 from runledger.streaming.poll_ingest import ingest_polls
 from runledger.streaming.silent_steps import SilenceMonitor
+from runledger.streaming.totals import add_to_totals
 from runledger.streaming.uploads import track_current_uploads
 from runledger.streaming.verdicts import VerdictMonitor
 from tests.compare import sorted_rows
@@ -67,6 +68,16 @@ def test_log_counts_add_up_over_files(deliver, output):
     assert sorted_rows(count_log_errors(logs, output)) == [("flow", at(), 4, 1, 2)]
 
 
+def test_totals_refuse_a_checkpoint_that_is_not_theirs(spark, output):
+    schema = "key int, total bigint"
+    table = KeyedTable(spark, output, schema, ["key"])
+    for batch_id in (0, 1):
+        add_to_totals(table, frame(schema, [(None, 1)]), batch_id)
+    with pytest.raises(RuntimeError, match="holds 2 batches"):
+        add_to_totals(table, frame(schema, [(None, 1)]), 0)
+    assert sorted_rows(table.read()) == [(None, 2)]
+
+
 def test_the_current_upload_does_not_depend_on_arrival_order(deliver, output):
     deliver("upload_requests", upload(3, ["a"], ["wins"]), upload(4, ["a", "b"], ["x", "x"], replace_existing=False))
     careful = upload(2, ["b", "b"], ["wins", "x"], replace_existing=False)
