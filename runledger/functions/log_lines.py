@@ -24,7 +24,8 @@ def split_lines(content: ColumnOrName) -> Column:
     """A file's lines. They end at LF or CRLF; a lone CR is text and a final terminator starts no line."""
     content = as_column(content)
     terminator_length = F.when(content.endswith("\r\n"), 2).otherwise(content.endswith("\n").cast("int"))
-    body = F.left(content, F.length(content) - terminator_length)
+    # Cutting bytes spares counting the characters of the whole file.
+    body = F.substring(content.cast("binary"), 1, F.octet_length(content) - terminator_length).cast("string")
     return F.when(content == "", F.array()).otherwise(F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"))
 
 

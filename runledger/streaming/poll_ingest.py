@@ -35,7 +35,8 @@ def route_polls(polls: DataFrame) -> DataFrame:
         .otherwise("accepted")
     )
     raw = F.when(route != "accepted", F.col("response"))
-    return parse_responses(polls).withColumns({"route": route, "response": raw})
+    parsed = parse_responses(polls, "http_status", "request_id", "state", "failure_reason")
+    return parsed.withColumns({"route": route, "response": raw})
 
 
 def _hourly_counts(routed: DataFrame) -> DataFrame:

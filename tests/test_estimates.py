@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from runledger.plans.loads.sql import EXACT_ACTIVE_ACCOUNTS
 from runledger.plans.loads.summaries import accounts_from_sketches, active_accounts_estimate, store_account_sketches
 from runledger.plans.logs.patterns import log_template_mining
+from runledger.plans.models import sql as models
 from runledger.plans.models.daily_volumes import daily_volume_forecast
-from runledger.plans.models.job_durations import job_duration_model, timed_jobs
+from runledger.plans.models.job_durations import job_duration_model
 from runledger.plans.models.run_failures import run_failure_model
-from runledger.plans.period import FIRST_SCORED_DAY
 from runledger.plans.runs.durations import task_duration_percentiles
 from runledger.plans.runs.sql import SORTED_DURATIONS
-from runledger.sources.tables import read_table
-from tests.compare import run_sql, sorted_rows
+from tests.compare import assert_matches_sql, run_sql, sorted_rows
 from tests.samples import at, day, fact
 
 
@@ -62,6 +61,20 @@ def test_percentiles_are_real_durations_of_nearly_the_right_rank(spark, data_dir
             assert any(abs(rank - share * count) <= 0.001 * count + 1 for rank in ranks)
 
 
+@pytest.mark.parametrize(
+    ("model", "scored"),
+    [
+        pytest.param(run_failure_model, models.SCORED_RUNS, id="failures"),
+        pytest.param(job_duration_model, models.SCORED_JOBS, id="durations"),
+        pytest.param(daily_volume_forecast, models.SCORED_VOLUMES, id="volumes"),
+    ],
+)
+def test_models_give_a_usable_prediction_for_exactly_the_later_cases(spark, data_dir, model, scored):
+    result = model(spark, data_dir)
+    assert_matches_sql(result.drop(result.columns[-1]), data_dir, scored)
+    assert all(0 < row[-1] < math.inf for row in result.collect())
+
+
 def test_the_failure_model_ranks_later_failures_higher(spark, large_dir, tmp_path):
     scores = sorted_rows(run_failure_model(spark, large_dir, str(tmp_path)))
     failed, others = ([score for _, has_failed, score in scores if has_failed == wanted] for wanted in (True, False))
@@ -73,8 +86,7 @@ def test_the_failure_model_ranks_later_failures_higher(spark, large_dir, tmp_pat
 
 def test_the_duration_model_beats_the_median(spark, large_dir, tmp_path):
     predictions = sorted_rows(job_duration_model(spark, large_dir, str(tmp_path)))
-    jobs = timed_jobs(read_table(spark, large_dir, "workflow_runs"), read_table(spark, large_dir, "task_attempts"))
-    median = jobs.where(F.to_date("started_at") < FIRST_SCORED_DAY).agg(F.median("actual_seconds")).first()[0]
+    [(median,)] = sorted_rows(run_sql(large_dir, models.PAST_MEDIAN_DURATION))
     error = statistics.fmean(abs(math.log(predicted / actual)) for *_, actual, predicted in predictions)
     assert error <= 0.9 * statistics.fmean(abs(math.log(median / actual)) for *_, actual, _ in predictions)
     assert spark.read.parquet(str(tmp_path / "quality")).first().mean_log_error == pytest.approx(error)
@@ -92,12 +104,8 @@ def test_models_need_no_history_and_never_see_the_outcome_they_predict(spark, ta
 
 
 def test_the_volume_forecast_beats_each_accounts_mean(spark, large_dir):
-    means = """
-        SELECT account_id, count(DISTINCT write_seq) / 23 FROM daily_facts
-        WHERE ts::DATE BETWEEN DATE '2019-03-20' AND DATE '2019-04-11' AND account_id IS NOT NULL GROUP BY ALL"""
-    mean_of = dict(sorted_rows(run_sql(large_dir, means)))
+    mean_of = dict(sorted_rows(run_sql(large_dir, models.PAST_MEAN_VOLUMES)))
     forecast = sorted_rows(daily_volume_forecast(spark, large_dir))
-    assert [row[:2] for row in forecast] == [(account, day(number)) for account in mean_of for number in range(12, 19)]
     error = sum((predicted - actual) ** 2 for _, _, actual, predicted in forecast)
     assert error <= 0.85 * sum((mean_of[account] - actual) ** 2 for account, _, actual, _ in forecast)
 

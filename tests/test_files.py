@@ -4,6 +4,7 @@ import hashlib
 from io import BytesIO
 
 import pytest
+from pyarrow import fs
 
 from runledger.errors import AlreadyExistsError
 from runledger.sources.file_tree import ingest_files, list_files, read_line_blocks
@@ -36,6 +37,14 @@ def test_ingest_reads_every_file_as_it_is(spark, tmp_path):
     assert [row.object_key for row in ingest_files(spark, root, "*.gz").collect()] == ["not really.gz"]
 
 
+def test_other_arrow_file_systems_list_the_same_entries(spark, tmp_path):
+    mounted = Store.at(spark, write_tree(tmp_path / "root", FILES))
+    other = Store(fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "root")
+    for folder in ("", "odd [1]/"):
+        listings = [{key: (info.type, info.size) for key, info in store.entries(folder)} for store in (mounted, other)]
+        assert listings[0] == listings[1] != {}
+
+
 def test_a_large_tree_is_listed_in_several_passes(spark, tmp_path):
     listing = list_files(spark, write_tree(tmp_path, FILES), entries_per_task=1)
     assert sorted_rows(listing) == sorted((key, len(content)) for key, content in FILES.items())
