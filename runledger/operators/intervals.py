@@ -19,14 +19,38 @@ def split_at_slots(df: DataFrame, start: str, end: str, width: timedelta, slot:
     return pieces.withColumns({start: F.greatest(start, slot), end: F.least(end, F.col(slot) + F.lit(width))})
 
 
-def overlap_levels(df: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:
+def split_weighted(
+    df: DataFrame, start: str, end: str, width: timedelta, slot: str, weights: Sequence[str]
+) -> DataFrame:
+    """`split_at_slots` for intervals that only matter by the sums of their `weights`.
+
+    Intervals that cover the same whole slots, and agree in their other columns, are added up before that stretch is
+    cut. So a million ends dated years ahead cost no more than a few.
+    """
+    whole_from, whole_until = slot_start(start, width) + F.lit(width), slot_start(end, width)
+    head = F.struct(F.col(start).alias(start), F.least(end, whole_from).alias(end))
+    tail = F.struct(F.greatest(whole_from, whole_until).alias(start), F.col(end).alias(end))
+    labels = [name for name in df.columns if name not in (start, end, *weights)]
+    proper = df.where(F.col(end) > F.col(start))
+    fringes = proper.select(*labels, F.inline(F.array(head, tail)), *weights)
+    middles = (
+        proper.where(whole_from < whole_until)
+        .groupBy(*labels, whole_from.alias(start), whole_until.alias(end))
+        .agg(*(F.sum(name).alias(name) for name in weights))
+    )
+    return split_at_slots(fringes.unionByName(middles), start, end, width, slot)
+
+
+def overlap_levels(df: DataFrame, by: Sequence[str], start: str, end: str, weight: str | None = None) -> DataFrame:
     """Each group's stretches, `since` to `until`, with the positive number of intervals `active` throughout.
 
-    This is a sweep over starts and ends, so the cost does not grow with how many intervals overlap.
+    This is a sweep over starts and ends, so the cost does not grow with how many intervals overlap. A row stands
+    for as many intervals as its `weight` column says, or for one.
     """
+    step = F.col(weight) if weight else F.lit(1)
     steps = F.array(
-        F.struct(F.col(start).alias("since"), F.lit(1).alias("step")),
-        F.struct(F.col(end).alias("since"), F.lit(-1).alias("step")),
+        F.struct(F.col(start).alias("since"), step.alias("step")),
+        F.struct(F.col(end).alias("since"), (-step).alias("step")),
     )
     events = df.where(F.col(end) > F.col(start)).select(*by, F.inline(steps))
     groups = OrderedGroups(events, by, ["since"])

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.columns import element
 from runledger.functions.object_keys import content_address
 from runledger.functions.templates import render, requirement_texts
 from runledger.operators.joins import attach
@@ -81,20 +80,14 @@ def package_pin_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     successive = with_running(
         runs, ["workflow_id"], ["started_at", "run_id"], previous_run_id=previous("run_id"), old_pins=previous("pins")
     )
-
-    def version(pins: str) -> Column:
-        return element(F.filter(pins, lambda pin: pin["name"] == F.col("package")), -1)["version"]
-
-    packages = successive.where(F.col("old_pins") != F.col("pins")).withColumn(
-        "package", F.explode(F.array_union("old_pins.name", "pins.name"))
+    listed = successive.where(F.col("old_pins") != F.col("pins")).select(
+        "*", F.size("old_pins").alias("old_count"), F.concat("old_pins", "pins").alias("both")
     )
-    compared = packages.select(
-        "run_id",
-        "package",
-        "workflow_id",
-        "previous_run_id",
-        version("old_pins").alias("old_version"),
-        version("pins").alias("new_version"),
+    items = listed.select("*", F.posexplode("both").alias("pos", "pin"))
+    is_old = F.col("pos") < F.col("old_count")
+    compared = items.groupBy("run_id", F.col("pin.name").alias("package"), "workflow_id", "previous_run_id").agg(
+        F.max_by("pin.version", F.when(is_old, F.col("pos"))).alias("old_version"),
+        F.max_by("pin.version", F.when(~is_old, F.col("pos"))).alias("new_version"),
     )
     old, new = F.col("old_version"), F.col("new_version")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.columns import element, or_default
 from runledger.functions.times import DAY, day_of, instant, seconds_between
-from runledger.operators.intervals import split_at_slots
+from runledger.operators.intervals import split_weighted
 from runledger.operators.joins import as_of_join, attach
 from runledger.operators.keyed import RETURN_VALUE
 from runledger.operators.polls import STEP, classify_polls, first_poll
@@ -18,6 +18,7 @@ from runledger.plans.period import LAST_DAY
 from runledger.plans.steps.submissions import submissions
 from runledger.plans.task_names import CREATE_TASK, REMOVE_TASK
 from runledger.sources.tables import read_table
+from runledger.workspace import checkpointed
 
 
 def _succeeded(task_id: str) -> Column:
@@ -42,12 +43,13 @@ def cluster_instance_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = requests.select("run_id", "workflow_id", fleet.alias("fleet"))
     owners = read_table(spark, data_dir, "workflows").select("workflow_id", "owner")
     clusters = attach(runs.join(lives, "run_id"), owners, ["workflow_id"])
-    machine_days = split_at_slots(clusters, "since", "until", DAY, "day").select(
-        "*", F.explode("fleet").alias("machine_type", "machines")
+    fleets = clusters.select(
+        "owner", "since", "until", F.lit(1).alias("runs"), F.explode("fleet").alias("machine_type", "machines")
     )
+    machine_days = split_weighted(checkpointed(fleets), "since", "until", DAY, "day", ["machines", "runs"])
     machine_seconds = F.sum(F.col("machines") * seconds_between("since", "until"))
     return machine_days.groupBy(day_of("day").alias("ds"), "owner", "machine_type").agg(
-        (machine_seconds.cast("double") / 3600).alias("instance_hours"), F.count("*").alias("run_count")
+        (machine_seconds.cast("double") / 3600).alias("instance_hours"), F.sum("runs").alias("run_count")
     )
 
 

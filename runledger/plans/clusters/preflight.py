@@ -31,15 +31,15 @@ def cluster_request_problems(spark: SparkSession, data_dir: str) -> DataFrame:
         listed = read_table(spark, data_dir, table).select(F.col(column).alias("subject"))
         return attach(findings, listed, ["subject"], "left_anti")
 
-    packages = clusters.withColumn("package", F.explode(F.array_distinct("pinned.name")))
-    versions = F.filter("pinned", lambda pin: pin["name"] == F.col("package"))["version"]
+    pins = clusters.select("run_id", "job_pos", F.inline("pinned")).dropna(subset=["name"])
+    packages = pins.groupBy("run_id", "job_pos", "name").agg((F.min("version") != F.max("version")).alias("differs"))
     has_unsafe_key = F.col("job_key").isNull() | is_unsafe(object_path("bucket", "object_key"))
     opening_files = finding(clusters, "absent_file", "bootstrap_script", F.col("bootstrap_script").isNotNull())
     job_files = finding(jobs, "absent_file", "local_file", F.lit(True))
     given_subnets = finding(clusters, "unknown_subnet", "subnet_id", F.col("subnet_id").isNotNull())
     findings = (
         finding(clusters, "no_machines", "instance_count", F.col("instance_count") < 1),
-        finding(packages, "conflicting_pins", "package", F.array_min(versions) != F.array_max(versions)),
+        finding(packages, "conflicting_pins", "name", F.col("differs")),
         finding(jobs, "unsafe_key", "job_key", has_unsafe_key),
         finding(jobs, "unknown_failure_action", "action_on_failure", ~jobs.action_on_failure.isin(*FAILURE_ACTIONS)),
         unless_listed(opening_files.union(job_files), "local_files", "path"),

@@ -15,6 +15,9 @@ from runledger.plans.runs.attempts import TASK, final_task_states
 from runledger.sources.tables import read_table
 from runledger.workspace import checkpointed
 
+# A task with more upstream tasks than this is a hub.
+HUB_EDGES = 256
+
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflow_graphs(read_table(spark, data_dir, "task_edges"))
@@ -27,10 +30,26 @@ def _in_graphs(tasks: DataFrame, spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _with_upstream(tasks: DataFrame, edges: DataFrame, times: DataFrame) -> DataFrame:
-    """One row per task and direct upstream task `src`, with that task's time in the same run as `upstream`."""
+    """Each task with every direct upstream task `src` that has a time, `upstream`, in the same run.
+
+    Rows without a time stand for its other upstream tasks: over a task's rows, `edge_count` adds up to all of them.
+    A hub's edges are not repeated for each of its runs, but looked up from the upstream tasks that did run.
+    """
+    node = ["graph", "task_id"]
     proper = edges.where(F.col("src") != F.col("dst")).withColumnRenamed("dst", "task_id")
-    links = attach(tasks, proper, ["graph", "task_id"], "inner")
-    return attach(links, times.toDF("run_id", "src", "upstream"), ["run_id", "src"])
+    upstream = times.toDF("run_id", "src", "upstream")
+
+    def from_tasks(counted_edges: DataFrame) -> DataFrame:
+        return attach(attach(tasks, counted_edges, node, "inner"), upstream, ["run_id", "src"])
+
+    hubs = proper.groupBy(*node).agg(F.count("*").alias("edge_count")).where(F.col("edge_count") > HUB_EDGES)
+    if hubs.isEmpty():
+        return from_tasks(proper.withColumn("edge_count", F.lit(1)))
+    usual = attach(proper, hubs, node, "left_anti").withColumn("edge_count", F.lit(1))
+    into_hubs = attach(proper, hubs, node, "left_semi").withColumn("edge_count", F.lit(0))
+    ran = attach(upstream, tasks.select("run_id", "graph").distinct(), ["run_id"], "inner")
+    from_upstream = attach(attach(ran, into_hubs, ["graph", "src"], "inner"), tasks, ["run_id", *node], "inner")
+    return from_tasks(usual.unionByName(hubs, allowMissingColumns=True)).unionByName(from_upstream)
 
 
 def dependency_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +58,10 @@ def dependency_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = attempts.groupBy(*TASK).agg(F.min("started_at").alias("started_at"))
     successes = attempts.where(F.col("state") == "success").groupBy(*TASK).agg(F.min("ended_at"))
     links = _with_upstream(_in_graphs(starts, spark, data_dir), _edges(spark, data_dir), successes)
+    met_count = F.count_if(F.col("upstream") <= F.col("started_at"))
     waits = links.groupBy(*TASK, "started_at").agg(
-        F.count("*").cast("int").alias("upstream_count"),
-        (F.count("*") - F.count_if(F.col("upstream") <= F.col("started_at"))).cast("int").alias("unmet_count"),
+        F.sum("edge_count").cast("int").alias("upstream_count"),
+        (F.sum("edge_count") - met_count).cast("int").alias("unmet_count"),
         F.max("upstream").alias("ready_at"),
     )
     wait = F.when(F.col("unmet_count") == 0, seconds_between("ready_at", "started_at").cast("double"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.times import DAY, HOUR, seconds_between
-from runledger.operators.intervals import overlap_levels, split_at_slots
+from runledger.operators.intervals import overlap_levels, split_at_slots, split_weighted
 from runledger.sources.tables import read_table
 from runledger.workspace import checkpointed
 
@@ -51,9 +51,9 @@ def overall_concurrency_by_hour(spark: SparkSession, data_dir: str, limit: int =
 
     Attempts are cut at midnight, so every day is swept on its own.
     """
-    attempts = read_table(spark, data_dir, "task_attempts")
-    pieces = split_at_slots(attempts, "started_at", "ended_at", DAY, "day")
-    load = overlap_levels(pieces, ["day"], "started_at", "ended_at")
+    attempts = read_table(spark, data_dir, "task_attempts").select("started_at", "ended_at", F.lit(1).alias("tasks"))
+    pieces = split_weighted(attempts, "started_at", "ended_at", DAY, "day", ["tasks"])
+    load = overlap_levels(pieces, ["day"], "started_at", "ended_at", "tasks")
     task_seconds = F.sum(F.col("active").cast("decimal(12,0)") * seconds_between("since", "until"))
     return split_at_slots(load, "since", "until", HOUR, "hour_start").groupBy("hour_start").agg(
         F.max("active").alias("peak_tasks"),

@@ -118,6 +118,14 @@ def test_an_interval_that_ends_at_midnight_has_no_piece_after_it():
     assert sorted_rows(pieces) == [(at(1, hours=23), at(2), at(1)), (at(2), at(3), at(2))]
 
 
+def test_long_intervals_are_added_up_before_they_are_cut():
+    rows = [(at(1, seconds=second), at(30, hours=1), 1) for second in range(99)]
+    spans = frame("a timestamp_ntz, b timestamp_ntz, n int", rows)
+    pieces = intervals.split_weighted(spans, "a", "b", timedelta(days=1), "day", ["n"])
+    assert pieces.count() == 99 + 28 + 99
+    assert sorted_rows(pieces.groupBy("day").sum("n")) == [(at(number), 99) for number in range(1, 31)]
+
+
 def test_a_user_function_gets_each_whole_group_in_order(configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
 

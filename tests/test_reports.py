@@ -9,6 +9,7 @@ from runledger.operators.ordered import OrderedGroups
 from runledger.plans.catalog import reports
 from runledger.plans.clusters import sql as clusters
 from runledger.plans.graphs import sql as graphs
+from runledger.plans.graphs.execution import HUB_EDGES
 from runledger.plans.loads import sql as loads
 from runledger.plans.logs import sql as logs
 from runledger.plans.objects import sql as objects
@@ -16,6 +17,7 @@ from runledger.plans.runs import sql as runs
 from runledger.plans.schedules import sql as schedules
 from runledger.plans.steps import sql as steps
 from tests.compare import assert_matches_sql, plan_of
+from tests.samples import at
 
 REPORTS = reports()
 
@@ -130,3 +132,28 @@ def test_splitting_and_session_settings_change_nothing(spark, awkward_dir, tiny_
 @pytest.mark.parametrize("name", sorted(ESTIMATED))
 def test_estimates_of_nothing_are_empty(spark, empty_dir, name):
     assert REPORTS[name](spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["dependency_wait_times", "run_critical_path"])
+def test_a_hub_task_is_reached_from_the_upstream_tasks_that_ran(spark, tables, name):
+    leaves = [f"leaf{number}" for number in range(HUB_EDGES + 1)]
+    edges = [{"workflow_id": 1, "src_task": src, "dst_task": "hub"} for src in leaves]
+    edges.append({"workflow_id": 1, "src_task": "hub", "dst_task": "last"})
+    attempts = [
+        {"attempt_id": 1000 * run_id + turn, "run_id": run_id, "task_id": task, "state": "success"}
+        | {"started_at": at(minutes=turn), "ended_at": at(minutes=turn, seconds=30)}
+        for run_id, ran in enumerate([leaves, leaves[:5], []])
+        for turn, task in enumerate([*ran, "hub", "last"])
+    ]
+    run_rows = [{"run_id": run_id, "workflow_id": 1, "started_at": at()} for run_id in range(3)]
+    data_dir = tables(task_edges=edges, task_attempts=attempts, workflow_runs=run_rows)
+    assert_matches_sql(REPORTS[name](spark, data_dir), data_dir, EXACT[name])
+
+
+@pytest.mark.parametrize("name", ["package_pin_changes", "cluster_request_problems"])
+def test_very_long_package_lists_are_no_trouble(spark, tables, name):
+    pins = [{"name": f"p{number}", "version": "1"} for number in range(50_000)]
+    specs = [{"pinned": pins}, {"pinned": [*pins, {"name": "p7", "version": "2"}]}]
+    run_rows = [{"run_id": n, "workflow_id": 1, "started_at": at(), "cluster_spec": specs[n]} for n in (0, 1)]
+    [row] = REPORTS[name](spark, tables(workflow_runs=run_rows)).collect()
+    assert row.run_id == 1 and "p7" in tuple(row)
