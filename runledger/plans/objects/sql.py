@@ -58,6 +58,7 @@ PUBLISHED_OBJECTS = """
 WITH named AS (
     SELECT *, bucket || '/' || object_key AS destination,
            CASE WHEN list_has_any(string_split(destination, '/'), ['', '.', '..']) THEN 'unsafe'
+                WHEN strlen(destination) > 4095 OR contains(destination, chr(0)) THEN 'failed'
                 WHEN list_max([strlen(name) FOR name IN string_split(destination, '/')]) > 255 THEN 'failed'
            END AS problem
     FROM stored_objects

@@ -60,7 +60,8 @@ def test_blocks_hold_every_line_once_and_know_its_number(spark, tmp_path, block_
 
 
 def test_publishing_writes_safe_names_and_nothing_else(spark, tmp_path):
-    refused = {"../../escape": "unsafe", "/absolute": "unsafe", "x/./y": "unsafe", "a/b": "failed", "n" * 256: "failed"}
+    refused = dict.fromkeys(["../../escape", "/absolute", "x/./y"], "unsafe")
+    refused |= dict.fromkeys(["a/b", "n" * 256, "deep/" * 1000 + "x", "nul\0"], "failed")
     objects = frame(OBJECTS, [*(("b", *item) for item in FILES.items()), *(("b", key, b"x") for key in refused)])
     expected = [
         *(("b", key, "published", *described(content)) for key, content in FILES.items()),
