@@ -7,6 +7,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runledger.session import overridden
+
+# Once a working table is written, nothing needs the shuffles behind it, so their disk space is given back at once.
+_WORKING_TABLE_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session without one falls back to a temporary folder."""
@@ -37,7 +45,8 @@ def materialized(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_folder(spark, label)
-    table = replace_table(df, folder)
+    with overridden(spark, _WORKING_TABLE_CONF):
+        table = replace_table(df, folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return table
