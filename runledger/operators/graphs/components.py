@@ -2,36 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.operators.grouped import map_rows
 from runledger.operators.joins import attach
-from runledger.session import MAX_TASK_EDGES
 from runledger.workspace import materialized
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows `(node, component)` for links `(src, dst)`. A component is named by one of its nodes.
 
-    Nodes without a link to another node are left out. Each pass merges every node into the neighbour that
-    ranks first in a fresh pseudo-random order, which shrinks the graph by a constant share on average, so even
-    a long chain needs only logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). Once few enough links are left, one task joins them up.
+    Nodes without a link to another node are left out. Each pass of joins merges every node into its best-linked
+    neighbour, so a star goes in one pass. Ties are broken in a fresh pseudo-random order, which shrinks a chain
+    by a constant share on average, so it needs only logarithmically many passes (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
     links, merges = _between_different_nodes(links, "src", "dst"), []
-    while links.count() > MAX_TASK_EDGES.value(links.sparkSession):
-        seed = F.lit(len(merges))
-        ranked = (F.struct(F.xxhash64(seed, end).alias("rank"), F.col(end).alias("id")) for end in ("src", "dst"))
-        ends = links.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("leader"))
-        merge = materialized(ends.groupBy("node").agg(F.min("leader")["id"].alias("component")), "merges")
+    while not links.isEmpty():
+        merge = materialized(_leaders(links, seed=len(merges)), "merges")
         merges.append(merge)
         moved = attach(attach(links, merge.toDF("src", "left"), ["src"]), merge.toDF("dst", "right"), ["dst"])
         links = _between_different_nodes(moved, "left", "right")
 
-    components = map_rows(links.coalesce(1), _union_find, links.toDF("node", "component").schema)
+    components = merges.pop() if merges else links.toDF("node", "component")
     for merge in reversed(merges):
         resolved = attach(merge, components.toDF("component", "final"), ["component"])
         components = resolved.select("node", F.coalesce("final", "component").alias("component"))
@@ -44,14 +37,10 @@ def _between_different_nodes(links: DataFrame, one: str, other: str) -> DataFram
     return materialized(undirected.distinct(), "links")
 
 
-def _union_find(links: Iterator[tuple]) -> Iterator[tuple]:
-    parents = {}
-
-    def root(node: object) -> object:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node], node = parents[parent], parents[parent]
-        return node
-
-    for one, other in links:
-        parents[root(one)] = root(other)
-    return ((node, root(node)) for node in parents)
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """For every node, whichever of itself and its neighbours has the most links."""
+    neighbours = links.toDF("node", "leader").union(links.select("dst", "src"))
+    degrees = neighbours.groupBy("leader").count()
+    offers = attach(neighbours, degrees, ["leader"]).unionByName(degrees.withColumn("node", F.col("leader")))
+    rank = F.struct("count", F.xxhash64(F.lit(seed), "leader"), "leader")
+    return offers.groupBy("node").agg(F.max(rank)["leader"].alias("component"))
