@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from runledger.llm.arrays import binary_column, bounded_batches, enumerate_runs, flat_bytes, offsets_of, run_offsets
+from runledger.llm.arrays import binary_column, bounded_batches, enumerate_runs, flat_bytes, offsets_of
 from runledger.llm.documents import spread, whole_text
 
 # Token ids travel as binary values of little-endian unsigned 32-bit numbers.
 TOKEN_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 4 << 20
-_ENCODE_BYTES = 64 << 10
+_BATCH_BYTES = 8 << 20
 _CACHE_BYTES, _CACHE_ENTRY_BYTES = 128 << 20, 130
 
+# Latin or Cyrillic letters after at most one space, which a byte-level tokenizer hands to its merges in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+# Such a tokenizer names the bytes that are not visible in Latin-1 by the characters from 256 on.
+_BYTE_NAMES = {byte: byte for byte in range(256)}
+_BYTE_NAMES |= {byte: 256 + rank for rank, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
     """One row per piece: `doc_id`, `piece` from 0, `start` in its document, `length` and the binary `ids`.
@@ -61,9 +67,10 @@ class WordCachingEncoder:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+            and all(map(_is_self_contained, added))
         )
-        self._tokenizer, self._cache, self._cached_bytes = tokenizer, {}, 0
+        self._tokenizer, self._merge_bytes = tokenizer, tokenizer.model.tokenize
+        self._cache, self._cached_bytes = {}, 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets that bound each text's."""
@@ -79,31 +86,37 @@ class WordCachingEncoder:
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         if self._cached_bytes > _CACHE_BYTES:
             self._cache, self._cached_bytes = {}, 0
-        unknown = [word for word in words if word not in self._cache]
-        starts = offsets_of(np.fromiter(map(len, unknown), np.int64))
-        for first, last in pairwise(run_offsets(starts[:-1] // _ENCODE_BYTES)):
-            self._learn(unknown[first:last])
-        return [self._cache[word] for word in words]
+        return [ids or self._learn(word) for word, ids in zip(words, map(self._cache.get, words), strict=True)]
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._cuts_words and _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._merge_bytes(word.decode("latin-1").translate(_BYTE_NAMES))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        self._cache[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        self._cached_bytes += len(word) + len(packed) + _CACHE_ENTRY_BYTES
+        return packed
+
 
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_TYPE.itemsize
-        self._cache.update(zip(words, (ids[first:last] for first, last in pairwise(bounds.tolist())), strict=True))
-        self._cached_bytes += len(ids) + sum(map(len, words)) + len(words) * _CACHE_ENTRY_BYTES
+def _is_self_contained(token: AddedToken) -> bool:
+    """Whether an added token is matched without regard to its surroundings, is never cut, and is no plain word."""
+    looks_around = token.lstrip or token.rstrip or token.single_word
+    return not (looks_around or re.search(r"[\s.,]", token.content) or _PLAIN_WORD.fullmatch(token.content))
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks each space or line feed after a character that is certainly not white space.
+    """Marks each point or comma after an ASCII letter, and each space or line feed after a visible character.
 
     All white space outside ASCII begins with one of the bytes C2, E1, E2 and E3.
     """
-    is_end = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n"))) + 3
+    is_end, rest = np.zeros(len(data) + 1, bool), data[3:]
+    spaces = np.flatnonzero((rest == ord(" ")) | (rest == ord("\n"))) + 3
     last, second, third = data[spaces - 1], data[spaces - 2], data[spaces - 3]
-    may_be_blank = (last <= ord(" ")) | (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
-    is_end[spaces[~may_be_blank]] = True
+    is_end[spaces] = (last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    stops = np.flatnonzero((rest == ord(".")) | (rest == ord(","))) + 3
+    lowered = data[stops - 1] | 0x20
+    is_end[stops] = (lowered >= ord("a")) & (lowered <= ord("z"))
     return is_end
 
 
