@@ -27,7 +27,7 @@ def fit_quality_classifier(
     max_examples: int = 20_000,
     trees: int = 30,
     depth: int = 3,
-    penalty: float = 5e-4,
+    penalty: float = 0.05,
     seed: int = 0,
 ) -> RuleEnsemble:
     """Fit rules over `text_statistics` to the `labelled_texts`. Print the result to read its rules.
@@ -36,11 +36,11 @@ def fit_quality_classifier(
     `penalty` leaves fewer rules. Without labels every text scores 0.5.
     """
     texts = labelled_texts(spread(docs), labels, max_examples, seed)
-    measured = texts.select("quality", once(text_statistics(F.col("text"))).alias("statistics")).distinct()
-    examples = measured.orderBy(uniform(seed, "quality", "statistics")).limit(max_examples).toArrow()
-    statistics = examples["statistics"]
-    columns = {field.name: values.to_numpy() for field, values in zip(statistics.type, statistics.flatten(), strict=True)}
-    return fit_rule_ensemble(columns, examples["quality"].to_numpy(), trees, depth, penalty, seed)
+    measured = texts.select("quality", once(text_statistics(F.col("text"))).alias("statistics"))
+    distinct = measured.select("quality", "statistics.*").distinct()
+    examples = distinct.orderBy(uniform(seed, *distinct.columns)).limit(max_examples).toArrow()
+    statistics = {name: examples[name].to_numpy() for name in examples.column_names[1:]}
+    return fit_rule_ensemble(statistics, examples["quality"].to_numpy(), trees, depth, penalty, seed)
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:

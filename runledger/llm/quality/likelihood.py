@@ -99,8 +99,9 @@ def apply_quality_rules(docs: DataFrame, ratio: LikelihoodRatio, limits: Quality
 
     is_short = F.col("n_words") < limits.min_words
     is_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
-    measured = with_fields(spread(docs), let(words_of(text), measure)).withColumn("base_failed", is_short | is_repetitive)
-    return measured.withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= limits.min_log_ratio))
+    failed, is_likely = is_short | is_repetitive, F.col("log_ratio") >= limits.min_log_ratio
+    measured = with_fields(spread(docs), let(words_of(text), measure))
+    return measured.withColumns({"base_failed": failed, "kept": ~failed & is_likely})
 
 
 def _buckets(words: Column, buckets: int) -> Column:

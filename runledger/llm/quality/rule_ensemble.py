@@ -59,7 +59,10 @@ class RuleEnsemble:
 def fit_rule_ensemble(
     statistics: dict[str, np.ndarray], labels: np.ndarray, trees: int, depth: int, penalty: float, seed: int
 ) -> RuleEnsemble:
-    """Learn from examples with labels 0 and 1. Unless both occur, the model is their smoothed share alone."""
+    """Learn from examples with labels 0 and 1. Unless both occur, the model is their smoothed share alone.
+
+    A rule's weight costs `penalty` over the root of the number of examples, as noise falls; longer rules cost more.
+    """
     positives = int(labels.sum())
     prior = math.log((positives + 1) / (len(labels) - positives + 1))
     if positives in (0, len(labels)):
@@ -68,7 +71,7 @@ def fit_rule_ensemble(
     paths = sorted(_boosted_paths(statistics, labels, prior, trees, depth, np.random.default_rng(seed)), key=len)
     rules = list({np.packbits(_holds(path, statistics)).tobytes(): path for path in reversed(paths)}.values())
     features = np.array([np.ones(len(labels), bool), *(_holds(rule, statistics) for rule in rules)])
-    penalties = penalty * np.array([0, *(1 + 0.25 * (len(rule) - 1) for rule in rules)])
+    penalties = penalty / math.sqrt(len(labels)) * np.array([0, *(1 + 0.25 * (len(rule) - 1) for rule in rules)])
     intercept, *weights = lasso_logistic(features.T, labels, penalties).tolist()
     return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights, strict=True) if weight})
 

@@ -67,7 +67,7 @@ def text_statistics(text: Column) -> Column:
     """A struct of numbers that describe a text's form and not its language. All are 0 for an empty text."""
 
     def describe(words: Column, lines: Column) -> Column:
-        n_words, n_chars = F.size(words), F.length(text)
+        n_words, n_bytes = F.size(words), F.octet_length(text)
         statistics = {
             "n_words": n_words,
             "mean_word_chars": _ratio(word_chars(words), n_words),
@@ -75,9 +75,9 @@ def text_statistics(text: Column) -> Column:
             "duplicate_word_share": _ratio(duplicates(words), n_words),
             "duplicate_line_share": _ratio(duplicates(lines), F.size(lines)),
             "short_word_share": _ratio(F.size(F.filter(words, lambda word: F.octet_length(word) <= 3)), n_words),
-            "capital_share": _ratio(chars_of_class(text, r"\p{Lu}"), n_chars),
-            "digit_share": _ratio(chars_of_class(text, "0-9"), n_chars),
-            "symbol_share": _ratio(chars_of_class(text, SYMBOLS), n_chars),
+            "capital_share": _ratio(chars_of_class(text, r"\p{Lu}"), n_bytes),
+            "digit_share": _ratio(chars_of_class(text, "0-9"), n_bytes),
+            "symbol_share": _ratio(chars_of_class(text, SYMBOLS), n_bytes),
             "stops_per_word": _ratio(chars_of_class(text, ".!?"), n_words),
         }
         return F.struct(*(value.cast("double").alias(name) for name, value in statistics.items()))
