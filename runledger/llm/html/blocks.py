@@ -18,7 +18,7 @@ _BLOCK_TAGS = frozenset(
     "table tbody td tfoot th thead tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_TAGS_WITHOUT_PROSE = "audio button canvas iframe noframes noscript script select style svg template textarea title video"
+_OPAQUE_TAGS = "audio|button|canvas|iframe|noframes|noscript|script|select|style|svg|template|textarea|title|video"
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY["tr"] = ("td", "th", "tr")
@@ -26,7 +26,7 @@ _ENDED_BY["tr"] = ("td", "th", "tr")
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
     rf"""(?P<text>[^<]++)
-    | <(?P<opaque>{"|".join(_TAGS_WITHOUT_PROSE.split())})(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=opaque)\s*+>|\Z)
+    | <(?P<opaque>{_OPAQUE_TAGS})(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=opaque)\s*+>|\Z)
     | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?
     | <!--.*?(?:-->|\Z) | <[!?/][^>]*+>?
     | (?P<stray><)""",
@@ -94,7 +94,7 @@ class _PageBuilder:
                 self._close(self._top.box.tag)
         elif tag == "br":
             self._parts.append(" ")
-        if tag not in _VOID_TAGS and (is_block or not attributes.endswith(("/", " /")) or tag == "a"):
+        if tag not in _VOID_TAGS and (is_block or not attributes.endswith("/") or tag == "a"):
             element = Element(tag, attributes, self._top, self._top.box)
             if is_block:
                 element.box = element

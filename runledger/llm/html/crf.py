@@ -17,7 +17,7 @@ from runledger.llm.arrays import enumerate_runs
 
 Chain = Sequence[Sequence[str]]
 
-_LEARNING_RATE = 0.2
+_LEARNING_RATE = 0.3
 
 
 @dataclass(frozen=True)
@@ -62,11 +62,11 @@ class ChainLikelihood:
         """By the forward-backward algorithm: a gradient is the expected count less the observed one."""
         scores = np.zeros((len(self._labels), 2))
         scores[:, 1] = np.bincount(self._items, weights[self._features], len(scores))
-        forward, backward = scores.copy(), np.zeros_like(scores)
+        forward, backward, factors = scores.copy(), np.zeros_like(scores), np.exp(transitions)
         for items in self._by_place:
-            forward[items] += np.logaddexp.reduce(forward[items - 1, :, None] + transitions, axis=1)
+            forward[items] += _log_product(forward[items - 1], factors)
         for items in reversed(self._by_place):
-            backward[items - 1] = np.logaddexp.reduce(transitions + (scores[items] + backward[items])[:, None], axis=2)
+            backward[items - 1] = _log_product(scores[items] + backward[items], factors.T)
         log_totals = np.logaddexp.reduce(forward[self._lasts], axis=1)
         backward -= log_totals[self._chains, None]
 
@@ -79,7 +79,7 @@ class ChainLikelihood:
 
 
 def train_chain_model(
-    chains: Sequence[Chain], labels: Sequence[Sequence[bool]], steps: int = 100, ridge: float = 0.5
+    chains: Sequence[Chain], labels: Sequence[Sequence[bool]], steps: int = 80, ridge: float = 0.5
 ) -> ChainModel:
     """Maximise the likelihood of `labels`, less `ridge / 2` times the sum of the squared weights."""
     likelihood = ChainLikelihood(chains, labels)
@@ -90,3 +90,9 @@ def train_chain_model(
         penalised = [gradient + ridge * values for gradient, values in zip(gradients, parameters, strict=True)]
         optimizer.step(penalised, _LEARNING_RATE * min(1, 2 * (1 - step / steps)))
     return ChainModel(dict(zip(likelihood.names, parameters[0].tolist(), strict=True)), parameters[1].tolist())
+
+
+def _log_product(logs: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """`log(exp(logs) @ factors)` without overflow."""
+    peaks = np.maximum(logs[:, :1], logs[:, 1:])
+    return np.log(np.exp(logs - peaks) @ factors) + peaks

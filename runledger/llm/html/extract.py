@@ -24,7 +24,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 2000, seed: int = 0) ->
     """
     examples = bounded_sample(labelled.select("html", "main_text").dropna(), max_pages, seed)
     chains, labels = [], []
-    for html, wanted_text in examples.toLocalIterator():
+    for html, wanted_text in examples.collect():
         page = parse_page(html)
         chains.append(block_features(page))
         labels.append(_block_labels(page.blocks, wanted_text))

@@ -86,19 +86,24 @@ def _cues(element: Element) -> tuple[set[str], bool]:
     furniture, is_content = {element.tag} & _FURNITURE_TAGS, element.tag in _CONTENT_TAGS
     if element.attributes and element.tag not in ("html", "body"):
         words = {word.lower() for name in _NAMING.findall(element.attributes) for word in _NAME_WORD.findall(name)}
-        furniture |= words & _FURNITURE_WORDS | ({"hidden"} if _HIDING.search(element.attributes) else set())
-        is_content |= not words.isdisjoint(_CONTENT_WORDS)
+        is_named_content = not words.isdisjoint(_CONTENT_WORDS)
+        # The other classes of an article that is also named as one list its author, its tags and the like.
+        if not (is_content and is_named_content):
+            furniture |= words & _FURNITURE_WORDS
+        if _HIDING.search(element.attributes):
+            furniture.add("hidden")
+        is_content |= is_named_content
     return furniture, is_content
 
 
 def _wrappers(page: Page) -> set[Element]:
-    """Elements around a headline and most of the text. A form or a class such as `has-sidebar` may wrap a page."""
+    """Elements around a headline or `main` and most of the text, as a form or a class `has-sidebar` can be."""
     chars, headed = Counter(), set()
     for block in page.blocks:
         chars[block.element] += _own_chars(block) if block.element.box.tag != "h1" else 0
     for element in reversed(page.elements):
         chars[element.parent] += chars[element]
-        if element.tag == "h1" or element in headed:
+        if element.tag in ("h1", "main") or element in headed:
             headed.add(element.parent)
     return {element for element in headed if element and element.tag != "header" and chars[element] > chars[None] / 2}
 
