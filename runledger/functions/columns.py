@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def as_struct(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -32,9 +37,10 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def element(values: ColumnOrName, index: int) -> Column:
+def element(values: ColumnOrName, index: int | Column) -> Column:
     """The array element at a Python index (0 is the first, -1 the last), or null if there is none."""
-    return F.try_element_at(values, F.lit(index + 1 if index >= 0 else index))
+    index = F.lit(index)
+    return F.try_element_at(values, F.when(index >= 0, index + 1).otherwise(index))
 
 
 def money_total(amount: ColumnOrName) -> Column:

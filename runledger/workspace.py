@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runledger.functions.columns import column_named
 from runledger.session import overridden
 
 # Once a working table is written, nothing needs the shuffles behind it, so their disk space is given back at once.
@@ -56,4 +57,4 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None) ->
     """Write `df` as the whole Parquet table at `path` and return that table."""
     writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(column_named, df.columns))
