@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.functions.columns import ColumnOrName, as_column, once, or_default
+from runledger.functions.columns import ColumnOrName, as_column, column_named, once, or_default
 
 # Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 WHITE_SPACE = " \t\n\v\f\r"
@@ -82,11 +82,6 @@ def with_fields(df: DataFrame, fields: Column) -> DataFrame:
     return df.withColumns({field: F.col(name)[field] for field in df.schema[name].dataType.names}).drop(name)
 
 
-def column_named(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`{}`".format(name.replace("`", "``")))
-
-
 def unused_name(df: DataFrame, label: str) -> str:
     taken = {name.lower() for name in df.columns}
     return next(name for number in count() if (name := f"_{label}{number}") not in taken)

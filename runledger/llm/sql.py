@@ -12,3 +12,26 @@ WITH texts AS (
 )
 SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, sha256(content) AS text_sha256 FROM grouped
 """
+
+QUALITY_COUNTS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS pos FROM texts
+), windows AS (
+    SELECT doc_id, pos, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS gram
+    FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY pos)
+), repeats AS (
+    SELECT doc_id, unnest([pos, pos + 1, pos + 2]) AS pos
+    FROM (FROM windows WHERE gram IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, gram) > 1)
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       length(regexp_replace(body, '[^#*$%&|<>]', '', 'g')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM texts LEFT JOIN (SELECT doc_id, count(DISTINCT pos) AS covered FROM repeats GROUP BY doc_id) USING (doc_id)
+"""
+
+RECORD_SIZES = "SELECT doc_id, strlen(coalesce(text, '')) + 1 AS size FROM documents"
