@@ -15,10 +15,9 @@ from runledger.workspace import materialized
 def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), tile_shingles: int = TILE_SHINGLES) -> DataFrame:
     """One row per document: its key `doc`, `doc_id`, `class_id`, `class_size` and `kept`.
 
-    A shingle weighs its count in the text times `1 + ln((1 + N) / (1 + n))`, where n of the N distinct texts hold
-    it, so shared boilerplate counts for little. Texts are linked if they share a band of weighted samples and
-    their exact weighted Jaccard similarity reaches the threshold. A class is all that links connect; the member
-    with the smallest id names it and is kept.
+    A shingle weighs its count in the text times its IDF over all distinct texts, so shared boilerplate counts for
+    little. Texts are linked if they share a band of weighted samples and their exact weighted Jaccard similarity
+    reaches the threshold. A class is all that links connect; the member with the smallest id names it and is kept.
 
     Words are compared as they are. A text with fewer words than a shingle is one shingle, so null, empty and blank
     texts form one class. Rows that repeat both id and text count as one document.

@@ -48,17 +48,26 @@ class Likeness:
 
     A pair of similarity s shares a band with probability `1 - (1 - s ** band_samples) ** bands`; by default that
     is 0.9999 at the threshold.
+
+    IDF is there to discount boilerplate, but it would also discount the very shingles that make a large family of
+    near copies alike. So all counts are smoothed by `common_share` of the corpus, and rarer shingles weigh about
+    the same, whatever the size of the corpus.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     bands: int = 24
     band_samples: int = 5
+    common_share: float = 0.01
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_samples) < 1:
             raise ValueError(f"the threshold must lie in (0, 1] and all counts must be positive: {self}")
 
+    def idf(self, frequencies: np.ndarray, n_texts: int) -> np.ndarray:
+        smoothing = 1 + self.common_share * n_texts
+        return 1 + np.log((n_texts + smoothing) / (frequencies + smoothing))
+
 
 class _Postings(NamedTuple):
     """Which text of a block holds which shingle how often, sorted by shingle."""
@@ -166,7 +175,7 @@ def _weigh(block: pa.Table, answers: pa.Table, n_texts: int, likeness: Likeness)
     shingles, texts, repeats = _postings(block, likeness.shingle_words)
     counts = flat_bytes(answers.sort_by("range")["counts"])[0].view(np.float32)
     frequencies = np.repeat(counts, np.diff(run_offsets(shingles)))
-    weights = (repeats * (1 + np.log((1 + n_texts) / (1 + frequencies)))).astype(np.float32)
+    weights = (repeats * likeness.idf(frequencies, n_texts)).astype(np.float32)
     totals = np.bincount(texts, weights)
     is_candidate = np.bincount(texts, weights * (frequencies > 1)) >= (likeness.threshold - ROUNDING) * totals
 
