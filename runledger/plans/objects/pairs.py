@@ -14,6 +14,8 @@ from runledger.operators.joins import attach
 from runledger.sources.tables import read_table
 
 OBJECT = ("bucket", "object_key")
+# How many parts a stored table of objects has, unless its creator says otherwise. Each is rewritten on its own.
+OBJECT_PARTITIONS = 8
 PAIR_ORDER = ("ts", "upload_id", "pos")
 # With this file type a payload is the content itself; with any other it is the path of a local file.
 INLINE_FILE_TYPE = "str"

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from runledger.functions.columns import or_default
 from runledger.functions.object_keys import object_path
 from runledger.operators.joins import attach, matching
-from runledger.plans.objects.pairs import OBJECT, PAIR_ORDER, all_pairs, describe_contents, upload_pairs
-from runledger.sources.keyed_table import KeyedTable
+from runledger.plans.objects.pairs import (
+    OBJECT,
+    OBJECT_PARTITIONS,
+    PAIR_ORDER,
+    all_pairs,
+    describe_contents,
+    upload_pairs,
+)
+from runledger.sources.keyed_table import KeyedTable, by_hash
 from runledger.sources.objects import publish_objects
 from runledger.sources.tables import empty_table, read_table
 from runledger.workspace import materialized, new_folder
@@ -29,8 +36,8 @@ class ObjectTable:
     a request has either been applied in full or not at all.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _OBJECT_SCHEMA, OBJECT)
+    def __init__(self, spark: SparkSession, path: str, partitions: int = OBJECT_PARTITIONS):
+        self._table = KeyedTable(spark, path, _OBJECT_SCHEMA, OBJECT, by_hash(OBJECT, partitions))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -58,7 +65,7 @@ class ObjectTable:
         fresh = attach(requests, applied, ["upload_id"], "left_anti")
         pairs = materialized(_checked_pairs(fresh, files), "upload-pairs")
         valid = pairs.where(F.col("reason").isNull())
-        stored = self.read()
+        stored = self._table.read(near=valid)
         outcomes = materialized(_outcomes(valid, matching(stored, valid, OBJECT)), "upload-outcomes")
 
         is_written = F.col("winner").isNotNull()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -29,3 +31,16 @@ class Folder:
     def mark(self, name: str) -> None:
         """Create an empty file, and fail if it is already there."""
         self._files.create(self._path_of(self._path, name), False).close()
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, and fail if it is already there."""
+        with closing(self._files.create(self._path_of(self._path, name), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._path_of(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()

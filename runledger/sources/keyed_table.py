@@ -1,70 +1,93 @@
-"""A Parquet table with one row per key, changed by all-or-nothing commits."""
+"""A partitioned Parquet table with one row per key, changed by all-or-nothing commits."""
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runledger.functions.columns import ColumnOrName, as_struct
+from runledger.functions.columns import ColumnOrName, as_struct, or_default
 from runledger.operators.keyed import latest_per_key, overlay, winning_updates
 from runledger.sources.folders import Folder
 from runledger.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
-_FULL, _CHANGES = "full", "changes"
+# Less than this in changes is cheaper to read than to fold in.
+_MIN_FOLDED_BYTES = 32 << 20
+
+
+class _Layer(NamedTuple):
+    folder: str
+    size: int
+
+
+def by_id_range(column: str, ids: int = 1 << 24) -> str:
+    """A partitioning for keys that count up, so that recent rows share a few partitions."""
+    return f"{column} div {ids}"
+
+
+def by_month(column: str) -> str:
+    return f"year({column}) * 100 + month({column})"
+
+
+def by_hash(columns: Sequence[str], partitions: int) -> str:
+    """A partitioning for keys without any order. It spares reads only for batches of fewer keys than partitions."""
+    return f"pmod(xxhash64({', '.join(columns)}), {partitions})"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at `path`. It expects one writer at a time.
+    """The table at `path`, partitioned by an integer SQL expression over its key. It expects one writer at a time.
 
-    A commit is a new folder that counts once its empty marker exists under `_commits`, so a stop leaves the
-    old table or the new one. A commit holds only the changed rows, which readers lay over the last full copy;
-    after `max_change_sets` of them the next commit is a full copy again. Nothing is ever overwritten or removed.
+    A commit is a new folder that counts once its empty marker exists under `_commits`, so a stop leaves the old
+    table or the new one. It holds only the changed rows, which readers lay over their partition's last full copy.
+    A partition is copied afresh when its changes reach half its size, or number more than `max_change_sets`.
+    Nothing is ever overwritten or removed; `superseded_folders` tells what may be.
     """
 
     spark: SparkSession
     path: str
     schema: str | StructType
     key: Sequence[str]
+    partitioning: str
     max_change_sets: int = 16
 
     def commit_count(self) -> int:
         return len(self._commits())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later commits do not change the returned frame."""
-        live = [self._read(self.schema, "rows", commit) for commit in self._live_commits()]
-        if len(live) <= 1:
-            return live[0] if live else empty_table(self.spark, self.schema)
-        full, *changes = live
-        if len(changes) == 1:
-            return overlay(full, changes[0], self.key)
-        numbered = (rows.withColumn("_commit", F.lit(number)) for number, rows in enumerate(changes))
-        newest = latest_per_key(reduce(DataFrame.unionByName, numbered), self.key, ["_commit"])
-        return overlay(full, newest.drop("_commit"), self.key)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or only the partitions that the keys of `near` fall in. Later commits don't show."""
+        partitions = self._partitions()
+        if near is not None and len(partitions) > 1:
+            touched = {str(row.part) for row in near.select(self._part()).distinct().collect()}
+            partitions = {part: layers for part, layers in partitions.items() if part in touched}
+        return self._resolve(partitions.values())
 
     def put(self, rows: DataFrame, **journals: DataFrame) -> None:
         """Insert or replace `rows`, which have one row per key.
 
         Each keyword appends a frame to the journal of that name, in the same commit.
         """
-        rows = rows.select(*as_struct(self.schema).names)
-        kind = _CHANGES if 0 < len(self._live_commits()) <= self.max_change_sets else _FULL
-        if kind == _FULL:
-            rows = overlay(self.read(), rows, self.key)
-        commit = f"{self.commit_count():010d}-{uuid.uuid4().hex[:12]}-{kind}"
-        for name, frame in {"rows": rows, **journals}.items():
+        commit, partitions = f"{self.commit_count():010d}-{uuid.uuid4().hex[:12]}", self._partitions()
+        for part, layer in self._write(rows, f"{commit}/rows").items():
+            partitions.setdefault(part, []).append(layer)
+        if due := [layers for layers in partitions.values() if self._is_due(layers)]:
+            partitions |= {part: [layer] for part, layer in self._write(self._resolve(due), f"{commit}/full").items()}
+        for name, frame in journals.items():
             frame.write.parquet(f"{self.path}/{commit}/{name}")
-        Folder(self.spark, f"{self.path}/_commits").mark(commit)
+        manifest = json.dumps({"partitioning": self.partitioning, "partitions": partitions})
+        self._folder(commit).write_text("manifest.json", manifest)
+        self._folder("_commits").mark(commit)
         log.info("committed %s to %s", commit, self.path)
 
     def merge(self, updates: DataFrame, order: Sequence[ColumnOrName], replace: bool = True) -> None:
@@ -72,20 +95,61 @@ class KeyedTable:
 
         With `replace` off, an update for a stored key raises AlreadyExistsError and the table stays as it is.
         """
-        self.put(winning_updates(self.read(), updates, self.key, order, replace))
+        self.put(winning_updates(self.read(near=updates), updates, self.key, order, replace))
 
     def journal(self, name: str, schema: str | StructType) -> DataFrame:
         """Everything appended to a journal that every commit of this table writes."""
-        commits = self._commits()
-        return self._read(schema, name, *commits) if commits else empty_table(self.spark, schema)
+        return self._read(schema, [f"{commit}/{name}" for commit in self._commits()])
 
-    def _commits(self) -> list[str]:
-        return Folder(self.spark, f"{self.path}/_commits").names()
+    def superseded_folders(self) -> list[str]:
+        """The folders of rows that the table no longer uses. They can be removed once earlier readers are done."""
+        live = {layer.folder for layers in self._partitions().values() for layer in layers}
+        parents = (f"{commit}/{kind}" for commit in self._commits() for kind in ("rows", "full"))
+        written = (f"{parent}/{name}" for parent in parents for name in self._partition_names(parent))
+        return [f"{self.path}/{folder}" for folder in written if folder not in live]
 
-    def _live_commits(self) -> list[str]:
-        """The last full copy and the changes after it."""
-        commits = self._commits()
-        return commits[max((at for at, commit in enumerate(commits) if commit.endswith(_FULL)), default=0) :]
-
-    def _read(self, schema: str | StructType, name: str, *commits: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{commit}/{name}" for commit in commits))
+    def _commits(self) -> list[str]:
+        return self._folder("_commits").names()
+
+    def _partitions(self) -> dict[str, list[_Layer]]:
+        """Each partition's full copy, followed by its changes."""
+        if not (commits := self._commits()):
+            return {}
+        manifest = json.loads(self._folder(commits[-1]).read_text("manifest.json"))
+        if manifest["partitioning"] != self.partitioning:
+            raise ValueError(f"{self.path} is partitioned by {manifest['partitioning']}, not by {self.partitioning}")
+        return {part: [_Layer(*layer) for layer in layers] for part, layers in manifest["partitions"].items()}
+
+    def _is_due(self, layers: list[_Layer]) -> bool:
+        full, *changes = layers
+        is_heavy = sum(layer.size for layer in changes) >= max(full.size / 2, _MIN_FOLDED_BYTES)
+        return is_heavy or len(changes) > self.max_change_sets
+
+    def _resolve(self, partitions: Iterable[list[_Layer]]) -> DataFrame:
+        levels = [[layer.folder for layer in level if layer] for level in zip_longest(*partitions)]
+        full, *changes = (self._read(self.schema, folders) for folders in levels or [[]])
+        if len(changes) <= 1:
+            return overlay(full, changes[0], self.key) if changes else full
+        numbered = (rows.withColumn("_level", F.lit(number)) for number, rows in enumerate(changes))
+        newest = latest_per_key(reduce(DataFrame.unionByName, numbered), self.key, ["_level"])
+        return overlay(full, newest.drop("_level"), self.key)
+
+    def _read(self, schema: str | StructType, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return reader.parquet(*paths) if paths else empty_table(self.spark, schema)
+
+    def _write(self, rows: DataFrame, parent: str) -> dict[str, _Layer]:
+        parted = rows.select(*as_struct(self.schema).names, self._part()).hint("rebalance", "part")
+        parted.write.partitionBy("part").parquet(f"{self.path}/{parent}")
+        folders = {name.removeprefix("part="): f"{parent}/{name}" for name in self._partition_names(parent)}
+        return {part: _Layer(folder, self._folder(folder).size()) for part, folder in folders.items()}
+
+    def _part(self) -> Column:
+        return or_default(F.expr(self.partitioning).cast("long"), 0).alias("part")
+
+    def _partition_names(self, parent: str) -> list[str]:
+        return [name for name in self._folder(parent).names() if name.startswith("part=")]
+
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.times import HOUR, slot_start
 from runledger.plans.logs.lines import parse_lines
-from runledger.sources.keyed_table import KeyedTable
+from runledger.sources.keyed_table import KeyedTable, by_month
 from runledger.streaming.runner import for_each_batch
 from runledger.streaming.totals import add_to_totals
 
@@ -30,6 +30,7 @@ def hourly_log_counts(logs: DataFrame) -> DataFrame:
 
 def count_log_errors(logs: DataFrame, output_dir: str) -> DataFrame:
     """Keep the hourly counts of a stream of log files in the table `counts`. No file is ever too late."""
-    table = KeyedTable(logs.sparkSession, f"{output_dir}/counts", _COUNTS, ["folder", "hour_start"])
+    key = ["folder", "hour_start"]
+    table = KeyedTable(logs.sparkSession, f"{output_dir}/counts", _COUNTS, key, by_month("hour_start"))
     for_each_batch(logs, lambda batch, batch_id: add_to_totals(table, hourly_log_counts(batch), batch_id), output_dir)
     return table.read()

@@ -18,11 +18,9 @@ def add_to_totals(table: KeyedTable, increments: DataFrame, batch_id: int) -> No
     added = table.commit_count()
     if added not in (batch_id, batch_id + 1):
         raise RuntimeError(f"{table.path} holds {added} batches, but the stream's checkpoint is at batch {batch_id}")
+    if added > batch_id:
+        return
     with cached(increments):
-        if added > batch_id:
-            # Stateful operators before this point save their state only when the batch is computed.
-            increments.count()
-            return
-        both = matching(table.read(), increments, table.key).unionByName(increments)
+        both = matching(table.read(near=increments), increments, table.key).unionByName(increments)
         sums = (F.sum(name).alias(name) for name in increments.columns if name not in table.key)
         table.put(both.groupBy(*table.key).agg(*sums))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.times import epoch_micros
-from runledger.plans.objects.pairs import OBJECT, upload_pairs
-from runledger.sources.keyed_table import KeyedTable
+from runledger.plans.objects.pairs import OBJECT, OBJECT_PARTITIONS, upload_pairs
+from runledger.sources.keyed_table import KeyedTable, by_hash
 from runledger.streaming.runner import for_each_batch
 
 
@@ -17,12 +17,12 @@ def _precedence() -> list[Column]:
     return [F.col("replaces"), *(F.when(F.col("replaces"), part).otherwise(F.bitwise_not(part)) for part in turn)]
 
 
-def track_current_uploads(requests: DataFrame, output_dir: str) -> DataFrame:
+def track_current_uploads(requests: DataFrame, output_dir: str, partitions: int = OBJECT_PARTITIONS) -> DataFrame:
     """Keep each object's current upload in the table `current`, from requests that may arrive in any order.
 
     The winner is a maximum, so neither order nor repeats nor a replayed batch can change it.
     """
     pairs = upload_pairs(requests).select(*OBJECT, "payload", "is_inline", "upload_id", "ts", "pos", "replaces")
-    table = KeyedTable(requests.sparkSession, f"{output_dir}/current", pairs.schema, OBJECT)
+    table = KeyedTable(requests.sparkSession, f"{output_dir}/current", pairs.schema, OBJECT, by_hash(OBJECT, partitions))
     for_each_batch(pairs, lambda batch, _: table.merge(batch, _precedence()), output_dir)
     return table.read().drop("pos", "replaces")

@@ -9,7 +9,7 @@ from runledger.errors import AlreadyExistsError, SchemaMismatchError
 from runledger.sources.batch_table import BatchTable
 from runledger.sources.day_table import DayTable
 from runledger.sources.folders import Folder
-from runledger.sources.keyed_table import KeyedTable
+from runledger.sources.keyed_table import KeyedTable, by_hash, by_id_range
 from runledger.sources.tables import read_table
 from runledger.workspace import new_folder, shared_folder
 from tests.compare import sorted_rows
@@ -28,7 +28,7 @@ def days(spark, tmp_path):
 
 @pytest.fixture
 def keys(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "keys"), KEYS, ["key"], max_change_sets=2)
+    table = KeyedTable(spark, str(tmp_path / "keys"), KEYS, ["key"], by_hash(["key"], 2), max_change_sets=2)
     table.merge(frame(KEYS, [("a", 1), ("a", 0), (None, 1)]), ["seq"])
     return table
 
@@ -75,6 +75,24 @@ def test_merges_stay_right_across_full_copies(keys):
         assert sorted_rows(keys.read()) == [(None, 1), ("a", seq), *((f"k{n}", n) for n in range(2, seq + 1))]
 
 
+def test_a_small_merge_leaves_other_partitions_unread_and_unchanged(spark, tmp_path):
+    schema = "id long, seq int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], by_id_range("id", 10), max_change_sets=1)
+    table.merge(frame(schema, [(1, 0), (2, 0), (11, 0)]), ["seq"])
+    [other] = tmp_path.glob("*/rows/part=1/*.parquet")
+    # Damaged on purpose, so that reading it would fail.
+    content = other.read_bytes()
+    other.write_bytes(bytes(len(content)))
+    for seq in (1, 2):
+        table.merge(frame(schema, [(1, seq)]), ["seq"])
+    other.write_bytes(content)
+    assert sorted_rows(table.read()) == [(1, 2), (2, 0), (11, 0)]
+    assert list(tmp_path.glob("*/*/part=1/*.parquet")) == [other]
+    assert table.superseded_folders() == sorted(map(str, tmp_path.glob("*/rows/part=0")))
+    with pytest.raises(ValueError, match="partitioned by"):
+        KeyedTable(spark, str(tmp_path), schema, ["id"], by_id_range("id", 5)).read()
+
+
 def test_a_stopped_merge_leaves_the_old_table(keys):
     with stopped_at(Folder, "mark"):
         keys.merge(frame(KEYS, [("a", 9), ("lost", 9)]), ["seq"])
