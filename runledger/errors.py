@@ -11,3 +11,7 @@ class SchemaMismatchError(RuntimeError):
 
 class UnresolvedRequestError(RuntimeError):
     """A strict job met a cluster request that it could not complete."""
+
+
+class OverdueInputError(RuntimeError):
+    """A stream got input for a time on which it has already reported."""

@@ -4,17 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger.functions.columns import as_struct
-from runledger.functions.times import day_of
+from runledger.functions.times import day_of, instant
 from runledger.sources.day_table import DayTable
 
 
+@dataclass(frozen=True)
+class Extent:
+    """The days of a batch and its range of one column, which tell what part of a table it can meet."""
+
+    days: frozenset[date]
+    column: str
+    least: int | datetime | None
+    greatest: int | datetime | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str, column: str) -> Extent:
+        days, least, greatest = rows.agg(F.collect_set(day_of(time)), F.min(column), F.max(column)).first()
+        return cls(frozenset(days), column, least, greatest)
+
+    def covers(self) -> Column:
+        """A filter that reaches the scan."""
+        ends = (instant(end) if isinstance(end, datetime) else F.lit(end) for end in (self.least, self.greatest))
+        return F.col(self.column).between(*ends)
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """The table at `path`, partitioned by the day `ds` of the never-null column `time`, then by micro-batch.
@@ -26,6 +46,7 @@ class BatchTable:
     path: str
     schema: str | StructType
     time: str
+    sort_by: str | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self._days.write(rows.withColumns({"ds": day_of(self.time), "batch": F.lit(batch_id)}))
@@ -38,4 +59,4 @@ class BatchTable:
     @property
     def _days(self) -> DayTable:
         schema = StructType([*as_struct(self.schema), *as_struct("ds date, batch bigint")])
-        return DayTable(self.spark, self.path, schema, sub_partitions=["batch"])
+        return DayTable(self.spark, self.path, schema, ["batch"], self.sort_by)

@@ -1,33 +1,23 @@
-"""Streams that are read in the order in which their rows arrived."""
+"""Recognising the rows of a stream that have arrived before, in whatever order they come."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from runledger.functions.times import SECOND, epoch_micros
-
-# How far such a stream may stray from that order, unless a job is told otherwise.
-MAX_DISORDER = timedelta(minutes=10)
 
-
-def with_arrival_clock(stream: DataFrame, arrived_at: str, disorder: timedelta) -> DataFrame:
-    """Add the watermarked column `arrival`.
-
-    The watermark follows arrival time, not event time, so one row dated years ahead makes no other row late.
-    """
-    # A watermark starts in 1970, and would take anything older for late.
-    clocked = stream.withColumn("arrival", F.timestamp_micros(F.greatest(epoch_micros(arrived_at), F.lit(1))))
-    return clocked.withWatermark("arrival", f"{max(disorder // SECOND, 1)} seconds")
+from runledger.operators.joins import attach
+from runledger.sources.batch_table import BatchTable, Extent
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a watermarked stream once, for a query in update mode.
+def not_seen_before(batch: DataFrame, batch_id: int, path: str, row_id: str, arrived_at: str) -> DataFrame:
+    """The rows of a micro-batch whose `row_id` no earlier batch had. The ids are logged in the table at `path`.
 
-    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle, so a flood of them cannot swamp one
-    task. A row is new if all its sightings carry the time of the same micro-batch.
+    Copies share their never-null `arrived_at`, so only the log's files for the batch's own span of time are read.
+    A stream that is roughly in order therefore looks at little of its history, and one that is not is still right.
     """
-    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return sightings.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new")).where("_new").drop("_new")
+    ids = batch.select(row_id, arrived_at)
+    log = BatchTable(batch.sparkSession, path, ids.schema, arrived_at, sort_by=arrived_at)
+    log.append(ids.distinct(), batch_id)
+    if batch_id == 0:
+        return batch
+    extent = Extent.of(ids, arrived_at, arrived_at)
+    return attach(batch, log.read(extent.days, batch_id).where(extent.covers()).select(row_id), [row_id], "left_anti")

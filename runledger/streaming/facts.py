@@ -11,8 +11,8 @@ from runledger.functions.columns import money_total
 from runledger.functions.times import DAY, midnight
 from runledger.operators.daily import daily_rollup
 from runledger.plans.loads.jobs import facts_by_day, with_day
-from runledger.sources.keyed_table import KeyedTable
-from runledger.streaming.arrivals import MAX_DISORDER, first_sightings, with_arrival_clock
+from runledger.sources.keyed_table import KeyedTable, by_month
+from runledger.streaming.arrivals import not_seen_before
 from runledger.streaming.runner import for_each_batch, run_until_caught_up
 from runledger.streaming.totals import add_to_totals
 
@@ -22,27 +22,24 @@ _TOTALS = "ds date, fact_type string, row_count bigint, total_amount decimal(38,
 def load_incrementally(facts: DataFrame, output_dir: str) -> DataFrame:
     """Append every arriving row, unchanged and exactly once, to the table `facts`, partitioned by day."""
     table = facts_by_day(facts.sparkSession, f"{output_dir}/facts")
-    writer = with_day(facts).writeStream.format("parquet").partitionBy("ds").option("path", table.path)
-    run_until_caught_up(writer, output_dir)
+    by_day = with_day(facts).hint("rebalance", "ds")
+    run_until_caught_up(by_day.writeStream.format("parquet").partitionBy("ds").option("path", table.path), output_dir)
     return table.read()
 
 
-def roll_up_days(
-    facts: DataFrame, output_dir: str, grace: timedelta = DAY, disorder: timedelta = MAX_DISORDER
-) -> DataFrame:
-    """Keep rows and amounts per day and type in the table `totals`, from writes arriving in `updated_at` order.
+def roll_up_days(facts: DataFrame, output_dir: str, grace: timedelta = DAY) -> DataFrame:
+    """Keep rows and amounts per day and type in the table `totals`, from writes that may arrive in any order.
 
-    A day closes `grace` after it ends. Whether a write came too late is read from the write itself, so batch
-    boundaries play no part. Copies share their `updated_at`, so only recent writes are remembered to drop them.
+    A day closes `grace` after it ends. Whether a write came too late is read from the write itself, and copies are
+    found among the stored ids, so neither order nor batch boundaries play a part.
     """
     in_time = facts.where(F.col("updated_at") < midnight("ts") + F.lit(DAY + grace))
-    clocked = with_arrival_clock(in_time, "updated_at", disorder)
-    writes = first_sightings(clocked.select("write_seq", "arrival", "ts", "fact_type", "amount"))
-    table = KeyedTable(facts.sparkSession, f"{output_dir}/totals", _TOTALS, ["ds", "fact_type"])
+    table = KeyedTable(facts.sparkSession, f"{output_dir}/totals", _TOTALS, ["ds", "fact_type"], by_month("ds"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        sums = daily_rollup(batch, "ts", ["fact_type"], row_count=F.count("*"), total_amount=money_total("amount"))
+        writes = not_seen_before(batch, batch_id, f"{output_dir}/seen", "write_seq", "updated_at").distinct()
+        sums = daily_rollup(writes, "ts", ["fact_type"], row_count=F.count("*"), total_amount=money_total("amount"))
         add_to_totals(table, sums, batch_id)
 
-    for_each_batch(writes, add, output_dir, mode="update")
+    for_each_batch(in_time.select("write_seq", "updated_at", "ts", "fact_type", "amount"), add, output_dir)
     return table.read()

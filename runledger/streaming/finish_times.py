@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.times import DAY, days_around, on_days, seconds_between
-from runledger.operators.daily import distinct_days
 from runledger.operators.joins import as_of_join, matching
 from runledger.operators.polls import POLL_ORDER, STEP, classify_polls
 from runledger.plans.steps.submissions import submissions
-from runledger.sources.batch_table import BatchTable
-from runledger.sources.keyed_table import KeyedTable
+from runledger.sources.batch_table import BatchTable, Extent
+from runledger.sources.keyed_table import KeyedTable, by_id_range
 from runledger.streaming.runner import cached, for_each_batch
 
 _FINISHES = "result_id bigint, run_id bigint, step_id string, end_state string, elapsed_seconds double"
@@ -24,21 +23,22 @@ def match_finishes(results: DataFrame, polls: DataFrame, output_dir: str, within
 
     Either stream may be any distance ahead, so no watermark could bound the state of a stream-stream join.
     Instead submissions and end polls are logged by day in `events`, and each batch matches again the steps that
-    it touches, on the days around its own.
+    it touches, reading only its own range of runs on the days around its own.
     """
     spark = polls.sparkSession
     with_step = submissions(results).where(F.col("step_id").isNotNull())
     submitted = with_step.select(*STEP, F.col("written_at").alias("ts"), "result_id")
     ends = classify_polls(polls).where(F.col("end_state").isNotNull()).select(*STEP, *POLL_ORDER, "end_state")
     arrivals = submitted.unionByName(ends, allowMissingColumns=True)
-    events = BatchTable(spark, f"{output_dir}/events", arrivals.schema, "ts")
-    finishes = KeyedTable(spark, f"{output_dir}/finishes", _FINISHES, ["result_id"])
+    events = BatchTable(spark, f"{output_dir}/events", arrivals.schema, "ts", sort_by="run_id")
+    finishes = KeyedTable(spark, f"{output_dir}/finishes", _FINISHES, ["result_id"], by_id_range("result_id"))
 
     def match(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as fresh:
             events.append(fresh, batch_id)
-            submit_days = days_around(distinct_days(fresh, "ts"), before=within_days)
-            nearby = events.read(days_around(submit_days, after=within_days))
+            extent = Extent.of(fresh, "ts", "run_id")
+            submit_days = days_around(extent.days, before=within_days)
+            nearby = events.read(days_around(submit_days, after=within_days)).where(extent.covers())
             touched = matching(nearby, fresh, STEP)
             affected = touched.where(F.col("result_id").isNotNull() & on_days("ts", submit_days))
             finishes.put(_first_ends(affected, touched.where(F.col("poll_id").isNotNull()), within_days * DAY))

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from runledger.functions.times import HOUR, seconds_between, slot_start
 from runledger.functions.verdicts import HTTP_OK
-from runledger.operators.daily import distinct_days
-from runledger.operators.joins import matching
 from runledger.operators.polls import parse_responses
 from runledger.plans.steps.timelines import POLL_INTERVAL_SECONDS
 from runledger.sources.batch_table import BatchTable
-from runledger.sources.keyed_table import KeyedTable
+from runledger.sources.keyed_table import KeyedTable, by_month
+from runledger.streaming.arrivals import not_seen_before
 from runledger.streaming.runner import cached, for_each_batch
 from runledger.streaming.totals import add_to_totals
-from runledger.workspace import materialized
 
 _POLL = """
     poll_id bigint, ts timestamp_ntz, received_at timestamp_ntz, workflow_id bigint, run_id bigint, cluster_id string,
@@ -49,20 +47,17 @@ def _hourly_counts(routed: DataFrame) -> DataFrame:
 def ingest_polls(polls: DataFrame, output_dir: str) -> DataFrame:
     """Append each poll once to `accepted` or `quarantine`, and return the hourly counts kept in `health`.
 
-    Copies share their time, so a batch is checked only against the stored polls of its own days. That finds a
-    repeat however late it comes, without streaming state that would grow with every poll ever seen.
+    A repeat is found among the stored ids however late it comes, without streaming state that would grow with every
+    poll ever seen.
     """
     spark = polls.sparkSession
     accepted = BatchTable(spark, f"{output_dir}/accepted", _ACCEPTED, "ts")
     quarantine = BatchTable(spark, f"{output_dir}/quarantine", _QUARANTINE, "ts")
-    health = KeyedTable(spark, f"{output_dir}/health", _HEALTH, ["hour_start", "route"])
+    health = KeyedTable(spark, f"{output_dir}/health", _HEALTH, ["hour_start", "route"], by_month("hour_start"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        with cached(route_polls(batch).distinct()) as routed:
-            days = distinct_days(routed, "ts")
-            good, bad = (table.read(days, batch_id).select("poll_id") for table in (accepted, quarantine))
-            repeats = materialized(matching(good.union(bad), routed, ["poll_id"]), "repeats")
-            fresh = routed.join(repeats, "poll_id", "left_anti")
+        unseen = not_seen_before(batch, batch_id, f"{output_dir}/seen", "poll_id", "received_at")
+        with cached(route_polls(unseen).distinct()) as fresh:
             accepted.append(fresh.where(F.col("route") == "accepted"), batch_id)
             quarantine.append(fresh.where(F.col("route") != "accepted"), batch_id)
             add_to_totals(health, _hourly_counts(fresh), batch_id)

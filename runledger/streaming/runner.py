@@ -14,11 +14,9 @@ def run_until_caught_up(writer: DataStreamWriter, output_dir: str) -> None:
     query.awaitTermination()
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, mode: str = "append"
-) -> None:
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str) -> None:
     """Hand every waiting micro-batch to `handle`, which must not mind getting the last one again after a stop."""
-    run_until_caught_up(stream.writeStream.outputMode(mode).foreachBatch(handle), output_dir)
+    run_until_caught_up(stream.writeStream.foreachBatch(handle), output_dir)
 
 
 @contextmanager

@@ -42,21 +42,23 @@ class SilenceMonitor(StepMonitor):
         )
 
     def _merge(self, notes: DataFrame) -> DataFrame:
-        slots = notes.groupBy(*STEP, "slot").agg(
+        return notes.groupBy(*STEP, "slot").agg(
             F.min("first_at").alias("first_at"),
             *(F.max(name).alias(name) for name in ("last", "has_end", "received_at")),
         )
+
+    def _judge(self, merged: DataFrame) -> DataFrame:
         timeline = Window.partitionBy(*STEP).orderBy("slot")
         deadline = F.col("last.ts") + F.lit(self.silence)
         is_followed = F.coalesce(F.lead("first_at").over(timeline) <= deadline, F.lit(False))
-        return slots.withColumns({"final_at": deadline, "is_silent": ~is_followed & ~F.max("has_end").over(timeline)})
+        return merged.withColumns({"final_at": deadline, "is_silent": ~is_followed & ~F.max("has_end").over(timeline)})
 
-    def _report(self, final_notes: DataFrame, batch_id: int) -> None:
-        ended = BatchTable(self.spark, f"{self.output_dir}/ended_steps", _ENDED, "slot")
-        silent = self._unless_finished(final_notes.where("is_silent"), ended, batch_id)
-        self.findings.append(silent.select("last.poll_id", *STEP, F.col("final_at").alias("alert_at")), batch_id)
-        ended.append(final_notes.where("has_end"), batch_id)
+    def _report(self, final_notes: DataFrame, number: int) -> None:
+        ended = BatchTable(self.spark, f"{self.output_dir}/ended_steps", _ENDED, "slot", sort_by="run_id")
+        silent = self._unless_finished(final_notes.where("is_silent"), ended, number)
+        self.findings.append(silent.select("last.poll_id", *STEP, F.col("final_at").alias("alert_at")), number)
+        ended.append(final_notes.where("has_end"), number)
 
-    def _at_end(self, open_notes: DataFrame) -> DataFrame:
+    def _at_end(self, judged: DataFrame) -> DataFrame:
         """When the stream ends, time stops at its latest poll."""
-        return open_notes.where(F.col("final_at") < open_notes.agg(F.max("last.ts")).scalar())
+        return judged.where(F.col("final_at") < judged.agg(F.max("last.ts")).scalar())

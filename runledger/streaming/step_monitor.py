@@ -2,43 +2,57 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from runledger.functions.times import HOUR, days_around
-from runledger.operators.daily import distinct_days
+from runledger.errors import OverdueInputError
+from runledger.functions.times import HOUR, MICROSECOND, epoch_micros
 from runledger.operators.joins import attach, matching
 from runledger.operators.polls import STEP, classify_polls
-from runledger.sources.batch_table import BatchTable
-from runledger.sources.folders import Folder
-from runledger.streaming.arrivals import MAX_DISORDER
+from runledger.sources.batch_table import BatchTable, Extent
+from runledger.sources.progress import Progress
+from runledger.sources.tables import empty_table
 from runledger.streaming.runner import for_each_batch
 from runledger.workspace import replace_table
 
-_CLOSED = "_closed"
+log = logging.getLogger(__name__)
+
+
+class _Settlement(NamedTuple):
+    """The `number`-th report, on the first `batches` micro-batches. All before `horizon`, in microseconds, is final."""
+
+    number: int = 0
+    batches: int = 0
+    horizon: int = -(1 << 62)
+    is_last: int = 0
 
 
 @dataclass(frozen=True)
 class StepMonitor(ABC):
-    """Turns polls that arrive in `received_at` order into findings that are each appended once.
+    """Turns deliveries of polls into findings that are each appended once.
 
-    A poll that took longer than `lateness` to arrive is ignored. So once arrivals are that far past a time, every
-    poll made before it has been seen. Each micro-batch is aggregated into notes, merged with the notes that were
-    still open, and those that are now final are reported. It is all partial aggregation in the JVM, so neither
-    many steps nor one flooding step slow it down.
+    Each micro-batch is only aggregated into notes. Nothing is decided until every delivered file has been read, so
+    the files of a delivery may come in any order and in any number of batches. The notes are then merged with
+    those still open, and the final ones are reported.
 
-    A finished step is remembered for `retention_days`, by default for ever, so stragglers cannot revive it.
+    A poll that took longer than `lateness` to arrive is ignored, and a delivery may reach back before the last one
+    by `overlap`. So once arrivals are that far past a time, every poll made before it has been seen. A poll that
+    comes all the same raises OverdueInputError. It stays stored, and a run with `accept_overdue` takes it in,
+    though findings that were already appended stand.
     """
 
     spark: SparkSession
     output_dir: str
     lateness: timedelta = HOUR
-    disorder: timedelta = MAX_DISORDER
-    retention_days: int | None = None
+    overlap: timedelta = timedelta(minutes=10)
+    accept_overdue: bool = False
 
     @property
     @abstractmethod
@@ -47,55 +61,80 @@ class StepMonitor(ABC):
 
     @abstractmethod
     def _as_notes(self, classified: DataFrame) -> DataFrame:
-        """One note per relevant poll, with its `received_at`."""
+        """One note per relevant poll, with its time as `first_at` and its `received_at`."""
 
     @abstractmethod
     def _merge(self, notes: DataFrame) -> DataFrame:
-        """Fewer notes that say the same, each with the time `final_at` up to which polls can change it."""
+        """Fewer notes that say the same."""
+
+    @abstractmethod
+    def _judge(self, merged: DataFrame) -> DataFrame:
+        """Add what each note means so far, and the time `final_at` up to which polls can change that."""
 
     @abstractmethod
-    def _report(self, final_notes: DataFrame, batch_id: int) -> None:
+    def _report(self, final_notes: DataFrame, number: int) -> None:
         """Append the findings of notes that can no longer change."""
 
-    def _at_end(self, open_notes: DataFrame) -> DataFrame:
-        """The open notes that become final when the stream ends."""
-        return open_notes
+    def _at_end(self, judged: DataFrame) -> DataFrame:
+        """The notes that are final when the stream ends."""
+        return judged
 
     def run(self, polls: DataFrame, final: bool = False) -> DataFrame:
         """Process what has arrived and return all findings so far.
 
-        With `final` the stream is declared to have ended: what was still held back is reported too, and the
-        monitor takes no more input.
+        With `final` the stream is declared to have ended: what was still held back is reported too, and any poll
+        after that is overdue.
         """
-        folder = Folder(self.spark, self.output_dir)
-        if _CLOSED not in folder.names():
-            timely = polls.where(F.col("received_at") <= F.col("ts") + F.lit(self.lateness))
-            for_each_batch(self._as_notes(classify_polls(timely)), self._advance, self.output_dir)
-            if final:
-                folder.mark(_CLOSED)
-        elif not final:
-            raise RuntimeError(f"the monitor in {self.output_dir} was closed by a final run")
-        if final and (batches := Folder(self.spark, f"{self.output_dir}/notes").names()):
-            last = max(map(int, batches))
-            self._report(self._at_end(self._open_notes(last)), last + 1)
+        progress = Progress(self.spark, self.output_dir)
+        notes = self._as_notes(classify_polls(polls.where(F.col("received_at") <= F.col("ts") + F.lit(self.lateness))))
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            replace_table(self._merge(batch), f"{self.output_dir}/notes/{batch_id}")
+            progress.record("taken", (batch_id + 1,))
+
+        if stopped := progress.unfinished():
+            self._settle(_Settlement(*stopped), progress, notes.schema)
+        for_each_batch(notes, take, self.output_dir)
+        done, (batches,) = _Settlement(*progress.last("finished") or ()), progress.last("taken") or (0,)
+        if batches > done.batches or final and not done.is_last:
+            horizon = self._next_horizon(self._new_notes(done, batches, notes.schema), done)
+            self._settle(_Settlement(done.number + 1, batches, horizon, final | done.is_last), progress, notes.schema)
         return self.findings.read()
 
-    def _advance(self, notes: DataFrame, batch_id: int) -> None:
-        if batch_id > 0:
-            notes = notes.unionByName(self._open_notes(batch_id - 1).select(*notes.columns))
-        merged = replace_table(self._merge(notes), f"{self.output_dir}/notes/{batch_id}")
-        self._report(merged.where(self._is_final(merged)), batch_id)
-
-    def _open_notes(self, batch_id: int) -> DataFrame:
-        notes = self.spark.read.parquet(f"{self.output_dir}/notes/{batch_id}")
-        return notes.where(~self._is_final(notes))
-
-    def _is_final(self, notes: DataFrame) -> Column:
-        return F.col("final_at") < notes.agg(F.max("received_at")).scalar() - F.lit(self.lateness + self.disorder)
-
-    def _unless_finished(self, rows: DataFrame, finished: BatchTable, batch_id: int) -> DataFrame:
-        """Drop the rows of steps that earlier batches put into `finished`, whose time column they must have."""
-        days = None
-        if self.retention_days is not None:
-            days = days_around(distinct_days(rows, finished.time), before=self.retention_days)
-        return attach(rows, matching(finished.read(days, batch_id).select(*STEP), rows, STEP), STEP, "left_anti")
+    def _next_horizon(self, new_notes: DataFrame, done: _Settlement) -> int:
+        earliest, latest = new_notes.agg(epoch_micros(F.min("first_at")), epoch_micros(F.max("received_at"))).first()
+        if earliest is None:
+            return done.horizon
+        if done.is_last or earliest < done.horizon:
+            reason = "it was closed by a final run" if done.is_last else "it had reported on their time"
+            if not self.accept_overdue:
+                raise OverdueInputError(f"the monitor in {self.output_dir} got polls after {reason}")
+            log.warning("the monitor in %s takes in polls that came after %s", self.output_dir, reason)
+        return max(done.horizon, latest - (self.lateness + self.overlap) // MICROSECOND)
+
+    def _settle(self, settlement: _Settlement, progress: Progress, schema: StructType) -> None:
+        """Depends on nothing but stored notes and `settlement`, so after a stop it is simply done again."""
+        done = _Settlement(*progress.last("finished") or ())
+        progress.record("begun", settlement)
+        notes, final_at = self._new_notes(done, settlement.batches, schema), epoch_micros("final_at")
+        if done.number and not done.is_last:
+            earlier = self.spark.read.schema(self._judge(notes).schema).parquet(self._judged_path(done))
+            notes = notes.unionByName(earlier.where(final_at >= done.horizon).select(*notes.columns))
+        judged = replace_table(self._judge(self._merge(notes)), self._judged_path(settlement))
+        final_notes = self._at_end(judged) if settlement.is_last else judged.where(final_at < settlement.horizon)
+        self._report(final_notes, settlement.number)
+        progress.record("finished", settlement)
+
+    def _new_notes(self, done: _Settlement, batches: int, schema: StructType) -> DataFrame:
+        paths = [f"{self.output_dir}/notes/{batch_id}" for batch_id in range(done.batches, batches)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
+    def _judged_path(self, settlement: _Settlement) -> str:
+        return f"{self.output_dir}/judged/{settlement.number}"
+
+    def _unless_finished(self, rows: DataFrame, finished: BatchTable, number: int) -> DataFrame:
+        """Drop the rows of steps that earlier reports put into `finished`, reading only their range of runs."""
+        if number == 1:
+            return rows
+        nearby = finished.read(before_batch=number).where(Extent.of(rows, finished.time, "run_id").covers())
+        return attach(rows, matching(nearby.select(*STEP), rows, STEP), STEP, "left_anti")

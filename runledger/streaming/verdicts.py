@@ -20,16 +20,20 @@ class VerdictMonitor(StepMonitor):
 
     @property
     def findings(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.output_dir}/verdicts", _VERDICTS, "decided_at")
+        return BatchTable(self.spark, f"{self.output_dir}/verdicts", _VERDICTS, "decided_at", sort_by="run_id")
 
     def _as_notes(self, classified: DataFrame) -> DataFrame:
-        candidate = F.struct(F.col("ts").alias("decided_at"), "poll_id", "verdict")
-        return classified.where(F.col("verdict") != "waiting").select(*STEP, candidate.alias("best"), "received_at")
+        candidate = F.struct(F.col("ts").alias("decided_at"), "poll_id", "verdict").alias("best")
+        terminal = classified.where(F.col("verdict") != "waiting")
+        return terminal.select(*STEP, candidate, F.col("ts").alias("first_at"), "received_at")
 
     def _merge(self, notes: DataFrame) -> DataFrame:
-        steps = notes.groupBy(*STEP).agg(F.min("best").alias("best"), F.max("received_at").alias("received_at"))
-        return steps.withColumn("final_at", F.col("best.decided_at"))
+        earliest = (F.min(name).alias(name) for name in ("best", "first_at"))
+        return notes.groupBy(*STEP).agg(*earliest, F.max("received_at").alias("received_at"))
 
-    def _report(self, final_notes: DataFrame, batch_id: int) -> None:
+    def _judge(self, merged: DataFrame) -> DataFrame:
+        return merged.withColumn("final_at", F.col("first_at"))
+
+    def _report(self, final_notes: DataFrame, number: int) -> None:
         verdicts = final_notes.select(*STEP, "best.*")
-        self.findings.append(self._unless_finished(verdicts, self.findings, batch_id), batch_id)
+        self.findings.append(self._unless_finished(verdicts, self.findings, number), number)

@@ -4,9 +4,12 @@ from decimal import Decimal
 
 import pytest
 
+from runledger.errors import OverdueInputError
+from runledger.plans.loads.jobs import facts_by_day
 from runledger.sources.batch_table import BatchTable
-from runledger.sources.keyed_table import KeyedTable
+from runledger.sources.keyed_table import KeyedTable, by_id_range
 from runledger.sources.tables import read_arrivals
+from runledger.streaming.arrivals import not_seen_before
 from runledger.streaming.facts import load_incrementally, roll_up_days
 from runledger.streaming.finish_times import match_finishes
 from runledger.streaming.logs import count_log_errors
@@ -15,7 +18,7 @@ from runledger.streaming.silent_steps import SilenceMonitor
 from runledger.streaming.totals import add_to_totals
 from runledger.streaming.uploads import track_current_uploads
 from runledger.streaming.verdicts import VerdictMonitor
-from tests.compare import sorted_rows
+from tests.compare import plan_of, sorted_rows
 from tests.samples import at, day, fact, frame, poll, response, stopped_at, submission, upload
 
 
@@ -70,7 +73,7 @@ def test_log_counts_add_up_over_files(deliver, output):
 
 def test_totals_refuse_a_checkpoint_that_is_not_theirs(spark, output):
     schema = "key int, total bigint"
-    table = KeyedTable(spark, output, schema, ["key"])
+    table = KeyedTable(spark, output, schema, ["key"], by_id_range("key"))
     for batch_id in (0, 1):
         add_to_totals(table, frame(schema, [(None, 1)]), batch_id)
     with pytest.raises(RuntimeError, match="holds 2 batches"):
@@ -122,15 +125,46 @@ def test_a_verdict_waits_for_earlier_polls_and_is_emitted_once(spark, deliver, o
         monitor.run(polls)
     for _ in range(2):
         assert sorted_rows(monitor.run(polls, final=True)) == [verdict, (1, "t", "done", 4, at(9))]
-    with pytest.raises(RuntimeError, match="closed"):
-        monitor.run(polls)
-
-
-def test_a_step_is_forgotten_after_its_retention(spark, deliver, output):
-    for number, step_id in ((1, "s"), (2, "t"), (3, "s"), (4, "u"), (9, "s")):
-        polls = deliver("step_polls", poll(number, at(number), "COMPLETED", step_id=step_id))
-    verdicts = VerdictMonitor(spark, output, retention_days=2).run(polls, final=True)
-    assert sorted_rows(verdicts.where("step_id = 's'").select("poll_id")) == [(1,), (9,)]
+    with pytest.raises(OverdueInputError, match="closed"):
+        monitor.run(deliver("step_polls", poll(6, at(21), "FAILED", step_id="u")), final=True)
+
+
+def test_a_poll_behind_the_reported_time_is_an_error_and_is_not_lost(spark, deliver, output):
+    VerdictMonitor(spark, output).run(deliver("step_polls", poll(1, at(9), "COMPLETED")))
+    polls = deliver("step_polls", poll(2, at(8), "FAILED", step_id="t"))
+    with pytest.raises(OverdueInputError, match="reported"):
+        VerdictMonitor(spark, output).run(polls)
+    verdicts = VerdictMonitor(spark, output, accept_overdue=True).run(polls)
+    assert sorted_rows(verdicts) == [(1, "t", "failed", 2, at(8))]
+
+
+def test_part_files_that_overlap_in_time_may_come_one_per_batch(spark, deliver, tmp_path):
+    for part in (2, 0, 1):
+        numbers = range(part, 300, 3)
+        states = {100: "FAILED", 290: "COMPLETED"}
+        polls = deliver("step_polls", *(poll(n, at(minutes=4 * n), states.get(n, "RUNNING")) for n in numbers if n != 7))
+        facts = deliver("daily_facts", fact(0, at()), *(fact(n, at(minutes=4 * n)) for n in numbers))
+    verdicts = VerdictMonitor(spark, str(tmp_path / "verdicts")).run(polls)
+    assert sorted_rows(verdicts) == [(1, "s", "failed", 100, at(minutes=400))]
+    assert sorted_rows(SilenceMonitor(spark, str(tmp_path / "silence")).run(polls)) == [(6, 1, "s", at(minutes=29))]
+    assert sorted_rows(roll_up_days(facts, str(tmp_path / "totals"))) == [(day(8), "sale", 300, 300)]
+
+
+def test_a_batch_looks_only_at_the_ids_of_its_own_time(spark, output):
+    def unseen(batch_id, *rows):
+        return not_seen_before(frame("id long, at timestamp_ntz", rows), batch_id, output, "id", "at")
+
+    unseen(0, (1, at(1)), (2, at(2, hours=5)))
+    fresh = unseen(1, (2, at(2, hours=5)), (3, at(2, hours=6)))
+    assert "GreaterThanOrEqual(at,2019-04-02T05:00)" in plan_of(fresh)
+    assert all("ds=2019-04-02" in file for file in fresh.inputFiles())
+    assert sorted_rows(fresh) == [(3, at(2, hours=6))]
+
+
+def test_reading_some_days_ignores_the_files_of_a_stopped_batch(spark, deliver, output):
+    load_incrementally(deliver("daily_facts", fact(1, at(1)), fact(2, at(2))), output)
+    frame("daily_facts", [fact(3, at(1))]).write.mode("append").parquet(f"{output}/facts/ds=2019-04-01")
+    assert sorted_rows(facts_by_day(spark, f"{output}/facts").read([day(1)]).select("write_seq")) == [(1,)]
 
 
 def test_silence_alerts_without_waiting_for_the_steps_next_poll(spark, deliver, output):
