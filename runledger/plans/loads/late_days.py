@@ -4,65 +4,95 @@ from __future__ import annotations
 
 import logging
 from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import money_total
-from runledger.functions.times import MICROSECOND, instant, on_days, within_days
+from runledger.functions.times import MICROSECOND, instant
 from runledger.operators.daily import distinct_days
-from runledger.operators.joins import matching
-from runledger.operators.keyed import latest_per_key
+from runledger.operators.joins import attach, matching
+from runledger.operators.keyed import latest_per_key, overlay
 from runledger.plans.loads.jobs import day_totals, facts_by_day, with_day
-from runledger.sources.folders import Folder
-from runledger.workspace import checkpointed
+from runledger.sources.keyed_table import KeyedTable, by_id_range
+from runledger.sources.progress import Progress
+from runledger.workspace import checkpointed, replace_table
 
 log = logging.getLogger(__name__)
 
+_INDEX = "fact_id bigint, write_seq bigint, ds date"
 
-class _Progress:
-    """Marker files that say up to which `updated_at` a reload was begun, and up to which it was finished."""
 
-    def __init__(self, folder: Folder):
-        self._folder = folder
+class _Applied(NamedTuple):
+    """Every write is applied that is numbered up to `write_seq` and was made before `until`."""
 
-    def times(self, stage: str) -> list[datetime]:
-        names = (name.removesuffix(f".{stage}") for name in self._folder.names() if name.endswith(stage))
-        return [datetime.fromisoformat(name.replace("_", ":")) for name in names]
+    until_micros: int = 0
+    write_seq: int = -(1 << 63)
 
-    def record(self, stage: str, until: datetime) -> None:
-        if until not in self.times(stage):
-            self._folder.mark(f"{until.isoformat().replace(':', '_')}.{stage}")
+    @property
+    def until(self) -> datetime:
+        return datetime.min + self.until_micros * MICROSECOND
 
 
 def reload_late_days(facts: DataFrame, target: str, until: datetime | None = None) -> DataFrame:
-    """Apply the writes made since the last reload and before `until`, by default all, to the table at `target`.
+    """Apply the new writes made before `until`, by default all, to the table at `target`.
 
-    Only the days that a changed fact left or entered are rebuilt, and from the source, so nothing depends on what
-    a stopped reload left behind. Returns each such day's row count and total amount before and after.
-
-    Progress is kept by `updated_at`. If writes can show up with a delay, pass an `until` that lies that far back.
+    A write is new if its time or its `write_seq` lies beyond all applied ones, so one that shows up late with an old
+    time is not skipped. Only new writes are read from `facts`. An index tells on which day each fact lies, and only
+    the days that a changed fact left or entered are rewritten. Returns their row counts and totals before and after.
     """
-    spark = facts.sparkSession
-    stored, progress = facts_by_day(spark, target), _Progress(Folder(spark, f"{target}/_progress"))
-    since = max(progress.times("finished"), default=datetime.min)
-    stopped = [time for time in progress.times("begun") if time > since]
-    if until is None:
-        until = (facts.agg(F.max("updated_at")).first()[0] or datetime.min) + MICROSECOND
-    until = max(since, until, *stopped)
-
-    days = sorted({day for end in {until, *stopped} for day in _touched_days(facts, since, end)})
-    log.info("the writes from %s until %s touch %d days of %s", since, until, len(days), target)
-    before = checkpointed(day_totals(stored.read(days)))
-    progress.record("begun", until)
-    if days:
-        known = with_day(facts.where(F.col("updated_at") < instant(until)))
-        ever_there = known.where(within_days("ts", days[0], days[-1]) & on_days("ds", days))
-        history = matching(known, ever_there, ["fact_id"])
-        stored.replace_days(latest_per_key(history, ["fact_id"], ["write_seq"]), days)
-    progress.record("finished", until)
-
-    after = day_totals(stored.read(days))
+    table = _CurrentFacts(facts.sparkSession, target)
+    if stopped := table.progress.unfinished():
+        table.publish(_Applied(*stopped), table.touched_days())
+
+    applied = _Applied(*table.progress.last("finished") or ())
+    new = facts.where((F.col("updated_at") >= instant(applied.until)) | (F.col("write_seq") > applied.write_seq))
+    if until:
+        new = new.where(F.col("updated_at") < instant(max(until, applied.until)))
+    latest, write_seq = new.agg(F.max("updated_at"), F.max("write_seq")).first()
+    days = table.prepare(new) if latest else set()
+    log.info("the new writes touch %d days of %s", len(days), target)
+
+    before = checkpointed(day_totals(table.days.read(days)))
+    if latest:
+        reached = _Applied((latest - datetime.min) // MICROSECOND + 1, write_seq)
+        table.publish(_Applied(*map(max, applied, reached)), days)
+    return _side_by_side(before, day_totals(table.days.read(days)))
+
+
+class _CurrentFacts:
+    """A reload is worked out in full under `_pending` before any day is touched, so it can be published again."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.days, self.progress = facts_by_day(spark, path), Progress(spark, path)
+        self._index = KeyedTable(spark, f"{path}/_index", _INDEX, ["fact_id"], by_id_range("fact_id"))
+        self._spark, self._pending = spark, f"{path}/_pending"
+
+    def prepare(self, new: DataFrame) -> set[date]:
+        """Store the changed facts and the rebuilt days, and return those days."""
+        known = matching(self._index.read(near=new), new, ["fact_id"]).toDF("fact_id", "old_seq", "old_ds")
+        compared = attach(latest_per_key(with_day(new), ["fact_id"], ["write_seq"]), known, ["fact_id"])
+        changes = compared.where(F.col("old_seq").isNull() | (F.col("write_seq") > F.col("old_seq"))).drop("old_seq")
+        changes = replace_table(changes, f"{self._pending}/changes")
+        days = self.touched_days()
+        replace_table(overlay(self.days.read(days), changes.drop("old_ds"), ["fact_id"]), f"{self._pending}/days")
+        return days
+
+    def touched_days(self) -> set[date]:
+        return distinct_days(self._changes().select(F.explode(F.array("old_ds", "ds")).alias("ds")), "ds")
+
+    def publish(self, applied: _Applied, days: set[date]) -> None:
+        self.progress.record("begun", applied)
+        self.days.replace_days(self._spark.read.schema(self.days.schema).parquet(f"{self._pending}/days"), days)
+        self._index.put(self._changes())
+        self.progress.record("finished", applied)
+
+    def _changes(self) -> DataFrame:
+        return self._spark.read.schema(f"{_INDEX}, old_ds date").parquet(f"{self._pending}/changes")
+
+
+def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
     is_old = F.col("is_old")
     return (
         before.withColumn("is_old", F.lit(True))
@@ -75,14 +105,3 @@ def reload_late_days(facts: DataFrame, target: str, until: datetime | None = Non
             money_total(F.when(~is_old, F.col("total_amount"))).alias("new_total"),
         )
     )
-
-
-def _touched_days(facts: DataFrame, since: datetime, until: datetime) -> set[date]:
-    """The old and the new day of every fact whose winning write changed between two times."""
-    known = with_day(facts.where(F.col("updated_at") < instant(until)))
-    is_old = F.col("updated_at") < instant(since)
-    history = matching(known, known.where(~is_old), ["fact_id"])
-    write = F.struct("write_seq", "ds")
-    versions = history.groupBy("fact_id").agg(F.max(F.when(is_old, write)).alias("old"), F.max(write).alias("new"))
-    changed = versions.where(~F.col("old.write_seq").eqNullSafe(F.col("new.write_seq")))
-    return distinct_days(changed.select(F.explode(F.array("old.ds", "new.ds")).alias("ds")), "ds")
