@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -36,9 +37,7 @@ def map_rows(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = namedtuple("Row", names, rename=True)
         rows = (item for batch in batches for item in map(row, *map(_python_values, batch.columns)))
-        results = iter(function(rows))
-        while chunk := list(islice(_until_full(results, bytes_of) if bytes_of else results, _BATCH_ROWS)):
-            yield pa.record_batch([list(values) for values in zip(*chunk, strict=True)], schema=arrow_schema)
+        return _as_batches(iter(function(rows)), arrow_schema, bytes_of)
 
     return df.mapInArrow(run, schema)
 
@@ -69,6 +68,31 @@ def map_groups(
     return map_rows(arranged, run, StructType([*df.select(*by).schema, *as_struct(schema)]))
 
 
+def map_group_batches(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    function: RowFunction,
+    schema: str | StructType,
+    args: Sequence[object] = (),
+) -> DataFrame:
+    """`map_groups` for vectorised functions: each gets its whole group, in order, as an iterator of Arrow batches."""
+    schema = StructType([*df.select(*by).schema, *as_struct(schema)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            ends = {end for name in by for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+            for first, end in pairwise([0, *sorted(ends)]):
+                yield tuple(batch[name][first].as_py() for name in by), batch.slice(first, end - first)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = ((key, map(itemgetter(1), group)) for key, group in groupby(parts(batches), itemgetter(0)))
+        return _as_batches(((*key, *result) for key, group in groups for result in function(group, *args)), arrow_schema)
+
+    return df.repartition(*by).sortWithinPartitions(*by, *order).mapInArrow(run, schema)
+
+
 def per_day_job(
     df: DataFrame,
     ts: str,
@@ -84,6 +108,13 @@ def per_day_job(
     return map_groups(dated, ["ds", *by], [ts, *tie_breakers], function, schema, args, columns)
 
 
+def _as_batches(
+    results: Iterator[tuple], schema: pa.Schema, bytes_of: Callable[[tuple], int] | None = None
+) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(_until_full(results, bytes_of) if bytes_of else results, _BATCH_ROWS)):
+        yield pa.record_batch([list(values) for values in zip(*chunk, strict=True)], schema=schema)
+
+
 def _python_values(column: pa.Array) -> list:
     """The same as `to_pylist`, through NumPy's far faster conversion for the types that it leaves unchanged."""
     is_plain = any(test(column.type) for test in (pa.types.is_string, pa.types.is_decimal, pa.types.is_date))

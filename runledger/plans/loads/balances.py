@@ -39,24 +39,35 @@ def bounded_balance(rows: Iterator[tuple], lower: str, upper: str, balance: Deci
 def per_day_job(spark: SparkSession, data_dir: str, lower: str = "0", upper: str = "500") -> DataFrame:
     """Every account's bounded closing balance on every day.
 
-    The function is handed each whole day of an account. Only a day that is too large for one task is walked in
-    slices, which this particular function allows without changing its result.
+    The function is handed each whole day of an account, as a stream, so one task walks it however large it is.
     """
-    if Decimal(lower) > Decimal(upper):
-        raise ValueError(f"the lower bound {lower} lies above the upper bound {upper}")
-    facts = read_table(spark, data_dir, "daily_facts").dropna(subset=["ts"])
-    writes = with_day(facts.select(*_ORDER, "account_id", "amount"))
+    return _whole_balances(_dated_writes(spark, data_dir, lower, upper), lower, upper)
+
+
+def sliced_daily_balances(spark: SparkSession, data_dir: str, lower: str = "0", upper: str = "500") -> DataFrame:
+    """The balances of `per_day_job` for data with a dominant account, whose days many tasks walk at once."""
+    writes = _dated_writes(spark, data_dir, lower, upper)
     groups = OrderedGroups(writes, _GROUP, _ORDER)
-    usual = writes.where(~groups.is_hot()).distinct()
-    balances = grouped.per_day_job(
-        usual, "ts", ["account_id"], bounded_balance, BALANCE_SCHEMA, (lower, upper), ["write_seq"], ["amount"]
-    )
+    balances = _whole_balances(writes.where(~groups.is_hot()), lower, upper)
     if not groups.has_hot_groups:
         return balances
     sliced = materialized(groups.sliced(writes.where(groups.is_hot()).distinct()), "hot-accounts")
     return balances.unionByName(_balances_by_slices(sliced, lower, upper))
 
 
+def _dated_writes(spark: SparkSession, data_dir: str, lower: str, upper: str) -> DataFrame:
+    if Decimal(lower) > Decimal(upper):
+        raise ValueError(f"the lower bound {lower} lies above the upper bound {upper}")
+    facts = read_table(spark, data_dir, "daily_facts").dropna(subset=["ts"])
+    return with_day(facts.select(*_ORDER, "account_id", "amount"))
+
+
+def _whole_balances(writes: DataFrame, lower: str, upper: str) -> DataFrame:
+    return grouped.per_day_job(
+        writes.distinct(), "ts", ["account_id"], bounded_balance, BALANCE_SCHEMA, (lower, upper), ["write_seq"], ["amount"]
+    )
+
+
 def _balances_by_slices(sliced: DataFrame, lower: str, upper: str) -> DataFrame:
     """Find every slice's opening balance first, so that all slices can then be walked at the same time.
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from runledger.cli import main
 from runledger.errors import SchemaMismatchError
-from runledger.plans.loads.balances import bounded_balance, per_day_job
+from runledger.plans.loads import balances
+from runledger.plans.loads.balances import bounded_balance, per_day_job, sliced_daily_balances
 from runledger.plans.loads.jobs import backfill, facts_by_day, load_day, merge_facts
 from runledger.plans.loads.late_days import reload_late_days
 from runledger.plans.loads.quality import validate_facts
@@ -148,6 +149,14 @@ def test_a_stopped_reload_skips_nothing_even_if_the_fact_moves_again(spark, tmp_
     assert stored_writes(spark, tmp_path) == [(day(3), 3)]
 
 
+def test_a_write_that_shows_up_late_with_an_old_time_is_applied_without_the_history(spark, tmp_path):
+    reload_late_days(facts(fact(1, at(1)), fact(2, at(1)), fact(3, at(5))), str(tmp_path))
+    only_new = facts(fact(4, at(2), fact_id=1), fact(5, at(5)))
+    report = reload_late_days(only_new, str(tmp_path))
+    assert sorted_rows(report) == [(day(1), 2, 2, 1, 1), (day(2), 0, 0, 1, 1), (day(5), 1, 1, 2, 2)]
+    assert stored_writes(spark, tmp_path) == [(day(1), 2), (day(2), 4), (day(5), 3), (day(5), 5)]
+
+
 def test_defective_facts_are_quarantined_with_all_their_reasons(spark, tmp_path):
     late = fact(1, at(1), updated_at=at(5))
     from_the_future = fact(3, at(9), updated_at=at(8), amount=None, account_id=None)
@@ -164,4 +173,13 @@ def test_a_hot_accounts_balance_is_that_of_one_long_walk(spark, tables, tiny_tas
     amounts = [chance.choice([None, Decimal(chance.randrange(-9000, 9000)) / 100]) for _ in range(3000)]
     data_dir = tables(daily_facts=[fact(number, at(), amount=amount) for number, amount in enumerate(amounts)])
     [whole] = bounded_balance((SimpleNamespace(amount=amount) for amount in amounts), *bounds)
-    assert sorted_rows(per_day_job(spark, data_dir, *bounds)) == [(day(8), 1, *whole)]
+    assert sorted_rows(sliced_daily_balances(spark, data_dir, *bounds)) == [(day(8), 1, *whole)]
+
+
+def test_a_per_day_function_gets_even_a_hot_account_whole(spark, tables, tiny_tasks, monkeypatch):
+    def count_calls(rows, lower, upper, balance=None):
+        yield sum(1 for _ in rows), Decimal(0), 1
+
+    monkeypatch.setattr(balances, "bounded_balance", count_calls)
+    data_dir = tables(daily_facts=[fact(number, at()) for number in range(3000)])
+    assert sorted_rows(per_day_job(spark, data_dir)) == [(day(8), 1, 3000, 0, 1)]
