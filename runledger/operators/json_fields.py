@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import secrets
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -11,7 +12,13 @@ from pyspark.sql import functions as F
 
 from runledger.functions.columns import ColumnOrName, once
 
-_END_MARK = "end of text"
+# Standard JSON only, of any depth and with numbers of any length.
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 
 
 @dataclass(frozen=True)
@@ -36,11 +43,30 @@ class JsonField:
 def flatten_json(df: DataFrame, text: ColumnOrName, fields: Mapping[str, JsonField]) -> DataFrame:
     """Add one column per field to a table or a stream. Values of another JSON type are null, never coerced.
 
-    Text that is not wholly valid JSON has no fields at all. Spark's parser ignores whatever follows the first
-    value, so the text is parsed inside a list whose second element must be the end mark.
+    Text that is not wholly valid JSON has no fields at all. Other fields never matter, and of a repeated field the
+    last value counts, whatever the session's settings. Spark's parsers ignore what follows the first value, so the
+    text is parsed inside a list whose second element must be a random end mark.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = F.when(F.try_variant_get("_parsed", "$[1]", "string") == _END_MARK, F.col("_parsed"))
+    mark = f"end{secrets.token_hex(8)}"
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{mark}":true}}]'))
+    is_whole = F.try_variant_get("_parsed", f"$[1].{mark}", "boolean")
+    paths = [field.path.split(".") for field in fields.values()]
+    whole = F.when(is_whole, F.col("_parsed")).when(F.isnull("_parsed"), _parse_only(paths, listed, mark))
     values = F.struct(*(field.read(F.col("_document")).alias(name) for name, field in fields.items()))
-    documents = df.withColumn("_parsed", once(parsed)).withColumn("_document", whole)
+    documents = df.withColumn("_parsed", once(F.try_parse_json(listed))).withColumn("_document", whole)
     return documents.withColumn("_fields", once(values)).select(*df.columns, "_fields.*")
+
+
+def _parse_only(paths: Sequence[Sequence[str]], listed: Column, mark: str) -> Column:
+    """The slower way, for valid JSON that no variant can hold: check all of it, but keep only the wanted paths."""
+    is_whole = F.get(F.from_json(listed, f"array<struct<{mark}: boolean>>", _STRICT_JSON), 1)[mark]
+    wanted = F.from_json(listed, f"array<{_type_of(paths)}>", _STRICT_JSON)
+    return F.when(is_whole, F.try_parse_json(F.to_json(wanted, {"ignoreNullFields": "true"})))
+
+
+def _type_of(paths: Sequence[Sequence[str]]) -> str:
+    if not all(paths):
+        return "variant"
+    names = dict.fromkeys(path[0] for path in paths)
+    members = (f"`{name}`: {_type_of([path[1:] for path in paths if path[0] == name])}" for name in names)
+    return f"struct<{', '.join(members)}>"

@@ -15,10 +15,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A response that repeats a field name is read, with the last value, instead of counting as broken.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # No stream emits anything on the watermark alone, so a batch without data would be wasted.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,15 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from runledger.sources.tables import SCHEMAS
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql))
 
 
@@ -44,9 +39,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan; once `df` has been collected, as it was really executed."""
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def _same(actual: object, wanted: object) -> bool:

@@ -40,6 +40,23 @@ def fact(write_seq: int, ts: datetime | None, **others: object) -> dict:
     return {"write_seq": write_seq, "ts": ts, **usual, **others}
 
 
+def run(run_id: int, jobs: list | None = None, **spec: object) -> dict:
+    times = {"logical_ts": at(run_id), "started_at": at(run_id)}
+    return {"run_id": run_id, "workflow_id": 1, **times, "cluster_spec": spec, "jobs": jobs}
+
+
+def attempt(
+    attempt_id: int,
+    task_id: str,
+    started_at: datetime,
+    ended_at: datetime | None = None,
+    state: str | None = "success",
+    **others: object,
+) -> dict:
+    usual = {"run_id": 1, "workflow_id": 1, "started_at": started_at, "ended_at": ended_at}
+    return {"attempt_id": attempt_id, "task_id": task_id, "state": state, **usual, **others}
+
+
 def response(state: str | None, status: int = 200) -> str:
     return json.dumps({"Step": {"Status": {"State": state}}, "ResponseMetadata": {"HTTPStatusCode": status}})
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from runledger.errors import AlreadyExistsError
 from runledger.operators import daily, grouped, intervals, keyed, polls, sequences
+from runledger.operators.ordered import OrderedGroups
 from runledger.sources.tables import read_table
 from tests.compare import plan_of, sorted_rows
-from tests.samples import at, day, frame, poll, response
+from tests.samples import at, day, frame, poll, response, submission
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -53,7 +54,32 @@ def test_verdicts_follow_the_watchers_precedence():
 
 def test_a_response_is_parsed_once_however_it_is_filtered(spark, typical_dir):
     classified = polls.classify_polls(read_table(spark, typical_dir, "step_polls"))
-    assert plan_of(classified.where(F.col("verdict") != "waiting").select("end_state")).count("parseJson") == 1
+    assert plan_of(classified.where(F.col("verdict") != "waiting").select("end_state")).count("parseJson(concat") == 1
+
+
+@pytest.mark.parametrize("allows_repeats", ["false", "true"])
+def test_other_fields_never_matter_and_trailing_text_always_does(configure, allows_repeats):
+    configure({"spark.sql.variant.allowDuplicateKeys": allows_repeats})
+    # The odd and broken responses are made up for the test.
+    rest, repeated, broken = response("FAILED")[1:], '{"x": 1, "x": 2, ', (None, None, False)
+    cases = {
+        repeated + rest: (200, "FAILED", True),
+        '{"x": ' + "[" * 5000 + "]" * 5000 + ", " + rest: (200, "FAILED", True),
+        '{"x": ' + "9" * 5000 + ", " + rest: (200, "FAILED", True),
+        repeated + response(None)[1:]: (200, None, True),
+        repeated + response(7, "200")[1:]: (None, None, True),
+        repeated + '"Step": [1], "ResponseMetadata": {"HTTPStatusCode": 200}}': (200, None, False),
+        '{"Step": {"Status": {"State": "RUNNING", "State": "FAILED"}}}': (None, "FAILED", True),
+        "{" + rest + ',"end of text"] junk': broken,
+        "{" + rest + ", 1": broken,
+        repeated + rest + "] junk": broken,
+        repeated + rest[:-1]: broken,
+        repeated + '"y": tru, ' + rest: broken,
+        repeated + "'y': NaN, " + rest: broken,
+    }
+    rows = frame("response string", [(text,) for text in cases])
+    parsed = polls.parse_responses(rows, "http_status", "state", "has_state")
+    assert parsed.drop("response").collect() == list(cases.values())
 
 
 def test_polls_after_the_first_terminal_one_change_nothing():
@@ -136,3 +162,43 @@ def test_a_user_function_gets_each_whole_group_in_order(configure):
     rows = frame("ts timestamp_ntz, key long, letter string", [*letters, (at(), 2**60 + 1, "y"), (None, 1, "x")])
     words = grouped.per_day_job(rows, "ts", ["key"], spell, "word string", args=["-"])
     assert sorted_rows(words) == [(day(7), None, "a-b-c-d-e"), (day(8), None, "z"), (day(8), 2**60 + 1, "y")]
+
+
+def test_a_vectorised_function_gets_each_whole_group_in_batches(configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3", "spark.sql.shuffle.partitions": "1"})
+
+    def listed(batches):
+        yield ([value for batch in batches for value in batch["value"].to_pylist()],)
+
+    rows = frame("key string, value int", [(key, value) for value in (4, 2, 3, 1) for key in ("a", None)])
+    lists = grouped.map_group_batches(rows, ["key"], ["value"], listed, "values array<int>")
+    assert sorted_rows(lists) == [(None, [1, 2, 3, 4]), ("a", [1, 2, 3, 4])]
+
+
+def test_retries_are_flagged_beyond_the_limit_and_before_the_delay():
+    rows = [(1, 1, at(), at(minutes=1)), (1, 2, at(minutes=6), None), (1, 3, at(minutes=10), None), (2, 4, at(), None)]
+    attempts = frame("task int, id int, started_at timestamp_ntz, ended_at timestamp_ntz", rows)
+    audited = sequences.audit_retries(attempts, ["task"], ["id"]).drop("task", "started_at", "ended_at")
+    expected = [(1, 1, None, False, False), (2, 2, 300, False, False), (3, 3, 240, True, True), (4, 1, None, False, False)]
+    assert sorted_rows(audited) == expected
+
+
+def test_lists_are_chained_blocked_joined_and_appended_in_order():
+    rows = frame("run int, turn int, name string", [(1, 30, "c"), (1, 10, "a"), (1, 20, "b"), (2, 10, None)])
+    assert sorted_rows(sequences.sequence_edges(rows, ["run"], ["turn"], rows.name)) == [(1, 1, "a", "b"), (1, 2, "b", "c")]
+
+    marked = sequences.block_after_first(rows, OrderedGroups(rows, ["run"], ["turn"]), F.col("turn") == 20)
+    assert sorted_rows(marked.drop("turn", "name")) == [(1, 0, False), (1, 1, False), (1, 2, True), (2, 0, False)]
+
+    texts = sequences.ordered_concat(rows.union(rows), ["run"], ["turn"], F.array("name", "name"), ",", "<", ">")
+    assert sorted_rows(texts) == [(1, 6, "<a,a,b,b,c,c>"), (2, 0, "<>")]
+
+    appended = sequences.ordered_union(frame("a int, b int", [(1, 2), (1, 2)]), frame("b int, a int", [(3, 4)]))
+    assert sorted_rows(appended) == [(0, 1, 2), (0, 1, 2), (1, 4, 3)]
+
+
+def test_a_lookup_takes_what_the_task_left_last():
+    results = [submission(9, at(1), "old"), submission(2, at(2), "tie"), submission(3, at(2), "new")]
+    results += [submission(4, at(3), task_id="other"), submission(5, at(3), result_key="Return_Value")]
+    found = keyed.keyed_lookup(frame("run_id long", [(1,), (2,)]), frame("task_results", results), "add_steps_0")
+    assert sorted_rows(found) == [(1, 3, ["copy", "new"]), (2, None, None)]
