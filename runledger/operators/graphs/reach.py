@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import count, groupby
 from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runledger.operators.graphs.chains import chain_places
 from runledger.operators.graphs.sizing import GraphSizes
 from runledger.operators.grouped import map_groups
 from runledger.operators.joins import attach
+from runledger.operators.ordered import last_known, with_running
 from runledger.session import SHUFFLE_PARTITIONS
 from runledger.workspace import materialized
 
 _STARTS_IN_ONE_SHARD = 128
+_ROWS_FROM_ONE_SHARD = 5_000_000
+_STRETCH = ("graph", "walk", "chain")
 _EDGE, _BARRIER, _START = range(3)
 
 
@@ -38,10 +42,13 @@ def _reach_in_tasks(edges: DataFrame, starts: DataFrame, barriers: DataFrame) ->
     """A graph with many starts has its walks dealt into shards, and each shard gets a copy of the edges.
 
     Shards grow with the square root of the starts, which keeps both the copies and each shard's work modest.
+    There are more of them where the result can be large: each start may reach as many nodes as there are edges.
     """
     most = 2 * SHUFFLE_PARTITIONS.value(edges.sparkSession)
-    shard_count = F.least(F.ceil(F.sqrt(F.count("*") / _STARTS_IN_ONE_SHARD)), F.lit(most))
-    shards = starts.groupBy("graph").agg(shard_count.alias("shards"))
+    n_starts, n_edges = F.count("node"), F.count("src")
+    wanted = F.greatest(F.sqrt(n_starts / _STARTS_IN_ONE_SHARD), n_starts / _ROWS_FROM_ONE_SHARD * n_edges)
+    sizes = starts.unionByName(edges, allowMissingColumns=True).groupBy("graph")
+    shards = sizes.agg(F.least(F.ceil(wanted), F.lit(most)).alias("shards")).where("shards > 0")
     rows = starts.withColumn("role", F.lit(_START)).unionByName(barriers.withColumn("role", F.lit(_BARRIER)))
     rows = rows.unionByName(edges.withColumn("role", F.lit(_EDGE)), allowMissingColumns=True)
     shards_of_row = F.when(F.col("role") == _EDGE, F.sequence(F.lit(0), F.col("shards") - 1)).otherwise(
@@ -72,17 +79,52 @@ def _walk_shard(rows: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _reach_by_joins(edges: DataFrame, starts: DataFrame, barriers: DataFrame) -> DataFrame:
-    """Breadth-first search from all starts together, one hop per pass."""
-    visit = ["graph", "walk", "origin", "node"]
-    edges, barriers = materialized(edges.withColumnRenamed("src", "node"), "edges"), materialized(barriers, "barriers")
-    seen = frontier = materialized(starts.withColumns({"origin": F.col("node"), "hops": F.lit(0)}), "frontier")
-    hops = 0
-    while not frontier.isEmpty():
-        hops += 1
-        stepped = attach(frontier, edges, ["graph", "node"], "inner").withColumn("node", F.col("dst"))
-        entered = attach(stepped.select(*visit).distinct(), barriers, ["graph", "walk", "node"], "left_anti")
-        frontier = materialized(attach(entered, seen, visit, "left_anti").withColumn("hops", F.lit(hops)), "frontier")
-        seen = seen.unionByName(frontier)
-        if hops % 16 == 0:
-            seen = materialized(seen.hint("rebalance"), "seen")
-    return seen.where(F.col("hops") > 0)
+    """Shortest paths from all starts together, one whole chain per pass.
+
+    An entry says that an origin gets to `pos` of a chain in `hops`, and from there up to the walk's `wall`, if any.
+    Only entries are searched; they are spelt out node by node at the very end.
+    """
+    edges, node = materialized(edges, "edges"), ["graph", "node"]
+    places = chain_places(edges)
+    into_chains = attach(edges, places.where("pos = 0").withColumnRenamed("node", "dst"), ["graph", "dst"], "left_semi")
+    exits = attach(into_chains, places.toDF("graph", "src", "chain", "last"), ["graph", "src"])
+    exits = materialized(exits.drop("src"), "exits")
+    walls = materialized(attach(barriers, places, node, "inner").select(*_STRETCH, "pos"), "walls")
+    first_walls = walls.groupBy(*_STRETCH).agg(F.min("pos").alias("wall"))
+
+    entries = frontier = materialized(_first_entries(attach(starts, places, node, "inner"), walls), "frontier")
+    entry = [*_STRETCH, "origin", "pos"]
+    for passes in count(1):
+        if frontier.isEmpty():
+            break
+        crossed = attach(frontier.where("wall IS NULL"), exits, ["graph", "chain"], "inner").withColumns(
+            {"chain": F.col("dst"), "pos": F.lit(0).cast("long"), "hops": F.expr("hops + last - pos + 1")}
+        )
+        known = entries.groupBy(*entry).agg(F.min("hops").alias("known"))
+        offered = crossed.groupBy(*entry).agg(F.min("hops").alias("hops")).join(known, entry, "left")
+        shorter = offered.where("known IS NULL OR hops < known").drop("known")
+        frontier = materialized(attach(shorter, first_walls, _STRETCH), "frontier")
+        entries = entries.unionByName(frontier)
+        if passes % 16 == 0:
+            entries = materialized(entries.hint("rebalance"), "entries")
+    return _spelt_out(entries, places)
+
+
+def _first_entries(starts: DataFrame, walls: DataFrame) -> DataFrame:
+    """Each start in its own chain, with the nearest wall after it."""
+    origins = starts.select(*_STRETCH, "pos", F.col("node").alias("origin"), F.lit(0).cast("long").alias("hops"))
+    both = origins.unionByName(walls.withColumn("wall", F.col("pos")), allowMissingColumns=True)
+    backwards = both.withColumns({"back": -F.col("pos"), "is_wall": F.isnotnull("wall")})
+    seen = with_running(backwards, _STRETCH, ["back", "is_wall"], ahead=last_known("wall"))
+    return seen.where("NOT is_wall").select(*origins.columns, F.col("ahead").alias("wall"))
+
+
+def _spelt_out(entries: DataFrame, places: DataFrame) -> DataFrame:
+    ends = places.groupBy("graph", "chain").agg(F.max("pos").alias("last"))
+    spans = attach(entries, ends, ["graph", "chain"]).withColumn("last", F.coalesce(F.col("wall") - 1, "last"))
+    # An entry is tiny but may stand for a long chain, so entries are dealt out by number and not by size.
+    dealt = spans.where("pos <= last").repartition(SHUFFLE_PARTITIONS.value(places.sparkSession), *_STRETCH, "origin")
+    steps = dealt.select(*_STRETCH, "origin", "hops", F.posexplode(F.sequence("pos", "last")).alias("step", "pos"))
+    reached = attach(steps, places, ["graph", "chain", "pos"], "inner").where("node != origin")
+    hops = F.min(F.col("hops") + F.col("step")).cast("int")
+    return reached.groupBy("graph", "walk", "origin", "node").agg(hops.alias("hops"))

@@ -2,10 +2,12 @@
 
 import random
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from runledger import workspace
 from runledger.operators.graphs.components import connected_components
 from runledger.operators.graphs.cycles import cycle_groups
 from runledger.operators.graphs.levels import node_levels
@@ -59,6 +61,16 @@ def test_a_graph_with_many_walks_is_dealt_into_shards():
     assert sorted_rows(counts) == [(walk, 3 if walk % 2 else 1) for walk in range(1000)]
 
 
+def test_a_long_chain_is_crossed_in_a_logarithmic_number_of_passes():
+    starts = frame("graph long, walk long, node string", [(1, 0, "n0"), (1, 1, "n10")])
+    barriers = frame("graph long, walk long, node string", [(1, 1, "n5"), (1, 1, "n500"), (1, 1, "n700")])
+    with patch.object(workspace, "new_folder", side_effect=workspace.new_folder) as stored_pass:
+        reached = reachable(frame(EDGES, chain(1000)), starts, barriers).select("walk", "hops", "node")
+    assert stored_pass.call_count <= 17
+    expected = [*((0, n, f"n{n}") for n in range(1, 1001)), *((1, n - 10, f"n{n}") for n in range(11, 500))]
+    assert sorted_rows(reached) == expected
+
+
 def test_levels_are_longest_paths_unless_behind_a_cycle():
     expected = []
     for graph, edges in GRAPHS.items():
