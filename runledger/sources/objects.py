@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger.errors import AlreadyExistsError
-from runledger.functions.columns import as_struct
-from runledger.functions.object_keys import folder_of, folders_above, is_unsafe, object_path
+from runledger.functions.columns import as_struct, or_default
+from runledger.functions.object_keys import fingerprint, folder_of, folders_above, is_unsafe, object_path
 from runledger.operators.grouped import map_rows
 from runledger.operators.joins import attach
 from runledger.sources.store import Store, spread_files
@@ -28,19 +28,19 @@ def publish_objects(objects: DataFrame, base: str, replace: bool = True) -> Data
 
     Returns the rows without their content, with a `status` and the `size_bytes` and `content_sha1` read back.
     The status is `published`; `unsafe` for an empty, `.` or `..` segment; or `failed` if the store cannot hold
-    the name, or several rows claim it. With `replace` off, an existing object raises before any write.
+    the name, or rows claim it for different bytes. With `replace` off, an existing object raises before any write.
+
+    Only names are shuffled. Contents are written by the tasks that read them, unless the refused names are too
+    many for Spark to broadcast.
     """
     store = Store.at(objects.sparkSession, base)
-    content = F.col("content").cast("binary")
+    content = or_default(F.col("content").cast("binary"), b"")
     objects = objects.withColumns({"_path": object_path("bucket", "object_key"), "content": content})
-    claims = objects.groupBy("_path").agg(F.count("*").alias("_claims"))
-    status = F.when(_is_unsafe_or_null("_path"), "unsafe").when(F.col("_claims") > 1, "failed")
-    checked = checkpointed(_fail_unstorable(claims.select("_path", status.alias("status")), store))
+    checked = materialized(_fail_unstorable(_claimed_names(objects), store), "names")
     if not replace:
         _require_absent(checked, store)
     refused = materialized(checked.where(F.col("status").isNotNull()), "refused-names")
-    entries = attach(objects, refused, ["_path"])
-    return _write_all(entries, store, lambda row: [row.content or b""], "published", checked.count())
+    return _write_all(attach(objects, refused, ["_path"]), store, lambda row: [row.content], "published")
 
 
 def copy_objects(manifest: DataFrame, source_root: str, base: str, replace: bool = True) -> DataFrame:
@@ -70,7 +70,17 @@ def copy_objects(manifest: DataFrame, source_root: str, base: str, replace: bool
     if not replace:
         _require_absent(checked, store)
     total_bytes = judged.agg(F.sum("_size")).first()[0] or 0
-    return _write_all(checked, store, lambda row: sources.chunks(row.source_path), "copied", entry_count, total_bytes)
+    spread = spread_files(checked, ["_path"], entry_count, total_bytes)
+    return _write_all(spread, store, lambda row: sources.chunks(row.source_path), "copied")
+
+
+def _claimed_names(objects: DataFrame) -> DataFrame:
+    """Each distinct `_path` with its `status` so far. Contents are read only if some name is claimed twice."""
+    claims = objects.groupBy("_path")
+    is_contested = F.lit(False)
+    if not claims.count().where("count > 1").isEmpty():
+        is_contested = F.min(fingerprint("content")) != F.max(fingerprint("content"))
+    return claims.agg(F.when(_is_unsafe_or_null("_path"), "unsafe").when(is_contested, "failed").alias("status"))
 
 
 def _is_unsafe_or_null(path: str) -> Column:
@@ -78,7 +88,7 @@ def _is_unsafe_or_null(path: str) -> Column:
 
 
 def _is_unstorable(path: str, store: Store) -> Column:
-    full_length = F.octet_length(path) + len(store.base.encode()) + 1
+    full_length = F.octet_length(path) + store.prefix_bytes
     if not store.has_folders:
         return full_length > _MAX_OBJECT_KEY
     has_long_name = F.exists(F.split(path, "/"), lambda name: F.octet_length(name) > _MAX_NAME)
@@ -114,12 +124,7 @@ def _require_absent(checked: DataFrame, store: Store) -> None:
 
 
 def _write_all(
-    entries: DataFrame,
-    store: Store,
-    chunks_of: Callable[[tuple], Iterable[bytes]],
-    success: str,
-    file_count: int,
-    total_bytes: int = 0,
+    entries: DataFrame, store: Store, chunks_of: Callable[[tuple], Iterable[bytes]], success: str
 ) -> DataFrame:
     """Write the entries that have no status yet. The report is checkpointed, so using it never writes again."""
     refused = entries.where(F.col("status").isNotNull()).drop("_path", "content")
@@ -142,5 +147,5 @@ def _write_all(
         def write_partition(rows: Iterator[tuple]) -> Iterator[tuple]:
             return ((*(getattr(row, name) for name in names), *write(row)) for row in rows)
 
-        written = map_rows(spread_files(accepted, ["destination"], file_count, total_bytes), write_partition, report)
+        written = map_rows(accepted, write_partition, report)
         return checkpointed(written.unionByName(refused, allowMissingColumns=True))

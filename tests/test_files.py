@@ -1,16 +1,19 @@
 """Round trips through real files: ingest, publish and copy."""
 
 import hashlib
+import re
 from io import BytesIO
+from unittest.mock import patch
 
 import pytest
 from pyarrow import fs
 
 from runledger.errors import AlreadyExistsError
+from runledger.sources import objects as object_jobs
 from runledger.sources.file_tree import ingest_files, list_files, read_line_blocks
 from runledger.sources.objects import copy_objects, publish_objects
 from runledger.sources.store import Store
-from tests.compare import sorted_rows
+from tests.compare import plan_of, sorted_rows
 from tests.samples import frame, read_tree, write_tree
 
 OBJECTS = "bucket string, object_key string, content binary"
@@ -88,7 +91,29 @@ def test_without_replacing_nothing_is_written_if_anything_exists(spark, tmp_path
     assert read_tree(tmp_path / "store") == {"b/old": b"kept"}
 
 
-def test_a_write_that_dies_halfway_leaves_the_old_object(spark, tmp_path):
+def test_equal_claims_on_one_name_are_published_and_different_ones_are_not(spark, tmp_path):
+    rows = [("a/b", "c", b"1"), ("a", "b/c", b"1"), ("a/b", "d", b"1"), ("a", "b/d", b"2")]
+    report = publish_objects(frame(OBJECTS, rows), str(tmp_path)).select("object_key", "status")
+    assert sorted_rows(report) == [("b/c", "published"), ("b/d", "failed"), ("c", "published"), ("d", "failed")]
+    assert read_tree(tmp_path) == {"a/b/c": b"1"}
+
+
+def test_publishing_shuffles_no_content(spark, tmp_path):
+    with patch.object(object_jobs, "checkpointed", side_effect=object_jobs.checkpointed) as run:
+        publish_objects(frame(OBJECTS, [("b", "key", b"1"), ("b", "../key", b"2")]), str(tmp_path))
+    plan = plan_of(run.call_args.args[0])
+    assert "MapInArrow" in plan and not re.search(r"\) Exchange\nInput .*content#", plan)
+
+
+def test_the_bucket_does_not_count_towards_the_length_of_a_key(monkeypatch):
+    monkeypatch.setattr(Store, "has_folders", False)
+    assert [Store(fs.LocalFileSystem(), base).prefix_bytes for base in ("bucket", "bucket/é")] == [0, 3]
+
+
+@pytest.mark.parametrize("has_folders", [True, False])
+def test_a_write_that_dies_halfway_leaves_the_old_object(spark, tmp_path, monkeypatch, has_folders):
+    monkeypatch.setattr(Store, "has_folders", has_folders)
+
     def dying_source():
         yield b"half"
         raise ConnectionError
