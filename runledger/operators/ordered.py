@@ -108,14 +108,15 @@ class OrderedGroups:
     """Groups of rows in a fixed ascending order, with the hot ones cut into slices.
 
     `rows` is only measured, at once. It may be any cheap frame with the `by` and `order` columns whose groups
-    are at least as large as those of the frames annotated later, such as the table before parsing.
+    are at least as large as those of the frames annotated later, such as the table before parsing. A caller that
+    knows the groups to be small saves that job with `may_be_hot=False`.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], may_be_hot: bool = True):
         self._by, self._order = list(by), list(order)
         self._group = F.xxhash64(F.lit(0), *by).alias("_group")
         self._positions = rows.select(self._group, *order)
-        self._cuts = _sample_cuts(self._positions)
+        self._cuts = _sample_cuts(self._positions) if may_be_hot else None
         if self.has_hot_groups:
             log.info("cutting the hot groups of %s in %d places", self._by, len(self._cuts))
 

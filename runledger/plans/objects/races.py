@@ -8,16 +8,21 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.object_keys import fingerprint
 from runledger.functions.times import MICROSECOND, epoch_micros
+from runledger.operators.joins import attach
+from runledger.operators.ordered import OrderedGroups, last_known, previous, running_sum
 from runledger.plans.clusters.specs import JOB_FOLDER
 from runledger.plans.objects.pairs import OBJECT, PAIR_ORDER, upload_pairs
 from runledger.sources.tables import read_table
+from runledger.workspace import materialized
 
 _BLOCK = (*OBJECT, "block")
+# Windows run backwards in time, because Spark looks back in linear time but ahead in quadratic time.
+_LATEST_FIRST = ("back_at", "back_upload_id", "back_pos")
 
 
 def script_overwrite_races(spark: SparkSession, data_dir: str, within_minutes: int = 15) -> DataFrame:
@@ -31,19 +36,29 @@ def find_races(pairs: DataFrame, within: timedelta) -> DataFrame:
     """The pairs of a run that have rivals, with `rival_count`, `rival_upload_id` and `rival_ts`.
 
     Time is cut into blocks as long as the limit, and each write is also copied to the block before its own. A
-    block then holds all rivals of its own writes, and a much-written key spreads over many tasks.
+    block then holds all rivals of its own writes, so a much-written key spreads over many tasks. A burst that
+    overfills one block is cut further, into slices of rows.
     """
     span = within // MICROSECOND
     writes = pairs.select(*OBJECT, *PAIR_ORDER, "run_id", fingerprint("payload").alias("payload")).distinct()
     own_block = F.col("at") - F.pmod("at", F.lit(span))
     timed = writes.withColumn("at", epoch_micros("ts"))
     blocks = timed.withColumn("block", F.explode(F.array(own_block, own_block - span)))
-    whole_block = Window.partitionBy(*_BLOCK)
-    is_contested = F.min("payload").over(whole_block) != F.max("payload").over(whole_block)
-    contested = blocks.withColumn("is_contested", is_contested).where("is_contested")
-    judged = _with_first_rival(contested.withColumn("rival_count", _rival_count(span)))
-    raced = judged.where((F.col("block") == own_block) & F.col("run_id").isNotNull() & (F.col("rival_count") > 0))
-    return raced.select(
+    payloads = blocks.groupBy(*_BLOCK).agg((F.min("payload") != F.max("payload")).alias("differ"))
+    contested = attach(blocks, payloads.where("differ"), _BLOCK, "left_semi")
+    reversed_order = dict(zip(_LATEST_FIRST, map(F.bitwise_not, ("at", "upload_id", "pos")), strict=True))
+    contested = materialized(contested.withColumns({"is_own": F.col("block") == own_block, **reversed_order}), "writes")
+
+    groups = OrderedGroups(contested, _BLOCK, _LATEST_FIRST)
+    raced = _raced(contested.where(~groups.is_hot()).repartition(*_BLOCK), span, are_bursts=False)
+    if groups.has_hot_groups:
+        raced = raced.unionByName(_raced(contested.where(groups.is_hot()), span, are_bursts=True))
+    return raced
+
+
+def _raced(blocks: DataFrame, span: int, are_bursts: bool) -> DataFrame:
+    firsts = _with_first_rival(blocks, are_bursts).where("is_own AND run_id IS NOT NULL")
+    return firsts.join(_rival_counts(blocks, span, are_bursts).where("rival_count > 0"), ["upload_id", "pos"]).select(
         "upload_id",
         "pos",
         "run_id",
@@ -54,18 +69,27 @@ def find_races(pairs: DataFrame, within: timedelta) -> DataFrame:
     )
 
 
-def _rival_count(span: int) -> Column:
-    """By inclusion and exclusion: all later writes, less those that share the payload or the run."""
+def _rival_counts(blocks: DataFrame, span: int, are_bursts: bool) -> DataFrame:
+    """By inclusion and exclusion: all writes within the limit, less those that share the payload or the run.
+
+    Going back in time, a write comes within the limit just before its own time and leaves it `span` earlier.
+    """
 
-    def later(*shared: str) -> Column:
-        timeline = Window.partitionBy(*_BLOCK, *shared).orderBy("at")
-        until_limit = F.count("*").over(timeline.rangeBetween(Window.unboundedPreceding, span))
-        return until_limit - F.count("*").over(timeline.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    def event(back: Column, change: int) -> Column:
+        return F.struct(back.alias("back"), F.lit(abs(change)).alias("is_change"), F.lit(change).alias("change"))
 
-    return later() - later("payload") - later("run_id") + later("payload", "run_id")
+    now = F.col("back_at")
+    own, copied = F.array(event(now, 0), event(now, 1)), F.array(event(now, 1), event(now + span, -1))
+    listed = F.inline(F.when(F.col("is_own"), own).otherwise(copied))
+    counted = events = blocks.select(*_BLOCK, "upload_id", "pos", "payload", "run_id", listed)
+    for name, shared in {"all": [], "alike": ["payload"], "both": ["payload", "run_id"], "own": ["run_id"]}.items():
+        groups = OrderedGroups(events, [*_BLOCK, *shared], ["back", "is_change", "upload_id", "pos"], are_bursts)
+        counted = groups.annotate(counted, **{name: running_sum("change")})
+    rival_count = F.col("all") - F.col("alike") - F.col("own") + F.col("both")
+    return counted.where("change = 0").select("upload_id", "pos", rival_count.alias("rival_count"))
 
 
-def _with_first_rival(blocks: DataFrame) -> DataFrame:
+def _with_first_rival(blocks: DataFrame, are_bursts: bool) -> DataFrame:
     """Add `rival`, the first strictly later write with another payload and from another run.
 
     Take the first later write from another run. If its payload differs too, it is the rival. If not, the rival
@@ -75,43 +99,34 @@ def _with_first_rival(blocks: DataFrame) -> DataFrame:
     Say run 1 writes p, and then come (2, p), (1, q) and (3, q). The first write from another run, (2, p), has the
     same payload. Its change (1, q) is run 1's own, so its spare (3, q) is the rival.
     """
+    everyone = OrderedGroups(blocks, _BLOCK, _LATEST_FIRST, are_bursts)
+    same_payload = OrderedGroups(blocks, [*_BLOCK, "payload"], _LATEST_FIRST, are_bursts)
     write = F.struct("ts", "upload_id", "run_id", "payload")
-    with_handover = blocks.withColumn("handover", _next_differing("run_id", write))
-    next_change = _next_differing("payload", F.struct(write.alias("change"), "handover"))
-    with_change = with_handover.withColumn("next", next_change)
+    rows = _with_next_differing(blocks, everyone, "run_id", write, "handover")
+    rows = _with_next_differing(rows, everyone, "payload", F.struct(write.alias("change"), "handover"), "next")
 
     # The change's run ends with a handover. If that returns to this payload, the search goes on from there.
-    same_payload = _latest_first("payload")
-    handover, later_change = F.col("next.handover"), F.lag("next.change").over(same_payload)
+    rows = same_payload.annotate(rows, later_change=previous("next.change"))
+    handover, later_change = F.col("next.handover"), F.col("later_change")
     way_out = F.when(handover["payload"] != F.col("payload"), handover).when(
         ~later_change["run_id"].eqNullSafe(F.col("next.change.run_id")), later_change
     )
-    with_spare = with_change.withColumn("way_out", way_out).withColumn("spare", _nearest("way_out", same_payload))
+    rows = same_payload.annotate(rows, spare=last_known(way_out))
 
     offer = F.struct(write.alias("write"), "next.change", "spare")
-    with_offers = with_spare.withColumn("offers", F.array(offer, _next_differing("run_id", offer)))
-    next_write = F.lag(F.struct("ts", "offers")).over(_latest_first())
-    later = _nearest(F.when(next_write["ts"] > F.col("ts"), next_write["offers"]), _latest_first())
+    rows = _with_next_differing(rows, everyone, "run_id", offer, "other_offer")
+    rows = _with_next_differing(rows, everyone, "ts", F.array(offer, "other_offer"), "later")
     from_other_run = F.get("later", F.col("later")[0]["write"]["run_id"].eqNullSafe(F.col("run_id")).cast("int"))
     rival = (
         F.when(F.col("offer.write.payload") != F.col("payload"), F.col("offer.write"))
         .when(~F.col("offer.change.run_id").eqNullSafe(F.col("run_id")), F.col("offer.change"))
         .otherwise(F.col("offer.spare"))
     )
-    return with_offers.withColumn("later", later).withColumn("offer", from_other_run).withColumn("rival", rival)
-
-
-def _latest_first(*shared: str) -> WindowSpec:
-    """Windows run backwards in time, because Spark looks back in linear time but ahead in quadratic time."""
-    return Window.partitionBy(*_BLOCK, *shared).orderBy(*(F.desc(name) for name in PAIR_ORDER))
-
-
-def _nearest(value: Column | str, latest_first: WindowSpec) -> Column:
-    """The non-null `value` of this write, or else of the nearest later one that has it."""
-    return F.last(value, ignorenulls=True).over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.withColumn("offer", from_other_run).withColumn("rival", rival)
 
 
-def _next_differing(column: str, value: Column) -> Column:
-    """The `value` of the first later write whose `column` is not this write's."""
-    next_write = F.lag(F.struct(F.col(column).alias("key"), value.alias("value"))).over(_latest_first())
-    return _nearest(F.when(~next_write["key"].eqNullSafe(F.col(column)), next_write["value"]), _latest_first())
+def _with_next_differing(rows: DataFrame, groups: OrderedGroups, column: str, value: Column, name: str) -> DataFrame:
+    """Add as `name` the `value` of the first later write whose `column` is not this write's."""
+    peeked = groups.annotate(rows, peek=previous(F.struct(F.col(column).alias("key"), value.alias("value"))))
+    differing = F.when(~F.col("peek.key").eqNullSafe(F.col(column)), F.col("peek.value"))
+    return groups.annotate(peeked, **{name: last_known(differing)}).drop("peek")

@@ -3,10 +3,13 @@
 import hashlib
 import random
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from runledger.errors import UnresolvedRequestError
+from runledger.operators import ordered
 from runledger.plans.clusters.bootstrap import bootstrap_script_publish
 from runledger.plans.clusters.job_scripts import job_script_staging
 from runledger.plans.clusters.requests import cluster_request_resolve
@@ -15,14 +18,10 @@ from runledger.plans.objects.pairs import upload_pairs
 from runledger.plans.objects.races import find_races
 from runledger.plans.objects.uploads import ObjectTable, copy_manifest
 from runledger.plans.steps.submissions import run_outcome_report, step_watch
+from runledger.session import MIN_SLICE_ROWS
 from runledger.sources.folders import Folder
 from tests.compare import sorted_rows
-from tests.samples import at, day, frame, poll, read_tree, response, stopped_at, submission, upload, write_tree
-
-
-def run(run_id, jobs=None, **spec):
-    times = {"logical_ts": at(run_id), "started_at": at(run_id)}
-    return {"run_id": run_id, "workflow_id": 1, **times, "cluster_spec": spec, "jobs": jobs}
+from tests.samples import at, day, frame, poll, read_tree, response, run, stopped_at, submission, upload, write_tree
 
 
 def written(spark, path, *columns):
@@ -124,6 +123,17 @@ def test_races_match_brute_force_when_runs_and_payloads_keep_alternating(spark):
     assert sorted_rows(races.select("upload_id", "rival_count", "rival_ts", "rival_upload_id")) == expected
 
 
+def test_a_burst_on_one_key_is_shared_by_several_tasks(spark, configure):
+    configure({MIN_SLICE_ROWS.key: "10"})
+    requests = [upload(n, ["k"], [str(n % 2)], ts=at(seconds=n), run_id=n) for n in range(400)]
+    with patch.object(ordered, "materialized", side_effect=ordered.materialized) as sliced:
+        races = find_races(upload_pairs(frame("upload_requests", requests)), timedelta(minutes=15))
+    expected = [(n, (400 - n) // 2, n + 1) for n in range(399)]
+    assert sorted_rows(races.select("upload_id", "rival_count", "rival_upload_id")) == expected
+    loads = [row[1] for row in sliced.call_args.args[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < sum(loads) / 3
+
+
 def test_the_watcher_keeps_unreadable_responses_and_replaces_its_verdicts(spark, tables, tmp_path):
     # The broken response is made up for the test.
     polls = [poll(1, at(), response="<html>busy")] * 2 + [poll(2, at(), response=response("FAILED", 503))]
