@@ -13,10 +13,13 @@ from runledger.functions.columns import ColumnOrName, as_column, or_default
 def render(template: str, times: int = 1, /, **values: ColumnOrName) -> Column:
     """Fill the `{name}` fields of `template` from columns, and repeat the text `times` times.
 
-    Values are inserted literally, never expanded again, and a null renders as empty text.
+    Values are inserted literally, never expanded again, and a null renders as empty text. A field with a format
+    or a conversion, such as `{n:03d}`, or without a value raises ValueError.
     """
     pieces = [F.lit("")]
-    for text, name, _, _ in Formatter().parse(template):
+    for text, name, spec, conversion in Formatter().parse(template):
+        if spec or conversion or name not in (None, *values):
+            raise ValueError(f"the fields of {template!r} must be plain names out of {sorted(values)}")
         pieces.append(F.lit(text))
         if name is not None:
             pieces.append(or_default(as_column(values[name]).cast("string"), ""))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.object_keys import content_address
+from runledger.functions.object_keys import content_address, fingerprint, object_uri
 from runledger.functions.templates import render, requirement_texts
 from runledger.operators.joins import attach
 from runledger.operators.ordered import previous, with_running
 from runledger.plans.clusters.specs import BOOTSTRAP_FOLDER, BOOTSTRAP_SUFFIX, cluster_runs, requested
+from runledger.plans.task_names import CREATE_TASK, UPLOAD_BOOTSTRAP_TASK
 from runledger.sources.objects import publish_objects
 from runledger.sources.tables import read_table
 from runledger.workspace import materialized, new_folder, replace_table
@@ -71,6 +72,35 @@ def bootstrap_script_publish(
     return scripts.drop("problem")
 
 
+def cluster_bootstrap_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cluster request's `script_uri`, and whether the store held that script when the cluster was created.
+
+    The `status` is the first that applies: `no_script` could be assembled; some run had `uploaded` it by then; it
+    was `stored` from before; other bytes were, so it is `damaged`; or it is `missing`.
+    """
+    scripts = assemble_scripts(read_table(spark, data_dir, "workflow_runs"), read_table(spark, data_dir, "local_files"))
+    is_upload = (F.col("task_id") == UPLOAD_BOOTSTRAP_TASK) & (F.col("state") == "success")
+    is_creation = F.col("task_id") == CREATE_TASK
+    times = read_table(spark, data_dir, "task_attempts").where(is_upload | is_creation).groupBy("run_id").agg(
+        F.min(F.when(is_upload, F.col("ended_at"))).alias("uploaded_at"),
+        F.min(F.when(is_creation, F.col("started_at"))).alias("created_at"),
+    )
+    place = ["bucket", "object_key"]
+    digests = scripts.select("run_id", *place, fingerprint("script").alias("digest"))
+    links = materialized(digests.join(times, "run_id", "left"), "script-links")
+    uploads = links.groupBy(*place).agg(F.min("uploaded_at").alias("first_upload_at"))
+    stored = read_table(spark, data_dir, "stored_objects").where(F.col("object_key").startswith(BOOTSTRAP_FOLDER))
+    in_store = uploads.join(stored.select(*place, fingerprint("content").alias("stored_digest")), place, "left")
+    status = (
+        F.when(F.col("digest").isNull(), "no_script")
+        .when(F.col("first_upload_at") <= F.coalesce("created_at", "first_upload_at"), "uploaded")
+        .when(F.col("stored_digest") == F.col("digest"), "stored")
+        .when(F.col("stored_digest").isNotNull(), "damaged")
+        .otherwise("missing")
+    )
+    return attach(links, in_store, place).select("run_id", object_uri(*place).alias("script_uri"), status.alias("status"))
+
+
 def package_pin_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pinned packages `added`, `removed` or `changed` from one cluster run of a workflow to the next."""
     pins = F.filter("cluster_spec.pinned", lambda pin: pin["name"].isNotNull() & pin["version"].isNotNull())

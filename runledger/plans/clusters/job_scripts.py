@@ -6,20 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import or_default
+from runledger.functions.object_keys import object_path
 from runledger.functions.templates import render
 from runledger.operators.joins import attach
 from runledger.operators.keyed import latest_per_key
-from runledger.plans.clusters.specs import run_jobs
+from runledger.plans.clusters.specs import DEFAULT_FAILURE_ACTION, run_jobs
 from runledger.sources.objects import publish_objects
 from runledger.sources.tables import read_table
 from runledger.workspace import materialized, new_folder, replace_table
 
-# The two steps that run a job: their names, their commands, and what a failure does by default.
+# The two steps that run a job: their names and their commands.
 COPY_STEP_NAME = "setup - copy files_{local_file}"
 COPY_COMMAND = ("aws", "s3", "cp", "{object_uri}", "/home/hadoop/")
 SUBMIT_STEP_NAME = "Run_Spark_{job_key}"
 SUBMIT_COMMAND = ("spark-submit", "/home/hadoop/{base_name}")
-DEFAULT_FAILURE_ACTION = "TERMINATE_CLUSTER"
 
 _JOB_FIELDS = {name: name for name in ("local_file", "job_key", "object_uri", "base_name")}
 
@@ -64,7 +64,8 @@ def job_script_staging(
 
     turn = ["started_at", "run_id", "job_pos"]
     stageable = jobs.where(F.col("problem").isNull()).select("bucket", "object_key", "local_file", *turn)
-    winners = latest_per_key(stageable, ["bucket", "object_key"], turn).drop("started_at")
+    by_destination = stageable.withColumn("destination", object_path("bucket", "object_key"))
+    winners = latest_per_key(by_destination, ["destination"], turn).drop("destination", "started_at")
     staged = publish_objects(attach(winners, files, ["local_file"], "inner"), store or f"{output_dir}/store")
     replace_table(staged, f"{output_dir}/staged")
     set_aside = jobs.where(F.col("problem").isNotNull()).select("run_id", "job_pos", "local_file", "job_key", "problem")
@@ -86,7 +87,7 @@ def template_column(
 ) -> DataFrame:
     """One line per job, from a template over its `run_id`, `job_pos`, `bucket`, `job_key` and submit `command`."""
     fields = {name: name for name in ("run_id", "job_pos", "bucket", "job_key")}
-    line = render(template, **fields, command=F.array_join(_submit_args(), " "))
+    line = render(template, **fields, command=F.array_join(_submit_args(), " ", null_replacement=""))
     return _keyed_jobs(spark, data_dir).select("run_id", "job_pos", line.alias("line"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from runledger.functions.columns import ColumnOrName, as_column
 from runledger.functions.object_keys import is_unsafe, object_path
 from runledger.operators.joins import attach
+from runledger.plans.clusters.requests import assign_subnets
 from runledger.plans.clusters.specs import FAILURE_ACTIONS, cluster_runs, run_jobs
 from runledger.sources.tables import read_table
 
@@ -17,11 +18,13 @@ from runledger.sources.tables import read_table
 def cluster_request_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every `problem` in a cluster run's request, with the `subject` at fault and, for a job, its `job_pos`.
 
-    The cluster may have `no_machines`, an `unknown_subnet`, `conflicting_pins` or an `absent_file` to start with.
+    The cluster may have `no_machines`, an `unknown_subnet`, an `unresolved_subnet` because its network lists none at
+    the index, `conflicting_pins`, or an `absent_file` or `unreadable_file` (not UTF-8) to start with.
     A job may have an `absent_file`, an `unsafe_key` or an `unknown_failure_action`.
     """
     runs = cluster_runs(read_table(spark, data_dir, "workflow_runs"))
-    clusters, jobs = runs.select("run_id", F.lit(None).cast("int").alias("job_pos"), "cluster_spec.*"), run_jobs(runs)
+    no_job = F.lit(None).cast("int")
+    clusters, jobs = runs.select("run_id", no_job.alias("job_pos"), "cluster_spec.*"), run_jobs(runs)
 
     def finding(rows: DataFrame, problem: str, subject: ColumnOrName, condition: Column) -> DataFrame:
         text = as_column(subject).cast("string")
@@ -37,7 +40,12 @@ def cluster_request_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     opening_files = finding(clusters, "absent_file", "bootstrap_script", F.col("bootstrap_script").isNotNull())
     job_files = finding(jobs, "absent_file", "local_file", F.lit(True))
     given_subnets = finding(clusters, "unknown_subnet", "subnet_id", F.col("subnet_id").isNotNull())
+    assigned = assign_subnets(runs, read_table(spark, data_dir, "subnets")).withColumn("job_pos", no_job)
+    is_text = F.is_valid_utf8(F.col("content").cast("string"))
+    not_text = read_table(spark, data_dir, "local_files").where(~is_text).select(F.col("path").alias("subject"))
     findings = (
+        finding(assigned, "unresolved_subnet", "network", F.col("subnet_id").isNull()),
+        attach(opening_files, not_text, ["subject"], "left_semi").withColumn("problem", F.lit("unreadable_file")),
         finding(clusters, "no_machines", "instance_count", F.col("instance_count") < 1),
         finding(packages, "conflicting_pins", "name", F.col("differs")),
         finding(jobs, "unsafe_key", "job_key", has_unsafe_key),

@@ -16,8 +16,11 @@ SPEC_DEFAULTS = {
     "bucket": "jobs-main",
     "subnet_index": 0,
 }
-# What a cluster can be told to do when a job fails.
-FAILURE_ACTIONS = ("TERMINATE_JOB_FLOW", "TERMINATE_CLUSTER", "CANCEL_AND_WAIT", "CONTINUE")
+# What a cluster can be told to do when a job fails, and what it does if told nothing.
+TERMINATE_ACTIONS = ("TERMINATE_JOB_FLOW", "TERMINATE_CLUSTER")
+CANCEL_ACTION = "CANCEL_AND_WAIT"
+FAILURE_ACTIONS = (*TERMINATE_ACTIONS, CANCEL_ACTION, "CONTINUE")
+DEFAULT_FAILURE_ACTION = "TERMINATE_CLUSTER"
 # Where a bucket keeps job scripts and node start-up scripts.
 JOB_FOLDER = "tasks/"
 BOOTSTRAP_FOLDER = "bootstrap_scripts/"

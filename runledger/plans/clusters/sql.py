@@ -55,6 +55,21 @@ WITH parts AS (
 SELECT run_id, bucket, 'bootstrap_scripts/' || sha1(script) || '.sh' AS object_key, script FROM scripts
 """
 
+BOOTSTRAP_LINKS = f"""
+WITH links AS (SELECT *, 's3://' || bucket || '/' || object_key AS script_uri FROM ({BOOTSTRAP_SCRIPTS})),
+uploads AS (
+    SELECT script_uri, min(ended_at) AS ended_at FROM links JOIN task_attempts USING (run_id)
+    WHERE task_id = 'upload_bootstrap' AND state = 'success' GROUP BY script_uri
+)
+SELECT run_id, script_uri, CASE
+    WHEN script IS NULL THEN 'no_script'
+    WHEN u.ended_at IS NOT NULL AND NOT EXISTS (
+        FROM task_attempts a WHERE a.run_id = links.run_id AND task_id = 'create_cluster' AND started_at < u.ended_at)
+        THEN 'uploaded'
+    WHEN content = encode(script) THEN 'stored' WHEN content IS NOT NULL THEN 'damaged' ELSE 'missing' END AS status
+FROM links LEFT JOIN uploads u USING (script_uri) LEFT JOIN stored_objects USING (bucket, object_key)
+"""
+
 PACKAGE_PIN_CHANGES = """
 WITH runs AS (
     SELECT run_id, workflow_id, cluster_spec.pinned AS pinned,
@@ -95,7 +110,8 @@ FROM run_jobs WHERE job_key IS NOT NULL
 JOB_LINES = f"""
 WITH {JOBS}
 SELECT run_id, job_pos, concat('run ', run_id, ', job ', job_pos, ': ',
-       array_to_string(list_concat(['spark-submit', '/home/hadoop/' || base_name], args), ' ')) AS line
+       array_to_string(list_concat(['spark-submit', '/home/hadoop/' || base_name],
+                                   [coalesce(arg, '') FOR arg IN args]), ' ')) AS line
 FROM run_jobs WHERE job_key IS NOT NULL
 """
 
@@ -108,7 +124,7 @@ FROM run_jobs WHERE job_key IS NOT NULL GROUP BY run_id, base_name HAVING count(
 
 REQUEST_PROBLEMS = f"""
 WITH {JOBS}, specs AS (SELECT run_id, cluster_spec.* FROM workflow_runs WHERE cluster_spec IS NOT NULL),
-asked AS (SELECT * FROM run_jobs SEMI JOIN specs USING (run_id))
+asked AS (SELECT * FROM run_jobs SEMI JOIN specs USING (run_id)), {_SUBNET_CHOICES}
 SELECT run_id, job_pos, 'absent_file' AS problem, local_file AS subject
 FROM asked ANTI JOIN local_files ON path = local_file
 UNION ALL SELECT run_id, job_pos, 'unsafe_key', job_key FROM asked
@@ -118,6 +134,9 @@ WHERE action_on_failure NOT IN ('TERMINATE_JOB_FLOW', 'TERMINATE_CLUSTER', 'CANC
 UNION ALL SELECT run_id, NULL, 'no_machines', instance_count::VARCHAR FROM specs WHERE instance_count < 1
 UNION ALL SELECT run_id, NULL, 'absent_file', bootstrap_script
 FROM specs ANTI JOIN local_files ON path = bootstrap_script WHERE bootstrap_script IS NOT NULL
+UNION ALL SELECT run_id, NULL, 'unreadable_file', path
+FROM specs JOIN local_files ON path = bootstrap_script WHERE try(decode(content)) IS NULL
+UNION ALL SELECT run_id, NULL, 'unresolved_subnet', spec.network FROM chosen WHERE subnet_id IS NULL
 UNION ALL SELECT run_id, NULL, 'unknown_subnet', subnet_id
 FROM specs ANTI JOIN subnets USING (subnet_id) WHERE subnet_id IS NOT NULL
 UNION ALL SELECT run_id, NULL, 'conflicting_pins', pin.name FROM (SELECT run_id, unnest(pinned) AS pin FROM specs)

@@ -1,10 +1,11 @@
 """The names that cluster workflows give their tasks. A job's tasks carry its number, as in `watch_step_0`."""
 
+UPLOAD_BOOTSTRAP_TASK = "upload_bootstrap"
 CREATE_TASK = "create_cluster"
 SUBMIT_TASK = "add_steps"
 WATCH_TASK = "watch_step"
 REMOVE_TASK = "remove_cluster"
 
-OPENING_TASKS = ("upload_bootstrap", "find_subnet", CREATE_TASK)
+OPENING_TASKS = (UPLOAD_BOOTSTRAP_TASK, "find_subnet", CREATE_TASK)
 JOB_TASKS = ("upload_scripts", SUBMIT_TASK, WATCH_TASK)
 CLOSING_TASKS = (REMOVE_TASK,)

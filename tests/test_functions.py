@@ -95,6 +95,12 @@ def test_templates_insert_values_literally():
     check(lambda value: render("{{<{x}>}}", 2, x=value), "string", cases)
 
 
+@pytest.mark.parametrize("template", ["{x:03d}", "{x!r}", "{y}", "{}"])
+def test_template_fields_that_cannot_be_honoured_raise(template):
+    with pytest.raises(ValueError):
+        render(template, x="value")
+
+
 def test_requirements_skip_null_items_and_blank_null_fields():
     pins = [{"name": "a", "version": "1"}, None, {"name": None, "version": "2"}]
     check(requirement_texts, "array<struct<name: string, version: string>>", [(pins, ["a==1", "==2"]), (None, None)])
