@@ -7,17 +7,18 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from types import NoneType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.errors import AlreadyExistsError, SchemaMismatchError, UnresolvedRequestError
+from runledger.errors import AlreadyExistsError, OverdueInputError, SchemaMismatchError, UnresolvedRequestError
 from runledger.plans.catalog import reports
 from runledger.plans.loads import jobs, late_days
 from runledger.plans.logs.lines import scan_log_tree
 from runledger.plans.objects.uploads import copy_manifest
+from runledger.plans.runs.archive import RunHistory
 from runledger.session import build_session
 from runledger.sources.database import Database, Split, scan_table
 from runledger.sources.file_tree import ingest_files
@@ -77,9 +78,9 @@ def merge_facts(spark: SparkSession, data_dir: str, *, target: str, replace: boo
     return jobs.merge_facts(read_table(spark, data_dir, "daily_facts"), target, replace)
 
 
-def reload_late_days(spark: SparkSession, data_dir: str, *, target: str) -> DataFrame:
+def reload_late_days(spark: SparkSession, data_dir: str, *, target: str, until: datetime | None = None) -> DataFrame:
     """Rebuild the days of a table of current facts that new writes have touched."""
-    return late_days.reload_late_days(read_table(spark, data_dir, "daily_facts"), target)
+    return late_days.reload_late_days(read_table(spark, data_dir, "daily_facts"), target, until)
 
 
 def copy_files(spark: SparkSession, data_dir: str, *, source_root: str, store: str, replace: bool = True) -> DataFrame:
@@ -87,45 +88,70 @@ def copy_files(spark: SparkSession, data_dir: str, *, source_root: str, store: s
     return copy_objects(copy_manifest(read_table(spark, data_dir, "upload_requests")), source_root, store, replace)
 
 
-def stream_facts(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
+def archive_runs(spark: SparkSession, cutoff: datetime, *, live: str, archive: str) -> DataFrame:
+    """Move the runs that were over before a cut-off from the live history to an archive."""
+    history = RunHistory(spark, live, archive)
+    history.archive_before(cutoff)
+    return history.census()
+
+
+def stream_facts(spark: SparkSession, inbox: str, output_dir: str, batch_files: int | None = None) -> DataFrame:
     """Append the fact files that have arrived to a day-partitioned table."""
-    return load_incrementally(read_arrivals(spark, inbox, "daily_facts"), output_dir)
+    return load_incrementally(read_arrivals(spark, inbox, "daily_facts", batch_files), output_dir)
 
 
-def stream_day_totals(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
+def stream_day_totals(spark: SparkSession, inbox: str, output_dir: str, batch_files: int | None = None) -> DataFrame:
     """Update the daily totals from the fact files that have arrived."""
-    return roll_up_days(read_arrivals(spark, inbox, "daily_facts"), output_dir)
+    return roll_up_days(read_arrivals(spark, inbox, "daily_facts", batch_files), output_dir)
 
 
-def stream_uploads(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
+def stream_uploads(spark: SparkSession, inbox: str, output_dir: str, batch_files: int | None = None) -> DataFrame:
     """Update each object's current upload from the requests that have arrived."""
-    return track_current_uploads(read_arrivals(spark, inbox, "upload_requests"), output_dir)
+    return track_current_uploads(read_arrivals(spark, inbox, "upload_requests", batch_files), output_dir)
 
 
-def stream_log_counts(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
+def stream_log_counts(spark: SparkSession, inbox: str, output_dir: str, batch_files: int | None = None) -> DataFrame:
     """Update the hourly warning and error counts from the logs that have arrived."""
-    return count_log_errors(read_arrivals(spark, inbox, "task_logs"), output_dir)
+    return count_log_errors(read_arrivals(spark, inbox, "task_logs", batch_files), output_dir)
 
 
-def stream_polls(spark: SparkSession, inbox: str, output_dir: str) -> DataFrame:
+def stream_polls(spark: SparkSession, inbox: str, output_dir: str, batch_files: int | None = None) -> DataFrame:
     """Parse, de-duplicate and store the polls that have arrived."""
-    return ingest_polls(read_arrivals(spark, inbox, "step_polls"), output_dir)
+    return ingest_polls(read_arrivals(spark, inbox, "step_polls", batch_files), output_dir)
 
 
-def stream_verdicts(spark: SparkSession, inbox: str, output_dir: str, final: bool = False) -> DataFrame:
+def stream_verdicts(
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    batch_files: int | None = None,
+    final: bool = False,
+    accept_overdue: bool = False,
+) -> DataFrame:
     """Append the step verdicts that the polls so far make final."""
-    return VerdictMonitor(spark, output_dir).run(read_arrivals(spark, inbox, "step_polls"), final)
+    polls = read_arrivals(spark, inbox, "step_polls", batch_files)
+    return VerdictMonitor(spark, output_dir, accept_overdue=accept_overdue).run(polls, final)
 
 
-def stream_silence(spark: SparkSession, inbox: str, output_dir: str, final: bool = False) -> DataFrame:
+def stream_silence(
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    batch_files: int | None = None,
+    final: bool = False,
+    accept_overdue: bool = False,
+) -> DataFrame:
     """Append an alert for every unfinished step that is no longer polled."""
-    return SilenceMonitor(spark, output_dir).run(read_arrivals(spark, inbox, "step_polls"), final)
+    polls = read_arrivals(spark, inbox, "step_polls", batch_files)
+    return SilenceMonitor(spark, output_dir, accept_overdue=accept_overdue).run(polls, final)
 
 
-def stream_finish_times(spark: SparkSession, result_inbox: str, poll_inbox: str, output_dir: str) -> DataFrame:
+def stream_finish_times(
+    spark: SparkSession, result_inbox: str, poll_inbox: str, output_dir: str, batch_files: int | None = None
+) -> DataFrame:
     """Match the submissions and polls that have arrived, to give each job's time to finish."""
-    results, polls = read_arrivals(spark, result_inbox, "task_results"), read_arrivals(spark, poll_inbox, "step_polls")
-    return match_finishes(results, polls, output_dir)
+    results = read_arrivals(spark, result_inbox, "task_results", batch_files)
+    return match_finishes(results, read_arrivals(spark, poll_inbox, "step_polls", batch_files), output_dir)
 
 
 JOBS = (
@@ -137,6 +163,7 @@ JOBS = (
     ingest_files,
     copy_files,
     scan_log_tree,
+    archive_runs,
     stream_facts,
     stream_day_totals,
     stream_uploads,
@@ -166,7 +193,7 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable[..., Dat
     hints = get_type_hints(function)
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
         kind = next(kind for kind in get_args(hints[name]) or [hints[name]] if kind is not NoneType)
-        option, parse = f"--{name.replace('_', '-')}", date.fromisoformat if kind is date else kind
+        option, parse = f"--{name.replace('_', '-')}", kind.fromisoformat if issubclass(kind, date) else kind
         if kind is bool:
             command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
         elif parameter.default is not parameter.empty:
@@ -185,7 +212,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("runledger").setLevel(logging.INFO)
     try:
         result = function(build_session(f"runledger {function.__name__}"), **arguments)
-    except (ValueError, AlreadyExistsError, SchemaMismatchError, UnresolvedRequestError) as error:
+    except (ValueError, AlreadyExistsError, OverdueInputError, SchemaMismatchError, UnresolvedRequestError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if save:
         result.write.parquet(save)

@@ -138,3 +138,44 @@ SELECT window_start, max(slot) + INTERVAL 5 MINUTE AS window_end, count(*) AS po
 FROM slotted JOIN (SELECT slot, max(slot) FILTER (is_first) OVER (ORDER BY slot) AS window_start FROM down) USING (slot)
 GROUP BY window_start
 """
+
+WATCHER_AGREEMENT = f"""
+WITH {POLLS}, watchers AS (
+    SELECT a.*, result_values[CASE WHEN a.task_id = 'watch_step' THEN 1 ELSE -1 END] AS step_id
+    FROM task_attempts a LEFT JOIN task_results r
+      ON r.run_id = a.run_id AND r.task_id = 'add_steps' || a.task_id[11:] AND result_key = 'return_value'
+     AND written_at <= started_at
+    WHERE starts_with(a.task_id, 'watch_step')
+    QUALIFY row_number() OVER (PARTITION BY attempt_id ORDER BY written_at DESC, result_id DESC) = 1
+)
+SELECT attempt_id, w.run_id, task_id, w.state, w.step_id, coalesce(p.verdict, 'waiting') AS verdict, ts AS decided_at,
+       w.state IS NOT DISTINCT FROM
+           CASE p.verdict WHEN 'done' THEN 'success' WHEN 'failed' THEN 'failed' ELSE 'running' END AS agrees
+FROM watchers w LEFT JOIN polls p
+  ON p.run_id = w.run_id AND p.step_id = w.step_id AND p.verdict <> 'waiting'
+ AND ts BETWEEN started_at AND coalesce(ended_at, 'infinity')
+QUALIFY row_number() OVER (PARTITION BY attempt_id ORDER BY ts, poll_id) = 1
+"""
+
+FAILURE_ACTION_BREACHES = f"""
+WITH {POLLS}, {SUBMISSIONS}, jobs AS (
+    SELECT run_id, unnest(jobs) AS job, (generate_subscripts(jobs, 1) - 1)::INT AS job_pos FROM workflow_runs
+), submitted AS (
+    SELECT s.*, job_pos, coalesce(job.action_on_failure, 'TERMINATE_CLUSTER') AS action
+    FROM submissions s JOIN jobs USING (run_id)
+    WHERE task_id = 'add_steps_' || job_pos OR (task_id = 'add_steps' AND job_pos = 0)
+    QUALIFY row_number() OVER (PARTITION BY run_id, step_id ORDER BY written_at, result_id) = 1
+), ended AS (
+    SELECT s.*, ts, state, cluster_id FROM submitted s JOIN polls USING (run_id, step_id) WHERE is_end
+    QUALIFY row_number() OVER (PARTITION BY run_id, step_id ORDER BY ts, poll_id) = 1
+)
+SELECT f.run_id, f.step_id, f.job_pos, f.ts AS failed_at, f.action, count(later.step_id) AS ran_after,
+       CASE WHEN f.action IN ('TERMINATE_JOB_FLOW', 'TERMINATE_CLUSTER', 'CANCEL_AND_WAIT', 'CONTINUE') THEN coalesce(
+           list(later.step_id ORDER BY later.written_at, later.result_id) FILTER (
+               later.step_id IS NOT NULL AND f.action <> 'CONTINUE'
+               AND (f.action <> 'CANCEL_AND_WAIT' OR later.written_at <= f.ts)), []) END AS forbidden_steps
+FROM ended f LEFT JOIN ended later
+  ON later.run_id = f.run_id AND later.cluster_id = f.cluster_id AND later.state IN ('COMPLETED', 'FAILED')
+ AND (later.written_at, later.result_id) > (f.written_at, f.result_id)
+WHERE f.state <> 'COMPLETED' GROUP BY f.run_id, f.step_id, f.job_pos, f.ts, f.action
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import element, or_default
@@ -21,15 +21,15 @@ from runledger.workspace import new_folder, replace_table
 RESULT_ORDER = ("written_at", "result_id")
 
 
-def submissions(results: DataFrame) -> DataFrame:
-    """The results that submitting tasks returned, with the job's `step_id`: the last of the listed steps."""
+def submissions(results: DataFrame, step_index: int | Column = -1) -> DataFrame:
+    """The results that submitting tasks returned, with the `step_id` at a signed index: by default the job's own."""
     returned = results.where(F.col("task_id").startswith(SUBMIT_TASK) & (F.col("result_key") == RETURN_VALUE))
-    return returned.select("run_id", "task_id", *RESULT_ORDER, element("result_values", -1).alias("step_id"))
+    return returned.select("run_id", "task_id", *RESULT_ORDER, element("result_values", step_index).alias("step_id"))
 
 
-def latest_submissions(results: DataFrame) -> DataFrame:
+def latest_submissions(results: DataFrame, step_index: int = -1) -> DataFrame:
     """The submission that counts for each task: a retry replaces what the task returned before."""
-    return latest_per_key(submissions(results), ["run_id", "task_id"], RESULT_ORDER)
+    return latest_per_key(submissions(results, step_index), ["run_id", "task_id"], RESULT_ORDER)
 
 
 def _decisions(classified: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def _decisions(classified: DataFrame) -> DataFrame:
     return classified.where(is_terminal).groupBy(*STEP).agg(first_poll(is_terminal, "verdict").alias("deciding"))
 
 
-def watch_submissions(results: DataFrame, polls: DataFrame) -> DataFrame:
+def watch_submissions(results: DataFrame, polls: DataFrame, step_index: int = -1) -> DataFrame:
     """Every task's latest submission with its `verdict`, when that fell, and the polls up to the deciding one."""
     steps = OrderedGroups(polls, STEP, POLL_ORDER)
     marked = steps.clustered(classify_polls(polls).select(*STEP, *POLL_ORDER, "verdict")).distinct()
@@ -47,7 +47,7 @@ def watch_submissions(results: DataFrame, polls: DataFrame) -> DataFrame:
     decided = watched.groupBy(*STEP).agg(
         first_poll(is_terminal, "verdict").alias("deciding"), F.count("*").alias("polls")
     )
-    return attach(latest_submissions(results), decided, STEP).select(
+    return attach(latest_submissions(results, step_index), decided, STEP).select(
         "run_id",
         "task_id",
         "step_id",
@@ -64,15 +64,16 @@ def unreadable_responses(polls: DataFrame) -> DataFrame:
     return parsed.where(lacks_field).select(*STEP, *POLL_ORDER, "response").distinct()
 
 
-def step_watch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def step_watch(spark: SparkSession, data_dir: str, output_dir: str | None = None, step_index: int = -1) -> DataFrame:
     """Every submission's verdict, when it fell and how many polls it took.
 
+    Of the steps that a submission lists, the one at the signed `step_index` is watched.
     Writes the tables `verdicts` and `unreadable`, which keeps the raw text of responses that say nothing.
     """
     output_dir = output_dir or new_folder(spark, "step-watch")
     results, polls = read_table(spark, data_dir, "task_results"), read_table(spark, data_dir, "step_polls")
     replace_table(unreadable_responses(polls), f"{output_dir}/unreadable")
-    return replace_table(watch_submissions(results, polls), f"{output_dir}/verdicts")
+    return replace_table(watch_submissions(results, polls, step_index), f"{output_dir}/verdicts")
 
 
 def run_outcome_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

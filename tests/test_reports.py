@@ -1,8 +1,10 @@
 """Every report against its SQL, on typical, awkward and empty tables, and with hot groups being split."""
 
+from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from runledger import workspace
 from runledger.operators.ordered import OrderedGroups
@@ -32,14 +34,15 @@ SPLITTING = {
     "ordered_concat": objects.RUN_MANIFESTS,
     "overall_concurrency_by_hour": runs.HOURLY_CONCURRENCY,
     "package_pin_changes": clusters.PACKAGE_PIN_CHANGES,
-    "per_day_job": loads.BOUNDED_BALANCES,
     "poll_gap_audit": steps.POLL_GAPS,
     "retry_audit": runs.RETRY_AUDIT,
     "run_critical_path": graphs.CRITICAL_PATHS,
     "run_outcome": steps.STEP_OUTCOMES,
     "run_outcome_report": steps.RUN_OUTCOMES,
+    "script_overwrite_races": objects.OVERWRITE_RACES,
     "sequence_edges": runs.ATTEMPT_EDGES,
     "shared_object_groups": objects.SHARED_OBJECT_GROUPS,
+    "sliced_daily_balances": loads.BOUNDED_BALANCES,
     "step_state_spans": steps.STEP_STATE_SPANS,
     "step_watch": steps.SUBMISSION_VERDICTS,
     "task_downstream_closure": graphs.DOWNSTREAM_TASKS,
@@ -47,11 +50,13 @@ SPLITTING = {
     "task_graph_cycles": graphs.TASK_CYCLES,
     "task_graph_levels": graphs.TASK_LEVELS,
     "unremoved_clusters": clusters.UNREMOVED_CLUSTERS,
+    "watched_step_audit": steps.WATCHER_AGREEMENT,
     "workflow_concurrency_peaks": runs.CONCURRENCY_PEAKS,
 }
 EXACT = SPLITTING | {
     "base_name_collisions": clusters.BASE_NAME_COLLISIONS,
     "bootstrap_script_publish": clusters.BOOTSTRAP_SCRIPTS,
+    "cluster_bootstrap_link": clusters.BOOTSTRAP_LINKS,
     "cluster_instance_hours": clusters.CLUSTER_INSTANCE_HOURS,
     "cluster_request_problems": clusters.REQUEST_PROBLEMS,
     "cluster_request_resolve": clusters.CLUSTER_REQUESTS,
@@ -68,6 +73,7 @@ EXACT = SPLITTING | {
     "day_summary_entry": loads.DAY_SUMMARY,
     "dependency_wait_times": graphs.DEPENDENCY_WAITS,
     "early_cluster_removal": clusters.EARLY_CLUSTER_REMOVALS,
+    "failure_action_audit": steps.FAILURE_ACTION_BREACHES,
     "false_success_audit": steps.FALSE_SUCCESSES,
     "fill_from_candidates": clusters.RUN_SUBNETS,
     "first_terminal": steps.FIRST_TERMINAL_POLLS,
@@ -82,11 +88,11 @@ EXACT = SPLITTING | {
     "object_publish": objects.PUBLISHED_OBJECTS,
     "ordered_union": runs.ACTIVITY,
     "path_columns": clusters.JOB_PATHS,
+    "per_day_job": loads.BOUNDED_BALANCES,
     "positional_zip": objects.POSITIONAL_PAIRS,
     "prefix_storage_usage": objects.PREFIX_USAGE,
     "redundant_upload_report": objects.REDUNDANT_UPLOADS,
     "response_flatten": steps.FLAT_RESPONSES,
-    "script_overwrite_races": objects.OVERWRITE_RACES,
     "slowest_tasks_per_day": runs.SLOWEST_TASKS,
     "status_classify": steps.POLL_VERDICTS,
     "store_sync_plan": objects.STORE_SYNC_PLAN,
@@ -109,13 +115,25 @@ def test_every_report_is_checked():
     assert set(REPORTS) == set(EXACT) | ESTIMATED
 
 
-@pytest.mark.parametrize("data", ["typical_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["typical_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The finished comparison of each selected report. One small query keeps one core busy, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(name):
+        result = REPORTS[name](spark, data_dir)
+        assert_matches_sql(result, data_dir, EXACT[name])
+        assert not any(join in plan_of(result) for join in ("CartesianProduct", "NestedLoopJoin"))
+
+    selected = (getattr(item, "callspec", None) for item in request.session.items)
+    names = [case.params["name"] for case in selected if case and case.params.get("comparisons") == request.param]
+    with ThreadPoolExecutor(4, initializer=SparkSession.builder.getOrCreate) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_report_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    result = REPORTS[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, EXACT[name])
-    assert not any(join in plan_of(result) for join in ("CartesianProduct", "NestedLoopJoin"))
+def test_report_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", SPLITTING)
