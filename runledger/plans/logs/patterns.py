@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.columns import once, or_default
+from runledger.functions.columns import element, once, or_default
 from runledger.functions.log_lines import ERROR_LINE, split_lines
 from runledger.operators.joins import attach
 from runledger.plans.logs.lines import parse_lines
 from runledger.sources.tables import read_table
-from runledger.workspace import checkpointed, materialized
+from runledger.workspace import checkpointed, materialized, new_folder, replace_table
 
 WILDCARD = "<*>"
 # Words that are values on their face: they hold a digit or a slash, or are quoted.
 _VALUE_WORD = r"""(?<!\S)(?:[^\s0-9/]*+[0-9/]\S*|["'«]\S*["'»][,.;:]?(?!\S))"""
+# A longer message is a dump of data, and all after its first word is one value.
+_MAX_WORDS = 64
 
 # What is known about a template, and how it combines when templates merge.
 _TOTALS = {
@@ -41,33 +44,51 @@ def frequent_log_messages(spark: SparkSession, data_dir: str, min_percent: int =
 
 
 def log_template_mining(
-    spark: SparkSession, data_dir: str, min_variants: int = 4, new_within_days: int = 7
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_variants: int = 4, new_within_days: int = 7
 ) -> DataFrame:
     """The templates of all log messages and error lines, with the failures that each accounts for.
 
     A log's failure is its last error line, timed by the file. A template `is_new_failure` if it first ended a log
-    within `new_within_days` of the newest log.
+    within `new_within_days` of the newest log. The table `failed_logs` gives each such log's template.
     """
-    templates = learn_templates(_masked_messages(read_table(spark, data_dir, "task_logs")), min_variants)
+    logs = read_table(spark, data_dir, "task_logs")
+    templates, lessons = learn_templates(_masked_messages(logs), min_variants)
+
+    last_error = element(F.filter(split_lines("content"), lambda line: line.rlike(ERROR_LINE)), -1)
+    failures = _masked_messages(logs.withColumn("content", once(last_error)).dropna(subset=["content"]))
+    failed_logs = reduce(generalised, lessons, failures).select("path", _template_id(), "template")
+    replace_table(failed_logs, f"{output_dir or new_folder(spark, 'log-templates')}/failed_logs")
+
     recent = templates.agg(F.max("last_seen_at")).scalar() - F.lit(timedelta(days=new_within_days))
     is_new_failure = or_default(F.col("first_failure_at") >= recent, False)
     return templates.select(_template_id(), "*", is_new_failure.alias("is_new_failure"))
 
 
-def learn_templates(messages: DataFrame, min_variants: int) -> DataFrame:
-    """Generalise and merge the `template` of each message, until no further word turns out to be a variable."""
-
-    def general(word: Column, index: Column) -> Column:
-        return F.when(F.array_contains("variables", index), WILDCARD).otherwise(word)
+def learn_templates(messages: DataFrame, min_variants: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Generalise and merge the `template` of each message, until no further word turns out to be a variable.
 
+    Also returns each pass's lesson. `generalised` with these, in order, takes a message to its final template.
+    """
+    lessons = []
     while True:
         merged = messages.groupBy("template").agg(*(combine(name).alias(name) for name, combine in _TOTALS.items()))
         templates = materialized(merged, "templates")
-        learnt = checkpointed(_variable_words(templates, min_variants))
-        if learnt.isEmpty():
-            return templates
-        marked = attach(templates.select("*", _template_id()), learnt, ["template_id"])
-        messages = marked.withColumn("template", F.array_join(F.transform(F.split("template", " "), general), " "))
+        lesson = checkpointed(_variable_words(templates, min_variants))
+        if lesson.isEmpty():
+            return templates, lessons
+        lessons.append(lesson)
+        messages = generalised(templates, lesson)
+
+
+def generalised(messages: DataFrame, lesson: DataFrame) -> DataFrame:
+    """Put wildcards into each `template` where one pass of `learn_templates` found variables."""
+
+    def general(word: Column, index: Column) -> Column:
+        return F.when(F.array_contains("variables", index), WILDCARD).otherwise(word)
+
+    marked = attach(messages.select("*", _template_id()), lesson, ["template_id"])
+    template = F.array_join(F.transform(F.split("template", " "), general), " ")
+    return marked.withColumn("template", template).select(*messages.columns)
 
 
 def _template_id() -> Column:
@@ -77,13 +98,16 @@ def _template_id() -> Column:
 def _masked_messages(logs: DataFrame) -> DataFrame:
     """One row per header line and error line, with a first `template` in which the plain values are masked."""
     error_positions = F.transform(split_lines("content"), lambda line, index: F.when(line.rlike(ERROR_LINE), index + 1))
-    lines = parse_lines(logs.select("modified_at", "content", F.array_max(error_positions).alias("failure_pos")))
+    lines = parse_lines(logs.withColumn("failure_pos", F.array_max(error_positions)))
     error_name = F.when(F.col("level").isNull(), F.regexp_extract("message", ERROR_LINE, 0)).otherwise("")
     messages = lines.withColumn("name", error_name).where(F.col("level").isNotNull() | (F.col("name") != ""))
     masked = F.regexp_replace(F.substr("message", F.length("name") + 1), _VALUE_WORD, WILDCARD)
     is_failure = F.col("line_pos").eqNullSafe(F.col("failure_pos"))
+    is_dump = F.substring_index("message", " ", _MAX_WORDS) != F.col("message")
+    dump = F.concat(F.substring_index(F.concat("name", masked), " ", 1), F.lit(f" {WILDCARD}"))
     return messages.select(
-        F.concat("name", masked).alias("template"),
+        "path",
+        F.when(is_dump, dump).otherwise(F.concat("name", masked)).alias("template"),
         F.lit(1).alias("line_count"),
         is_failure.cast("int").alias("failure_count"),
         F.col("modified_at").alias("first_seen_at"),

@@ -118,7 +118,7 @@ def test_the_volume_forecast_ignores_the_week_it_predicts(spark, tables):
     assert [row[2] for row in busy] == [1, 0, 0, 0, 0, 0, 0]
 
 
-def test_templates_are_learnt_and_a_new_failure_stands_out(spark, tables):
+def test_templates_are_learnt_and_a_new_failure_stands_out(spark, tables, tmp_path):
     # The log lines are made up for the test.
     header = "[2019-04-01 00:00:00,000] {a.py:1} INFO - "
     names = ["north", "south", "east", "west"]
@@ -128,14 +128,17 @@ def test_templates_are_learnt_and_a_new_failure_stands_out(spark, tables):
         for other in names
     ]
     logs = [{"path": str(number), "content": text, "modified_at": at(1)} for number, text in enumerate(texts)]
-    newest = f"{header}task done\n{header}task lost\nS3Error: gone"
+    newest = f"{header}task done\n{header}task lost\n{header}dump:{' word' * 99}\nS3Error: gone"
     logs.append({"path": "new", "content": newest, "modified_at": at(20)})
-    templates = log_template_mining(spark, tables(task_logs=logs))
+    templates = log_template_mining(spark, tables(task_logs=logs), str(tmp_path))
+    failed_logs = dict(spark.read.parquet(str(tmp_path / "failed_logs")).select("path", "template").collect())
+    assert failed_logs == dict.fromkeys(map(str, range(16)), "LoginError: refused for <*>") | {"new": "S3Error: gone"}
     assert sorted_rows(templates.select("template", "line_count", "failure_count", "is_new_failure")) == [
         ("KeyError: <*>", 16, 0, False),
         ("LoginError: refused for <*>", 16, 16, False),
         ("S3Error: gone", 1, 1, True),
         ("copied <*> rows from <*> to <*>", 16, 0, False),
+        ("dump: <*>", 1, 0, False),
         ("task done", 1, 0, False),
         ("task lost", 1, 0, False),
     ]
