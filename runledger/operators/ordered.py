@@ -12,7 +12,6 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -115,18 +114,19 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], may_be_hot: bool = True):
         self._by, self._order = list(by), list(order)
         self._group = F.xxhash64(F.lit(0), *by).alias("_group")
-        self._positions = rows.select(self._group, *order)
-        self._cuts = _sample_cuts(self._positions) if may_be_hot else None
+        self._cuts = _sample_cuts(rows.select(self._group, *order)) if may_be_hot else None
+        cut_counts = dict(self._cuts.groupBy("_group").count().collect()) if self._cuts is not None else {}
+        self._hot_groups, self._cut_count = sorted(cut_counts), sum(cut_counts.values())
         if self.has_hot_groups:
-            log.info("cutting the hot groups of %s in %d places", self._by, len(self._cuts))
+            log.info("cutting the hot groups of %s in %d places", self._by, self._cut_count)
 
     @property
     def has_hot_groups(self) -> bool:
-        return self._cuts is not None
+        return bool(self._hot_groups)
 
     def is_hot(self) -> Column:
         """Whether a row belongs to a hot group."""
-        return self._group.isin(self._cuts["_group"].unique().to_pylist() if self.has_hot_groups else [])
+        return self._group.isin(self._hot_groups)
 
     def annotate(self, df: DataFrame, **columns: Running) -> DataFrame:
         """Add running columns to `df`. Rows that tie in `order` come in no particular order."""
@@ -145,11 +145,10 @@ class OrderedGroups:
         df = df.withColumn(SLICE, F.lit(0))
         if not self.has_hot_groups:
             return df
-        listed = df.sparkSession.createDataFrame(self._cuts, self._positions.schema)
-        cuts = listed.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+        cuts = self._cuts.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
         df = df.withColumn("_position", F.when(self.is_hot(), F.struct(self._group, *self._order)))
         # A binary search, one projection per halving, counts the cuts that lie before the row.
-        for bit in reversed(range(len(self._cuts).bit_length())):
+        for bit in reversed(range(self._cut_count.bit_length())):
             further = F.col(SLICE) + (1 << bit)
             is_past = F.col("_position") > F.get(cuts, further - 1)
             df = df.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
@@ -161,7 +160,7 @@ class OrderedGroups:
         closes = F.lead(F.lit(True)).over(rows).isNull()
         summary = F.struct(*(column.summary(rows).alias(name) for name, column in columns.items()))
         # Slices are dealt out in turn: hashing so few of them would leave some tasks with several and some idle.
-        task_count = min(len(self._cuts) + 1, SHUFFLE_PARTITIONS.value(df.sparkSession))
+        task_count = min(self._cut_count + 1, SHUFFLE_PARTITIONS.value(df.sparkSession))
         windowed = self.sliced(df).repartitionById(task_count, SLICE).select(
             "*",
             *(column.local(rows).alias(name) for name, column in columns.items()),
@@ -183,8 +182,8 @@ def with_running(df: DataFrame, by: Sequence[str], order: Sequence[str], **colum
     return OrderedGroups(df, by, order).annotate(df, **columns)
 
 
-def _sample_cuts(positions: DataFrame) -> pa.Table | None:
-    """Evenly spaced positions inside every hot group; None if there is none.
+def _sample_cuts(positions: DataFrame) -> DataFrame | None:
+    """Evenly spaced positions inside every hot group, stored; None if the input is too small to have one.
 
     Slices grow with the input, so the whole sample has about `_SAMPLES_PER_SLICE * MAX_SLICES` rows at most.
     """
@@ -201,9 +200,8 @@ def _sample_cuts(positions: DataFrame) -> pa.Table | None:
         .agg(F.sort_array(F.collect_list(F.struct(*positions.columns))).alias("sample"))
         .where(F.size("sample") >= _SLICES_PER_PARTITION * step)
         .select(F.inline(F.filter("sample", lambda _, index: (index + 1) % step == 0)))
-        .toArrow()
     )
-    return cuts if len(cuts) else None
+    return materialized(cuts, "cuts")
 
 
 def _additive(total: Callable[[WindowSpec], Column]) -> Running:

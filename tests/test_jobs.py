@@ -130,7 +130,8 @@ def test_a_burst_on_one_key_is_shared_by_several_tasks(spark, configure):
         races = find_races(upload_pairs(frame("upload_requests", requests)), timedelta(minutes=15))
     expected = [(n, (400 - n) // 2, n + 1) for n in range(399)]
     assert sorted_rows(races.select("upload_id", "rival_count", "rival_upload_id")) == expected
-    loads = [row[1] for row in sliced.call_args.args[0].groupBy(F.spark_partition_id()).count().collect()]
+    windowed = next(call.args[0] for call in sliced.call_args_list if call.args[1] == "slices")
+    loads = [row[1] for row in windowed.groupBy(F.spark_partition_id()).count().collect()]
     assert max(loads) < sum(loads) / 3
 
 
