@@ -44,3 +44,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._path_of(self._path, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends. Only for a working folder that this application has made."""
+        self._files.deleteOnExit(self._path)

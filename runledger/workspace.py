@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.functions.columns import column_named
 from runledger.session import overridden
+from runledger.sources.folders import Folder
 
 # Once a working table is written, nothing needs the shuffles behind it, so their disk space is given back at once.
 _WORKING_TABLE_CONF = {
@@ -24,7 +26,22 @@ def shared_folder(spark: SparkSession) -> str:
         if not named and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="runledger-"))
-    return (named or context.getCheckpointDir()).rstrip("/")
+    folder = (named or context.getCheckpointDir()).rstrip("/")
+    if not context.master.startswith("local"):
+        require_shared(spark, folder)
+    return folder
+
+
+@cache
+def require_shared(spark: SparkSession, path: str) -> None:
+    """Raise if `path` is a `file:` folder that executors do not see. A network mount passes; a local disk does not."""
+    probe = Folder(spark, f"{path}/probe-{uuid.uuid4().hex}")
+    if not probe.uri.startswith("file:"):
+        return
+    probe.write_text("probe", "shared")
+    probe.remove_at_exit()
+    if spark.read.option("ignoreMissingFiles", "true").text(probe.uri).isEmpty():
+        raise RuntimeError(f"the executors do not see {path}; name a folder that all machines share")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -48,8 +65,7 @@ def materialized(df: DataFrame, label: str) -> DataFrame:
     folder = new_folder(spark, label)
     with overridden(spark, _WORKING_TABLE_CONF):
         table = replace_table(df, folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    Folder(spark, folder).remove_at_exit()
     return table
 
 

@@ -11,7 +11,7 @@ from runledger.sources.day_table import DayTable
 from runledger.sources.folders import Folder
 from runledger.sources.keyed_table import KeyedTable, by_hash, by_id_range
 from runledger.sources.tables import read_table
-from runledger.workspace import new_folder, shared_folder
+from runledger.workspace import new_folder, require_shared, shared_folder
 from tests.compare import sorted_rows
 from tests.samples import at, day, frame, read_tree, stopped_at
 
@@ -135,3 +135,10 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_mounted_folder_must_show_tasks_what_was_written_to_it(spark, tmp_path, monkeypatch):
+    require_shared(spark, str(tmp_path / "mounted"))
+    monkeypatch.setattr(Folder, "write_text", lambda folder, name, text: folder.mark(name))
+    with pytest.raises(RuntimeError, match="do not see"):
+        require_shared(spark, str(tmp_path / "private"))
