@@ -175,11 +175,11 @@ JOBS = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One command per job and report, whose arguments are those of its function."""
+def build_parser(functions: Sequence[Callable[..., DataFrame]] = ()) -> argparse.ArgumentParser:
+    """One command per function, by default every job and report, whose arguments are those of the function."""
     parser = argparse.ArgumentParser(prog="runledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in (*JOBS, *reports().values()):
+    for function in functions or (*JOBS, *reports().values()):
         description = inspect.getdoc(function)
         name = function.__name__.replace("_", "-")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
@@ -204,8 +204,8 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable[..., Dat
             command.add_argument(name, type=parse)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, functions: Sequence[Callable[..., DataFrame]] = ()) -> None:
+    parser = build_parser(functions)
     arguments = vars(parser.parse_args(argv))
     function, save = arguments.pop("function"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
