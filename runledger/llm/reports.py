@@ -121,3 +121,22 @@ def page_texts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     """The main text of all `pages` and its length, by a model fitted to the `labelled` ones."""
     texts = extract_main_text(pages.select("page_id", "url", "html"), fit_extractor(labelled))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def main_texts(spark: SparkSession, data_dir: str, *, labelled_pages: str) -> DataFrame:
+    """Every page's main text, learnt from the Parquet table `labelled_pages` with `html` and `main_text`."""
+    return page_texts(read_corpus(spark, data_dir, "pages"), spark.read.parquet(labelled_pages))
+
+
+COMMANDS = (
+    main_texts,
+    document_languages,
+    quality_verdicts,
+    quality_scores,
+    exact_duplicate_groups,
+    near_duplicate_classes,
+    repeated_passages,
+    source_mix,
+    packed_pieces,
+    shuffled_shards,
+)
