@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -39,15 +40,15 @@ def fit_language_model(
     docs: DataFrame,
     texts_per_language: int = 2000,
     max_languages: int = 256,
-    units: int = 8,
-    steps: int = 200,
+    units: int | None = None,
+    steps: int | None = None,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from `text` and `lang`, ignoring rows without a language or a letter.
 
     Spark draws one excerpt each from about `texts_per_language` texts of each of the `max_languages` commonest
     languages, so a rare language weighs as much as a common one. No more than the product of the two is collected.
-    Copies count once. The default `units` and `steps` suit a handful of languages; raise both for dozens.
+    Copies count once. By default the network's `units` and the training `steps` grow with the number of languages.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
     counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
@@ -65,6 +66,7 @@ def fit_language_model(
     if not len(sample):
         return LanguageModel((), None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+    units, steps = units or 8 * math.ceil(math.sqrt(len(languages) / 6)), steps or max(200, 40 * len(languages))
     return LanguageModel(tuple(languages), train(sample["excerpt"].to_pylist(), labels, units, steps, seed))
 
 
