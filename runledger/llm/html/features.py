@@ -60,7 +60,7 @@ def block_features(page: Page) -> list[list[str]]:
             links,
             f"length:{min(len(block.text).bit_length(), 10)}",
             f"sentence:{block.text.endswith(_SENTENCE_ENDS)}",
-            f"copyright:{'©' in block.text}",
+            f"copyright:{'©' in block.text}/{block is page.blocks[-1]}/{place == 'core'}",
         ]
 
     return [describe(block) for block in page.blocks]
