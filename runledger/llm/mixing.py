@@ -77,7 +77,9 @@ class Mixture:
     id, text and source count as one document. Every choice is a seeded hash, so reruns and retries agree.
     """
 
-    def __init__(self, docs: DataFrame, weight: Column, total_words: int | None = None, layout: MixLayout = MixLayout()):
+    def __init__(
+        self, docs: DataFrame, weight: Column, total_words: int | None = None, layout: MixLayout = MixLayout()
+    ):
         self._docs, self._layout, self._key = docs, layout, document_key(F.col("source").cast("string"))
         size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
         texts = spread(docs.select("doc_id", "text", F.col("source").cast("string")))
@@ -130,7 +132,8 @@ class Mixture:
         per weight are uncapped gives a lower bound for that level, which the right k attains.
         """
         sources = materialized(self._sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
-        ranked = with_running(sources.withColumn("is_null", F.isnull("source")), [], ["is_null", "source"], n=row_number())
+        null_last = sources.withColumn("is_null", F.isnull("source"))
+        ranked = with_running(null_last, [], ["is_null", "source"], n=row_number())
         weighed = ranked.withColumn("source_rank", F.col("n") - 1).withColumns({
             "weight": F.greatest(weight.cast("double"), F.lit(0.0)),
             "cap": F.col("source_size") * self._layout.max_epochs,
@@ -139,7 +142,8 @@ class Mixture:
         drawn = weighed.where("weight > 0").withColumn("tightness", -F.col("cap") / F.col("weight"))
         sums = with_running(drawn, [], ["tightness", "n"], weights=running_sum("weight"), caps=running_sum("cap"))
         total = sources.agg(F.sum("source_size")).scalar() if total_words is None else F.lit(total_words)
-        levels = sums.select(((total - drawn.agg(F.sum("cap")).scalar() + F.col("caps")) / F.col("weights")).alias("level"))
+        capped_words = drawn.agg(F.sum("cap")).scalar() - F.col("caps")
+        levels = sums.select(((total - capped_words) / F.col("weights")).alias("level"))
         level = levels.agg(F.max("level")).first()[0] or 0.0
         return weighed.select("source", "source_size", F.least(F.col("weight") * level, "cap").alias("target"))
 
@@ -150,7 +154,8 @@ class Mixture:
         laid = with_running(shuffled, ["source"], ["luck", "doc"], end=running_sum("size"))
         begin, block_begin = F.col("end") - F.col("size"), F.col("block") * length
         first, last = F.greatest(begin, block_begin), F.least("end", block_begin + length)
-        return laid.withColumn("block", F.explode(F.sequence(_div(begin, length), _div(F.col("end") - 1, length)))).select(
+        blocks = F.sequence(_div(begin, length), _div(F.col("end") - 1, length))
+        return laid.withColumn("block", F.explode(blocks)).select(
             "source",
             "block",
             "doc",
@@ -168,7 +173,7 @@ class Mixture:
         return giving.withColumns({"epoch_blocks": epoch_blocks, "quota": quota})
 
     def _shard_counts(self) -> DataFrame:
-        """`(source, shard, count)`: the urn holds one ticket per block of each quota, and is shuffled onto the slots."""
+        """`(source, shard, count)`: an urn with one ticket per block of each quota is shuffled onto the slots."""
         urn = with_running(self._quotas(), [], ["source"], end=running_sum("quota"))
         slots = urn.agg(F.sum("quota")).first()[0] or 1
         firsts = F.sequence(F.col("end") - F.col("quota"), F.col("end") - 1, F.lit(_TICKETS_PER_ROW))

@@ -7,7 +7,7 @@ and only texts outside their largest class look for partners. The classes are th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -36,8 +36,8 @@ def link_near_copies(vectors: DataFrame, threshold: float, tile_shingles: int =
         loaded = attach(tiles, vectors.select("node", "total", "bands", "shingles", "weights"), ["node"], "inner")
         links = map_groups(loaded, ["cell", "tile"], ["node"], _link_tile, "src long, dst long", [threshold])
         merges = connected_components(links.select("src", "dst")).toDF("component", "merged")
-        merged = attach(components, merges, ["component"])
-        components = materialized(merged.select("node", F.coalesce("merged", "component").alias("component")), "classes")
+        renamed = F.coalesce("merged", "component").alias("component")
+        components = materialized(attach(components, merges, ["component"]).select("node", renamed), "classes")
     return components
 
 
@@ -93,9 +93,8 @@ def _link_tile(members: Iterator[tuple], threshold: float) -> Iterator[tuple[int
     shingles = [np.frombuffer(member.shingles, np.uint64) for member in members]
     weights = [np.frombuffer(member.weights, np.float32) for member in members]
     shareable = np.array([own.sum(dtype=np.float64) for own in weights])
-    totals, bands, components, is_offered = (
-        np.array([getattr(member, name) for member in members]) for name in ("total", "bands", "component", "is_offered")
-    )
+    described = ((member.total, member.bands, member.component, member.is_offered) for member in members)
+    totals, bands, components, is_offered = map(np.array, zip(*described, strict=True))
 
     def is_enough(common: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
         return common >= (threshold - ROUNDING) * (totals[one] + totals[others] - common)

@@ -75,7 +75,8 @@ def test_blocks_hold_exactly_the_words_taken_and_shards_are_full_and_mixed(mixtu
     assert [(block.shard, block.slot) for block in blocks] == [divmod(number, 100) for number in range(len(blocks))]
     assert max(len(block.words) for block in blocks) == 8 and sum(len(block.words) < 8 for block in blocks) <= 18
     words = Counter(word for block in blocks for word in block.words)
-    assert totals((int(word.split(":")[0]), n) for word, n in words.items()) == totals((r.doc_id, r.taken) for r in usage)
+    taken = totals((row.doc_id, row.taken) for row in usage)
+    assert totals((int(word.split(":")[0]), count) for word, count in words.items()) == taken
     assert max(words.values()) == 3 and len({block.source for block in blocks[:100]}) >= 5
 
 

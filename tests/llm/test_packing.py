@@ -95,7 +95,8 @@ def test_the_report_lists_every_piece_and_wastes_almost_nothing(spark, typical_d
     expected = []
     for doc in read_corpus(spark, typical_dir).collect():
         pieces = pieces_of(tokenizer, doc.text, 2048)
-        expected += [(doc.doc_id, n, sum(map(len, pieces[:n])), len(ids), zlib.crc32(ids)) for n, ids in enumerate(pieces)]
+        for number, ids in enumerate(pieces):
+            expected.append((doc.doc_id, number, sum(map(len, pieces[:number])), len(ids), zlib.crc32(ids)))
     assert sorted(row[:5] for row in packed) == sorted(expected)
     lengths = sequence_lengths(packed)
     assert max(lengths) == 2048 and sum(lengths) > 0.995 * 2048 * len(lengths)

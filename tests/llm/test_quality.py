@@ -51,7 +51,7 @@ def test_values_at_a_limit_pass_and_repeated_rows_stay():
     def text(repeated, others):
         return " ".join(["x"] * repeated + [f"w{number}" for number in range(others)])
 
-    rows = [(1, text(0, 49)), (2, text(0, 50)), (None, text(30, 30)), (None, text(30, 30)), (4, text(31, 30)), (5, None)]
+    rows = [(1, text(0, 49)), (2, text(0, 50)), *[(None, text(30, 30))] * 2, (4, text(31, 30)), (5, None)]
     judged = apply_quality_rules(with_clashing_columns(documents(rows)), NEUTRAL)
     assert [row.kept for row in judged.collect()] == [False, True, True, True, False, False]
     assert not any(word in plan_of(judged) for word in ("Python", "Arrow", "Exchange"))
