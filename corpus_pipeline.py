@@ -1,7 +1,10 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to the plan of a packed training set.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last return
 rows of `docs` unchanged. The last says where each piece of each remaining document lies in the sequences.
+
+Every stage takes nulls in any column, texts of any length and an empty table, and carries extra columns along
+whatever their names. A null text counts as empty, and ties go to the smallest id.
 """
 
 from __future__ import annotations
