@@ -27,10 +27,10 @@ def chain_places(edges: DataFrame) -> DataFrame:
         F.isnull("src").alias("is_placed"),
     )
     open_before = None
-    while (open_now := (places := materialized(places, "places")).where("NOT is_placed").count()) not in (0, open_before):
+    while True:
+        places = materialized(places, "places")
+        if (open_now := places.where("NOT is_placed").count()) in (0, open_before):
+            return places.selectExpr("graph", "node", "if(is_placed, chain, node) chain", "if(is_placed, pos, 0) pos")
         further = attach(places, places.toDF("graph", "chain", "first", "more", "arrives"), ["graph", "chain"])
         places = further.select("graph", "node", "first", F.col("pos") + F.col("more"), "arrives").toDF(*places.columns)
         open_before = open_now
-    is_placed = F.col("is_placed")
-    chain, pos = F.when(is_placed, F.col("chain")).otherwise(F.col("node")), F.when(is_placed, F.col("pos")).otherwise(0)
-    return places.select("graph", "node", chain.alias("chain"), pos.alias("pos"))

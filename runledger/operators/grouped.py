@@ -88,7 +88,8 @@ def map_group_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = ((key, map(itemgetter(1), group)) for key, group in groupby(parts(batches), itemgetter(0)))
-        return _as_batches(((*key, *result) for key, group in groups for result in function(group, *args)), arrow_schema)
+        results = ((*key, *result) for key, group in groups for result in function(group, *args))
+        return _as_batches(results, arrow_schema)
 
     return df.repartition(*by).sortWithinPartitions(*by, *order).mapInArrow(run, schema)
 

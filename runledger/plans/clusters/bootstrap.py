@@ -98,7 +98,8 @@ def cluster_bootstrap_link(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("stored_digest").isNotNull(), "damaged")
         .otherwise("missing")
     )
-    return attach(links, in_store, place).select("run_id", object_uri(*place).alias("script_uri"), status.alias("status"))
+    script_uri = object_uri(*place).alias("script_uri")
+    return attach(links, in_store, place).select("run_id", script_uri, status.alias("status"))
 
 
 def package_pin_changes(spark: SparkSession, data_dir: str) -> DataFrame:

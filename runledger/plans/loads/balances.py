@@ -63,8 +63,9 @@ def _dated_writes(spark: SparkSession, data_dir: str, lower: str, upper: str) ->
 
 
 def _whole_balances(writes: DataFrame, lower: str, upper: str) -> DataFrame:
+    distinct = writes.distinct()
     return grouped.per_day_job(
-        writes.distinct(), "ts", ["account_id"], bounded_balance, BALANCE_SCHEMA, (lower, upper), ["write_seq"], ["amount"]
+        distinct, "ts", ["account_id"], bounded_balance, BALANCE_SCHEMA, (lower, upper), ["write_seq"], ["amount"]
     )
 
 

@@ -67,7 +67,8 @@ class RunHistory:
         def placed(table: str) -> DataFrame:
             live = attach(self._live(table).groupBy("run_id").count(), days, ["run_id"])
             archived = self.archived(table).groupBy("run_id", "ds").count().withColumn("place", F.lit("archive"))
-            return live.withColumn("place", F.lit("live")).unionByName(archived).withColumn("source_table", F.lit(table))
+            both = live.withColumn("place", F.lit("live")).unionByName(archived)
+            return both.withColumn("source_table", F.lit(table))
 
         groups = reduce(DataFrame.unionByName, map(placed, ACTIVITY_TIMES)).groupBy("source_table", "place", "ds")
         return groups.agg(F.sum("count").alias("row_count"), F.count("run_id").alias("run_count"))

@@ -83,14 +83,15 @@ def failure_action_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "ran_after": or_default("turns", 0) - F.col("turn"),
         "turn": F.explode_outer(F.when(last > F.col("turn"), F.sequence(F.col("turn") + 1, last))),
     })
-    listed = attach(ranges, ran.select(*_CLUSTER, "turn", F.struct("turn", "step_id").alias("job")), [*_CLUSTER, "turn"])
+    turn = [*_CLUSTER, "turn"]
+    listed = attach(ranges, ran.select(*turn, F.struct("turn", "step_id").alias("job")), turn)
     forbidden = F.when(action.isin(*FAILURE_ACTIONS), F.sort_array(F.collect_list("job"))["step_id"])
     by_failure = listed.groupBy(*STEP, "job_pos", F.col("ts").alias("failed_at"), "action", "ran_after")
     return by_failure.agg(forbidden.alias("forbidden_steps"))
 
 
 def _ended_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each step's first submission as one of its run's jobs, with the job's `action` and the poll that shows its end."""
+    """Each step's first submission as one of its run's jobs, with the job's `action` and its first end poll."""
     number = F.regexp_extract("task_id", rf"\A{SUBMIT_TASK}_(0|[1-9][0-9]*)\z", 1).try_cast("int")
     job_pos = F.when(F.col("task_id") == SUBMIT_TASK, 0).otherwise(number)
     submitted = submissions(read_table(spark, data_dir, "task_results")).withColumn("job_pos", job_pos)

@@ -23,6 +23,6 @@ def track_current_uploads(requests: DataFrame, output_dir: str, partitions: int
     The winner is a maximum, so neither order nor repeats nor a replayed batch can change it.
     """
     pairs = upload_pairs(requests).select(*OBJECT, "payload", "is_inline", "upload_id", "ts", "pos", "replaces")
-    table = KeyedTable(requests.sparkSession, f"{output_dir}/current", pairs.schema, OBJECT, by_hash(OBJECT, partitions))
+    table = KeyedTable(pairs.sparkSession, f"{output_dir}/current", pairs.schema, OBJECT, by_hash(OBJECT, partitions))
     for_each_batch(pairs, lambda batch, _: table.merge(batch, _precedence()), output_dir)
     return table.read().drop("pos", "replaces")

@@ -47,7 +47,8 @@ def test_a_script_counts_as_uploaded_if_any_run_did_so_before_the_cluster_was_cr
     def uploaded(run_id, minutes, state="success"):
         return attempt(run_id, "upload_bootstrap", at(), at(minutes=minutes), state, run_id=run_id)
 
-    created = [attempt(10 + n, "create_cluster", at(minutes=n), run_id=run_id) for run_id, n in ((2, 5), (3, 4), (3, 6))]
+    creations = [(2, 5), (3, 4), (3, 6)]
+    created = [attempt(10 + n, "create_cluster", at(minutes=n), run_id=run_id) for run_id, n in creations]
     runs = [run(1), run(2), run(3), run(4, bucket="good"), run(5, bucket="bad"), run(6, bootstrap_script="binary")]
     data_dir = tables(
         workflow_runs=runs,
@@ -64,8 +65,9 @@ def test_a_script_counts_as_uploaded_if_any_run_did_so_before_the_cluster_was_cr
 
 
 def test_a_watcher_is_held_against_its_own_step_while_it_ran(spark, tables):
+    hand_wired = submission(1, at(), "job", task_id="add_steps")
     data_dir = tables(
-        task_results=[submission(1, at(), "job", task_id="add_steps"), submission(2, at(), "a"), submission(3, at(9), "b")],
+        task_results=[hand_wired, submission(2, at(), "a"), submission(3, at(9), "b")],
         step_polls=[poll(1, at(hours=1), "COMPLETED", step_id="copy"), poll(2, at(hours=2), "FAILED", step_id="a")],
         task_attempts=[
             attempt(1, "watch_step", at()),
@@ -114,7 +116,7 @@ def history(spark, tables, tmp_path):
     live = tables(
         workflow_runs=[run(1), run(2) | {"started_at": at(1)}, run(3)],
         task_attempts=[attempt(1, "a", at(1)), attempt(2, "a", at(3), state="running", run_id=3)],
-        step_polls=[poll(1, at(1)), poll(1, at(1)), poll(2, at(2), run_id=2, received_at=at(9)), poll(3, at(1), run_id=4)],
+        step_polls=[*[poll(1, at(1))] * 2, poll(2, at(2), run_id=2, received_at=at(9)), poll(3, at(1), run_id=4)],
     )
     return RunHistory(spark, live, str(tmp_path))
 

@@ -179,13 +179,18 @@ def test_retries_are_flagged_beyond_the_limit_and_before_the_delay():
     rows = [(1, 1, at(), at(minutes=1)), (1, 2, at(minutes=6), None), (1, 3, at(minutes=10), None), (2, 4, at(), None)]
     attempts = frame("task int, id int, started_at timestamp_ntz, ended_at timestamp_ntz", rows)
     audited = sequences.audit_retries(attempts, ["task"], ["id"]).drop("task", "started_at", "ended_at")
-    expected = [(1, 1, None, False, False), (2, 2, 300, False, False), (3, 3, 240, True, True), (4, 1, None, False, False)]
-    assert sorted_rows(audited) == expected
+    assert sorted_rows(audited) == [
+        (1, 1, None, False, False),
+        (2, 2, 300, False, False),
+        (3, 3, 240, True, True),
+        (4, 1, None, False, False),
+    ]
 
 
 def test_lists_are_chained_blocked_joined_and_appended_in_order():
     rows = frame("run int, turn int, name string", [(1, 30, "c"), (1, 10, "a"), (1, 20, "b"), (2, 10, None)])
-    assert sorted_rows(sequences.sequence_edges(rows, ["run"], ["turn"], rows.name)) == [(1, 1, "a", "b"), (1, 2, "b", "c")]
+    edges = sequences.sequence_edges(rows, ["run"], ["turn"], rows.name)
+    assert sorted_rows(edges) == [(1, 1, "a", "b"), (1, 2, "b", "c")]
 
     marked = sequences.block_after_first(rows, OrderedGroups(rows, ["run"], ["turn"]), F.col("turn") == 20)
     assert sorted_rows(marked.drop("turn", "name")) == [(1, 0, False), (1, 1, False), (1, 2, True), (2, 0, False)]

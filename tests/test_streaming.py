@@ -142,7 +142,8 @@ def test_part_files_that_overlap_in_time_may_come_one_per_batch(spark, deliver,
     for part in (2, 0, 1):
         numbers = range(part, 300, 3)
         states = {100: "FAILED", 290: "COMPLETED"}
-        polls = deliver("step_polls", *(poll(n, at(minutes=4 * n), states.get(n, "RUNNING")) for n in numbers if n != 7))
+        all_but_one = (poll(n, at(minutes=4 * n), states.get(n, "RUNNING")) for n in numbers if n != 7)
+        polls = deliver("step_polls", *all_but_one)
         facts = deliver("daily_facts", fact(0, at()), *(fact(n, at(minutes=4 * n)) for n in numbers))
     verdicts = VerdictMonitor(spark, str(tmp_path / "verdicts")).run(polls)
     assert sorted_rows(verdicts) == [(1, "s", "failed", 100, at(minutes=400))]

@@ -41,7 +41,8 @@ def daily(**others):
 
 
 def test_a_return_to_older_content_is_a_new_version(report):
-    requests = [upload(1, ["k"], ["x"]), upload(2, ["k"], ["z"], replace_existing=False), upload(3, ["k", "k"], [*"yx"])]
+    refused = upload(2, ["k"], ["z"], replace_existing=False)
+    requests = [upload(1, ["k"], ["x"]), refused, upload(3, ["k", "k"], ["y", "x"])]
     assert report("object_version_history", stored_objects=[stored("k", b"x")], upload_requests=requests) == [
         ("b", "k", 1, sha1(b"x"), at(1), at(minutes=3)),
         ("b", "k", 2, sha1(b"y"), at(minutes=3), at(minutes=3)),
@@ -73,7 +74,8 @@ def test_a_sync_plan_follows_the_latest_run(report):
 
 
 def test_bytes_sent_to_a_bucket_before_are_redundant(report):
-    requests = [upload(1, [*"ab"], ["é", "é"]), upload(2, [*"cd"], ["é", "x"], ts=at(9)), upload(3, ["a"], ["é"], bucket="c")]
+    requests = [upload(1, [*"ab"], ["é", "é"]), upload(2, [*"cd"], ["é", "x"], ts=at(9))]
+    requests.append(upload(3, ["a"], ["é"], bucket="c"))
     expected = [("b", day(8), 2, 4, 1, 2), ("b", day(9), 2, 3, 1, 2), ("c", day(8), 1, 2, 0, 0)]
     assert report("redundant_upload_report", upload_requests=requests * 2) == expected
 
@@ -118,10 +120,11 @@ def test_a_client_error_passes_for_success_and_a_failure_blocks_the_rest(report)
 
 def test_a_retried_creation_leaks_its_first_cluster(report):
     created = [submission(n, at(hours=22), task_id="create_cluster", result_values=[f"c{n}"]) for n in (1, 2)]
+    removal = attempt(2, "remove_cluster", at(9), at(9, hours=1))
     history = {
         "workflow_runs": [run(1, instance_count=3, worker_type="big")],
         "task_results": [*created, submission(3, at(hours=23))],
-        "task_attempts": [attempt(1, "create_cluster", at(hours=22)), attempt(2, "remove_cluster", at(9), at(9, hours=1))],
+        "task_attempts": [attempt(1, "create_cluster", at(hours=22)), removal],
         "step_polls": [poll(1, at(9)), poll(2, at(9, seconds=1), "CANCELLED")],
     }
     assert report("unremoved_clusters", **history) == [(1, "c1", at(hours=22), 3, at(9, hours=1), 239)]
@@ -164,7 +167,8 @@ def test_bare_lines_join_their_header_and_the_last_error_is_the_cause(report):
     assert [row[1:] for row in report("log_record_assembly", task_logs=logs)] == records
     assert report("frequent_log_messages", task_logs=logs) == [("try #", 2)]
     attempts = [attempt(9, "a", at(1), state="failed"), attempt(7, "a", at(2), state="failed")]
-    causes = report("failure_cause_report", task_logs=logs, task_attempts=attempts, workflows=daily(), workflow_runs=[run(1)])
+    history = {"task_attempts": attempts, "workflows": daily(), "workflow_runs": [run(1)]}
+    causes = report("failure_cause_report", task_logs=logs, **history)
     assert causes == [(7, 1, "a", True, "io.Exception", "gone "), (9, 1, "a", False, None, None)]
 
 
@@ -204,11 +208,13 @@ def test_scripts_collide_by_base_name_and_link_workflows_by_key(report):
     keys = {1: ["b/x", "a/x", "b/x", "y", "y"], 2: ["y", "z"], 3: ["z"], 4: ["/z"]}
     runs = [run(number, [*map(job, own)]) | {"workflow_id": number} for number, own in keys.items()]
     assert report("base_name_collisions", workflow_runs=runs) == [(1, "x", ["a/x", "b/x"], 3, "b/x")]
-    assert report("shared_object_groups", workflow_runs=runs) == [(1, 1, 3, 4), (2, 1, 3, 4), (3, 1, 3, 4), (4, 4, 1, 1)]
+    groups = [(1, 1, 3, 4), (2, 1, 3, 4), (3, 1, 3, 4), (4, 4, 1, 1)]
+    assert report("shared_object_groups", workflow_runs=runs) == groups
 
 
 def test_the_last_pin_of_a_package_counts(report):
-    pins = [[{"name": name, "version": version} for name, version in text.split()] for text in ("a1 b1 c1", "b2 a2 a1 d1")]
+    lists = (["a1", "b1", "c1"], ["b2", "a2", "a1", "d1"])
+    pins = [[{"name": name, "version": version} for name, version in listed] for listed in lists]
     changes = report("package_pin_changes", workflow_runs=[run(1, pinned=pins[0]), run(2, pinned=pins[1])])
     expected = [("b", "1", "2", "changed"), ("c", "1", None, "removed"), ("d", None, "1", "added")]
     assert [(row[1], *row[4:]) for row in changes] == expected
