@@ -120,8 +120,8 @@ class Mixture:
         covered = self.spans().groupBy("doc", "epoch").agg(F.sum("length").alias("taken")).join(self._sizes, "doc")
         luck = uniform(self._layout.seed, "doc", "epoch")
         odds = luck / (1 - luck) * (F.col("size") - F.col("taken")) / F.col("taken")
-        covered = materialized(covered.withColumn("odds", odds), "covered")
-        ranked = with_running(covered, ["source"], ["epoch", "odds", "doc"], end=running_sum("size"))
+        turn = 2 * F.col("epoch") + F.when(F.col("taken") < F.col("size"), 1 + odds / (1 + odds)).otherwise(luck)
+        ranked = _laid_end_to_end(materialized(covered, "covered"), turn)
         chosen = attach(ranked, self.sources, ["source"]).where(F.col("end") - F.col("size") / 2 <= F.col("target"))
         return select_documents(self._docs, chosen.select("doc"), self._key)
 
@@ -150,8 +150,7 @@ class Mixture:
     def _blocks(self) -> DataFrame:
         """Each source's documents in a random order, cut into the parts that fill each `block`."""
         length = self._layout.block_words
-        shuffled = self._sizes.where("size > 0").withColumn("luck", F.xxhash64(F.lit(self._layout.seed), "doc"))
-        laid = with_running(shuffled, ["source"], ["luck", "doc"], end=running_sum("size"))
+        laid = _laid_end_to_end(self._sizes.where("size > 0"), uniform(self._layout.seed, "doc"))
         begin, block_begin = F.col("end") - F.col("size"), F.col("block") * length
         first, last = F.greatest(begin, block_begin), F.least("end", block_begin + length)
         blocks = F.sequence(_div(begin, length), _div(F.col("end") - 1, length))
@@ -212,5 +211,19 @@ class Mixture:
         )
 
 
+def _laid_end_to_end(sizes: DataFrame, turn: Column) -> DataFrame:
+    """Add `end`, the words of a source up to and including each document, in the order of the random number `turn`.
+
+    Narrow ranges of that number cut every source into even slices, so no task ever orders a whole source.
+    """
+    slices_per_unit = SHUFFLE_PARTITIONS.value(sizes.sparkSession)
+    sliced = sizes.withColumns({"turn": turn, "slice": F.floor(turn * slices_per_unit)})
+    totals = sliced.groupBy("source", "slice").agg(F.sum("size").alias("words"))
+    before = F.sum("words").over(Window.partitionBy("source").orderBy("slice")) - F.col("words")
+    within = F.sum("size").over(Window.partitionBy("source", "slice").orderBy("turn", "doc"))
+    placed = attach(sliced, totals.select("source", "slice", before.alias("before")), ["source", "slice"])
+    return placed.select(*sizes.columns, (F.col("before") + within).alias("end"))
+
+
 def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
