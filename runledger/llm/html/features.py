@@ -18,6 +18,7 @@ _FURNITURE_WORDS = frozenset(
     "related replies reply respond responses search share sharing side sidebar signup skip social sponsor sponsored "
     "subscribe tags teaser toolbar topbar trending widget widgets".split()
 )
+_GROUPING_TAGS = frozenset("blockquote dl figure ol ul".split())
 _CONTENT_TAGS = frozenset(["article", "main"])
 _CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
 
@@ -39,31 +40,37 @@ def block_features(page: Page) -> list[list[str]]:
     """The features of each block."""
     ancestries = _ancestries(page)
     plain = [block for block in page.blocks if not ancestries[block.element].furniture]
-    core = _inside(_densest_container(plain), page)
+    container = _densest_container(plain)
+    core, core_tags = _inside(container, page), ancestries[container].tags
     has_article = any("article" in ancestries[block.element].tags for block in plain)
     has_content = any(ancestries[block.element].is_content for block in plain)
 
-    def describe(block: Block) -> list[str]:
+    def place_of(block: Block) -> str:
+        _, furniture, is_content = ancestries[block.element]
+        return "furniture" if furniture else "core" if block.element in core else "content" if is_content else "loose"
+
+    def describe(block: Block, place: str, place_before: str) -> list[str]:
         tags, furniture, is_content = ancestries[block.element]
         tag, links = block.element.box.tag, f"links:{round(3 * block.link_share)}"
-        place = "furniture" if furniture else "core" if block.element in core else "content" if is_content else "loose"
         return [
             f"tag:{tag}",
-            *(f"within:{name}" for name in tags),
+            *(f"within:{name}/{name in core_tags}" for name in tags),
             *(f"furniture:{name}" for name in furniture),
             f"place:{place}",
             f"place:{place}/{tag}",
             f"place:{place}/{links}",
+            f"place:{place}/after {place_before}/last {block is page.blocks[-1]}",
             f"article:{has_article}/{'article' in tags}",
             f"content:{has_content}/{is_content}",
             f"headline:{tag == 'h1'}/{is_content or block.element in core}",
             links,
             f"length:{min(len(block.text).bit_length(), 10)}",
             f"sentence:{block.text.endswith(_SENTENCE_ENDS)}",
-            f"copyright:{'©' in block.text}/{block is page.blocks[-1]}/{place == 'core'}",
+            f"copyright:{'©' in block.text}/{place == 'core'}/{block is page.blocks[-1]}",
         ]
 
-    return [describe(block) for block in page.blocks]
+    places = [place_of(block) for block in page.blocks]
+    return list(map(describe, page.blocks, places, ["start", *places]))
 
 
 def _ancestries(page: Page) -> dict[Element, _Ancestry]:
@@ -109,10 +116,13 @@ def _wrappers(page: Page) -> set[Element]:
 
 
 def _densest_container(blocks: list[Block]) -> Element | None:
-    """The element whose children hold the most text outside links."""
+    """The element whose children hold the most text outside links. Lists and quotations count for their parent."""
     chars = Counter()
     for block in blocks:
-        chars[block.element.box.parent] += _own_chars(block)
+        container = block.element.box.parent
+        if container and container.tag in _GROUPING_TAGS:
+            container = container.parent
+        chars[container] += _own_chars(block)
     return max(chars, key=chars.get, default=None)
 
 
