@@ -17,7 +17,7 @@ from runledger.plans.models.linear import script_words, train_and_reload, trait,
 from runledger.plans.period import FIRST_SCORED_DAY
 from runledger.plans.task_names import WATCH_TASK
 from runledger.sources.tables import read_table
-from runledger.workspace import new_folder, replace_table
+from runledger.workspace import checkpointed, new_folder, replace_table
 
 
 def request_traits() -> Column:
@@ -49,7 +49,8 @@ def run_failure_model(
     watches = read_table(spark, data_dir, "task_attempts").where(F.col("task_id").startswith(WATCH_TASK))
     outcomes = watches.groupBy("run_id").agg(F.bool_or(F.col("state").eqNullSafe("failed")).alias("failed"))
     requests = cluster_runs(read_table(spark, data_dir, "workflow_runs"))
-    runs = requests.select("run_id", "started_at", request_traits().alias("traits")).join(outcomes, "run_id")
+    described = requests.select("run_id", "started_at", request_traits().alias("traits"))
+    runs = checkpointed(described.join(outcomes, "run_id"))
 
     is_past = F.col("started_at") < instant(first)
     history = runs.where(is_past).withColumn("label", F.col("failed").cast("double"))

@@ -171,7 +171,7 @@ def test_a_hub_task_is_reached_from_the_upstream_tasks_that_ran(spark, tables, n
 @pytest.mark.parametrize("name", ["package_pin_changes", "cluster_request_problems"])
 def test_very_long_package_lists_are_no_trouble(spark, tables, name):
     pins = [{"name": f"p{number}", "version": "1"} for number in range(50_000)]
-    specs = [{"pinned": pins}, {"pinned": [*pins, {"name": "p7", "version": "2"}]}]
+    specs = [{"subnet_id": "s", "pinned": listed} for listed in (pins, [*pins, {"name": "p7", "version": "2"}])]
     run_rows = [{"run_id": n, "workflow_id": 1, "started_at": at(), "cluster_spec": specs[n]} for n in (0, 1)]
-    [row] = REPORTS[name](spark, tables(workflow_runs=run_rows)).collect()
+    [row] = REPORTS[name](spark, tables(workflow_runs=run_rows, subnets=[{"subnet_id": "s"}])).collect()
     assert row.run_id == 1 and "p7" in tuple(row)
