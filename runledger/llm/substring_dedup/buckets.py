@@ -7,18 +7,18 @@ An excerpt is the bytes of one run of windows. Tables of excerpts have the ancho
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from runledger.llm.arrays import bounded_batches, enumerate_runs, flat_bytes, run_offsets
+from runledger.llm.arrays import bounded_batches, enumerate_runs, flat_bytes, run_offsets, scramble
+from runledger.llm.substring_dedup.anchors import SHORTEST_WINDOW, hash_strings
 from runledger.llm.substring_dedup.suffix_sort import sort_suffixes
 
 PLACE = ["id", "variant", "start"]
 
-_SORTED_BYTES_AT_ONCE = 1 << 20
-_EXCERPTS_AT_ONCE = 8192
+_SORTED_BYTES_AT_ONCE = 512 << 10
 
 
 class BucketSorter:
@@ -33,7 +33,7 @@ class BucketSorter:
 
     def add(self, excerpts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches([excerpts], "excerpt", _SORTED_BYTES_AT_ONCE):
-            different, spans = drop_copies(pa.concat_tables([*self._held, pa.table(batch)]))
+            different, spans = _sort_excerpts(pa.concat_tables([*self._held, pa.table(batch)]))
             last_bucket = run_offsets(different["key"].to_numpy())[-2]
             self._held = [different.slice(last_bucket)]
             yield from spans.to_batches()
@@ -44,40 +44,51 @@ class BucketSorter:
             yield from _repeated_windows(self._held.pop(), self._window).to_batches()
 
 
-def drop_copies(excerpts: pa.Table) -> tuple[pa.Table, pa.Table]:
+def combine_copies(excerpts: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Of equal excerpts the earliest, and the spans of the others. This keeps a flood of copies out of the shuffle."""
+    forms, places = excerpts["excerpt"].combine_chunks().dictionary_encode().indices.to_numpy(), _places(excerpts)
+    order = np.lexsort([*places[::-1], forms])
+    order = order[_is_new_place(places[:, order])]
+    firsts = run_offsets(forms[order])[:-1]
+    copies, lengths = np.delete(order, firsts), pc.binary_length(excerpts["excerpt"]).to_numpy()
+    return excerpts.take(order[firsts]), _merged_spans(places[:, copies], lengths[copies])
+
+
+def _sort_excerpts(excerpts: pa.Table) -> tuple[pa.Table, pa.Table]:
     """The earliest of each set of equal excerpts, sorted by key and place, and the spans of the others.
 
     Only an excerpt's first suffix is sorted here, to its full length. That settles all its windows at once.
     """
-    excerpts = excerpts.sort_by([(name, "ascending") for name in ("key", *PLACE)])
-    (data, offsets), keys = flat_bytes(excerpts["excerpt"]), excerpts["key"].to_numpy()
-    places, lengths = _places(excerpts), np.diff(offsets)
-    # A repeated row brings the same place twice, which is no earlier occurrence.
-    is_first = np.concatenate([[True], (places[:, 1:] != places[:, :-1]).any(axis=0)])[: len(keys)]
-    is_copy = np.zeros(len(keys), bool)
-    for rows in _contested(keys, np.flatnonzero(is_first)):
-        part = data[offsets[rows[0]] : offsets[rows[-1] + 1]]
-        order, is_repeat = sort_suffixes(part, offsets[rows] - offsets[rows[0]], lengths[rows], keys[rows])
-        is_copy[rows[order[is_repeat]]] = True
-    return excerpts.filter(is_first & ~is_copy), _merged_spans(places[:, is_copy], lengths[is_copy])
+    order = np.lexsort([*_places(excerpts)[::-1], excerpts["key"].to_numpy()])
+    excerpts = excerpts.take(order[_is_new_place(_places(excerpts)[:, order])])
+    data, offsets = flat_bytes(excerpts["excerpt"])
+    lengths = np.diff(offsets)
+    is_copy = _repeats(data, offsets[:-1], lengths, excerpts["key"].to_numpy())
+    return excerpts.filter(~is_copy), _merged_spans(_places(excerpts)[:, is_copy], lengths[is_copy])
 
 
 def _repeated_windows(excerpts: pa.Table, window: int) -> pa.Table:
     """Sort every suffix that begins a window. Equal windows hold their anchor at the same offset."""
-    keys = excerpts["key"].to_numpy()
-    excerpts = excerpts.filter(_has_company(keys))
+    excerpts = excerpts.filter(_has_company(excerpts["key"].to_numpy()))
     data, offsets = flat_bytes(excerpts["excerpt"])
-    buckets, _ = enumerate_runs(np.diff(run_offsets(excerpts["key"].to_numpy())))
     rows, shifts = enumerate_runs(np.diff(offsets) - window + 1)
-    groups = buckets[rows] * window + excerpts["lead"].to_numpy()[rows] - shifts
-    grouped = np.argsort(groups, kind="stable")
-    grouped = grouped[_has_company(groups[grouped])]
-    starts = (offsets[rows] + shifts)[grouped]
-    order, is_repeat = sort_suffixes(data, starts, np.full(len(starts), window), groups[grouped])
-    repeats = np.sort(grouped[order[is_repeat]])
-    places = _places(excerpts)[:, rows[repeats]]
-    places[2] += shifts[repeats]
-    return _merged_spans(places, np.full(len(repeats), window))
+    anchors = (excerpts["key"].to_numpy() + excerpts["lead"].to_numpy())[rows] - shifts
+    is_repeat = _repeats(data, offsets[rows] + shifts, np.full(len(rows), window), anchors)
+    places = _places(excerpts)[:, rows[is_repeat]]
+    places[2] += shifts[is_repeat]
+    return _merged_spans(places, window)
+
+
+def _repeats(data: np.ndarray, starts: np.ndarray, depths: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Which suffixes equal one before them. They are bucketed by their first and last bytes before sorting."""
+    heads, tails = (hash_strings(data, at, SHORTEST_WINDOW) for at in (starts, starts + depths - SHORTEST_WINDOW))
+    groups = scramble(((anchors ^ heads) + tails + depths).view(np.uint64)) >> 32
+    rows = np.sort(groups << 32 | np.arange(len(starts), dtype=np.uint64)).astype(np.uint32)
+    rows = rows[_has_company(groups[rows])]
+    order, follows_equal = sort_suffixes(data, starts[rows], depths[rows], groups[rows])
+    is_repeat = np.zeros(len(starts), bool)
+    is_repeat[rows[order]] = follows_equal
+    return is_repeat
 
 
 def _places(excerpts: pa.Table) -> np.ndarray:
@@ -89,15 +100,14 @@ def _has_company(groups: np.ndarray) -> np.ndarray:
     return np.repeat(sizes > 1, sizes)
 
 
-def _contested(keys: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-    """Those of `rows` that share their key with another, some thousands at a time and in whole buckets."""
-    rows = rows[_has_company(keys[rows])]
-    bounds = run_offsets(keys[rows])
-    for first, last in pairwise(bounds[run_offsets(rows[bounds[:-1]] // _EXCERPTS_AT_ONCE)]):
-        yield rows[first:last]
+def _is_new_place(places: np.ndarray) -> np.ndarray:
+    """A repeated row brings the same place twice, which is no earlier occurrence."""
+    is_new = np.ones(places.shape[1], bool)
+    is_new[1:] = (places[:, 1:] != places[:, :-1]).any(axis=0)
+    return is_new
 
 
-def _merged_spans(places: np.ndarray, lengths: np.ndarray) -> pa.Table:
+def _merged_spans(places: np.ndarray, lengths: np.ndarray | int) -> pa.Table:
     """Spans that touch become one. They cover different windows, so a later start means a later end."""
     order = np.lexsort(places[::-1])
     (ids, variants, starts), ends = places[:, order], (places[2] + lengths)[order]

@@ -16,22 +16,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.llm.arrays import binary_column, bounded_batches, enumerate_runs, flat_bytes, offsets_of, run_offsets
 from runledger.llm.documents import document_key, spread, unused_name, whole_text, with_fields
 from runledger.llm.substring_dedup.anchors import SHORTEST_WINDOW, Runs, anchored_runs, hash_strings
-from runledger.llm.substring_dedup.buckets import PLACE, BucketSorter, drop_copies
+from runledger.llm.substring_dedup.buckets import PLACE, BucketSorter, combine_copies
 from runledger.operators.joins import attach
 from runledger.workspace import materialized
 
 WINDOW_BYTES = 100
-# An anchor with more occurrences than this gets no bucket of its own.
+# An anchor with more excerpts than this gets no bucket of its own.
 BUCKET_EXCERPTS = 1024
 
 _BATCH_BYTES = 8 << 20
-_EXCERPTS_AT_ONCE = 131_072
 _SPAN_SCHEMA = "id long, variant long, start long, end long"
 
 
@@ -59,7 +60,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_excerpts: i
     texts = texts.select("doc.*", F.xxhash64("doc").alias("tag"), "text")
     marks = materialized(_marks(texts, window, bucket_excerpts), "marks")
     schema = f"{_SPAN_SCHEMA}, key long, lead long, excerpt binary"
-    sent = texts.join(marks, "tag").mapInArrow(partial(_excerpts, window=window), schema)
+    sent = _in_fixed_order(texts.join(marks, "tag")).mapInArrow(partial(_excerpts, window=window), schema)
     buckets = sent.repartition("key").sortWithinPartitions("key")
     spans = buckets.mapInArrow(partial(_settle, window=window), _SPAN_SCHEMA)
     in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
@@ -69,13 +70,13 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_excerpts: i
 
 def _marks(texts: DataFrame, window: int, bucket_excerpts: int) -> DataFrame:
     """For each `tag`, the numbers of its `shared_runs` and those of their anchors that are `common_keys`."""
-    schema = "key long, tag long, run long, copies long"
-    anchors = spread(texts.select("tag", "text")).mapInArrow(partial(_anchors, window=window), schema)
-    # One occurrence per batch reports all its `copies` there. The others know that they are shared, and go anywhere.
-    lane = F.when(F.col("copies") == 0, F.xxhash64("tag", "run")).otherwise(F.col("key"))
-    counted = anchors.withColumn("total", F.sum("copies").over(Window.partitionBy(lane)))
+    schema = "key long, tag long, run long, load long"
+    anchors = _in_fixed_order(spread(texts.select("tag", "text"))).mapInArrow(partial(_anchors, window=window), schema)
+    # One occurrence per batch carries all its `load` there. The others know that they are shared, and go anywhere.
+    lane = F.when(F.col("load") == 0, F.xxhash64("tag", "run")).otherwise(F.col("key"))
+    counted = anchors.withColumn("total", F.sum("load").over(Window.partitionBy(lane)))
     is_common = (F.col("total") > bucket_excerpts).alias("is_common")
-    shared = materialized(counted.where("copies = 0 OR total > 1").select("key", "tag", "run", is_common), "anchors")
+    shared = materialized(counted.where("load = 0 OR total > 1").select("key", "tag", "run", is_common), "anchors")
     common = shared.where("is_common").select("key", F.col("key").alias("common_key")).distinct()
     marked = attach(shared, materialized(common, "common"), ["key"])
     return marked.groupBy("tag").agg(
@@ -83,38 +84,47 @@ def _marks(texts: DataFrame, window: int, bucket_excerpts: int) -> DataFrame:
     )
 
 
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """What a task sends out depends on which texts share a batch, so a retried task must form the same batches."""
+    return texts.sortWithinPartitions("tag")
+
+
 def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """An anchor's `load` is the number of its different excerpts in the batch, plus one if some are copies."""
     for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-        runs = anchored_runs(*flat_bytes(batch["text"]), window)
+        data, offsets = flat_bytes(batch["text"])
+        runs = anchored_runs(data, offsets, window)
+        keys = pa.array(runs.key).dictionary_encode().indices.to_numpy()
+        counts = np.bincount(keys)
+        repeated = np.flatnonzero(counts[keys] > 1)
+        forms = _bytes_of(runs.take(repeated), data, window).dictionary_encode().indices.to_numpy()
+        loads = np.zeros(len(keys), np.int64)
+        different = np.bincount(keys[repeated[_firsts(forms)]], minlength=len(counts))
+        loads[_firsts(keys)] = np.minimum(counts, different + 1)
         _, numbers = enumerate_runs(np.bincount(runs.text))
-        _, firsts, counts = np.unique(runs.key, return_index=True, return_counts=True)
-        copies = np.zeros(len(numbers), np.int64)
-        copies[firsts] = counts
-        yield pa.record_batch({"key": runs.key, "tag": batch["tag"].take(runs.text), "run": numbers, "copies": copies})
+        yield pa.record_batch({"key": runs.key, "tag": batch["tag"].take(runs.text), "run": numbers, "load": loads})
+
+
+def _firsts(codes: np.ndarray) -> np.ndarray:
+    """Where each code first occurs, for codes that are numbered in that order."""
+    return run_offsets(np.maximum.accumulate(codes))[:-1]
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The excerpts of the shared runs, and, without bytes, the spans of those that are copies within a batch."""
+
+    def together(excerpts: pa.Table, spans: pa.Table) -> list[pa.RecordBatch]:
+        settled = spans.append_column("key", spans["variant"])
+        return pa.concat_tables([settled, excerpts], promote_options="default").to_batches()
+
     for batch in bounded_batches(batches, "text", _BATCH_BYTES):
         data, offsets = flat_bytes(batch["text"])
-        shared = _listed(anchored_runs(data, offsets, window), batch["shared_runs"])
-        is_common = np.isin(shared.key, batch["common_keys"].flatten().to_numpy())
-        loads = offsets_of(np.where(is_common, shared.windows, 1))
-        for rows in np.split(np.arange(len(is_common)), run_offsets(loads[:-1] // _EXCERPTS_AT_ONCE)[1:-1]):
-            runs = _split_common(shared.take(rows), is_common[rows], data, window)
-            starts, lengths = runs.start - offsets[runs.text], runs.windows + window - 1
-            excerpts = pa.table({
-                "id": batch["id"].take(runs.text),
-                "variant": batch["variant"].take(runs.text),
-                "start": starts,
-                "end": pa.nulls(len(starts), pa.int64()),
-                "key": runs.key,
-                "lead": runs.lead,
-                "excerpt": _substrings(data, runs.start, lengths),
-            })
-            different, spans = drop_copies(excerpts)
-            settled = spans.append_column("key", spans["variant"])
-            yield from pa.concat_tables([different, settled], promote_options="default").to_batches()
+        runs = _listed(anchored_runs(data, offsets, window), batch["shared_runs"])
+        different, spans = combine_copies(_excerpt_table(batch, runs, runs.start - offsets[runs.text], data, window))
+        is_common = pc.is_in(different["key"], batch["common_keys"].flatten())
+        yield from together(different.filter(pc.invert(is_common)), spans)
+        for common in different.filter(is_common).to_batches(_BATCH_BYTES // window**2 + 1):
+            yield from together(*combine_copies(_single_windows(common, window)))
 
 
 def _listed(runs: Runs, numbers: pa.ListArray) -> Runs:
@@ -125,20 +135,25 @@ def _listed(runs: Runs, numbers: pa.ListArray) -> Runs:
     return runs.take(np.sort(rows[rows < bounds[texts + 1]]))
 
 
-def _split_common(runs: Runs, is_common: np.ndarray, data: np.ndarray, window: int) -> Runs:
-    """Each window of a common anchor becomes a run of its own, anchored on all its bytes."""
-    rows, shifts = enumerate_runs(np.where(is_common, runs.windows, 1))
-    split, single = runs.take(rows), is_common[rows]
-    split.start[:] += shifts
-    split.windows[single], split.lead[single] = 1, 0
-    split.key[single] = hash_strings(data, split.start[single], window)
-    return split
+def _single_windows(excerpts: pa.RecordBatch, window: int) -> pa.Table:
+    """Each window as an excerpt of its own, anchored on all its bytes."""
+    data, offsets = flat_bytes(excerpts["excerpt"])
+    rows, shifts = enumerate_runs(np.diff(offsets) - window + 1)
+    starts = offsets[rows] + shifts
+    runs = Runs(rows, starts, np.ones_like(rows), np.zeros_like(rows), hash_strings(data, starts, window))
+    return _excerpt_table(excerpts, runs, excerpts["start"].to_numpy()[rows] + shifts, data, window)
+
+
+def _excerpt_table(texts: pa.RecordBatch, runs: Runs, starts: np.ndarray, data: np.ndarray, window: int) -> pa.Table:
+    places = {"id": texts["id"].take(runs.text), "variant": texts["variant"].take(runs.text), "start": starts}
+    return pa.table({**places, "key": runs.key, "lead": runs.lead, "excerpt": _bytes_of(runs, data, window)})
 
 
-def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    longest = int(lengths.max(initial=1))
-    windows = np.lib.stride_tricks.sliding_window_view(np.concatenate([data, np.zeros(longest, np.uint8)]), longest)
-    return binary_column(windows[starts][np.arange(longest) < lengths[:, None]], offsets_of(lengths))
+def _bytes_of(runs: Runs, data: np.ndarray, window: int) -> pa.Array:
+    lengths = (runs.windows + window - 1).astype(np.int32)
+    longest = lengths.max(initial=1)
+    rows = sliding_window_view(np.concatenate([data, np.zeros(longest, np.uint8)]), longest)[runs.start]
+    return binary_column(rows[np.arange(longest, dtype=np.int32) < lengths[:, None]], offsets_of(lengths))
 
 
 def _settle(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ at once. Hashes can collide, so every result is checked against the bytes and re
 
 from __future__ import annotations
 
+import random
 from itertools import count
 
 import numpy as np
@@ -14,9 +15,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from runledger.llm.arrays import run_offsets
 
-MODULUS = (1 << 31) - 1
+# Arithmetic modulo 2 ** 64 is free, but some strings collide there under every base. So only the first attempt at a
+# sort uses it, and all others this prime.
+WRAPAROUND, PRIME = 1 << 64, (1 << 31) - 1
 
-_VERIFIED_BYTES_AT_ONCE = 4 << 20
+_VERIFIED_BYTES_AT_ONCE = 256 << 10
 
 
 class HashedText:
@@ -24,12 +27,13 @@ class HashedText:
 
     def __init__(self, data: np.ndarray, base: int, modulus: int):
         self._data, self._modulus = data, modulus
-        self._powers = np.ones(len(data) + 1, np.int64)
+        self._powers, self._prefixes = np.empty((2, len(data) + 1), np.uint64)
+        self._powers[0], self._prefixes[0] = 1, 0
         for known in (1 << bit for bit in range(len(data).bit_length())):
             missing = self._powers[known : 2 * known]
-            missing[:] = self._reduce(self._powers[: len(missing)] * pow(base, known, modulus))
-        self._prefixes = np.zeros(len(data) + 1, np.int64)
-        np.cumsum(self._powers[:-1] * data, out=self._prefixes[1:])
+            self._reduce(np.multiply(self._powers[: len(missing)], pow(base, known, modulus), out=missing))
+        np.multiply(self._powers[:-1], data, out=self._prefixes[1:])
+        np.cumsum(self._prefixes, out=self._prefixes)
 
     def common_extension(self, one: np.ndarray, other: np.ndarray, limit: np.ndarray) -> np.ndarray:
         """For how many bytes, up to `limit`, the suffixes at `one` and `other` have equal hashes."""
@@ -52,15 +56,14 @@ class HashedText:
     def _match(self, one: np.ndarray, other: np.ndarray, length: np.ndarray) -> np.ndarray:
         """A substring's sum carries the factor `base ** start`, so each is multiplied by the other's factor."""
         sums = [self._reduce(self._prefixes[start + length] - self._prefixes[start]) for start in (one, other)]
-        return self._reduce(sums[0] * self._powers[other] - sums[1] * self._powers[one]) == 0
+        return self._reduce(sums[0] * self._powers[other]) == self._reduce(sums[1] * self._powers[one])
 
     def _reduce(self, values: np.ndarray) -> np.ndarray:
-        """NumPy divides by a constant several times faster than it takes a remainder."""
-        return values - values // self._modulus * self._modulus
+        return values if self._modulus == WRAPAROUND else np.remainder(values, self._modulus, out=values)
 
 
 def sort_suffixes(
-    data: np.ndarray, starts: np.ndarray, depths: np.ndarray, groups: np.ndarray, modulus: int = MODULUS
+    data: np.ndarray, starts: np.ndarray, depths: np.ndarray, groups: np.ndarray, first_modulus: int = WRAPAROUND
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes of `data` at `starts`, each cut at its depth, within each run of equal `groups`.
 
@@ -70,7 +73,7 @@ def sort_suffixes(
     bounds = run_offsets(groups)
     followers = np.flatnonzero(groups[1:] == groups[:-1]) + 1
     for attempt in count():
-        text = HashedText(data, int(np.random.default_rng(attempt).integers(2, modulus)), modulus)
+        text = HashedText(data, random.Random(attempt).getrandbits(64) | 1, PRIME if attempt else first_modulus)
         order = _merge_sort(text, starts, depths, bounds)
         if np.bincount(order, minlength=len(order)).all():
             before, after = order[followers - 1], order[followers]
