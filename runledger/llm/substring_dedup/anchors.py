@@ -27,7 +27,7 @@ class Runs(NamedTuple):
     lead: np.ndarray  # bytes from `start` to the anchor
     key: np.ndarray  # the anchor's hash
 
-    def take(self, rows: np.ndarray) -> Runs:
+    def take(self, rows: np.ndarray | slice) -> Runs:
         return Runs(*(values[rows] for values in self))
 
 

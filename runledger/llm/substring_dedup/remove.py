@@ -69,7 +69,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_excerpts: i
 
 
 def _marks(texts: DataFrame, window: int, bucket_excerpts: int) -> DataFrame:
-    """For each `tag`, the numbers of its `shared_runs` and those of their anchors that are `common_keys`."""
+    """For each `tag`, a bitmap of its `shared_runs` and those of their anchors that are `common_keys`."""
     schema = "key long, tag long, run long, load long"
     anchors = _in_fixed_order(spread(texts.select("tag", "text"))).mapInArrow(partial(_anchors, window=window), schema)
     # One occurrence per batch carries all its `load` there. The others know that they are shared, and go anywhere.
@@ -79,8 +79,11 @@ def _marks(texts: DataFrame, window: int, bucket_excerpts: int) -> DataFrame:
     shared = materialized(counted.where("load = 0 OR total > 1").select("key", "tag", "run", is_common), "anchors")
     common = shared.where("is_common").select("key", F.col("key").alias("common_key")).distinct()
     marked = attach(shared, materialized(common, "common"), ["key"])
-    return marked.groupBy("tag").agg(
-        F.collect_set("run").alias("shared_runs"), F.collect_set("common_key").alias("common_keys")
+    bitmaps = marked.groupBy("tag", F.expr("run div 64").alias("word"), "common_key").agg(
+        F.bit_or(F.expr("shiftleft(1L, int(run % 64))")).alias("bits")
+    )
+    return bitmaps.groupBy("tag").agg(
+        F.collect_list(F.struct("word", "bits")).alias("shared_runs"), F.collect_set("common_key").alias("common_keys")
     )
 
 
@@ -90,19 +93,31 @@ def _in_fixed_order(texts: DataFrame) -> DataFrame:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """An anchor's `load` is the number of its different excerpts in the batch, plus one if some are copies."""
     for batch in bounded_batches(batches, "text", _BATCH_BYTES):
         data, offsets = flat_bytes(batch["text"])
-        runs = anchored_runs(data, offsets, window)
-        keys = pa.array(runs.key).dictionary_encode().indices.to_numpy()
-        counts = np.bincount(keys)
-        repeated = np.flatnonzero(counts[keys] > 1)
-        forms = _bytes_of(runs.take(repeated), data, window).dictionary_encode().indices.to_numpy()
-        loads = np.zeros(len(keys), np.int64)
-        different = np.bincount(keys[repeated[_firsts(forms)]], minlength=len(counts))
-        loads[_firsts(keys)] = np.minimum(counts, different + 1)
-        _, numbers = enumerate_runs(np.bincount(runs.text))
-        yield pa.record_batch({"key": runs.key, "tag": batch["tag"].take(runs.text), "run": numbers, "load": loads})
+        all_runs = anchored_runs(data, offsets, window)
+        _, numbers = enumerate_runs(np.bincount(all_runs.text))
+        for rows in _lots(all_runs, window):
+            runs = all_runs.take(rows)
+            columns = {"key": runs.key, "tag": batch["tag"].take(runs.text), "run": numbers[rows]}
+            yield pa.record_batch({**columns, "load": _loads(runs, data, window)})
+
+
+def _lots(runs: Runs, window: int) -> Iterator[slice]:
+    """Prose has one lot of runs per batch. A text that repeats one character has a run per byte, and so many lots."""
+    size = 4 * _BATCH_BYTES // window + 1
+    return (slice(first, first + size) for first in range(0, len(runs.key), size))
+
+
+def _loads(runs: Runs, data: np.ndarray, window: int) -> np.ndarray:
+    """For an anchor's first run, the number of its different excerpts, plus one if some are copies; else 0."""
+    keys = pa.array(runs.key).dictionary_encode().indices.to_numpy()
+    counts = np.bincount(keys)
+    repeated = np.flatnonzero(counts[keys] > 1)
+    forms = _bytes_of(runs.take(repeated), data, window).dictionary_encode().indices.to_numpy()
+    loads = np.zeros(len(keys), np.int64)
+    loads[_firsts(keys)] = np.minimum(counts, np.bincount(keys[repeated[_firsts(forms)]], minlength=len(counts)) + 1)
+    return loads
 
 
 def _firsts(codes: np.ndarray) -> np.ndarray:
@@ -119,19 +134,23 @@ def _excerpts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
 
     for batch in bounded_batches(batches, "text", _BATCH_BYTES):
         data, offsets = flat_bytes(batch["text"])
-        runs = _listed(anchored_runs(data, offsets, window), batch["shared_runs"])
-        different, spans = combine_copies(_excerpt_table(batch, runs, runs.start - offsets[runs.text], data, window))
-        is_common = pc.is_in(different["key"], batch["common_keys"].flatten())
-        yield from together(different.filter(pc.invert(is_common)), spans)
-        for common in different.filter(is_common).to_batches(_BATCH_BYTES // window**2 + 1):
-            yield from together(*combine_copies(_single_windows(common, window)))
-
-
-def _listed(runs: Runs, numbers: pa.ListArray) -> Runs:
-    """The runs whose numbers are listed for their text."""
-    bounds = offsets_of(np.bincount(runs.text, minlength=len(numbers)))
-    texts, _ = enumerate_runs(numbers.value_lengths().to_numpy())
-    rows = bounds[texts] + numbers.flatten().to_numpy()
+        shared = _listed(anchored_runs(data, offsets, window), batch["shared_runs"])
+        for runs in map(shared.take, _lots(shared, window)):
+            starts = runs.start - offsets[runs.text]
+            different, spans = combine_copies(_excerpt_table(batch, runs, starts, data, window))
+            is_common = pc.is_in(different["key"], batch["common_keys"].flatten())
+            yield from together(different.filter(pc.invert(is_common)), spans)
+            for common in different.filter(is_common).to_batches(_BATCH_BYTES // window**2 + 1):
+                yield from together(*combine_copies(_single_windows(common, window)))
+
+
+def _listed(runs: Runs, bitmaps: pa.ListArray) -> Runs:
+    """The runs whose numbers are set in their text's bitmap."""
+    bounds = offsets_of(np.bincount(runs.text, minlength=len(bitmaps)))
+    words, bits = (field.to_numpy() for field in bitmaps.flatten().flatten())
+    entries, places = np.unpackbits(bits.astype("<i8").view(np.uint8), bitorder="little").reshape(-1, 64).nonzero()
+    texts = enumerate_runs(bitmaps.value_lengths().to_numpy())[0][entries]
+    rows = bounds[texts] + 64 * words[entries] + places
     return runs.take(np.sort(rows[rows < bounds[texts + 1]]))
 
 

@@ -91,6 +91,11 @@ def test_odd_rows_and_long_texts(spark):
     ]
 
 
+def test_of_one_endlessly_repeated_character_only_the_first_stays(spark):
+    cut = remove_repeats(documents(["a" * 1_000_000])).first()
+    assert (cut.removed, cut.kept_bytes) == ([(1, 1_000_000)], b"a")
+
+
 def test_an_empty_table_stays_empty_and_a_tiny_window_is_refused(spark):
     assert remove_repeats(documents([])).isEmpty()
     with pytest.raises(ValueError):
