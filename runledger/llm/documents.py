@@ -48,10 +48,13 @@ def select_documents(docs: DataFrame, keys: DataFrame, key: Column) -> DataFrame
 
     Of the rows that share a `key`, the one whose other columns sort first as text stands for all.
     """
-    name, rank = unused_name(docs, "key"), unused_name(docs, "rank")
+    # Plain numbers, unlike structs that differ in nullability, let the join reuse the window's shuffle of the texts.
+    *names, rank = (unused_name(docs, label) for label in ("id", "variant", "rank"))
     others = F.struct(*(column_named(other) for other in docs.columns if other != "text")).cast("string")
-    ranked = docs.withColumn(name, key).withColumn(rank, F.row_number().over(Window.partitionBy(name).orderBy(others)))
-    return ranked.where(F.col(rank) == 1).join(keys.toDF(name), name).drop(name, rank)
+    keyed = docs.withColumns(dict(zip(names, (key["id"], key["variant"]), strict=True)))
+    ranked = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(*names).orderBy(others)))
+    wanted = keys.toDF("key").select("key.*").toDF(*names)
+    return ranked.where(F.col(rank) == 1).join(wanted, names).drop(*names, rank)
 
 
 def in_fold(folds: int, fold: int) -> Column:

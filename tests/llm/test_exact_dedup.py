@@ -1,11 +1,15 @@
 """Exact de-duplication against SQL and by hand, also when fingerprints collide."""
 
+import re
+
 import pytest
 
 from runledger.llm import sql
+from runledger.llm.documents import document_key, select_documents
 from runledger.llm.exact_dedup import MODULUS, drop_exact_duplicates, exact_duplicates, fingerprints
 from runledger.llm.reports import exact_duplicate_groups
-from tests.compare import assert_matches_sql, sorted_rows
+from runledger.workspace import materialized
+from tests.compare import assert_matches_sql, plan_of, sorted_rows
 from tests.llm.samples import documents, prose, with_clashing_columns, words_in
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -62,3 +66,11 @@ def test_dropping_keeps_one_whole_row_of_each_group():
     assert kept.dtypes == docs.dtypes
     assert sorted_rows(kept.select("doc_id", "source", "kept")) == [(None, None, "own"), (2, "earlier", "own")]
     assert groups([]) == []
+
+
+def test_selecting_documents_shuffles_their_texts_once(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = materialized(documents(["a", "b"]), "docs")
+    keys = materialized(docs.select(document_key().alias("doc")), "keys")
+    plan = plan_of(select_documents(docs, keys, document_key()))
+    assert len(re.findall(r"\) Exchange\nInput .*text#", plan)) == 1
