@@ -30,14 +30,15 @@ def _groups_in_task(edges: Iterator[tuple]) -> Iterator[tuple]:
         successors[edge.src].append(edge.dst)
         predecessors[edge.dst].append(edge.src)
     grouped = set()
-    for root in reversed(_finishing_order(successors, successors, set())):
-        group = _finishing_order([root], predecessors, grouped)
+    for root in reversed(finishing_order(successors, successors, set())):
+        group = finishing_order([root], predecessors, grouped)
         if len(group) > 1 or (group and root in successors.get(root, ())):
             least = min(group)
             yield from ((node, least, len(group)) for node in group)
 
 
-def _finishing_order(roots: Iterable[str], neighbours: Mapping[str, list[str]], seen: set[str]) -> list[str]:
+def finishing_order(roots: Iterable[str], neighbours: Mapping[str, list[str]], seen: set[str]) -> list[str]:
+    """The nodes not yet `seen`, in the order in which a depth-first search from `roots` leaves them."""
     order, stack = [], [(None, iter(roots))]
     while stack:
         node = next((candidate for candidate in stack[-1][1] if candidate not in seen), None)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count, groupby
 from operator import attrgetter
 
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.operators.graphs.chains import chain_places
+from runledger.operators.graphs.searches import paths_from_each, paths_from_nearest
 from runledger.operators.graphs.sizing import GraphSizes
-from runledger.operators.grouped import map_groups
+from runledger.operators.grouped import RowFunction, map_groups
 from runledger.operators.joins import attach
 from runledger.operators.ordered import last_known, with_running
 from runledger.session import SHUFFLE_PARTITIONS
@@ -32,13 +33,37 @@ def reachable(edges: DataFrame, starts: DataFrame, barriers: DataFrame | None =
     """
     sizes = GraphSizes(edges)
     barriers = starts.limit(0) if barriers is None else barriers
-    reached = _reach_in_tasks(sizes.small(edges), sizes.small(starts), sizes.small(barriers))
-    if sizes.has_large:
-        reached = reached.unionByName(_reach_by_joins(sizes.large(edges), sizes.large(starts), sizes.large(barriers)))
-    return reached
+    inputs, schema = (edges, starts, barriers), "origin string, node string, hops int"
+    reached = _search_in_tasks(*map(sizes.small, inputs), paths_from_each, schema)
+    if not sizes.has_large:
+        return reached
+    entries, places = _search_by_joins(*map(sizes.large, inputs))
+    paths = _spelt_out(entries, places).groupBy("graph", "walk", "origin", "node")
+    return reached.unionByName(paths.agg(F.min("hops").alias("hops")))
 
 
-def _reach_in_tasks(edges: DataFrame, starts: DataFrame, barriers: DataFrame) -> DataFrame:
+def nearest_starts(edges: DataFrame, starts: DataFrame, barriers: DataFrame) -> DataFrame:
+    """Rows `(graph, walk, origin, node, hops, origins)`: each reached node's nearest start, and how many reach it.
+
+    Of equally near starts the least name wins. The inputs are those of `reachable`, and every start must also be
+    a barrier. Starts are merged on the way, so there is never a row per start and node.
+    """
+    sizes = GraphSizes(edges)
+    inputs, schema = (edges, starts, barriers), "origin string, node string, hops int, origins int"
+    reached = _search_in_tasks(*map(sizes.small, inputs), paths_from_nearest, schema)
+    if not sizes.has_large:
+        return reached
+    entries, places = _search_by_joins(*map(sizes.large, inputs))
+    # No path passes a start, so the stretches that two entries cover are either the same or apart.
+    merged = entries.groupBy(*_STRETCH, "pos", "wall").agg(
+        F.min(F.struct("hops", "origin")).alias("nearest"), F.count("*").cast("int").alias("origins")
+    )
+    return reached.unionByName(_spelt_out(merged.select("*", "nearest.*"), places, ["origins"]))
+
+
+def _search_in_tasks(
+    edges: DataFrame, starts: DataFrame, barriers: DataFrame, search: RowFunction, schema: str
+) -> DataFrame:
     """A graph with many starts has its walks dealt into shards, and each shard gets a copy of the edges.
 
     Shards grow with the square root of the starts, which keeps both the copies and each shard's work modest.
@@ -55,31 +80,28 @@ def _reach_in_tasks(edges: DataFrame, starts: DataFrame, barriers: DataFrame) ->
         F.array(F.pmod(F.xxhash64("walk"), "shards"))
     )
     dealt = attach(rows, shards, ["graph"], "inner").withColumn("shard", F.explode(shards_of_row)).drop("shards")
-    schema = "walk bigint, origin string, node string, hops int"
-    return map_groups(dealt, ["graph", "shard"], ["walk", "role"], _walk_shard, schema).drop("shard")
+    found = map_groups(dealt, ["graph", "shard"], ["walk", "role"], _walk_shard, f"walk bigint, {schema}", [search])
+    return found.drop("shard")
 
 
-def _walk_shard(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _walk_shard(rows: Iterator[tuple], search: RowFunction) -> Iterator[tuple]:
     """Edges have no walk and so come first; then each walk streams its barriers and its starts."""
     successors, targets = defaultdict(list), set()
     for walk, members in groupby(rows, attrgetter("walk")):
-        closed = set()
+        closed, origins = set(), []
         for row in members:
             if row.role == _EDGE:
                 successors[row.src].append(row.dst)
                 targets.add(row.dst)
-            elif row.role == _START:
-                seen, frontier, hops = {row.node}, {row.node}, 0
-                while frontier := {dst for src in frontier for dst in successors.get(src, ())} - seen - closed:
-                    seen |= frontier
-                    hops += 1
-                    yield from ((walk, row.node, node, hops) for node in frontier)
-            elif row.node in targets:
+            elif row.role == _START and row.node in successors:
+                origins.append(row.node)
+            elif row.role == _BARRIER and row.node in targets:
                 closed.add(row.node)
+        yield from ((walk, *path) for path in search(successors, origins, closed))
 
 
-def _reach_by_joins(edges: DataFrame, starts: DataFrame, barriers: DataFrame) -> DataFrame:
-    """Shortest paths from all starts together, one whole chain per pass.
+def _search_by_joins(edges: DataFrame, starts: DataFrame, barriers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Shortest paths from all starts together, one whole chain per pass, as entries and the `chain_places`.
 
     An entry says that an origin gets to `pos` of a chain in `hops`, and from there up to the walk's `wall`, if any.
     Only entries are searched; they are spelt out node by node at the very end.
@@ -107,7 +129,7 @@ def _reach_by_joins(edges: DataFrame, starts: DataFrame, barriers: DataFrame) ->
         entries = entries.unionByName(frontier)
         if passes % 16 == 0:
             entries = materialized(entries.hint("rebalance"), "entries")
-    return _spelt_out(entries, places)
+    return entries, places
 
 
 def _first_entries(starts: DataFrame, walls: DataFrame) -> DataFrame:
@@ -119,12 +141,14 @@ def _first_entries(starts: DataFrame, walls: DataFrame) -> DataFrame:
     return seen.where("NOT is_wall").select(*origins.columns, F.col("ahead").alias("wall"))
 
 
-def _spelt_out(entries: DataFrame, places: DataFrame) -> DataFrame:
+def _spelt_out(entries: DataFrame, places: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per entry and node that it covers, with the entry's `carried` columns."""
     ends = places.groupBy("graph", "chain").agg(F.max("pos").alias("last"))
     spans = attach(entries, ends, ["graph", "chain"]).withColumn("last", F.coalesce(F.col("wall") - 1, "last"))
     # An entry is tiny but may stand for a long chain, so entries are dealt out by number and not by size.
     dealt = spans.where("pos <= last").repartition(SHUFFLE_PARTITIONS.value(places.sparkSession), *_STRETCH, "origin")
-    steps = dealt.select(*_STRETCH, "origin", "hops", F.posexplode(F.sequence("pos", "last")).alias("step", "pos"))
+    along = F.posexplode(F.sequence("pos", "last")).alias("step", "pos")
+    steps = dealt.select(*_STRETCH, "origin", "hops", *carried, along)
     reached = attach(steps, places, ["graph", "chain", "pos"], "inner").where("node != origin")
-    hops = F.min(F.col("hops") + F.col("step")).cast("int")
-    return reached.groupBy("graph", "walk", "origin", "node").agg(hops.alias("hops"))
+    hops = (F.col("hops") + F.col("step")).cast("int")
+    return reached.select("graph", "walk", "origin", "node", hops.alias("hops"), *carried)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.times import epoch_micros, seconds_between
 from runledger.operators.graphs.pointers import follow_pointers
-from runledger.operators.graphs.reach import reachable
+from runledger.operators.graphs.reach import nearest_starts
 from runledger.operators.joins import attach, matching
 from runledger.operators.ordered import OrderedGroups, previous, row_number
 from runledger.plans.graphs.structure import workflow_graphs
@@ -78,11 +78,8 @@ def failure_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     started = tasks.select("graph", "run_id", "task_id", "state").toDF("graph", "walk", "node", "state")
     failed = checkpointed(started.where(F.col("state") == "failed").drop("state"))
     barriers = matching(started.drop("state"), failed, ["walk"])
-    held = reachable(_edges(spark, data_dir), failed, barriers)
-    causes = held.groupBy(F.col("walk").alias("run_id"), F.col("node").alias("task_id")).agg(
-        F.min(F.struct("hops", "origin")).alias("nearest"), F.count("*").cast("int").alias("cause_count")
-    )
-    return causes.select(*TASK, F.col("nearest.origin").alias("cause_task"), "nearest.hops", "cause_count")
+    held = nearest_starts(_edges(spark, data_dir), failed, barriers)
+    return held.select("walk", "node", "origin", "hops", "origins").toDF(*TASK, "cause_task", "hops", "cause_count")
 
 
 def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from runledger.operators.graphs.components import connected_components
 from runledger.operators.graphs.cycles import cycle_groups
 from runledger.operators.graphs.levels import node_levels
 from runledger.operators.graphs.pointers import follow_pointers
-from runledger.operators.graphs.reach import reachable
+from runledger.operators.graphs.reach import nearest_starts, reachable
+from runledger.operators.graphs.searches import paths_from_nearest
 from tests.compare import sorted_rows
 from tests.samples import frame
 
@@ -54,6 +55,27 @@ def test_reach_goes_around_barriers():
     assert sorted_rows(reachable(all_edges(), starts, barriers)) == sorted(expected)
 
 
+def test_nearest_starts_sum_up_the_paths_from_every_start():
+    starts, barriers, expected = [], [], []
+    for (graph, edges), walk in product(GRAPHS.items(), range(4)):
+        closed = random.Random(f"{graph}/{walk}").sample(NODES, walk + 2)
+        starts += [(graph, walk, node) for node in closed[1:]]
+        barriers += [(graph, walk, node) for node in closed]
+        lengths = walk_lengths({edge for edge in edges if edge[1] not in closed})
+        for node in NODES:
+            if paths := [(lengths[origin, node][0], origin) for origin in closed[1:] if (origin, node) in lengths]:
+                expected.append((graph, walk, min(paths)[1], node, min(paths)[0], len(paths)))
+    walks = (frame("graph long, walk long, node string", rows) for rows in (starts, barriers))
+    assert sorted_rows(nearest_starts(all_edges(), *walks)) == sorted(expected)
+
+
+def test_many_starts_before_a_long_chain_are_counted_without_their_pairs():
+    origins = [f"start{number:05d}" for number in range(20_000)]
+    successors = {src: [dst] for _, src, dst in chain(20_000)} | {origin: ["n0"] for origin in origins}
+    found = paths_from_nearest(successors, origins[::-1], set(origins))
+    assert list(found) == [("start00000", f"n{number}", number + 1, 20_000) for number in range(20_001)]
+
+
 def test_a_graph_with_many_walks_is_dealt_into_shards():
     starts = frame("graph long, walk long, node string", [(1, walk, "n0") for walk in range(1000)])
     barriers = frame("graph long, walk long, node string", [(1, walk, "n2") for walk in range(0, 1000, 2)])
