@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.columns import element, or_default
 from runledger.functions.times import day_of
-from runledger.functions.verdicts import is_answered
+from runledger.functions.verdicts import VERDICT_FIELDS, is_answered, verdict
 from runledger.operators.joins import attach
 from runledger.operators.keyed import RETURN_VALUE, latest_per_key
 from runledger.operators.ordered import OrderedGroups, row_number
@@ -16,7 +16,7 @@ from runledger.operators.sequences import block_after_first
 from runledger.plans.task_names import SUBMIT_TASK
 from runledger.sources.day_table import DayTable
 from runledger.sources.tables import read_table
-from runledger.workspace import new_folder, replace_table
+from runledger.workspace import materialized, new_folder, replace_table
 
 RESULT_ORDER = ("written_at", "result_id")
 
@@ -38,10 +38,10 @@ def _decisions(classified: DataFrame) -> DataFrame:
     return classified.where(is_terminal).groupBy(*STEP).agg(first_poll(is_terminal, "verdict").alias("deciding"))
 
 
-def watch_submissions(results: DataFrame, polls: DataFrame, step_index: int = -1) -> DataFrame:
+def watch_submissions(results: DataFrame, classified: DataFrame, step_index: int = -1) -> DataFrame:
     """Every task's latest submission with its `verdict`, when that fell, and the polls up to the deciding one."""
-    steps = OrderedGroups(polls, STEP, POLL_ORDER)
-    marked = steps.clustered(classify_polls(polls).select(*STEP, *POLL_ORDER, "verdict")).distinct()
+    steps = OrderedGroups(classified, STEP, POLL_ORDER)
+    marked = steps.clustered(classified.select(*STEP, *POLL_ORDER, "verdict")).distinct()
     is_terminal = F.col("verdict") != "waiting"
     watched = block_after_first(marked, steps, is_terminal).where(~F.col("blocked"))
     decided = watched.groupBy(*STEP).agg(
@@ -57,11 +57,20 @@ def watch_submissions(results: DataFrame, polls: DataFrame, step_index: int = -1
     )
 
 
-def unreadable_responses(polls: DataFrame) -> DataFrame:
-    """The distinct polls whose call went through, but whose response lacks a field that the watcher needs."""
+def read_responses(polls: DataFrame) -> DataFrame:
+    """Each poll's `verdict`, and whether it `is_unreadable`: the call went through, but a needed field is missing.
+
+    Only those keep their raw `response`.
+    """
     lacks_field = F.col("http_status").isNull() | (is_answered() & ~F.col("has_state"))
-    parsed = parse_responses(polls.where(F.col("client_error").isNull()), "http_status", "has_state")
-    return parsed.where(lacks_field).select(*STEP, *POLL_ORDER, "response").distinct()
+    is_unreadable = F.col("client_error").isNull() & lacks_field
+    return parse_responses(polls, *VERDICT_FIELDS).select(
+        *STEP,
+        *POLL_ORDER,
+        verdict().alias("verdict"),
+        is_unreadable.alias("is_unreadable"),
+        F.when(is_unreadable, F.col("response")).alias("response"),
+    )
 
 
 def step_watch(spark: SparkSession, data_dir: str, output_dir: str | None = None, step_index: int = -1) -> DataFrame:
@@ -71,8 +80,10 @@ def step_watch(spark: SparkSession, data_dir: str, output_dir: str | None = None
     Writes the tables `verdicts` and `unreadable`, which keeps the raw text of responses that say nothing.
     """
     output_dir = output_dir or new_folder(spark, "step-watch")
-    results, polls = read_table(spark, data_dir, "task_results"), read_table(spark, data_dir, "step_polls")
-    replace_table(unreadable_responses(polls), f"{output_dir}/unreadable")
+    results = read_table(spark, data_dir, "task_results")
+    polls = materialized(read_responses(read_table(spark, data_dir, "step_polls")), "polls")
+    unreadable = polls.where("is_unreadable").select(*STEP, *POLL_ORDER, "response").distinct()
+    replace_table(unreadable, f"{output_dir}/unreadable")
     return replace_table(watch_submissions(results, polls, step_index), f"{output_dir}/verdicts")
 
 
