@@ -3,6 +3,9 @@
 Words and pairs of words are hashed into buckets. A document's score is how much likelier its buckets are under the
 distribution of trusted texts than under that of the raw corpus, in nats per n-gram (Xie et al., "Data selection for
 language models via importance resampling", 2023). A fixed threshold decides; nothing is drawn at random.
+
+Texts are dealt into folds by their hash, and each fold is scored with the counts of the others. Otherwise a trusted
+text would vouch for itself, and a long or much-copied one would make its own n-grams look like those of the raw corpus.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from runledger.llm.quality.statistics import (
 )
 
 BUCKETS = 1 << 14
+FOLDS = 8
 
 # Weights are whole numbers of this unit, so a sum is exact and a verdict never depends on rounding.
 _UNITS_PER_NAT = 10_000
@@ -40,43 +44,61 @@ class QualityLimits:
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
-    """For each bucket, the logarithm of its trusted over its raw probability."""
+    """For each bucket, the logarithm of its trusted over its raw probability, one fold after the other."""
 
     weights: tuple[int, ...]
+    folds: int = 1
 
-    def per_gram(self, words: Column) -> Column:
-        """The mean weight of all words and pairs of words, in nats; 0 without words."""
+    def per_gram(self, text: Column, words: Column) -> Column:
+        """The mean weight of all `words` of `text` and of their pairs, in nats; 0 without words."""
+        buckets = len(self.weights) // self.folds
         # One string that the optimizer folds into an array reaches the JVM far faster than a literal per weight.
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<long>")
-        total = F.aggregate(_buckets(words, len(self.weights)), F.lit(0).cast("long"), lambda t, b: t + weights[b])
-        return total / F.greatest(2 * F.size(words) - 1, F.lit(1)) / _UNITS_PER_NAT
+
+        def total(first: Column) -> Column:
+            return F.aggregate(_buckets(words, buckets), F.lit(0).cast("long"), lambda t, b: t + weights[first + b])
+
+        n_grams = F.greatest(2 * F.size(words) - 1, F.lit(1))
+        return let(_fold_of(text, self.folds) * buckets, total) / n_grams / _UNITS_PER_NAT
 
 
 def fit_likelihood_ratio(
-    trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior_grams_per_bucket: float = 10.0
+    trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior_grams_per_bucket: float = 10.0, folds: int = FOLDS
 ) -> LikelihoodRatio:
-    """Count the n-grams of every `text` of both frames. Only one number per bucket leaves each task.
+    """Count the n-grams of every `text` of both frames. Only one row per fold and bucket leaves each task.
 
     The trusted distribution starts out as the raw one, with the strength of `prior_grams_per_bucket`, so a few
-    trusted texts condemn nothing merely for being new. Without any, all weights are 0.
+    trusted texts condemn nothing merely for being new. Without any, all weights are 0. A single fold holds nothing
+    out, which suits a ratio that is to be applied to another corpus.
     """
 
     def grams(docs: DataFrame, is_trusted: bool) -> DataFrame:
         bucket = F.explode(let(words_of(whole_text()), lambda words: _buckets(words, buckets)))
-        return spread(docs.select("text")).select(bucket.alias("bucket"), F.lit(is_trusted).alias("is_trusted"))
+        dealt = spread(docs.select("text")).withColumn("fold", _fold_of(whole_text(), folds))
+        return dealt.select("fold", bucket.alias("bucket"), F.lit(is_trusted).alias("is_trusted"))
+
+    def outside(fold: int) -> Column:
+        is_counted = ((F.col("fold") != fold) | F.lit(folds == 1)).cast("int")
+        n_trusted, n_raw = (F.sum(F.col(name) * is_counted) for name in ("trusted", "raw"))
+        return F.struct(F.lit(fold).alias("fold"), n_trusted.alias("trusted"), (n_raw + 1).alias("raw"))
 
     counts = (
         grams(trusted, True)
         .union(grams(raw, False))
+        .groupBy("fold", "bucket")
+        .agg(F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw"))
         .groupBy("bucket")
-        .agg(F.count_if("is_trusted").alias("trusted"), (F.count_if(~F.col("is_trusted")) + 1).alias("raw"))
+        .agg(F.array(*map(outside, range(folds))).alias("folds"))
+        .select("bucket", F.inline("folds"))
     )
-    everything, prior = Window.partitionBy(), prior_grams_per_bucket * buckets
-    raw_share = F.col("raw") / F.sum("raw").over(everything)
-    trusted_share = (F.col("trusted") + prior * raw_share) / (F.sum("trusted").over(everything) + prior)
+    whole_fold, prior = Window.partitionBy("fold"), prior_grams_per_bucket * buckets
+    raw_share = F.col("raw") / F.sum("raw").over(whole_fold)
+    trusted_share = (F.col("trusted") + prior * raw_share) / (F.sum("trusted").over(whole_fold) + prior)
     weight = F.round(F.log(trusted_share / raw_share) * _UNITS_PER_NAT).cast("long")
-    weights = dict(counts.select("bucket", weight).collect())
-    return LikelihoodRatio(tuple(weights.get(bucket, 0) for bucket in range(buckets)))
+    entries = counts.select("fold", F.struct("bucket", weight).alias("entry"))
+    by_fold = dict(entries.groupBy("fold").agg(F.map_from_entries(F.collect_list("entry"))).collect())
+    weights = (by_fold.get(fold, {}).get(bucket, 0) for fold in range(folds) for bucket in range(buckets))
+    return LikelihoodRatio(tuple(weights), folds)
 
 
 def apply_quality_rules(docs: DataFrame, ratio: LikelihoodRatio, limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -94,7 +116,7 @@ def apply_quality_rules(docs: DataFrame, ratio: LikelihoodRatio, limits: Quality
             chars_of_class(text, SYMBOLS).alias("n_symbols"),
             duplicates(lines_with_words(text)).alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
-            ratio.per_gram(words).alias("log_ratio"),
+            ratio.per_gram(text, words).alias("log_ratio"),
         )
 
     is_short = F.col("n_words") < limits.min_words
@@ -104,6 +126,10 @@ def apply_quality_rules(docs: DataFrame, ratio: LikelihoodRatio, limits: Quality
     return measured.withColumns({"base_failed": failed, "kept": ~failed & is_likely})
 
 
+def _fold_of(text: Column, folds: int) -> Column:
+    return F.pmod(F.hash(text), F.lit(folds))
+
+
 def _buckets(words: Column, buckets: int) -> Column:
     """The bucket of every word and of every pair of neighbouring words."""
     singles = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(buckets)))

@@ -60,7 +60,7 @@ def test_values_at_a_limit_pass_and_repeated_rows_stay():
 
 def test_the_ratio_is_that_of_the_two_smoothed_distributions():
     raw = documents(["a b", "a c", "c"])
-    ratio = fit_likelihood_ratio(raw.where("doc_id = 0"), raw, buckets=1000, prior_grams_per_bucket=0.002)
+    ratio = fit_likelihood_ratio(raw.where("doc_id = 0"), raw, buckets=1000, prior_grams_per_bucket=0.002, folds=1)
     trusted, counted = Counter(["a", "b", "ab"]), {"a": 3, "b": 2, "c": 3, "ab": 2, "ac": 2}
     weights = {gram: math.log((trusted[gram] + 2 * n / 12) / (3 + 2) / (n / 12)) for gram, n in counted.items()}
     expected = [np.mean([weights[gram] for gram in grams]) for grams in (["a", "b", "ab"], ["a", "c", "ac"], ["c"])]
@@ -68,6 +68,18 @@ def test_the_ratio_is_that_of_the_two_smoothed_distributions():
     assert not any(fit_likelihood_ratio(documents([]), raw).weights)
 
 
+def test_neither_its_copies_nor_being_trusted_change_the_score_of_a_text():
+    text, others = prose("judged"), [prose(number) for number in range(40)]
+
+    def score(trusted, raw):
+        ratio = fit_likelihood_ratio(documents(trusted), documents(raw), buckets=256)
+        return apply_quality_rules(documents([text]), ratio).first().log_ratio
+
+    alone = score(others[:20], [*others, text])
+    assert alone != 0
+    assert alone == score(others[:20], [*others, *[text] * 500]) == score([*others[:20], text], [*others, text])
+
+
 def test_the_rules_match_their_sql_keep_good_documents_and_drop_junk(spark, typical_dir):
     verdicts = materialized(quality_verdicts(spark, typical_dir), "verdicts")
     assert_matches_sql(verdicts.drop("kept", "log_ratio"), typical_dir, sql.QUALITY_COUNTS)
