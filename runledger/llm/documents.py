@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +26,9 @@ def whole_text(name: str = "text") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of `WORD`. Splitting at one plain character finds them faster than the pattern does."""
+    spaced = reduce(lambda rest, space: F.replace(rest, F.lit(space), F.lit(" ")), WHITE_SPACE.strip(" "), text)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def document_key(*more: ColumnOrName) -> Column:

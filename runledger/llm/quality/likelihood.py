@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runledger.functions.columns import ColumnOrName
 from runledger.llm.documents import let, spread, whole_text, with_fields, words_of
 from runledger.llm.quality.statistics import (
     SYMBOLS,
@@ -25,12 +26,15 @@ from runledger.llm.quality.statistics import (
     repeated_words,
     word_chars,
 )
+from runledger.session import overridden
 
 BUCKETS = 1 << 14
 FOLDS = 8
 
 # Weights are whole numbers of this unit, so a sum is exact and a verdict never depends on rounding.
 _UNITS_PER_NAT = 10_000
+# Room for the counts of all folds in the faster of Spark's two aggregation maps.
+_COUNTING_CONF = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18"}
 
 
 @dataclass(frozen=True)
@@ -56,7 +60,11 @@ class LikelihoodRatio:
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<long>")
 
         def total(first: Column) -> Column:
-            return F.aggregate(_buckets(words, buckets), F.lit(0).cast("long"), lambda t, b: t + weights[first + b])
+            def ending_at(word: Column, index: Column) -> Column:
+                pair = F.when(index > 0, weights[first + _bucket(buckets, words[index - 1], word)]).otherwise(0)
+                return weights[first + _bucket(buckets, word)] + pair
+
+            return F.aggregate(F.transform(words, ending_at), F.lit(0).cast("long"), lambda so_far, more: so_far + more)
 
         n_grams = F.greatest(2 * F.size(words) - 1, F.lit(1))
         return let(_fold_of(text, self.folds) * buckets, total) / n_grams / _UNITS_PER_NAT
@@ -73,21 +81,23 @@ def fit_likelihood_ratio(
     """
 
     def grams(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        bucket = F.explode(let(words_of(whole_text()), lambda words: _buckets(words, buckets)))
-        dealt = spread(docs.select("text")).withColumn("fold", _fold_of(whole_text(), folds))
-        return dealt.select("fold", bucket.alias("bucket"), F.lit(is_trusted).alias("is_trusted"))
+        dealt = spread(docs.select("text")).withColumn("first", _fold_of(whole_text(), folds) * buckets)
+        pairs = dealt.select("first", F.inline(let(words_of(whole_text()), _with_next)).alias("word", "next"))
+        pair_bucket = F.when(F.isnotnull("next"), _bucket(buckets, "word", "next"))
+        found = pairs.select("first", F.stack(F.lit(2), _bucket(buckets, "word"), pair_bucket).alias("bucket"))
+        counted = found.dropna().groupBy((F.col("first") + F.col("bucket")).alias("place")).count()
+        return counted.select("place", F.col("count").alias("trusted" if is_trusted else "raw"))
 
     def outside(fold: int) -> Column:
-        is_counted = ((F.col("fold") != fold) | F.lit(folds == 1)).cast("int")
+        is_counted = ((F.floor(F.col("place") / buckets) != fold) | F.lit(folds == 1)).cast("int")
         n_trusted, n_raw = (F.sum(F.col(name) * is_counted) for name in ("trusted", "raw"))
         return F.struct(F.lit(fold).alias("fold"), n_trusted.alias("trusted"), (n_raw + 1).alias("raw"))
 
     counts = (
         grams(trusted, True)
-        .union(grams(raw, False))
-        .groupBy("fold", "bucket")
-        .agg(F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw"))
-        .groupBy("bucket")
+        .unionByName(grams(raw, False), allowMissingColumns=True)
+        .fillna(0)
+        .groupBy((F.col("place") % buckets).alias("bucket"))
         .agg(F.array(*map(outside, range(folds))).alias("folds"))
         .select("bucket", F.inline("folds"))
     )
@@ -96,7 +106,8 @@ def fit_likelihood_ratio(
     trusted_share = (F.col("trusted") + prior * raw_share) / (F.sum("trusted").over(whole_fold) + prior)
     weight = F.round(F.log(trusted_share / raw_share) * _UNITS_PER_NAT).cast("long")
     entries = counts.select("fold", F.struct("bucket", weight).alias("entry"))
-    by_fold = dict(entries.groupBy("fold").agg(F.map_from_entries(F.collect_list("entry"))).collect())
+    with overridden(raw.sparkSession, _COUNTING_CONF):
+        by_fold = dict(entries.groupBy("fold").agg(F.map_from_entries(F.collect_list("entry"))).collect())
     weights = (by_fold.get(fold, {}).get(bucket, 0) for fold in range(folds) for bucket in range(buckets))
     return LikelihoodRatio(tuple(weights), folds)
 
@@ -130,9 +141,10 @@ def _fold_of(text: Column, folds: int) -> Column:
     return F.pmod(F.hash(text), F.lit(folds))
 
 
-def _buckets(words: Column, buckets: int) -> Column:
-    """The bucket of every word and of every pair of neighbouring words."""
-    singles = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(buckets)))
-    seconds = F.slice(words, 2, F.size(words))
-    pairs = F.transform(seconds, lambda second, index: F.pmod(F.hash(words[index], second), F.lit(buckets)))
-    return F.concat(singles, pairs)
+def _bucket(buckets: int, *words: ColumnOrName) -> Column:
+    return F.pmod(F.hash(*words), F.lit(buckets))
+
+
+def _with_next(words: Column) -> Column:
+    """Every word with the one after it, which is null for the last."""
+    return F.arrays_zip(words, F.slice(words, 2, F.size(words)))
