@@ -25,12 +25,15 @@ from runledger.llm.quality.statistics import (
     repeated_words,
     word_chars,
 )
+from runledger.session import overridden
 
 BUCKETS = 1 << 14
 FOLDS = 8
 
 # Weights are whole numbers of this unit, so a sum is exact and a verdict never depends on rounding.
 _UNITS_PER_NAT = 10_000
+# By default the fast hash table of an aggregation has room for only half of all folds' buckets.
+_COUNTING_CONF = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str((FOLDS * BUCKETS).bit_length())}
 
 
 @dataclass(frozen=True)
@@ -72,21 +75,15 @@ def fit_likelihood_ratio(
     out, which suits a ratio that is to be applied to another corpus.
     """
 
-    def grams(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        bucket = F.explode(let(words_of(whole_text()), lambda words: _buckets(words, buckets)))
-        dealt = spread(docs.select("text")).withColumn("fold", _fold_of(whole_text(), folds))
-        return dealt.select("fold", bucket.alias("bucket"), F.lit(is_trusted).alias("is_trusted"))
-
     def outside(fold: int) -> Column:
         is_counted = ((F.col("fold") != fold) | F.lit(folds == 1)).cast("int")
         n_trusted, n_raw = (F.sum(F.col(name) * is_counted) for name in ("trusted", "raw"))
         return F.struct(F.lit(fold).alias("fold"), n_trusted.alias("trusted"), (n_raw + 1).alias("raw"))
 
     counts = (
-        grams(trusted, True)
-        .union(grams(raw, False))
-        .groupBy("fold", "bucket")
-        .agg(F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw"))
+        _gram_counts(trusted, buckets, folds, "trusted")
+        .unionByName(_gram_counts(raw, buckets, folds, "raw"), allowMissingColumns=True)
+        .fillna(0)
         .groupBy("bucket")
         .agg(F.array(*map(outside, range(folds))).alias("folds"))
         .select("bucket", F.inline("folds"))
@@ -96,7 +93,8 @@ def fit_likelihood_ratio(
     trusted_share = (F.col("trusted") + prior * raw_share) / (F.sum("trusted").over(whole_fold) + prior)
     weight = F.round(F.log(trusted_share / raw_share) * _UNITS_PER_NAT).cast("long")
     entries = counts.select("fold", F.struct("bucket", weight).alias("entry"))
-    by_fold = dict(entries.groupBy("fold").agg(F.map_from_entries(F.collect_list("entry"))).collect())
+    with overridden(raw.sparkSession, _COUNTING_CONF):
+        by_fold = dict(entries.groupBy("fold").agg(F.map_from_entries(F.collect_list("entry"))).collect())
     weights = (by_fold.get(fold, {}).get(bucket, 0) for fold in range(folds) for bucket in range(buckets))
     return LikelihoodRatio(tuple(weights), folds)
 
@@ -130,9 +128,34 @@ def _fold_of(text: Column, folds: int) -> Column:
     return F.pmod(F.hash(text), F.lit(folds))
 
 
+def _bucket_of(buckets: int, *gram: Column) -> Column:
+    return F.pmod(F.hash(*gram), F.lit(buckets))
+
+
 def _buckets(words: Column, buckets: int) -> Column:
     """The bucket of every word and of every pair of neighbouring words."""
-    singles = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(buckets)))
+    singles = F.transform(words, lambda word: _bucket_of(buckets, word))
     seconds = F.slice(words, 2, F.size(words))
-    pairs = F.transform(seconds, lambda second, index: F.pmod(F.hash(words[index], second), F.lit(buckets)))
+    pairs = F.transform(seconds, lambda second, index: _bucket_of(buckets, words[index], second))
     return F.concat(singles, pairs)
+
+
+def _gram_counts(docs: DataFrame, buckets: int, folds: int, name: str) -> DataFrame:
+    """`(fold, bucket, name)`: how often each of the `_buckets` occurs in the texts of each fold.
+
+    Spark interprets array functions that take a lambda. Generators and a single numeric key instead let it compile
+    everything from the scan to the partial count into one loop.
+    """
+    neighbours = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
+    single = F.when(F.isnotnull("word"), _bucket_of(buckets, F.col("word")))
+    pair = F.when(F.isnotnull("second"), _bucket_of(buckets, F.col("word"), F.col("second")))
+    return (
+        spread(docs.select("text"))
+        .select(_fold_of(whole_text(), folds).alias("fold"), words_of(whole_text()).alias("words"))
+        .select("fold", F.inline(neighbours).alias("word", "second"))
+        .select("fold", F.stack(F.lit(2), single, pair).alias("bucket"))
+        .where("bucket IS NOT NULL")
+        .groupBy((F.col("fold") * buckets + F.col("bucket")).alias("cell"))
+        .agg(F.count("*").alias(name))
+        .select(F.floor(F.col("cell") / buckets).alias("fold"), (F.col("cell") % buckets).alias("bucket"), name)
+    )
