@@ -68,6 +68,16 @@ def test_the_ratio_is_that_of_the_two_smoothed_distributions():
     assert not any(fit_likelihood_ratio(documents([]), raw).weights)
 
 
+def test_every_gram_of_a_long_text_is_counted_and_blank_texts_add_none():
+    blank, repeats = [None, "", " \n"], 200_000
+    trusted, raw = documents(["b", *blank]), with_clashing_columns(documents(["a " * repeats + "b", *blank]))
+    ratio = fit_likelihood_ratio(trusted, raw, buckets=1000, prior_grams_per_bucket=0.002, folds=1)
+    counted = {"a": repeats + 1, "b": 2, "aa": repeats, "ab": 2}
+    raw_share = counted["b"] / sum(counted.values())
+    expected = math.log((1 + 2 * raw_share) / (1 + 2) / raw_share)
+    assert apply_quality_rules(documents(["b"]), ratio).first().log_ratio == pytest.approx(expected, abs=1e-4)
+
+
 def test_neither_its_copies_nor_being_trusted_change_the_score_of_a_text():
     text, others = prose("judged"), [prose(number) for number in range(40)]
 
