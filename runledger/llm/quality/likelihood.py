@@ -2,20 +2,23 @@
 
 Words and pairs of words are hashed into buckets. A document's score is how much likelier its buckets are under the
 distribution of trusted texts than under that of the raw corpus, in nats per n-gram (Xie et al., "Data selection for
-language models via importance resampling", 2023). A fixed threshold decides; nothing is drawn at random.
+language models via importance resampling", 2023). The trusted texts' own scores set the threshold.
 
 Texts are dealt into folds by their hash, and each fold is scored with the counts of the others. Otherwise a trusted
-text would vouch for itself, and a long or much-copied one would make its own n-grams look like those of the raw corpus.
+text would vouch for itself, and a long one would make its own n-grams look like those of the raw corpus. Each distinct
+text counts once, as a flood of copies would shift the scores of all other texts.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runledger.functions.columns import or_default
 from runledger.llm.documents import let, spread, whole_text, with_fields, words_of
 from runledger.llm.quality.statistics import (
     SYMBOLS,
@@ -25,7 +28,9 @@ from runledger.llm.quality.statistics import (
     repeated_words,
     word_chars,
 )
+from runledger.operators.joins import attach
 from runledger.session import overridden
+from runledger.workspace import materialized
 
 BUCKETS = 1 << 14
 FOLDS = 8
@@ -34,15 +39,20 @@ FOLDS = 8
 _UNITS_PER_NAT = 10_000
 # By default the fast hash table of an aggregation has room for only half of all folds' buckets.
 _COUNTING_CONF = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str((FOLDS * BUCKETS).bit_length())}
+# Texts that have copies are marked in this many 64-bit masks. Fuller masks shuffle more texts, but change no count.
+_COPY_MASKS = 1 << 20
 
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """A document needs `min_words`, at most this percentage of them in repeats, and this likelihood ratio."""
+    """A document needs `min_words`, at most this percentage of them in repeats, and this likelihood ratio.
+
+    Without `min_log_ratio`, the threshold that was fitted with the ratio holds.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.05
+    min_log_ratio: float | None = None
 
 
 @dataclass(frozen=True)
@@ -51,6 +61,7 @@ class LikelihoodRatio:
 
     weights: tuple[int, ...]
     folds: int = 1
+    threshold: float = -math.inf
 
     def per_gram(self, text: Column, words: Column) -> Column:
         """The mean weight of all `words` of `text` and of their pairs, in nats; 0 without words."""
@@ -65,38 +76,40 @@ class LikelihoodRatio:
         return let(_fold_of(text, self.folds) * buckets, total) / n_grams / _UNITS_PER_NAT
 
 
+def trusted_texts(docs: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
+    """Up to `max_texts` distinct texts labelled with `quality` 1, chosen by their hash, so copies crowd none out."""
+    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("digest", F.xxhash64("text"))
+    good = labels.where(F.isnotnull("doc_id") & (F.col("quality").cast("int") == 1)).select("doc_id")
+    digests = attach(texts.drop("text"), good, ["doc_id"], "left_semi").select("digest").distinct()
+    chosen = digests.orderBy("digest").limit(max_texts)
+    return texts.join(F.broadcast(chosen), "digest", "left_semi").select("text").distinct()
+
+
 def fit_likelihood_ratio(
-    trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior_grams_per_bucket: float = 10.0, folds: int = FOLDS
+    trusted: DataFrame,
+    raw: DataFrame,
+    buckets: int = BUCKETS,
+    prior_grams_per_bucket: float = 10.0,
+    folds: int = FOLDS,
+    limits: QualityLimits = QualityLimits(),
 ) -> LikelihoodRatio:
-    """Count the n-grams of every `text` of both frames. Only one row per fold and bucket leaves each task.
+    """Count the n-grams of every distinct `text` of both frames, and fit a threshold to the trusted texts' scores.
 
     The trusted distribution starts out as the raw one, with the strength of `prior_grams_per_bucket`, so a few
     trusted texts condemn nothing merely for being new. Without any, all weights are 0. A single fold holds nothing
-    out, which suits a ratio that is to be applied to another corpus.
+    out, which suits a ratio that is to be applied to another corpus. The threshold always comes from out-of-fold
+    scores, of the trusted texts within the `limits` on length and repetition.
     """
-
-    def outside(fold: int) -> Column:
-        is_counted = ((F.col("fold") != fold) | F.lit(folds == 1)).cast("int")
-        n_trusted, n_raw = (F.sum(F.col(name) * is_counted) for name in ("trusted", "raw"))
-        return F.struct(F.lit(fold).alias("fold"), n_trusted.alias("trusted"), (n_raw + 1).alias("raw"))
-
-    counts = (
-        _gram_counts(trusted, buckets, folds, "trusted")
-        .unionByName(_gram_counts(raw, buckets, folds, "raw"), allowMissingColumns=True)
-        .fillna(0)
-        .groupBy("bucket")
-        .agg(F.array(*map(outside, range(folds))).alias("folds"))
-        .select("bucket", F.inline("folds"))
+    trusted = materialized(trusted.select(whole_text().alias("text")).distinct(), "trusted")
+    counted_folds = folds if folds > 1 else FOLDS
+    counts = _gram_counts(spread(trusted), buckets, counted_folds, "trusted").unionByName(
+        _gram_counts(_distinct_texts(raw), buckets, counted_folds, "raw"), allowMissingColumns=True
     )
-    whole_fold, prior = Window.partitionBy("fold"), prior_grams_per_bucket * buckets
-    raw_share = F.col("raw") / F.sum("raw").over(whole_fold)
-    trusted_share = (F.col("trusted") + prior * raw_share) / (F.sum("trusted").over(whole_fold) + prior)
-    weight = F.round(F.log(trusted_share / raw_share) * _UNITS_PER_NAT).cast("long")
-    entries = counts.select("fold", F.struct("bucket", weight).alias("entry"))
     with overridden(raw.sparkSession, _COUNTING_CONF):
-        by_fold = dict(entries.groupBy("fold").agg(F.map_from_entries(F.collect_list("entry"))).collect())
-    weights = (by_fold.get(fold, {}).get(bucket, 0) for fold in range(folds) for bucket in range(buckets))
-    return LikelihoodRatio(tuple(weights), folds)
+        counts = materialized(counts.fillna(0), "gram-counts")
+    held_out = LikelihoodRatio(_weights(counts, buckets, prior_grams_per_bucket, counted_folds), counted_folds)
+    weights = held_out.weights if folds > 1 else _weights(counts, buckets, prior_grams_per_bucket, 1)
+    return LikelihoodRatio(weights, folds, _threshold(apply_quality_rules(trusted, held_out, limits)))
 
 
 def apply_quality_rules(docs: DataFrame, ratio: LikelihoodRatio, limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -119,11 +132,60 @@ def apply_quality_rules(docs: DataFrame, ratio: LikelihoodRatio, limits: Quality
 
     is_short = F.col("n_words") < limits.min_words
     is_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
-    failed, is_likely = is_short | is_repetitive, F.col("log_ratio") >= limits.min_log_ratio
+    threshold = ratio.threshold if limits.min_log_ratio is None else limits.min_log_ratio
+    failed, is_likely = is_short | is_repetitive, F.col("log_ratio") >= threshold
     measured = with_fields(spread(docs), let(words_of(text), measure))
     return measured.withColumns({"base_failed": failed, "kept": ~failed & is_likely})
 
 
+def _weights(counts: DataFrame, buckets: int, prior_grams_per_bucket: float, folds: int) -> tuple[int, ...]:
+    """The weights of each fold from the `counts` of all others, or those of a single fold from all counts."""
+
+    def outside(fold: int) -> Column:
+        is_counted = ((F.col("fold") != fold) | F.lit(folds == 1)).cast("int")
+        n_trusted, n_raw = (F.sum(F.col(name) * is_counted) for name in ("trusted", "raw"))
+        return F.struct(F.lit(fold).alias("fold"), n_trusted.alias("trusted"), (n_raw + 1).alias("raw"))
+
+    others = (
+        counts.groupBy("bucket")
+        .agg(F.array(*map(outside, range(folds))).alias("folds"))
+        .select("bucket", F.inline("folds"))
+    )
+    whole_fold, prior = Window.partitionBy("fold"), prior_grams_per_bucket * buckets
+    raw_share = F.col("raw") / F.sum("raw").over(whole_fold)
+    trusted_share = (F.col("trusted") + prior * raw_share) / (F.sum("trusted").over(whole_fold) + prior)
+    weight = F.round(F.log(trusted_share / raw_share) * _UNITS_PER_NAT).cast("long")
+    entries = others.select("fold", F.struct("bucket", weight).alias("entry"))
+    by_fold = dict(entries.groupBy("fold").agg(F.map_from_entries(F.collect_list("entry"))).collect())
+    return tuple(by_fold.get(fold, {}).get(bucket, 0) for fold in range(folds) for bucket in range(buckets))
+
+
+def _threshold(judged: DataFrame) -> float:
+    """The lowest score of a trusted text within the base limits, outliers aside, less three standard errors.
+
+    An outlier, such as mislabelled junk, lies over four times as far below the median as the fifth percentile does.
+    The margin spares clean texts when few are trusted. With fewer than two, no score is too low.
+    """
+    scores = materialized(judged.select("base_failed", "log_ratio"), "trusted-scores").where("NOT base_failed")
+    score = F.col("log_ratio")
+    fence = scores.agg(F.median(score) - 4 * (F.median(score) - F.percentile(score, 0.05))).first()[0]
+    lowest = F.min(score) - 3 * F.try_divide(F.stddev(score), F.sqrt(F.count(score)))
+    units = scores.where(score >= F.lit(fence)).agg(F.floor(lowest * _UNITS_PER_NAT)).first()[0]
+    return -math.inf if units is None else units / _UNITS_PER_NAT
+
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each `text` once. Hashes tell which texts may have a copy, and only those are shuffled and compared."""
+    texts = docs.select(whole_text().alias("text")).withColumn("digest", F.xxhash64("text"))
+    slot = F.pmod(F.shiftright("digest", 6), F.lit(_COPY_MASKS)).alias("slot")
+    bit = F.expr("shiftleft(1L, int(digest & 63))")
+    repeated = texts.groupBy("digest").count().where("count > 1")
+    masks = materialized(repeated.groupBy(slot).agg(F.bit_or(bit).alias("mask")), "copy-masks")
+    marked = spread(texts).select("*", slot).join(F.broadcast(masks), "slot", "left")
+    is_single = or_default(F.col("mask"), 0).bitwiseAND(bit) == 0
+    return marked.where(is_single).select("text").union(marked.where(~is_single).select("text").distinct())
+
+
 def _fold_of(text: Column, folds: int) -> Column:
     return F.pmod(F.hash(text), F.lit(folds))
 
@@ -150,8 +212,7 @@ def _gram_counts(docs: DataFrame, buckets: int, folds: int, name: str) -> DataFr
     single = F.when(F.isnotnull("word"), _bucket_of(buckets, F.col("word")))
     pair = F.when(F.isnotnull("second"), _bucket_of(buckets, F.col("word"), F.col("second")))
     return (
-        spread(docs.select("text"))
-        .select(_fold_of(whole_text(), folds).alias("fold"), words_of(whole_text()).alias("words"))
+        docs.select(_fold_of(whole_text(), folds).alias("fold"), words_of(whole_text()).alias("words"))
         .select("fold", F.inline(neighbours).alias("word", "second"))
         .select("fold", F.stack(F.lit(2), single, pair).alias("bucket"))
         .where("bucket IS NOT NULL")

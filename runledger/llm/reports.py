@@ -19,8 +19,8 @@ from runledger.llm.mixing import Mixture, weights_by_rank
 from runledger.llm.near_dedup.classes import near_duplicates
 from runledger.llm.packing.best_fit import pack_pieces
 from runledger.llm.packing.tokens import tokenize_pieces
-from runledger.llm.quality.classifier import fit_quality_classifier, labelled_texts, score_quality
-from runledger.llm.quality.likelihood import apply_quality_rules, fit_likelihood_ratio
+from runledger.llm.quality.classifier import fit_quality_classifier, score_quality
+from runledger.llm.quality.likelihood import apply_quality_rules, fit_likelihood_ratio, trusted_texts
 from runledger.llm.sharding import record_size, write_shards
 from runledger.llm.substring_dedup.remove import remove_repeats
 from runledger.workspace import new_folder
@@ -61,9 +61,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, max_trusted: int = 50_000) -> DataFrame:
-    """Every document's verdict under the quality rules, trusting up to `max_trusted` that are labelled good."""
+    """Every document's verdict under the quality rules, trusting up to `max_trusted` distinct texts labelled good."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
-    trusted = labelled_texts(docs, read_corpus(spark, data_dir, "labels").where("quality = 1"), max_trusted)
+    trusted = trusted_texts(docs, read_corpus(spark, data_dir, "labels"), max_trusted)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = apply_quality_rules(docs, fit_likelihood_ratio(trusted, docs))
     return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")

@@ -90,6 +90,30 @@ def test_neither_its_copies_nor_being_trusted_change_the_score_of_a_text():
     assert alone == score(others[:20], [*others, *[text] * 500]) == score([*others[:20], text], [*others, text])
 
 
+def test_copies_in_a_third_of_the_rows_change_no_other_verdict(spark, tmp_path):
+    texts = [*map(prose, range(50)), *map(junk, range(50, 60))]
+
+    def verdicts(copies):
+        folder = tmp_path / str(copies)
+        docs = documents([*texts, *[texts[0]] * copies])
+        docs.write.parquet(str(folder / "documents.parquet"))
+        is_good = ~F.col("text").contains("$")
+        docs.select("doc_id", is_good.cast("int").alias("quality")).write.parquet(str(folder / "labels.parquet"))
+        return sorted_rows(quality_verdicts(spark, str(folder), max_trusted=40).select("doc_id", "kept", "log_ratio"))
+
+    plain = verdicts(0)
+    assert {doc_id for doc_id, kept, _ in plain if kept} == set(range(50))
+    assert Counter(verdicts(30)) == Counter([*plain, *((doc_id, *plain[0][1:]) for doc_id in range(60, 90))])
+
+
+def test_the_threshold_follows_the_scale_of_the_scores_and_ignores_mislabelled_junk():
+    clean = [prose(number) for number in range(80)]
+    trusted, raw = documents([*clean[:60], junk(80)]), documents([*clean, *map(junk, range(80, 100))])
+    judged = apply_quality_rules(raw, fit_likelihood_ratio(trusted, raw, 1024, prior_grams_per_bucket=1000)).collect()
+    assert all(abs(row.log_ratio) < 0.02 for row in judged)
+    assert {row.doc_id for row in judged if row.kept} == set(range(80))
+
+
 def test_the_rules_match_their_sql_keep_good_documents_and_drop_junk(spark, typical_dir):
     verdicts = materialized(quality_verdicts(spark, typical_dir), "verdicts")
     assert_matches_sql(verdicts.drop("kept", "log_ratio"), typical_dir, sql.QUALITY_COUNTS)
