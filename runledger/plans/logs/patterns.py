@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import element, once, or_default
@@ -18,8 +18,10 @@ from runledger.workspace import checkpointed, materialized, new_folder, replace_
 WILDCARD = "<*>"
 # Words that are values on their face: they hold a digit or a slash, or are quoted.
 _VALUE_WORD = r"""(?<!\S)(?:[^\s0-9/]*+[0-9/]\S*|["'«]\S*["'»][,.;:]?(?!\S))"""
-# A longer message is a dump of data, and all after its first word is one value.
-_MAX_WORDS = 64
+# A message of more words may end in a dump of data, if others with the same head show that its tail varies.
+_LONG_WORDS = 64
+# An error's class alone does not tell its kind, so its head has at least this many words that are not values.
+_ERROR_HEAD_WORDS = 3
 
 # What is known about a template, and how it combines when templates merge.
 _TOTALS = {
@@ -65,7 +67,7 @@ def log_template_mining(
 
 
 def learn_templates(messages: DataFrame, min_variants: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Generalise and merge the `template` of each message, until no further word turns out to be a variable.
+    """Generalise and merge the `template` of each message, until no further word or tail turns out to be a variable.
 
     Also returns each pass's lesson. `generalised` with these, in order, takes a message to its final template.
     """
@@ -74,6 +76,8 @@ def learn_templates(messages: DataFrame, min_variants: int) -> tuple[DataFrame,
         merged = messages.groupBy("template").agg(*(combine(name).alias(name) for name, combine in _TOTALS.items()))
         templates = materialized(merged, "templates")
         lesson = checkpointed(_variable_words(templates, min_variants))
+        if lesson.isEmpty():
+            lesson = checkpointed(_variable_tails(templates, min_variants))
         if lesson.isEmpty():
             return templates, lessons
         lessons.append(lesson)
@@ -87,7 +91,8 @@ def generalised(messages: DataFrame, lesson: DataFrame) -> DataFrame:
         return F.when(F.array_contains("variables", index), WILDCARD).otherwise(word)
 
     marked = attach(messages.select("*", _template_id()), lesson, ["template_id"])
-    template = F.array_join(F.transform(F.split("template", " "), general), " ")
+    words = F.split("template", " ")
+    template = F.array_join(F.transform(F.slice(words, 1, F.coalesce("n_words", F.size(words))), general), " ")
     return marked.withColumn("template", template).select(*messages.columns)
 
 
@@ -103,11 +108,9 @@ def _masked_messages(logs: DataFrame) -> DataFrame:
     messages = lines.withColumn("name", error_name).where(F.col("level").isNotNull() | (F.col("name") != ""))
     masked = F.regexp_replace(F.substr("message", F.length("name") + 1), _VALUE_WORD, WILDCARD)
     is_failure = F.col("line_pos").eqNullSafe(F.col("failure_pos"))
-    is_dump = F.substring_index("message", " ", _MAX_WORDS) != F.col("message")
-    dump = F.concat(F.substring_index(F.concat("name", masked), " ", 1), F.lit(f" {WILDCARD}"))
     return messages.select(
         "path",
-        F.when(is_dump, dump).otherwise(F.concat("name", masked)).alias("template"),
+        F.concat("name", masked).alias("template"),
         F.lit(1).alias("line_count"),
         is_failure.cast("int").alias("failure_count"),
         F.col("modified_at").alias("first_seen_at"),
@@ -136,4 +139,28 @@ def _variable_words(templates: DataFrame, min_variants: int) -> DataFrame:
     varies = (F.count("*") >= min_variants) | (F.bool_or(is_wildcard) & (F.count("*") > 1))
     variable = slots.groupBy("others", "index").agg(varies.alias("varies")).where("varies")
     found = attach(slots.where(~is_wildcard), variable, ["others", "index"], "left_semi")
-    return found.groupBy("template_id").agg(F.collect_set("index").alias("variables"))
+    lesson = found.groupBy("template_id").agg(F.collect_set("index").alias("variables"))
+    return lesson.withColumn("n_words", F.lit(None).cast("int"))
+
+
+def _variable_tails(templates: DataFrame, min_variants: int) -> DataFrame:
+    """Per long template, the position from which all should become one wildcard, and the `n_words` that are left.
+
+    A tail is a variable if long templates with the same head go on with `min_variants` different words. Of several
+    such heads the longest holds, so kinds of message that merely begin alike stay apart.
+    """
+    before = Window.partitionBy("template_id").orderBy("index").rowsBetween(Window.unboundedPreceding, -1)
+    words, is_literal = F.split("template", " "), ~F.col("word").isin("", WILDCARD)
+    min_head = F.when(F.col("template").rlike(ERROR_LINE), _ERROR_HEAD_WORDS).otherwise(1)
+    slots = (
+        templates.where(F.size(F.array_remove(words, "")) > _LONG_WORDS)
+        .select("template", _template_id(), min_head.alias("min_head"), (F.size(words) - 1).alias("last"))
+        .select("template_id", "min_head", "last", F.posexplode(words).alias("index", "word"))
+        .withColumn("head", F.bit_xor(F.xxhash64("index", "word")).over(before))
+        .withColumn("head_words", F.count_if(is_literal).over(before))
+        .where((F.col("head_words") >= F.col("min_head")) & (F.col("index") < F.col("last")))
+    )
+    forks = slots.groupBy("head", "index").agg((F.count_distinct("word") >= min_variants).alias("varies"))
+    found = attach(slots, forks.where("varies"), ["head", "index"], "left_semi")
+    start = F.max("index")
+    return found.groupBy("template_id").agg(F.array(start).alias("variables"), (start + 1).alias("n_words"))

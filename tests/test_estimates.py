@@ -138,7 +138,34 @@ def test_templates_are_learnt_and_a_new_failure_stands_out(spark, tables, tmp_pa
         ("LoginError: refused for <*>", 16, 16, False),
         ("S3Error: gone", 1, 1, True),
         ("copied <*> rows from <*> to <*>", 16, 0, False),
-        ("dump: <*>", 1, 0, False),
+        (f"dump:{' word' * 99}", 1, 0, False),
         ("task done", 1, 0, False),
         ("task lost", 1, 0, False),
     ]
+
+
+def test_long_errors_of_one_class_keep_their_kinds(spark, tables, tmp_path):
+    # The log lines are made up for the test.
+    kinds = ["out of memory", "disk is full", "connection lost", "no such table", "permission denied"]
+    errors = [f"RuntimeError: padded{' ' * 70}text", *(f"RuntimeError: {kind} in{' column' * 70}" for kind in kinds)]
+    logs = [{"path": text, "content": text, "modified_at": at(20 if "denied" in text else 1)} for text in errors]
+    templates = log_template_mining(spark, tables(task_logs=logs), str(tmp_path))
+    failed_logs = dict(spark.read.parquet(str(tmp_path / "failed_logs")).select("path", "template").collect())
+    assert failed_logs == {text: text for text in errors}
+    assert sorted_rows(templates.select("template", "failure_count", "is_new_failure")) == [
+        (text, 1, "denied" in text) for text in sorted(errors)
+    ]
+
+
+def test_a_long_tail_is_a_variable_only_from_where_enough_messages_differ(spark, tables, tmp_path):
+    # The log lines are made up for the test.
+    header, names, same = "[2019-04-01 00:00:00,000] {a.py:1} INFO - ", ["north", "south", "east", "west"], " x" * 70
+    heads = [f"RuntimeError: query failed: {kind} in" for kind in ("timed out", "lock lost", "disk full", "no access")]
+    expected = {head + f" {name}" * 70: f"{head} <*>" for head in heads for name in names}
+    expected |= {f"OSError: no route to {name}{same}": f"OSError: no route to <*>{same}" for name in names}
+    expected |= {text: text for text in ("KeyError: too few of" + f" {name}" * 70 for name in names[:3])}
+    logs = [{"path": text, "content": text, "modified_at": at(1)} for text in expected]
+    logs += [{"path": name, "content": f"{header}dump:" + f" {name}" * 70, "modified_at": at(1)} for name in names]
+    templates = log_template_mining(spark, tables(task_logs=logs), str(tmp_path))
+    assert dict(spark.read.parquet(str(tmp_path / "failed_logs")).select("path", "template").collect()) == expected
+    assert {row.template for row in templates.collect()} == {*expected.values(), "dump: <*>"}
