@@ -1,7 +1,7 @@
-"""From raw documents to the plan of a packed training set.
+"""From raw documents to a packed training set.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last return
-rows of `docs` unchanged. The last says where each piece of each remaining document lies in the sequences.
+rows of `docs` unchanged. The last gives each piece's token ids and says where they lie in the sequences.
 
 Every stage takes nulls in any column, texts of any length and an empty table, and carries extra columns along
 whatever their names. A null text counts as empty, and ties go to the smallest id.
@@ -15,7 +15,7 @@ from runledger.llm.exact_dedup import drop_exact_duplicates
 from runledger.llm.language.identify import fit_language_model, keep_languages
 from runledger.llm.mixing import Mixture, weights_by_rank
 from runledger.llm.near_dedup.classes import drop_near_duplicates
-from runledger.llm.reports import SOURCE_WEIGHTS, packing_manifest, read_corpus
+from runledger.llm.reports import SOURCE_WEIGHTS, packed_tokens, read_corpus
 from runledger.workspace import materialized
 
 
@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack every row, so a document that the mix repeats is packed as often."""
-    return packing_manifest(docs)
+    return packed_tokens(docs)
 
 
 STAGES = [

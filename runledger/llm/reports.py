@@ -79,9 +79,12 @@ def packing_manifest(docs: DataFrame, tokenizer_file: str | None = None) -> Data
 
     The default tokenizer is looked for in the folder that the environment variable `TOKENIZER_DIR` names.
     """
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = tokenize_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_checksummed_pieces(docs, tokenizer_file).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The columns of a `packing_manifest` and every piece's token `ids`, ready for `assemble_sequences`."""
+    return pack_pieces(_checksummed_pieces(docs, tokenizer_file), SEQUENCE_TOKENS)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +143,9 @@ COMMANDS = (
     packed_pieces,
     shuffled_shards,
 )
+
+
+def _checksummed_pieces(docs: DataFrame, tokenizer_file: str | None) -> DataFrame:
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    pieces = tokenize_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -1,8 +1,14 @@
 """The pipeline, stage by stage, on a corpus whose fate is known."""
 
+import os
 from collections import Counter
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from runledger.llm.packing.best_fit import assemble_sequences
+from runledger.llm.reports import END_OF_DOCUMENT_ID, TOKENIZER_NAME
 from runledger.workspace import materialized
 from tests.llm.samples import documents, edited, prose, with_clashing_columns
 
@@ -29,6 +35,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert set(mixed) <= set(survivors["near_dedup"]) and survivors["best_fit_packing"] == mixed
 
 
+def test_the_last_stage_gives_the_tokens_of_the_training_sequences(spark):
+    texts = [prose(number, 200) for number in range(10)]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))
+    sequences = assemble_sequences(corpus_pipeline.pack_sequences(spark, documents(texts), "unused")).collect()
+    found = [
+        (doc_id, ids.tolist())
+        for row in sequences
+        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]), strict=True)
+    ]
+    expected = ([*tokenizer.encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT_ID] for text in texts)
+    assert len(sequences) > 1 and sorted(found) == list(enumerate(expected))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents([]).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
