@@ -8,12 +8,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.llm.arrays import flat_bytes
 from runledger.llm.documents import spread, uniform, unused_name, whole_text, with_fields
 from runledger.llm.language.network import ByteGru, train
+from runledger.workspace import materialized
 
 UNDETERMINED = "und"
 
@@ -39,32 +40,41 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     texts_per_language: int = 2000,
-    max_languages: int = 256,
+    max_texts: int = 512_000,
     units: int | None = None,
     steps: int | None = None,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from `text` and `lang`, ignoring rows without a language or a letter.
 
-    Spark draws one excerpt each from about `texts_per_language` texts of each of the `max_languages` commonest
-    languages, so a rare language weighs as much as a common one. No more than the product of the two is collected.
+    Spark draws one excerpt each from about `texts_per_language` texts of every language, so a rare language weighs
+    as much as a common one. No more than `max_texts` are collected: the languages share them equally, and each gets
+    at least one. More languages than `max_texts` are an error.
     Copies count once. By default the network's `units` and the training `steps` grow with the number of languages.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    draw = uniform(seed, "text") * F.col("count")
+    draw, has_letter = uniform(seed, "text"), F.col("text").rlike(_LETTER)
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("count"), F.min(F.when(has_letter, draw)).alias("lowest"))
+    counts = materialized(counts.where("lowest IS NOT NULL"), "languages")
+    n_languages = counts.count()
+    if not n_languages:
+        return LanguageModel((), None)
+    if n_languages > max_texts:
+        raise ValueError(f"{n_languages} languages cannot be learnt from {max_texts} texts; raise max_texts")
+    share = max_texts // n_languages
+    is_drawn = (draw * F.col("count") < min(texts_per_language, share)) | (draw == F.col("lowest"))
     start = uniform(seed + 1, "text") * F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1
+    order = uniform(seed, "lang", "excerpt")
     sample = (
         labelled.join(F.broadcast(counts), "lang")
-        .where((draw < texts_per_language) & F.col("text").rlike(_LETTER))
+        .where(is_drawn & has_letter)
         .select("lang", F.substring("text", start.cast("int"), _EXCERPT_CHARS).cast("binary").alias("excerpt"))
         .distinct()
-        .orderBy(uniform(seed, "lang", "excerpt"))
-        .limit(texts_per_language * max_languages)
+        .withColumns({"order": order, "rank": F.row_number().over(Window.partitionBy("lang").orderBy(order))})
+        .where(F.col("rank") <= share)
         .toArrow()
+        .sort_by("order")
     )
-    if not len(sample):
-        return LanguageModel((), None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     units, steps = units or 8 * math.ceil(math.sqrt(len(languages) / 6)), steps or max(200, 40 * len(languages))
     return LanguageModel(tuple(languages), train(sample["excerpt"].to_pylist(), labels, units, steps, seed))

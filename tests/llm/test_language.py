@@ -67,6 +67,18 @@ def test_only_wanted_and_clear_languages_are_kept(model):
     assert kept.collect() == docs.where("doc_id = 0").collect()
 
 
+@pytest.mark.parametrize("bound", [{}, {"max_texts": 300}])
+def test_every_language_is_learnt_however_many_there_are(spark, bound):
+    names = [f"made-up-{number:03}" for number in range(300)]
+    docs = documents([(number, prose(number, 5), name) for number, name in enumerate(names * 3)])
+    assert fit_language_model(docs, units=8, steps=1, **bound).languages == tuple(names)
+
+
+def test_more_languages_than_training_texts_are_an_error(spark):
+    with pytest.raises(ValueError, match="3 languages"):
+        fit_language_model(documents([(0, prose(0, 5, name), name) for name in SYLLABLES]), max_texts=2)
+
+
 def test_nothing_is_learnt_from_nothing(model):
     assert identify_languages(documents([]), model).isEmpty()
     blank = fit_language_model(documents([]))
