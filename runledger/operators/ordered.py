@@ -2,8 +2,8 @@
 
 A plain window sends each group to one task. Here a sample first looks for hot groups, and only the others get
 that plain window. A hot group is cut into slices of consecutive rows, the window runs per slice, and one summary
-row per slice tells the others what they could not see. The sample only decides where the cuts fall: any cuts
-give the same, exact result.
+row per slice tells the others what they could not see. The sample offers places to cut, and a count of the rows
+between them picks those that make even slices. Any cuts give the same, exact result.
 """
 
 from __future__ import annotations
@@ -114,10 +114,14 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], may_be_hot: bool = True):
         self._by, self._order = list(by), list(order)
         self._group = F.xxhash64(F.lit(0), *by).alias("_group")
-        self._cuts = _sample_cuts(rows.select(self._group, *order)) if may_be_hot else None
-        cut_counts = dict(self._cuts.groupBy("_group").count().collect()) if self._cuts is not None else {}
-        self._hot_groups, self._cut_count = sorted(cut_counts), sum(cut_counts.values())
+        positions = rows.select(self._group, *order)
+        slice_rows = _slice_rows(positions) if may_be_hot else None
+        sample = _sample_hot_groups(positions, slice_rows) if slice_rows else None
+        sample_sizes = dict(sample.groupBy("_group").count().collect()) if sample is not None else {}
+        self._hot_groups = sorted(sample_sizes)
         if self.has_hot_groups:
+            hot = positions.where(F.col("_group").isin(self._hot_groups))
+            self._cuts, self._cut_count = _even_cuts(hot, sample, sum(sample_sizes.values()), slice_rows)
             log.info("cutting the hot groups of %s in %d places", self._by, self._cut_count)
 
     @property
@@ -142,17 +146,10 @@ class OrderedGroups:
 
     def sliced(self, df: DataFrame) -> DataFrame:
         """Add the column `SLICE`, which never falls along a group's order and is 0 outside hot groups."""
-        df = df.withColumn(SLICE, F.lit(0))
         if not self.has_hot_groups:
-            return df
-        cuts = self._cuts.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
-        df = df.withColumn("_position", F.when(self.is_hot(), F.struct(self._group, *self._order)))
-        # A binary search, one projection per halving, counts the cuts that lie before the row.
-        for bit in reversed(range(self._cut_count.bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            is_past = F.col("_position") > F.get(cuts, further - 1)
-            df = df.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
-        return df.drop("_position")
+            return df.withColumn(SLICE, F.lit(0))
+        position = F.when(self.is_hot(), F.struct(self._group, *self._order))
+        return _with_slice(df, position, self._cuts, self._cut_count)
 
     def _annotate_slices(self, df: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """The window runs once and is stored, so `df` is not computed again for the summaries."""
@@ -182,26 +179,61 @@ def with_running(df: DataFrame, by: Sequence[str], order: Sequence[str], **colum
     return OrderedGroups(df, by, order).annotate(df, **columns)
 
 
-def _sample_cuts(positions: DataFrame) -> DataFrame | None:
-    """Evenly spaced positions inside every hot group, stored; None if the input is too small to have one.
-
-    Slices grow with the input, so the whole sample has about `_SAMPLES_PER_SLICE * MAX_SLICES` rows at most.
-    """
+def _slice_rows(positions: DataFrame) -> int | None:
+    """How many rows a slice may hold; None if the input is too small to have a hot group."""
     spark = positions.sparkSession
     total = positions.count()
     slice_count = min(_SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.value(spark), MAX_SLICES)
     slice_rows = max(MIN_SLICE_ROWS.value(spark), total // slice_count)
-    if total < _SLICES_PER_PARTITION * slice_rows:
-        return None
+    return slice_rows if total >= _SLICES_PER_PARTITION * slice_rows else None
+
+
+def _sample_hot_groups(positions: DataFrame, slice_rows: int) -> DataFrame:
+    """Random positions inside every hot group, stored.
+
+    Slices grow with the input, so the whole sample has about `_SAMPLES_PER_SLICE * MAX_SLICES` rows at most.
+    """
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    cuts = (
+    sample = (
         positions.sample(step / slice_rows, seed=0)
         .groupBy("_group")
-        .agg(F.sort_array(F.collect_list(F.struct(*positions.columns))).alias("sample"))
+        .agg(F.collect_list(F.struct(*positions.columns)).alias("sample"))
         .where(F.size("sample") >= _SLICES_PER_PARTITION * step)
-        .select(F.inline(F.filter("sample", lambda _, index: (index + 1) % step == 0)))
+        .select(F.inline("sample"))
     )
-    return materialized(cuts, "cuts")
+    return materialized(sample, "sample")
+
+
+def _even_cuts(positions: DataFrame, sample: DataFrame, sample_size: int, slice_rows: int) -> tuple[DataFrame, int]:
+    """The sampled positions at which slices end, stored, and their number.
+
+    The gaps between sampled positions vary widely, so their rows are counted. A slice exceeds `slice_rows` only
+    if a single gap does, as when that many rows tie.
+    """
+    gaps = _with_slice(positions, F.struct(*positions.columns), sample, sample_size).groupBy(SLICE).count()
+    ends, filled = [], 0
+    for gap, rows in sorted(gaps.collect()):
+        if filled and filled + rows > slice_rows:
+            ends.append(gap - 1)
+            filled = 0
+        filled += rows
+    cuts = F.transform(F.lit(ends).cast("array<int>"), lambda end: F.get("positions", end))
+    return materialized(_ascending(sample).select(F.inline(cuts)), "cuts"), len(ends)
+
+
+def _with_slice(df: DataFrame, position: Column, cuts: DataFrame, cut_count: int) -> DataFrame:
+    ascending = _ascending(cuts).scalar()
+    df = df.withColumns({SLICE: F.lit(0), "_position": position})
+    # A binary search, one projection per halving, counts the cuts that lie before the row.
+    for bit in reversed(range(cut_count.bit_length())):
+        further = F.col(SLICE) + (1 << bit)
+        is_past = F.col("_position") > F.get(ascending, further - 1)
+        df = df.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
+    return df.drop("_position")
+
+
+def _ascending(positions: DataFrame) -> DataFrame:
+    return positions.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("positions"))
 
 
 def _additive(total: Callable[[WindowSpec], Column]) -> Running:

@@ -30,7 +30,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# An ordered group is never cut into slices smaller than this.
+# The row limit of a hot group's slices grows with the input, and is never lower than this.
 MIN_SLICE_ROWS = Setting("spark.runledger.minSliceRows", 50_000)
 # A graph with more edges than this is never held by one task.
 MAX_TASK_EDGES = Setting("spark.runledger.maxTaskEdges", 500_000)

@@ -54,6 +54,22 @@ def test_a_hot_group_is_cut_into_even_slices(spark, configure):
     assert slices.agg(F.max("count")).first()[0] < 6_000
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_slices_keep_to_their_row_limit_however_the_input_is_partitioned(spark, configure, partitions):
+    configure({MIN_SLICE_ROWS.key: "2000"})
+    rows = spark.range(30_000, numPartitions=partitions).withColumns({"key": F.col("id") % 2, "time": F.hash("id")})
+    slices = ordered.OrderedGroups(rows, ["key"], ["time", "id"]).sliced(rows).groupBy(ordered.SLICE).count()
+    sizes = [size for _, size in slices.collect()]
+    assert sum(sizes) == 30_000 and max(sizes) <= 2_000 and len(sizes) <= 18
+
+
+def test_a_hot_group_whose_rows_all_tie_is_numbered_without_gaps(spark, configure):
+    configure({MIN_SLICE_ROWS.key: "100"})
+    rows = spark.range(2_000).withColumns({"key": F.lit(1), "time": F.lit(None).cast("long")})
+    numbered = ordered.with_running(rows, ["key"], ["time"], number=ordered.row_number())
+    assert sorted_rows(numbered.select("number")) == [(number,) for number in range(1, 2_001)]
+
+
 def test_without_hot_groups_the_plan_is_one_plain_window(spark, configure):
     configure({MIN_SLICE_ROWS.key: "1000"})
     rows = spark.range(90_000).withColumn("key", F.col("id") % 900)
