@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.llm.scatter import Scatter
@@ -64,10 +64,26 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
 
     No sequence holds more than `capacity` tokens, and a piece that is empty or longer is an error. Every row is
     packed, repeated ones too, and pieces of equal length go in the order of a seeded hash, so reruns agree.
-    `pieces` is computed once. A group streams through its task, which holds only the numbers of its open bins.
+    `pieces` is computed once. Only hashes and lengths are gathered in groups: other columns, such as token ids,
+    are shuffled by hash to meet their places, so they spread evenly over all shuffle partitions.
     """
     scatter = Scatter(materialized(pieces, "pieces"), seed, F.col("length"))
     groups = max(math.ceil(scatter.total_rows / group_pieces), 1)
+    rows = scatter.rows().withColumn("length", scatter.column("length"))
+    places = _places_by_hash(rows.select("hash", "length"), capacity, groups)
+
+    # Rows that share a hash take its places in turn. Both go by length, as different rows can share one too.
+    numbered = rows.withColumn("turn", F.row_number().over(Window.partitionBy("hash").orderBy("length")))
+    # A merge join reuses the window's shuffle and order.
+    placed = numbered.join(places.hint("merge"), "hash").withColumn("place", F.element_at("places", F.col("turn")))
+    return scatter.restore(placed.select("row", "place.*"), "sequence_id", "offset")
+
+
+def _places_by_hash(lengths: DataFrame, capacity: int, groups: int) -> DataFrame:
+    """Each `hash` with the `places` of its pieces, as `(length, sequence_id, offset)` in ascending order.
+
+    A group streams through its task, which holds only the numbers of its open bins.
+    """
 
     def places(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current, bins = None, None
@@ -81,15 +97,15 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
             yield pa.array(placed, pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()}))
 
     longest_first = (
-        scatter.rows()
-        .withColumns({"group": F.pmod("hash", F.lit(groups)), "length": scatter.column("length")})
+        lengths.withColumn("group", F.pmod("hash", F.lit(groups)))
         .repartition("group")
         .sortWithinPartitions("group", F.desc("length"), "hash")
     )
     # A place depends on the pieces before it, so no later filter may be moved ahead of this step.
     place = F.arrow_udf(places, "sequence_id long, offset long").asNondeterministic()
-    placed = longest_first.select("row", place("group", "length").alias("place"))
-    return scatter.restore(placed.select("row", "place.*"), "sequence_id", "offset")
+    placed = longest_first.withColumn("place", place("group", "length"))
+    own_places = F.sort_array(F.collect_list(F.struct("length", "place.sequence_id", "place.offset")))
+    return placed.groupBy("hash").agg(own_places.alias("places"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

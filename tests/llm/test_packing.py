@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from runledger.llm.packing.best_fit import OpenBins, assemble_sequences, pack_pieces
@@ -74,6 +75,22 @@ def test_long_pieces_go_first(spark):
     assert sequence_lengths(packed) == [10, 10, 10] and {row.length for row in packed if row.offset == 0} == {7}
 
 
+def test_the_ids_of_one_group_are_spread_over_all_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(n, n % 64 + 1, np.full(n % 64 + 1, n, TOKEN_TYPE).tobytes()) for n in range(2000)]
+    pieces = frame("doc_id long, length long, ids binary", rows)
+    packed = pack_pieces(pieces, 64).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in packed) == rows and max(sequence_lengths(packed)) == 64
+    assert max(Counter(row.task for row in packed).values()) < len(rows) / 6
+
+
+def test_different_pieces_with_one_hash_get_places_of_their_own_length(spark):
+    # Hashing skips nulls, so these rows all hash alike.
+    rows = [(3, 7, None), (None, 3, 7)] * 5
+    packed = pack_pieces(frame("before int, length int, after int", rows), 10).collect()
+    assert Counter(row[:3] for row in packed) == Counter(rows) and sequence_lengths(packed) == [10] * 5
+
+
 def test_sequences_give_back_every_piece_of_odd_rows(spark):
     tokenizer = Tokenizer.from_file(tokenizer_file())
     rows = [(number, prose(number, number)) for number in range(60)]
