op10_exact_dedup: shuffle only the suspected copies

Symptom: Finding exact copies shuffled 1.57 times its input, 799 MB written and read for 0.51 GB.
Evidence: One join shuffled all 256,410 texts (566 MB) to pick the 32,468 that share a fingerprint; dropping repeated rows shuffled those again (72 MB), and group sizes and digests took extra shuffles of every document.
Fix: Only documents that share a fingerprint are compared and counted. Spark's runtime Bloom filter (at most 8 MB, so less selective past about 4 million suspects) drops other texts at the scan, repeats get their own shuffle only when they would crowd a lane, and digests move once. Copies are still compared byte for byte.
Effect: at 0.6 GB of input CPU 316 -> 360 s, shuffle 0.29 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.44 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 84 -> 120 MB; at 6 GB of input CPU 1345 -> 1136 s, shuffle 10.26 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 24.54 -> 24.40 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 136 -> 153 MB; with hot keys, at 0.6 GB of input CPU 278 -> 216 s, shuffle 0.13 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.73 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 84 -> 118 MB.

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runledger.functions.columns import or_default
 from runledger.llm.documents import WHITE_SPACE, document_key, id_of, let, select_documents, spread, whole_text
 from runledger.operators.joins import attach
-from runledger.session import SHUFFLE_PARTITIONS
+from runledger.session import SHUFFLE_PARTITIONS, overridden
 from runledger.workspace import materialized
 
 # A safe prime whose square fits Spark's 38-digit decimals.
@@ -26,6 +27,8 @@ CHUNK_BYTES = 64 << 10
 _PRINT = ["n_bytes", "fingerprint"]
 # A group of copies is compared in lanes of about this many, each with its own copy of the keeper.
 _LANE_COPIES = 32
+# A Bloom filter with this many bits per suspect lets through about one in 2,000 of the other texts.
+_FILTER_BITS = 16
 
 
 def without_white_space(text: Column) -> Column:
@@ -41,12 +44,13 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: i
     exact for any `modulus`: documents that fail the comparison are grouped again among themselves.
     """
     texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
-    pending, settled = materialized(fingerprints(texts, chunk_bytes, modulus), "fingerprints"), []
+    prints = materialized(fingerprints(texts, chunk_bytes, modulus, counted=True), "fingerprints")
+    pending, settled = prints, []
     while True:
         keeper = F.min(F.struct(-F.col("n_chars"), "doc"))["doc"].alias("keeper")
-        groups = pending.groupBy(*_PRINT).agg(keeper, F.count("*").alias("claimed"))
-        claims = materialized(attach(pending, groups, _PRINT), "claims")
-        refuted = materialized(_refuted(claims.where("claimed > 1"), texts, chunk_bytes), "refuted")
+        groups = pending.groupBy(*_PRINT).agg(keeper, F.count("*").alias("claimed")).where("claimed > 1")
+        claims = materialized(attach(pending, groups, _PRINT, "inner"), "claims")
+        refuted = _refuted(claims, texts, chunk_bytes)
         settled.append(claims.join(refuted, "doc", "left_anti").select("doc", "keeper"))
         if refuted.isEmpty():
             break
@@ -54,8 +58,10 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: i
 
     members = reduce(DataFrame.union, settled)
     sized = attach(members, members.groupBy("keeper").agg(F.count("*").alias("group_size")), ["keeper"])
+    alone = {"keeper": F.coalesce("keeper", "doc"), "group_size": or_default("group_size", 1)}
+    placed = prints.select("doc").join(sized, "doc", "left").withColumns(alone)
     kept = (F.col("doc") == F.col("keeper")).alias("kept")
-    return sized.select("doc", id_of("doc").alias("doc_id"), id_of("keeper").alias("keep_id"), "group_size", kept)
+    return placed.select("doc", id_of("doc").alias("doc_id"), id_of("keeper").alias("keep_id"), "group_size", kept)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -63,25 +69,31 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return select_documents(docs, exact_duplicates(docs).where("kept").select("doc"), document_key())
 
 
-def fingerprints(texts: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int = MODULUS) -> DataFrame:
+def fingerprints(
+    texts: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int = MODULUS, counted: bool = False
+) -> DataFrame:
     """`(doc, n_chars, n_bytes, fingerprint)` for each distinct `(doc, text)`; `chunk_bytes` does not change them.
 
     A text of one chunk is hashed where it is read. The chunks of longer ones are dealt out over all tasks.
+    If `counted`, a column `n_rows` tells how often each occurs.
     """
     hash_chunk, is_long = _chunk_hasher(modulus), F.octet_length("text") > chunk_bytes
     described = ["doc", F.length("text").alias("n_chars")]
     content = without_white_space(F.col("text"))
     short = spread(texts.where(~is_long)).select(*described, hash_chunk(content).alias("print"))
+    n_rows = F.count_if(F.col("chunk_no") == 0).alias("n_rows")
     long = (
         texts.where(is_long)
         .select(*described, _numbered_chunks(content, chunk_bytes))
         .repartition("doc", "chunk_no")
         .withColumn("part", F.struct("chunk_no", hash_chunk("chunk").alias("print")))
         .groupBy("doc", "n_chars")
-        .agg(_combine(F.sort_array(F.collect_set("part"))["print"], modulus).alias("print"))
+        .agg(_combine(F.sort_array(F.collect_set("part"))["print"], modulus).alias("print"), n_rows)
     )
-    columns = ["doc", "n_chars", "print.n_bytes", "print.fingerprint"]
-    return short.select(*columns).union(long.select(*columns)).distinct()
+    columns = ["doc", "n_chars", "print.n_bytes", "print.fingerprint", "n_rows"]
+    both = short.withColumn("n_rows", F.lit(1)).select(*columns).union(long.select(*columns))
+    prints = both.groupBy("doc", "n_chars", *_PRINT).agg(F.sum("n_rows").alias("n_rows"))
+    return prints if counted else prints.drop("n_rows")
 
 
 def _chunk_hasher(modulus: int) -> Callable[..., Column]:
@@ -118,15 +130,37 @@ def _numbered_chunks(content: Column, size: int) -> Column:
 
 def _refuted(claims: DataFrame, texts: DataFrame, chunk_bytes: int) -> DataFrame:
     """The documents that differ from their keeper. The copies of one chunk stream past the keeper's, lane by lane."""
+    n_suspects, most_rows = claims.agg(F.count("*"), F.max("n_rows")).first()
+    if not n_suspects:
+        return claims.select("doc")
+    # Every claim meets this condition, but Spark builds a Bloom filter only from the side of a join that has one.
+    suspects = attach(texts, claims.where("claimed > 1").select("doc", "keeper", "claimed"), ["doc"], "inner")
+    # The repeats of a row share its lane. Dropping them costs a shuffle, so they stay unless they would crowd it.
+    if most_rows > _LANE_COPIES:
+        suspects = suspects.distinct()
     lanes = F.least(F.ceil(F.col("claimed") / _LANE_COPIES), F.lit(4 * SHUFFLE_PARTITIONS.value(texts.sparkSession)))
     is_copy = F.col("doc") != F.col("keeper")
     own_lanes = F.when(is_copy, F.array(F.pmod(F.xxhash64("doc"), lanes))).otherwise(F.sequence(F.lit(0), lanes - 1))
-    chunks = (
-        attach(texts, claims.select("doc", "keeper", "claimed"), ["doc"], "inner")
-        .distinct()
-        .select("doc", "keeper", "claimed", _numbered_chunks(without_white_space(F.col("text")), chunk_bytes))
-        .withColumn("lane", F.explode(own_lanes))
-    )
+    numbered = _numbered_chunks(without_white_space(F.col("text")), chunk_bytes)
+    chunks = suspects.select("doc", "keeper", "claimed", numbered).withColumn("lane", F.explode(own_lanes))
     stream = Window.partitionBy("keeper", "lane", "chunk_no").orderBy(is_copy)
     differs = F.col("chunk") != F.first("chunk").over(stream.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return chunks.select("doc", differs.alias("differs")).where("differs").select("doc").distinct()
+    refuted = chunks.select("doc", differs.alias("differs")).where("differs").select("doc").distinct()
+    with overridden(texts.sparkSession, _bloom_filter_conf(n_suspects)):
+        return materialized(refuted, "refuted")
+
+
+def _bloom_filter_conf(n_keys: int) -> dict[str, str]:
+    """Settings under which a join with `n_keys` keys drops nearly all other rows before it shuffles them.
+
+    Spark caps the filter at `bloomFilter.maxNumBits`, 8 MB by default. A crowded one only lets more rows through.
+    """
+    settings = {
+        "runtimeFilter.number.threshold": 1,
+        "runtime.bloomFilter.applicationSideScanSizeThreshold": 0,
+        "runtime.bloomFilter.creationSideThreshold": (1 << 63) - 1,
+        "runtime.bloomFilter.expectedNumItems": n_keys,
+        "runtime.bloomFilter.maxNumItems": n_keys,
+        "runtime.bloomFilter.numBits": n_keys * _FILTER_BITS,
+    }
+    return {f"spark.sql.optimizer.{name}": str(value) for name, value in settings.items()}

@@ -117,7 +117,10 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of copies, the one that stays, and a digest of their text without white space."""
     docs = read_corpus(spark, data_dir)
     digest = F.sha2(without_white_space(whole_text()), 256).alias("text_sha256")
-    return exact_duplicates(docs).join(docs.select(document_key().alias("doc"), digest).distinct(), "doc").drop("doc")
+    groups = exact_duplicates(docs)
+    # With keys of one type, nullability included, the join reuses the shuffle that drops repeated rows.
+    digests = docs.select(document_key().cast(groups.schema["doc"].dataType).alias("doc"), digest)
+    return groups.join(digests.dropDuplicates(["doc"]), "doc").drop("doc")
 
 
 def page_texts(pages: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Exact de-duplication against SQL and by hand, also when fingerprints collide."""
 
+import hashlib
 import re
+from unittest.mock import patch
 
 import pytest
 
-from runledger.llm import sql
+from runledger.llm import exact_dedup, sql
 from runledger.llm.documents import document_key, select_documents
 from runledger.llm.exact_dedup import MODULUS, drop_exact_duplicates, exact_duplicates, fingerprints
 from runledger.llm.reports import exact_duplicate_groups
@@ -19,6 +21,10 @@ def groups(rows, **options):
     return sorted_rows(exact_duplicates(documents(rows), **options).drop("doc"))
 
 
+def shuffles_of(column, plan):
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))
+
+
 def test_the_report_matches_its_sql(spark, typical_dir):
     assert_matches_sql(exact_duplicate_groups(spark, typical_dir), typical_dir, sql.EXACT_DUPLICATE_GROUPS)
 
@@ -74,3 +80,42 @@ def test_selecting_documents_shuffles_their_texts_once(configure):
     keys = materialized(docs.select(document_key().alias("doc")), "keys")
     plan = plan_of(select_documents(docs, keys, document_key()))
     assert len(re.findall(r"\) Exchange\nInput .*text#", plan)) == 1
+
+
+@pytest.mark.parametrize(("repeats", "shuffles"), [(2, 1), (100, 2)])
+def test_only_suspected_copies_are_shuffled_for_comparison(configure, repeats, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs, plans = materialized(documents([(1, "a b"), (2, "c"), *[(3, "ab")] * repeats]), "docs"), {}
+
+    def recorded(df, label):
+        plans[label] = plan_of(df)
+        return materialized(df, label)
+
+    with patch.object(exact_dedup, "materialized", recorded):
+        exact_duplicates(docs)
+    assert re.search(r"\) Filter.*\nInput .*text#.*\nCondition : .*might_contain", plans["refuted"])
+    assert shuffles_of("text", plans["refuted"]) == shuffles
+
+
+@pytest.mark.parametrize(("repeats", "filter_bits"), [(2, 1 << 20), (2, 64), (100, 1 << 20)])
+def test_repeated_rows_and_a_crowded_filter_change_no_group(configure, repeats, filter_bits):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(filter_bits)})
+    odd = [(None, "wxy z"), (1, "wxyz"), (2, "zyxw"), (2, "alone"), (3, None), (None, None)]
+    pairs = [(number, "x" * (number // 2)) for number in range(20, 220)]
+    assert groups([*odd * repeats, *pairs], chunk_bytes=4, modulus=3) == [
+        (None, None, 2, True),
+        (None, 3, 2, False),
+        (1, None, 2, False),
+        (2, 2, 1, True),
+        (2, 2, 1, True),
+        (3, 3, 2, True),
+        *((number, number // 2 * 2, 2, number % 2 == 0) for number, _ in pairs),
+    ]
+
+
+def test_the_report_has_one_digest_for_each_document(spark, tmp_path):
+    documents([(1, "a b"), (1, "a b"), (1, "c"), (None, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    report = exact_duplicate_groups(spark, str(tmp_path)).select("doc_id", "group_size", "text_sha256")
+    expected = [(None, b""), (1, b"c"), (1, b"ab")]
+    assert sorted_rows(report) == [(doc_id, 1, hashlib.sha256(content).hexdigest()) for doc_id, content in expected]
