@@ -2,22 +2,44 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 
-from runledger.operators.joins import attach
+from runledger.operators.joins import attach, matching
 from runledger.sources.batch_table import BatchTable, Extent
+from runledger.streaming.runner import cached
 
 
-def not_seen_before(batch: DataFrame, batch_id: int, path: str, row_id: str, arrived_at: str) -> DataFrame:
+def not_seen_before(
+    batch: DataFrame,
+    batch_id: int,
+    path: str,
+    row_id: str,
+    arrived_at: str,
+    is_distinct: bool = False,
+    caches: ExitStack | None = None,
+) -> DataFrame:
     """The rows of a micro-batch whose `row_id` no earlier batch had. The ids are logged in the table at `path`.
 
     Copies share their never-null `arrived_at`, so only the log's files for the batch's own span of time are read.
     A stream that is roughly in order therefore looks at little of its history, and one that is not is still right.
+
+    The ids of a batch that `is_distinct` are logged as they are. To read the result several times, pass `caches`:
+    the repeated ids are then looked up once, and kept until that stack is closed.
     """
     ids = batch.select(row_id, arrived_at)
     log = BatchTable(batch.sparkSession, path, ids.schema, arrived_at, sort_by=arrived_at)
-    log.append(ids.distinct(), batch_id)
+    log.append(ids if is_distinct else ids.distinct(), batch_id)
     if batch_id == 0:
         return batch
     extent = Extent.of(ids, arrived_at, arrived_at)
-    return attach(batch, log.read(extent.days, batch_id).where(extent.covers()).select(row_id), [row_id], "left_anti")
+    seen = log.read(extent.days, batch_id).where(extent.covers()).select(row_id)
+    if caches:
+        if seen.isEmpty():
+            return batch
+        seen = caches.enter_context(cached(matching(seen, ids, [row_id])))
+        # Counting fills the cache, so Spark knows if the repeats are few enough to drop without shuffling the batch.
+        if not seen.count():
+            return batch
+    return attach(batch, seen, [row_id], "left_anti")

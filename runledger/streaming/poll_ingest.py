@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,8 +58,11 @@ def ingest_polls(polls: DataFrame, output_dir: str) -> DataFrame:
     health = KeyedTable(spark, f"{output_dir}/health", _HEALTH, ["hour_start", "route"], by_month("hour_start"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        unseen = not_seen_before(batch, batch_id, f"{output_dir}/seen", "poll_id", "received_at")
-        with cached(route_polls(unseen).distinct()) as fresh:
+        # Each use of `batch` would read its files again, with all their columns.
+        with cached(route_polls(batch).distinct()) as routed, ExitStack() as caches:
+            fresh = not_seen_before(
+                routed, batch_id, f"{output_dir}/seen", "poll_id", "received_at", is_distinct=True, caches=caches
+            )
             accepted.append(fresh.where(F.col("route") == "accepted"), batch_id)
             quarantine.append(fresh.where(F.col("route") != "accepted"), batch_id)
             add_to_totals(health, _hourly_counts(fresh), batch_id)

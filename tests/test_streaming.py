@@ -1,8 +1,10 @@
 """Streaming jobs over several deliveries, with restarts and stops in between."""
 
+from contextlib import ExitStack
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from runledger.errors import OverdueInputError
 from runledger.plans.loads.jobs import facts_by_day
@@ -109,6 +111,35 @@ def test_every_poll_is_ingested_once_however_late_its_copy(spark, deliver, outpu
     assert sorted_rows(quarantine.where("route = 'malformed'").select("poll_id", "response")) == [(2, "{")]
 
 
+def test_ingesting_reads_every_poll_once(spark, deliver, output):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(poll_id):
+        reads.add(1)
+        return poll_id
+
+    deliver("step_polls", poll(1, at(1)), poll(2, at(2)))
+    deliver("step_polls", poll(3, at(3)))
+    polls = deliver("step_polls", poll(2, at(2)), poll(4, at(1)))
+    health = ingest_polls(polls.withColumn("poll_id", counted("poll_id")), output)
+    assert sorted_rows(health) == [(at(1), "accepted", 2, 0), (at(2), "accepted", 1, 0), (at(3), "accepted", 1, 0)]
+    assert reads.value == 5
+
+
+def test_ingesting_takes_nulls_clashing_ids_and_batches_without_news(spark, deliver, output):
+    odd = [poll(None, at()), poll(1, at(), response=None), poll(2, at()), poll(2, at(), "FAILED")]
+    odd.append(poll(3, None, received_at=at()))
+    deliver("step_polls", *odd, *odd)
+    deliver("step_polls", poll(4, at(), step_id="unwanted"))
+    deliver("step_polls", poll(5, at()))
+    health = ingest_polls(deliver("step_polls", *odd).where("step_id != 'unwanted'"), output)
+    assert sorted_rows(health) == [(None, "accepted", 1, 0), (at(), "accepted", 4, 0), (at(), "malformed", 1, 0)]
+    accepted, quarantine = (spark.read.parquet(f"{output}/{table}") for table in ("accepted", "quarantine"))
+    assert sorted_rows(accepted.select("poll_id", "batch")) == [(None, 0), (2, 0), (2, 0), (5, 2)]
+    assert sorted_rows(quarantine.select("poll_id", "response")) == [(1, None)]
+
+
 def test_a_verdict_waits_for_earlier_polls_and_is_emitted_once(spark, deliver, output):
     monitor = VerdictMonitor(spark, output)
     assert monitor.run(deliver("step_polls", poll(1, at(minutes=5), "COMPLETED"))).isEmpty()
@@ -162,6 +193,16 @@ def test_a_batch_looks_only_at_the_ids_of_its_own_time(spark, output):
     assert sorted_rows(fresh) == [(3, at(2, hours=6))]
 
 
+def test_a_batch_without_repeats_is_not_joined(spark, output):
+    schema = "id long, at timestamp_ntz"
+    not_seen_before(frame(schema, [(1, at(1))]), 0, output, "id", "at")
+    for batch_id, row in enumerate([(2, at(2)), (3, at(1))], start=1):
+        with ExitStack() as caches:
+            fresh = not_seen_before(frame(schema, [row]), batch_id, output, "id", "at", caches=caches)
+            assert "Join" not in plan_of(fresh)
+            assert sorted_rows(fresh) == [row]
+
+
 def test_reading_some_days_ignores_the_files_of_a_stopped_batch(spark, deliver, output):
     load_incrementally(deliver("daily_facts", fact(1, at(1)), fact(2, at(2))), output)
     frame("daily_facts", [fact(3, at(1))]).write.mode("append").parquet(f"{output}/facts/ds=2019-04-01")
