@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.times import epoch_micros, seconds_between
@@ -12,8 +12,9 @@ from runledger.operators.joins import attach, matching
 from runledger.operators.ordered import OrderedGroups, previous, row_number
 from runledger.plans.graphs.structure import workflow_graphs
 from runledger.plans.runs.attempts import TASK, final_task_states
+from runledger.session import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
 from runledger.sources.tables import read_table
-from runledger.workspace import checkpointed
+from runledger.workspace import checkpointed, materialized
 
 # A task with more upstream tasks than this is a hub.
 HUB_EDGES = 256
@@ -34,6 +35,7 @@ def _with_upstream(tasks: DataFrame, edges: DataFrame, times: DataFrame) -> Data
 
     Rows without a time stand for its other upstream tasks: over a task's rows, `edge_count` adds up to all of them.
     A hub's edges are not repeated for each of its runs, but looked up from the upstream tasks that did run.
+    `tasks` must have the time column of `times` too, so that small graphs without hubs need no join with `times`.
     """
     node = ["graph", "task_id"]
     proper = edges.where(F.col("src") != F.col("dst")).withColumnRenamed("dst", "task_id")
@@ -42,7 +44,14 @@ def _with_upstream(tasks: DataFrame, edges: DataFrame, times: DataFrame) -> Data
     def from_tasks(counted_edges: DataFrame) -> DataFrame:
         return attach(attach(tasks, counted_edges, node, "inner"), upstream, ["run_id", "src"])
 
-    hubs = proper.groupBy(*node).agg(F.count("*").alias("edge_count")).where(F.col("edge_count") > HUB_EDGES)
+    ends = proper.withColumn("task_id", F.explode(F.array("src", "task_id")))
+    edge_count = F.count_if(F.col("src") != F.col("task_id")).alias("edge_count")
+    degrees = materialized(ends.groupBy(*node).agg(edge_count), "degrees")
+    if _are_small_graphs(degrees):
+        roots = degrees.where(F.col("edge_count") == 0).select(*node)
+        links = attach(tasks, proper.unionByName(roots, allowMissingColumns=True), node, "inner")
+        return _look_up_within_runs(links, times.columns[-1]).withColumn("edge_count", F.lit(1))
+    hubs = degrees.where(F.col("edge_count") > HUB_EDGES)
     if hubs.isEmpty():
         return from_tasks(proper.withColumn("edge_count", F.lit(1)))
     usual = attach(proper, hubs, node, "left_anti").withColumn("edge_count", F.lit(1))
@@ -52,11 +61,32 @@ def _with_upstream(tasks: DataFrame, edges: DataFrame, times: DataFrame) -> Data
     return from_tasks(usual.unionByName(hubs, allowMissingColumns=True)).unionByName(from_upstream)
 
 
+def _are_small_graphs(degrees: DataFrame) -> bool:
+    """Whether no graph has a hub, or so many edges that the links of one run could be a hot group."""
+    is_large = (F.max("edge_count") > HUB_EDGES) | (F.sum("edge_count") > MIN_SLICE_ROWS.value(degrees.sparkSession))
+    return degrees.groupBy("graph").agg(is_large.alias("is_large")).where("is_large").isEmpty()
+
+
+def _look_up_within_runs(links: DataFrame, time: str) -> DataFrame:
+    """The `links` that have a `src`, with that task's `time` in the same run as `upstream`.
+
+    Every task is also listed under its own name, where the links that ask for it find it. That doubles the rows,
+    so they get twice the usual partitions. A run stays in one of them, and grouping by task needs no further shuffle.
+    """
+    runs = links.repartition(2 * SHUFFLE_PARTITIONS.value(links.sparkSession), "run_id")
+    listed = runs.withColumn("src", F.explode(F.array("src", "task_id"))).where(F.col("src").isNotNull())
+    is_own = F.col("src") == F.col("task_id")
+    upstream = F.min(F.when(is_own, F.col(time))).over(Window.partitionBy("run_id", "src"))
+    return listed.withColumn("upstream", upstream).where(~is_own)
+
+
 def dependency_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each task waited after its last upstream task succeeded, or how many it did not wait for."""
     attempts = read_table(spark, data_dir, "task_attempts")
-    starts = attempts.groupBy(*TASK).agg(F.min("started_at").alias("started_at"))
-    successes = attempts.where(F.col("state") == "success").groupBy(*TASK).agg(F.min("ended_at"))
+    is_success = F.col("state") == "success"
+    succeeded_at = F.min(F.when(is_success, F.col("ended_at"))).alias("succeeded_at")
+    starts = attempts.groupBy(*TASK).agg(F.min("started_at").alias("started_at"), succeeded_at)
+    successes = attempts.where(is_success).groupBy(*TASK).agg(succeeded_at)
     links = _with_upstream(_in_graphs(starts, spark, data_dir), _edges(spark, data_dir), successes)
     met_count = F.count_if(F.col("upstream") <= F.col("started_at"))
     waits = links.groupBy(*TASK, "started_at").agg(
